@@ -2,9 +2,9 @@
 
 On its own, `from_json` is too forgiving to check a line with. Two additions make it exact:
 
-* It stops after the first value and ignores the rest. So the line is parsed as the first element
-  of a list whose second element is a seal, a hash of the line. The seal arrives in second place
-  only if the line was exactly one value.
+* It stops after the first value and ignores the rest. So the line is parsed inside a list, between
+  two seals that hold its hash and that it therefore cannot imitate. The list comes out as seal,
+  value, seal only if the line was exactly one value.
 * Read as text, `1` and `"1"` look the same. So every string in the line is first given a leading
   mark. A *member* below is a value in this form: a marked string, the JSON text of anything else,
   or null.
@@ -120,8 +120,11 @@ def _with_marked_strings(line: str) -> str:
 
 
 def _sole_object(line: str, document: str, object_type: str, **settings: str) -> str:
-    seal = f"string(xxhash64({line}))"
-    sealed = f"""concat('{{"items":[', {document}, ',{{"{_SEAL}":"', {seal}, '"}}]}}')"""
-    parsed = f"from_json({sealed}, {text(f'items array<{object_type}>, rejected string')}, {options(_STRICT | settings)})"
-    intact = f"it.rejected IS NULL AND size(it.items) = 2 AND get(it.items, 1).{_SEAL} = {seal}"
-    return f"transform(array({parsed}), it -> CASE WHEN {intact} THEN get(it.items, 0) END)[0]"
+    digest = f"string(xxhash64({line}))"
+    seal = f"""concat('{{"{_SEAL}":"', {digest}, '"}}')"""
+    sealed = f"""concat('{{"items":[', {seal}, ',', {document}, ',', {seal}, ']}}')"""
+    schema = text(f"items array<{object_type}>, rejected string")
+    parsed = f"from_json({sealed}, {schema}, {options(_STRICT | settings)})"
+    seals_hold = " AND ".join(f"get(it.items, {place}).{_SEAL} = {digest}" for place in (0, 2))
+    intact = f"it.rejected IS NULL AND size(it.items) = 3 AND {seals_hold}"
+    return f"transform(array({parsed}), it -> CASE WHEN {intact} THEN get(it.items, 1) END)[0]"

@@ -11,6 +11,7 @@ IS_COMPLETED = f"status = '{COMPLETED}'"
 IS_FAILED = f"status = '{FAILED}'"
 IS_OUTCOME = f"status IN ('{COMPLETED}', '{FAILED}')"
 HAS_OUTPUT_KEY = "output_key != ''"
+OFFERS_OUTPUT = f"{IS_COMPLETED} AND {HAS_OUTPUT_KEY}"
 
 RUN_TIMEOUT_SECONDS = 3600
 UPLOAD_LINK_SECONDS = 3600

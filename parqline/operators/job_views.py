@@ -1,12 +1,12 @@
 """What the status service and the dashboard show of the job table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from parqline.functions.display import iso_time, megabytes, readable_time, status_color
 from parqline.functions.json_encoding import with_lower_case_escapes
 from parqline.functions.keys import download_name
-from parqline.functions.sql import named
-from parqline.model import HAS_OUTPUT_KEY, IS_COMPLETED, IS_PENDING
+from parqline.functions.sql import named, text
+from parqline.model import IS_PENDING, OFFERS_OUTPUT
 from parqline.operators.skew import lookup_join
 
 PUBLIC_ATTRIBUTES = ("file_name", "status", "created_at", "updated_at", "output_key", "error_message", "record_count")
@@ -14,6 +14,11 @@ PUBLIC_ATTRIBUTES = ("file_name", "status", "created_at", "updated_at", "output_
 IS_JOB_LOOKUP = "route = 'job'"
 
 
+def named_jobs(spark: SparkSession, *job_ids: str) -> DataFrame:
+    """A few ids as a frame with the column `job_id`, for the functions that take a table of them."""
+    return spark.sql(f"VALUES {', '.join(f'({text(job_id)})' for job_id in job_ids)} AS jobs(job_id)")
+
+
 def list_jobs(jobs: DataFrame) -> DataFrame:
     """Every job, with the attributes that callers may see."""
     return jobs.select("job_id", *PUBLIC_ATTRIBUTES)
@@ -26,8 +31,7 @@ def startable_jobs(jobs: DataFrame) -> DataFrame:
 
 def jobs_offering_output(jobs: DataFrame) -> DataFrame:
     """The jobs for which viewing and download are offered: COMPLETED, with an output key."""
-    offered = jobs.where(f"{IS_COMPLETED} AND {HAS_OUTPUT_KEY}")
-    return offered.select("job_id", "file_name", "output_key", "record_count", "updated_at")
+    return jobs.where(OFFERS_OUTPUT).select("job_id", "file_name", "output_key", "record_count", "updated_at")
 
 
 def answer_lookups(read_requests: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ from parqline.functions.sql import computed_once, named, quoted, text
 from parqline.scratch import materialize
 from parqline.session import session_setting
 
+# A value that stands for a double but that a variant would not take for one: a quoted NaN or
+# infinity, or a number of very many digits.
+_UNUSUAL_DOUBLE = r"""(?<=[:,\[\s])(?:"NaN"|"-?Infinity"|-?[0-9.]{100,}+)(?=\s*[,}\]])"""
+
 # How the types in a variant's schema are spelt in a schema to read with.
 _READABLE_TYPES = {
     r"OBJECT<>": "VARIANT",
@@ -82,7 +86,7 @@ def infer_folder_schemas(lines: DataFrame) -> DataFrame:
     `"NaN"` and the infinities count as the doubles that they stand for. Lines that are no JSON
     object are counted in `skipped_lines`, and a folder that has only those has no schema.
     """
-    as_numbers = r"""regexp_replace(line, r'(?<=[:,\[\s])"(?:NaN|-?Infinity)"(?=\s*[,}\]])', '0e0')"""
+    as_numbers = f"regexp_replace(line, r'{_UNUSUAL_DOUBLE}', '0e0')"
     record = f"CASE WHEN {strict.is_json_object('line')} THEN try_parse_json({as_numbers}) END"
     schema = "schema_of_variant_agg(record)"
     for spelling, readable in _READABLE_TYPES.items():

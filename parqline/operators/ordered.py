@@ -133,4 +133,4 @@ def _scan_ranges(ranges: DataFrame, keys: Sequence[str], order: Sequence[str], s
     inside = _with_windows(ranges, [*keys, "_range"], order, steps).selectExpr("*", f"{group} AS _group")
     merged = {name: step.merge.format(inside=name, outside=f"_{name}") for name, step in steps.items()}
     # At most one row per range and one per hot key: about three per shuffle partition.
-    return inside.join(F.broadcast(outside), ["_group", "_range"]).select(*ranges.columns, *named(**merged))
+    return inside.join(F.broadcast(outside), ["_group", "_range"]).select(*ranges.columns, *named(**merged)).drop("_range")

@@ -18,11 +18,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from parqline.functions.json_encoding import cast_map_keys, to_json, with_text_keys
+from parqline.functions.json_encoding import to_json, with_text_keys
 from parqline.functions.keys import output_key, storage_path
-from parqline.functions.sql import named, text
+from parqline.functions.sql import ddl, named, text
 from parqline.model import COMPLETED, FAILED, IS_COMPLETED, IS_FAILED, IS_PENDING, IS_RUNNING
-from parqline.operators.job_views import resolve_inputs
+from parqline.operators.job_views import named_jobs, resolve_inputs
 from parqline.operators.job_writes import mark_completed, mark_failed, mark_running
 from parqline.operators.schemas import type_conflicts
 from parqline.scratch import materialize
@@ -58,13 +58,14 @@ def convert_dataset(job_id: str, input_path: str, output_root: str, log: JobLog)
     """
     spark = log.spark
     input_path, output_root = qualify(spark, input_path), qualify(spark, output_root)
-    job = _single_job(spark, job_id)
+    job = named_jobs(spark, job_id)
     log.record(mark_running(job.selectExpr("*", f"{text(new_run_id())} AS run_id")))
     try:
         record_count = _write_dataset(spark, job_id, input_path, output_root)
     except Exception as error:
-        log.record(mark_failed(job.selectExpr("*", f"{text(str(error))} AS error_message")))
-        raise
+        message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+        log.record(mark_failed(job.selectExpr("*", f"{text(message)} AS error_message")))
+        raise ConversionError(message) from error
     result = job.selectExpr(
         "job_id", f"'{COMPLETED}' AS status", f"{output_key('job_id')} AS output_key", f"{record_count}L AS record_count"
     )
@@ -78,7 +79,7 @@ def convert_folder(spark: SparkSession, job_id: str, input_path: str, output_roo
     Columns whose types conflict are also reported beside the output, in `type_conflicts.json`.
     """
     output_root = qualify(spark, output_root)
-    upload = _single_job(spark, job_id).selectExpr("*", f"{text(qualify(spark, input_path))} AS root")
+    upload = named_jobs(spark, job_id).selectExpr("*", f"{text(qualify(spark, input_path))} AS root")
     slices = _slice_uploads(upload)
     outcome = _convert_slices(upload, slices, output_root, new_run_id()).first()
     if outcome.failure:
@@ -117,11 +118,11 @@ def convert_jobs(job_ids: DataFrame, input_root: str, output_root: str, log: Job
     return outcomes
 
 
-def convert_job(job_id: str, input_root: str, output_root: str, log: JobLog) -> Row:
+def convert_job(job_id: str, input_root: str, output_root: str, log: JobLog) -> DataFrame:
     """Run one registered job and return its outcome. A failure is recorded, then raised."""
-    outcome = convert_jobs(_single_job(log.spark, job_id), input_root, output_root, log).first()
-    if outcome.failure:
-        raise ConversionError(outcome.error_message)
+    outcome = convert_jobs(named_jobs(log.spark, job_id), input_root, output_root, log)
+    if failed := outcome.where(IS_FAILED).first():
+        raise ConversionError(failed.error_message)
     return outcome
 
 
@@ -137,11 +138,7 @@ def convert_unfinished(input_root: str, output_root: str, log: JobLog) -> DataFr
 
 def output_folder(spark: SparkSession, job_id: str, output_root: str) -> str:
     """The path of one job's output."""
-    return _single_job(spark, job_id).selectExpr(storage_path(qualify(spark, output_root), output_key("job_id"))).first()[0]
-
-
-def _single_job(spark: SparkSession, job_id: str) -> DataFrame:
-    return spark.sql(f"VALUES ({text(job_id)}) AS job(job_id)")
+    return named_jobs(spark, job_id).selectExpr(storage_path(qualify(spark, output_root), output_key("job_id"))).first()[0]
 
 
 def _write_dataset(spark: SparkSession, job_id: str, input_path: str, output_root: str) -> int:
@@ -194,7 +191,7 @@ def _encode(slices: DataFrame, layout: Row) -> DataFrame:
     cores = slices.sparkSession.sparkContext.defaultParallelism
     tasks = min(layout.slices, max(cores, math.ceil(layout.load)))
     records = read_slices(slices.where(f"schema_id = '{layout.schema_id}'").repartition(tasks), record_type)
-    line = to_json(cast_map_keys("record", with_text_keys(record_type)))
+    line = to_json(f"CAST(record AS {ddl(with_text_keys(record_type))})")
     return records.selectExpr("concat(slice_id % 1021, '/', slice_id) AS file", f"{line} AS line", "slice_id", "read_error")
 
 

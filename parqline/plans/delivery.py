@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from parqline.functions.display import preview_text
 from parqline.functions.keys import download_name, parent_folder, relative_path, safe_name, storage_path
 from parqline.functions.sql import named, text
-from parqline.model import HAS_OUTPUT_KEY
-from parqline.operators.job_views import jobs_offering_output
+from parqline.model import HAS_OUTPUT_KEY, OFFERS_OUTPUT
 from parqline.operators.ordered import running_sum, scan
 from parqline.operators.outputs import IS_PART, objects_of_jobs, resolve_outputs
 from parqline.operators.skew import lookup_join
@@ -35,17 +34,14 @@ UNNAMED_EXPORT = "output.json"
 
 
 def list_outputs(jobs: DataFrame, output_root: str) -> DataFrame:
-    """The objects in these jobs' output folders, each with the `folder_key` it was found under."""
-    root = storage_path(qualify(jobs.sparkSession, output_root), "output_key")
-    folders = jobs.where(HAS_OUTPUT_KEY).selectExpr("output_key AS folder_key", f"{root} AS root").distinct()
-    files = require_listed(list_under(folders))
-    return files.selectExpr("concat(folder_key, '/', name) AS object_key", "folder_key", "path", "size_bytes", "modified_at")
+    """The objects in these jobs' output folders, once each even if one folder lies inside another."""
+    return _list_folders(jobs, output_root).drop("output_key").dropDuplicates(["object_key"])
 
 
 def count_output_lines(jobs: DataFrame, output_root: str) -> DataFrame:
     """Add `lines_written`, the lines that really lie in each job's folder; null for a job without one."""
-    blocks = summarize_blocks(cut_into_blocks(list_outputs(jobs, output_root).where(IS_PART)))
-    found = blocks.groupBy(*named(output_key="folder_key")).agg(*named(lines="sum(line_count)"))
+    blocks = summarize_blocks(cut_into_blocks(_list_folders(jobs, output_root).where(IS_PART)))
+    found = blocks.groupBy("output_key").agg(*named(lines="sum(line_count)"))
     return jobs.join(found, "output_key", "left").selectExpr(
         *jobs.columns, f"CASE WHEN {HAS_OUTPUT_KEY} THEN coalesce(lines, 0) END AS lines_written"
     )
@@ -97,7 +93,7 @@ def export_outputs(jobs: DataFrame, pieces: DataFrame, destination: str, first_p
     is better served by its parts. Returns a row per file, with its `path`, counts and `sha256`.
     """
     destination = qualify(jobs.sparkSession, destination)
-    offered = jobs_offering_output(jobs).selectExpr(
+    offered = jobs.where(OFFERS_OUTPUT).selectExpr(
         "job_id", "output_key", "record_count", f"coalesce({download_name('file_name')}, '{UNNAMED_EXPORT}') AS download_name"
     )
     offered = materialize(offered.selectExpr("*", f"concat({safe_name('job_id')}, '/', {safe_name('download_name')}) AS file"), "offered")
@@ -146,3 +142,11 @@ def compact_parts(pieces: DataFrame, new_root: str, target_bytes: int = 128 << 2
     return totals.join(written, "file").selectExpr(
         "folder", "file_no", "part_count", "first_part_key", "coalesce(known_lines, line_count) AS line_count", "byte_count"
     )
+
+
+def _list_folders(jobs: DataFrame, output_root: str) -> DataFrame:
+    root = storage_path(qualify(jobs.sparkSession, output_root), "output_key")
+    folders = jobs.where(HAS_OUTPUT_KEY).select("output_key").distinct().selectExpr("*", f"{root} AS root")
+    return require_listed(list_under(folders)).selectExpr(
+        "concat(output_key, '/', name) AS object_key", "output_key", "path", "size_bytes", "modified_at"
+    )

@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from parqline.functions.sql import instant
+from parqline.model import OFFERS_OUTPUT
 from parqline.operators.job_writes import issue_jobs, registration_events, screen_uploads, start_writes
 from parqline.plans.conversion import convert_unfinished
 from parqline.plans.delivery import export_outputs, list_outputs, whole_files
 from parqline.plans.inspection import landing_manifest
 from parqline.scratch import materialize
+from parqline.sources.batch_table import BatchTable
 from parqline.sources.job_log import JobLog
 
 REJECTED = "REJECTED"
@@ -41,7 +43,7 @@ def process_landing(spark: SparkSession, landing: str, work_root: str, now: date
 
     Files are converted where they lie. `work_root` gets the job log in `jobs`, the parts in `output`
     and one JSON file per completed job in `downloads`. Running this again, after a stop or because
-    more files have landed, registers no file twice and converts no finished job again.
+    more files have landed, registers, converts and exports nothing twice.
     """
     log = JobLog(spark, f"{work_root}/jobs")
     files = landing_manifest(spark, landing)
@@ -51,8 +53,8 @@ def process_landing(spark: SparkSession, landing: str, work_root: str, now: date
 
     convert_unfinished(landing, work_root, log)
 
-    jobs = materialize(log.jobs(), "jobs")
-    exports = export_outputs(jobs, whole_files(list_outputs(jobs, work_root)), f"{work_root}/downloads")
+    jobs = log.jobs()
+    exports = _export_new_outputs(jobs, work_root)
     return (
         files.selectExpr("path AS input_key", "file_name")
         .join(jobs.drop("file_name").join(exports, "job_id", "left"), "input_key", "left")
@@ -68,3 +70,13 @@ def process_landing(spark: SparkSession, landing: str, work_root: str, now: date
             "error_message",
         )
     )
+
+
+def _export_new_outputs(jobs: DataFrame, work_root: str) -> DataFrame:
+    """Export the outputs of runs that have not been exported yet. Returns every job's latest export."""
+    schema = "job_id string, run_id string, download_name string, line_count bigint, path string"
+    exports = BatchTable(jobs.sparkSession, f"{work_root}/exports", schema, keys=["job_id"])
+    due = materialize(jobs.where(OFFERS_OUTPUT).join(exports.read(), ["job_id", "run_id"], "left_anti"), "due")
+    written = export_outputs(due, whole_files(list_outputs(due, work_root)), f"{work_root}/downloads")
+    exports.commit(exports.last_batch + 1, written.join(due.select("job_id", "run_id"), "job_id"))
+    return exports.read()

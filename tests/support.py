@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from parqline.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
+UUID = r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
 
 def data_dir(scale: str) -> str:
@@ -53,6 +55,38 @@ def by_key(result: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+def evaluate(spark: SparkSession, expression: str, kind: str, values: list) -> list:
+    """An expression over the column `value`, for each of `values` in order."""
+    rows = frame(spark, f"place int, value {kind}", list(enumerate(values)))
+    found = by_key(rows.selectExpr("place", f"{expression} AS result"), "place", "result")
+    return [found[place] for place in range(len(values))]
+
+
+def stored_rows(folder: str, name: str) -> list[dict]:
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def write_file(path: Path, content: bytes) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+
+
+def write_parquet(path: Path, columns: dict | pa.Table, **options: object) -> None:
+    sink = pa.BufferOutputStream()
+    pq.write_table(pa.table(columns), sink, **options)
+    write_file(path, sink.getvalue().to_pybytes())
+
+
+def files_under(folder: Path) -> dict[str, bytes]:
+    return {str(path.relative_to(folder)): path.read_bytes() for path in sorted(folder.rglob("*")) if path.is_file()}
+
+
+def part_lines(folder: Path) -> list[str]:
+    """The lines of the visible files in a folder, in the order of their names."""
+    parts = (content for name, content in files_under(folder).items() if name[0] not in "._")
+    return b"".join(parts).decode().split("\n")[:-1]
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
