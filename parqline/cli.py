@@ -11,7 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 import parqline.queries
-from parqline.operators.job_views import list_jobs, named_jobs
+from parqline.operators.job_views import find_jobs, list_jobs, named_jobs
 from parqline.plans import conversion, delivery, intake, maintenance
 from parqline.session import build_session
 from parqline.sources.job_log import JobLog
@@ -79,7 +79,7 @@ def jobs(spark: SparkSession, args: Namespace) -> DataFrame:
 def preview(spark: SparkSession, args: Namespace) -> None:
     """Print the first lines of a job's output."""
     wanted = named_jobs(spark, args.job_id)
-    job = JobLog(spark, args.log).jobs(among=wanted)
+    job = find_jobs(JobLog(spark, args.log).jobs(), args.job_id)
     answer = delivery.preview_outputs(wanted, job, delivery.list_outputs(job, args.output_root)).first()
     if answer.error:
         raise FileNotFoundError(answer.error)
@@ -139,7 +139,9 @@ COMMANDS = {
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the modules in `parqline.queries`, by name."""
-    modules = (import_module(f"parqline.queries.{found.name}") for found in pkgutil.iter_modules(parqline.queries.__path__))
+    modules = (
+        import_module(f"parqline.queries.{found.name}") for found in pkgutil.iter_modules(parqline.queries.__path__)
+    )
     return {
         name: function
         for module in modules
@@ -170,7 +172,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _chosen_jobs(spark: SparkSession, args: Namespace) -> DataFrame:
-    return JobLog(spark, args.log).jobs(among=named_jobs(spark, *args.job) if args.job else None)
+    every_job = JobLog(spark, args.log).jobs()
+    return find_jobs(every_job, *args.job) if args.job else every_job
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -23,9 +23,9 @@ def readable_time(moment: str) -> str:
     return utc_text(moment, "M/d/yyyy, h:mm:ss a")
 
 
-def iso_time(moment: str) -> str:
+def iso_time(moment: str, fraction_digits: int = 3) -> str:
     """Like `2025-03-07T13:05:09.120Z`."""
-    return utc_text(moment, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return utc_text(moment, f"yyyy-MM-dd'T'HH:mm:ss.{'S' * fraction_digits}'Z'")
 
 
 def preview_text(lines: str, record_count: str, length: int) -> str:

@@ -15,6 +15,9 @@ LOSSLESS_JSON = {
     "timeZone": "UTC",
 }
 
+# Spark's JSON parser has limits that its writer does not.
+ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
 # Bytes that a value of each fixed-width type takes in JSON, quotes included.
 _FIXED_WIDTHS = {T.DateType: 12, T.TimestampNTZType: 28, T.TimestampType: 29}
 
@@ -61,7 +64,9 @@ def cast_map_keys(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.MapType):
         items = f"transform_values({value}, (key, item) -> {cast_map_keys('item', data_type.valueType)})"
         return f"transform_keys({items}, (key, item) -> CAST(key AS {data_type.keyType.simpleString()}))"
-    fields = (f"{text(field.name)}, {cast_map_keys(f'{value}.{quoted(field.name)}', field.dataType)}" for field in data_type)
+    fields = (
+        f"{text(field.name)}, {cast_map_keys(f'{value}.{quoted(field.name)}', field.dataType)}" for field in data_type
+    )
     return f"CASE WHEN {value} IS NOT NULL THEN named_struct({', '.join(fields)}) END"
 
 

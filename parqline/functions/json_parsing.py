@@ -14,8 +14,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import types as T
 
-from parqline.functions.json_encoding import LOSSLESS_JSON
-from parqline.functions.sql import ddl, options, quoted, text
+from parqline.functions.json_encoding import ANY_SIZE, LOSSLESS_JSON
+from parqline.functions.sql import ddl, let, options, quoted, text
 from parqline.functions.times import parse_wall_clock
 
 _MARK = "~"
@@ -24,8 +24,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
-    "maxNestingDepth": "1000000",
-    "maxNumLen": "1000000",
+    **ANY_SIZE,
 }
 
 
@@ -44,7 +43,18 @@ def parse_object(line: str, schema: T.StructType) -> str:
     # Without this setting Spark refuses the quoted "NaN" that it writes itself.
     sealed = _sole_object(line, line, with_seal, **LOSSLESS_JSON, allowNonNumericNumbers="true")
     fields = ", ".join(f"{text(name)}, found.{quoted(name)}" for name in schema.names)
-    return f"transform(array({sealed}), found -> CASE WHEN found IS NOT NULL THEN named_struct({fields}) END)[0]"
+    return let("found", sealed, f"CASE WHEN found IS NOT NULL THEN named_struct({fields}) END")
+
+
+def parse_variant(line: str) -> str:
+    """`line` as a variant, or null unless it is exactly one JSON object.
+
+    This parser is strict but for what follows the first value, so one seal behind the line is enough.
+    """
+    sealed = f"try_parse_json(concat('[', {line}, ',', xxhash64({line}), ']'))"
+    intact = f"try_variant_get(it, '$[1]', 'bigint') = xxhash64({line})"
+    value = let("it", sealed, f"CASE WHEN {intact} THEN variant_get(it, '$[0]') END")
+    return rf"CASE WHEN {line} RLIKE r'^\s*+\{{' THEN {value} END"
 
 
 def parse_members(line: str, names: Iterable[str]) -> str:
@@ -59,15 +69,12 @@ def parse_members(line: str, names: Iterable[str]) -> str:
 def parse_all_members(line: str) -> str:
     """All members of `line` as a list of (key, value), or null unless it is exactly one JSON object.
 
-    Keys are marked like strings, and repeated names are still there: see `last_of_each_name`.
+    Keys are marked like strings. Of repeated names, which the parser leaves in, the last counts.
     """
-    return f"map_entries({_sole_object(line, _with_marked_strings(line), 'map<string,string>')})"
-
-
-def last_of_each_name(members: str) -> str:
-    names = f"{members}.key"
-    is_last = f"place + array_position(reverse({names}), entry.key) = size({names})"
-    return f"if(size(array_distinct({names})) = size({names}), {members}, filter({members}, (entry, place) -> {is_last}))"
+    entries = f"map_entries({_sole_object(line, _with_marked_strings(line), 'map<string,string>')})"
+    all_differ = "size(array_distinct(entries.key)) = size(entries)"
+    is_last = "place + array_position(reverse(entries.key), entry.key) = size(entries)"
+    return let("entries", entries, f"if({all_differ}, entries, filter(entries, (entry, place) -> {is_last}))")
 
 
 def member(parsed: str, name: str) -> str:
@@ -107,7 +114,8 @@ def as_type(value: str, data_type: T.DataType) -> str:
         return f"try_cast({value} AS {data_type.simpleString()})"
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         # The parser hands over a number too large for a double as "Infinity", with its quotes.
-        non_finite = f"{value} IN ('{_MARK}NaN', '{_MARK}Infinity', '{_MARK}-Infinity', '\"Infinity\"', '\"-Infinity\"')"
+        spellings = [f"{_MARK}NaN", f"{_MARK}Infinity", f"{_MARK}-Infinity", '"Infinity"', '"-Infinity"']
+        non_finite = f"{value} IN ({', '.join(map(text, spellings))})"
         number = f"if({non_finite}, btrim({value}, '{_MARK}\"'), {value})"
         return f"try_cast({number} AS {data_type.simpleString()})"
     if isinstance(data_type, T.TimestampNTZType):
@@ -127,4 +135,4 @@ def _sole_object(line: str, document: str, object_type: str, **settings: str) ->
     parsed = f"from_json({sealed}, {schema}, {options(_STRICT | settings)})"
     seals_hold = " AND ".join(f"get(it.items, {place}).{_SEAL} = {digest}" for place in (0, 2))
     intact = f"it.rejected IS NULL AND size(it.items) = 3 AND {seals_hold}"
-    return f"transform(array({parsed}), it -> CASE WHEN {intact} THEN get(it.items, 1) END)[0]"
+    return let("it", parsed, f"CASE WHEN {intact} THEN get(it.items, 1) END")

@@ -48,6 +48,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
 
 
+def let(name: str, value: str, body: str) -> str:
+    """The expression `body`, in which `name` stands for `value`, evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def computed_once(expression: str, name: str) -> str:
     """A costly `expression` as column `name`, for `selectExpr`.
 

@@ -32,7 +32,9 @@ def assign_templates(events: DataFrame, rarity: float = 0.5) -> DataFrame:
     """
     masked = rf"regexp_replace(coalesce(error_message, ''), r'(?<!\S)[^\s\d]*+\d\S*+', '{WILDCARD}')"
     failures = materialize(
-        distinct_events(events.where(IS_FAILED), f"{masked} AS form").selectExpr("*", "md5(form) AS form_id"), "failures"
+        distinct_events(events.where(IS_FAILED), f"{masked} AS form").selectExpr(
+            "*", "md5(form) AS form_id"
+        ), "failures"
     )
     forms = failures.groupBy("form_id", "form").agg(*named(failures="count(1)"))
     kinds = _name_kinds(_mask_rare_words(materialize(_without_frames(forms), "forms"), rarity))
@@ -53,7 +55,11 @@ def _without_frames(forms: DataFrame) -> DataFrame:
         .agg(*named(lines_per_message="sum(count * failures) / sum(failures)"))
         .where(f"lines_per_message >= {_LINES_THAT_MAKE_FRAMES}")
     )
-    per_form = lookup_join(openers, frame_openers, ["opener"]).groupBy("form_id").agg(*named(frames="collect_set(opener)"))
+    per_form = (
+        lookup_join(openers, frame_openers, ["opener"])
+        .groupBy("form_id")
+        .agg(*named(frames="collect_set(opener)"))
+    )
     kept = "filter(lines, (line, place) -> place = 0 OR array_contains(frames, line[0]) IS NOT TRUE)"
     return lined.join(per_form, "form_id", "left").selectExpr("form_id", "failures", f"flatten({kept}) AS words")
 
@@ -61,14 +67,23 @@ def _without_frames(forms: DataFrame) -> DataFrame:
 def _mask_rare_words(forms: DataFrame, rarity: float) -> DataFrame:
     """Each form as a `template`. Words are counted without their case and punctuation."""
     stem = r"lower(regexp_replace(word, r'[^\p{L}\p{M}]', ''))"
-    words = forms.selectExpr("form_id", "failures", "posexplode_outer(words) AS (place, word)").selectExpr("*", f"{stem} AS stem")
+    words = forms.selectExpr(
+        "form_id", "failures", "posexplode_outer(words) AS (place, word)"
+    ).selectExpr("*", f"{stem} AS stem")
     vocabulary = (
-        words.where("stem != ''").select("form_id", "failures", "stem").distinct().groupBy("stem").agg(*named(support="sum(failures)"))
+        words.where("stem != ''").select("form_id", "failures", "stem").distinct().groupBy("stem").agg(
+            *named(support="sum(failures)")
+        )
     )
     weighed = (
         lookup_join(words, vocabulary, ["stem"], "left")
         .groupBy("form_id", "failures")
-        .agg(*named(words="sort_array(collect_list(struct(place, word, support)))", typical="percentile_approx(support, 0.5)"))
+        .agg(
+            *named(
+                words="sort_array(collect_list(struct(place, word, support)))",
+                typical="percentile_approx(support, 0.5)",
+            )
+        )
     )
     wording = f"array_join(transform(words, it -> if(it.support < {rarity} * typical, '{WILDCARD}', it.word)), ' ')"
     merged = rf"regexp_replace({wording}, r'\Q{WILDCARD}\E(?:[^\p{{L}}<]*+\Q{WILDCARD}\E)++', '{WILDCARD}')"

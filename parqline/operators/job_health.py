@@ -43,7 +43,12 @@ def run_deadlines(events: DataFrame, timeout_seconds: int = RUN_TIMEOUT_SECONDS)
     earliest_outcome = running_min(f"CASE WHEN {IS_OUTCOME} THEN event_at END")
     reported = scan(backwards, ["job_id"], ["from_last"], {"reported_at": earliest_outcome}, drop_copies=True)
     return reported.where(IS_RUNNING).selectExpr(
-        "job_id", "seq", "run_id", "event_at AS started_at", f"{plus_seconds('event_at', timeout_seconds)} AS deadline", "reported_at"
+        "job_id",
+        "seq",
+        "run_id",
+        "event_at AS started_at",
+        f"{plus_seconds('event_at', timeout_seconds)} AS deadline",
+        "reported_at",
     )
 
 
@@ -75,7 +80,9 @@ def failure_reasons(events: DataFrame) -> DataFrame:
     """Failures grouped by the start of their message, ids and numbers masked, with the jobs that recovered."""
     headline = r"substring_index(substring_index(error_message, ':', 1), '\n', 1)"
     masked = f"trim(regexp_replace(replace({headline}, job_id, '<id>'), '[0-9]+', '#'))"
-    failures = distinct_events(events.where(IS_FAILED), "event_at", f"coalesce(nullif({masked}, ''), '(none)') AS reason")
+    failures = distinct_events(
+        events.where(IS_FAILED), "event_at", f"coalesce(nullif({masked}, ''), '(none)') AS reason"
+    )
     per_job = failures.groupBy("job_id", "reason").agg(
         *named(failures="count(1)", first_at="min(event_at)", last_at="max(event_at)")
     )

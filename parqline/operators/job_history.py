@@ -4,7 +4,7 @@ A job caught in a retry loop, or polled by a runaway client, can own a large sha
 ordered work therefore goes through `scan`, which splits such a job across tasks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +25,22 @@ def along_writes(events: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
     return scan(events, ["job_id"], ["seq"], steps, drop_copies=True)
 
 
+def along_lookups_and_writes(
+    read_requests: DataFrame, events: DataFrame, attributes: Sequence[str], steps: Mapping[str, Step]
+) -> DataFrame:
+    """Compute `steps` along one time line per job of its lookups and its writes, and return the lookups.
+
+    This costs a sort, where a join would cost a row for every pair of lookup and write. Rows have a
+    `moment`, `is_call`, and an `id` that is a request id or a `seq`; writes also have `attributes`. At
+    the same moment, writes come first.
+    """
+    writes = events.selectExpr("job_id", "event_at AS moment", "false AS is_call", "seq AS id", *attributes)
+    lookups = read_requests.where(IS_JOB_LOOKUP)
+    calls = lookups.selectExpr("job_id", "requested_at AS moment", "true AS is_call", "request_id AS id")
+    timeline = writes.unionByName(calls, allowMissingColumns=True)
+    return scan(timeline, ["job_id"], ["moment", "is_call", "id"], steps, drop_copies=True).where("is_call")
+
+
 def job_runs(events: DataFrame) -> DataFrame:
     """One row per RUNNING write. The run ends at the job's next write if that is an outcome."""
     narrow = events.select("job_id", "seq", "event_at", "status", "run_id", "record_count", "error_message")
@@ -60,17 +76,26 @@ def status_periods(events: DataFrame) -> DataFrame:
         *named(valid_from="min_by(event_at, seq)", valid_to="max_by(next_at, seq)", writes="count(1)")
     )
     return periods.selectExpr(
-        "job_id", "int(period_no) AS period_no", "status", "valid_from", "valid_to", "valid_to IS NULL AS is_current", "writes"
+        "job_id",
+        "int(period_no) AS period_no",
+        "status",
+        "valid_from",
+        "valid_to",
+        "valid_to IS NULL AS is_current",
+        "writes",
     )
 
 
 def status_transitions(events: DataFrame) -> DataFrame:
     """How often, and in how many jobs, each status followed each other, and whether that is normal."""
-    steps = along_writes(events.selectExpr("job_id", "seq", "status AS to_status"), {"from_status": previous("to_status")})
+    steps = along_writes(
+        events.selectExpr("job_id", "seq", "status AS to_status"), {"from_status": previous("to_status")}
+    )
     per_job = steps.groupBy("job_id", "from_status", "to_status").count()
     totals = per_job.groupBy("from_status", "to_status").agg(*named(transitions="sum(count)", jobs="count(1)"))
     is_normal = " OR ".join(
-        f"(from_status <=> {repr(before) if before else 'NULL'} AND to_status = '{after}')" for before, after in NORMAL_TRANSITIONS
+        f"(from_status <=> {repr(before) if before else 'NULL'} AND to_status = '{after}')"
+        for before, after in NORMAL_TRANSITIONS
     )
     return totals.selectExpr("*", f"{is_normal} AS is_normal")
 
@@ -78,18 +103,11 @@ def status_transitions(events: DataFrame) -> DataFrame:
 def answers_at_lookup_time(read_requests: DataFrame, events: DataFrame) -> DataFrame:
     """What each lookup of a job was told: the fold of the writes that the store had taken by then.
 
-    Calls and writes are laid on one time line per job, which costs a sort instead of a row for every
-    pair of call and write. Time decides which writes a call sees, and `seq` which of them wins.
+    Time decides which writes a call sees, and `seq` which of them wins.
     """
     attributes = ("status", "output_key", "error_message", "record_count")
-    writes = events.selectExpr("job_id", "event_at AS moment", "false AS is_call", "seq AS id", *attributes)
-    calls = read_requests.where(IS_JOB_LOOKUP).selectExpr(
-        "job_id", "requested_at AS moment", "true AS is_call", "request_id AS id"
-    )
-    winners = {f"seen_{name}": running_max(f"CASE WHEN {name} IS NOT NULL THEN struct(id, {name}) END") for name in attributes}
-    timeline = writes.unionByName(calls, allowMissingColumns=True)
-    answered = scan(timeline, ["job_id"], ["moment", "is_call", "id"], winners, drop_copies=True).where("is_call")
-    return answered.selectExpr(
+    winners = {f"seen_{name}": running_max(f"if({name} IS NULL, NULL, struct(id, {name}))") for name in attributes}
+    return along_lookups_and_writes(read_requests, events, attributes, winners).selectExpr(
         "id AS request_id",
         "job_id",
         "moment AS requested_at",

@@ -1,7 +1,8 @@
-"""Reading an export of a key-value job store, whose items look like `{"fileSize":{"N":"4711"}}`."""
+"""Reading and writing exports of a key-value job store, whose items look like `{"fileSize":{"N":"4711"}}`."""
 
 from pyspark.sql import DataFrame
 
+from parqline.functions.display import iso_time
 from parqline.functions.json_parsing import as_text, inner_member, member, parse_members
 from parqline.functions.sql import computed_once
 from parqline.functions.times import parse_utc
@@ -31,7 +32,10 @@ def parse_job_items(items: DataFrame) -> DataFrame:
     parsed = items.selectExpr("job_id", "item", computed_once(parse_members("item", ITEM_NAMES.values()), "members"))
     texts = parsed.selectExpr(
         "job_id",
-        *(f"{inner_member(member('members', ITEM_NAMES[name]), _type_tag(kind))} AS {name}" for name, kind in JOB_ATTRIBUTES.items()),
+        *(
+            f"{inner_member(member('members', ITEM_NAMES[name]), _type_tag(kind))} AS {name}"
+            for name, kind in JOB_ATTRIBUTES.items()
+        ),
         "members IS NULL AS malformed",
         "CASE WHEN members IS NULL THEN item END AS raw_item",
     )
@@ -39,6 +43,15 @@ def parse_job_items(items: DataFrame) -> DataFrame:
     return texts.selectExpr("job_id", *values, "malformed", "raw_item")
 
 
+def format_job_items(jobs: DataFrame) -> DataFrame:
+    """Each job as `(job_id, item)`, such that `parse_job_items` gives it back. Null attributes are left out."""
+    members = ["struct(job_id AS S) AS jobId"]
+    for name, kind in JOB_ATTRIBUTES.items():
+        value = iso_time(name, fraction_digits=6) if kind == "timestamp" else f"string({name})"
+        members.append(f"if({name} IS NULL, NULL, struct({value} AS {_type_tag(kind)})) AS {ITEM_NAMES[name]}")
+    return jobs.selectExpr("job_id", f"to_json(struct({', '.join(members)}), map('ignoreNullFields', 'true')) AS item")
+
+
 def _type_tag(kind: str) -> str:
     return "N" if kind == "bigint" else "S"
 

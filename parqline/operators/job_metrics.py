@@ -7,7 +7,6 @@ from parqline.functions.sql import exact_total, named
 from parqline.functions.times import plus_seconds, utc_date, utc_hour
 from parqline.model import IS_COMPLETED, IS_FAILED, IS_OUTCOME, IS_PENDING, IS_RUNNING, RUN_TIMEOUT_SECONDS
 from parqline.operators.job_state import distinct_events
-from parqline.operators.ordered import running_sum, scan
 
 # What a run is billed: its workers, and the price of one worker for an hour in US dollars.
 WORKERS_PER_RUN = 2
@@ -72,20 +71,34 @@ def daily_backlog(events: DataFrame) -> DataFrame:
 def hourly_concurrency(runs: DataFrame, timeout_seconds: int = RUN_TIMEOUT_SECONDS) -> DataFrame:
     """Per UTC hour in which runs started: how many did, and the most that were active as one of them began.
 
-    A run without an end stays active until its timeout. The sweep over starts and ends is made hour
-    by hour in parallel; only one row per hour passes through the window that links the hours.
+    A run without an end stays active until its timeout. This is a running sum over all starts and
+    ends, but no task sees them all: it is taken over the instants of each second, then over the
+    seconds of each hour, and last over the hours. The clock bounds each step, however busy the service.
     """
-    spans = runs.selectExpr("started_at", f"coalesce(ended_at, {plus_seconds('started_at', timeout_seconds)}) AS until")
-    edges = spans.where("until > started_at").selectExpr("stack(2, started_at, 1, until, -1) AS (moment, change)")
-    moments = edges.groupBy("moment").agg(*named(change="sum(change)", starts="count_if(change > 0)"))
-    swept = scan(
-        moments.selectExpr("*", f"{utc_hour('moment')} AS hour_start"), ["hour_start"], ["moment"], {"rise": running_sum("change")}
+    until = f"coalesce(ended_at, {plus_seconds('started_at', timeout_seconds)})"
+    spans = runs.selectExpr("unix_micros(started_at) AS since", f"unix_micros({until}) AS until").where("until > since")
+    instants = (
+        spans.selectExpr("stack(2, since, 1, until, -1) AS (period, change)")
+        .groupBy("period")
+        .agg(*named(change="sum(change)", starts="count_if(change > 0)"))
+        .selectExpr("*", "CASE WHEN starts > 0 THEN change END AS peak")
     )
-    hours = swept.groupBy("hour_start").agg(
-        *named(runs_started="sum(starts)", change="sum(change)", peak_rise="max(rise) FILTER (WHERE starts > 0)")
+    hours = _merge_periods(_merge_periods(instants, 1_000_000), 3600)
+    return hours.selectExpr(
+        "timestamp_seconds(period * 3600) AS hour_start",
+        "starts AS runs_started",
+        "peak + sum(change) OVER (ORDER BY period) - change AS peak_running",
+    ).where("runs_started > 0")
+
+
+def _merge_periods(periods: DataFrame, count: int) -> DataFrame:
+    """Make one of every `count` consecutive periods. A `peak` counts from the level at which its period began."""
+    return (
+        periods.selectExpr("*", f"(period - pmod(period, {count})) DIV {count} AS longer")
+        .selectExpr("*", "sum(change) OVER (PARTITION BY longer ORDER BY period) - change AS level")
+        .groupBy(*named(period="longer"))
+        .agg(*named(change="sum(change)", starts="sum(starts)", peak="max(level + peak)"))
     )
-    carried_in = "sum(change) OVER (ORDER BY hour_start) - change"
-    return hours.selectExpr("hour_start", "runs_started", f"{carried_in} + peak_rise AS peak_running").where("runs_started > 0")
 
 
 def monthly_cost(

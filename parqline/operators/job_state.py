@@ -24,7 +24,7 @@ def compact_log(events: DataFrame) -> DataFrame:
     suppliers = ", ".join(f"max(seq) FILTER (WHERE {name} IS NOT NULL)" for name in JOB_ATTRIBUTES)
     per_job = events.groupBy("job_id").agg(*named(seqs=f"array({suppliers})"))
     needed = per_job.selectExpr("job_id", "explode(array_distinct(seqs)) AS seq")
-    return events.distinct().join(needed, ["job_id", "seq"], "left_semi")
+    return events.dropDuplicates(["job_id", "seq"]).join(needed, ["job_id", "seq"], "left_semi")
 
 
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:

@@ -19,6 +19,11 @@ def named_jobs(spark: SparkSession, *job_ids: str) -> DataFrame:
     return spark.sql(f"VALUES {', '.join(f'({text(job_id)})' for job_id in job_ids)} AS jobs(job_id)")
 
 
+def find_jobs(jobs: DataFrame, *job_ids: str) -> DataFrame:
+    """The jobs with these ids; an unknown id gives no row. The filter reaches the scan of the log."""
+    return jobs.where(f"job_id IN ({', '.join(map(text, job_ids))})")
+
+
 def list_jobs(jobs: DataFrame) -> DataFrame:
     """Every job, with the attributes that callers may see."""
     return jobs.select("job_id", *PUBLIC_ATTRIBUTES)

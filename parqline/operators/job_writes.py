@@ -33,7 +33,9 @@ def issue_jobs(screened: DataFrame, input_key: str = upload_key("job_id", "file_
     """
     with_id = screened.selectExpr("*", "CASE WHEN rejection IS NULL THEN uuid() END AS job_id")
     job = {"status": f"'{PENDING}'", "created_at": "requested_at", "input_key": input_key}
-    return with_id.selectExpr("*", *(f"CASE WHEN rejection IS NULL THEN {value} END AS {name}" for name, value in job.items()))
+    return with_id.selectExpr(
+        "*", *(f"CASE WHEN rejection IS NULL THEN {value} END AS {name}" for name, value in job.items())
+    )
 
 
 def registration_events(issued: DataFrame) -> DataFrame:
@@ -80,4 +82,6 @@ def mark_failed(failures: DataFrame, now: datetime | None = None) -> DataFrame:
 def mark(jobs: DataFrame, status: str, now: datetime | None, *attributes: str) -> DataFrame:
     """Writes that set the expression `status`, the update time and `attributes`."""
     moment = instant(now)
-    return jobs.selectExpr("job_id", f"{moment} AS event_at", f"{status} AS status", f"{moment} AS updated_at", *attributes)
+    return jobs.selectExpr(
+        "job_id", f"{moment} AS event_at", f"{status} AS status", f"{moment} AS updated_at", *attributes
+    )

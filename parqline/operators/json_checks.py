@@ -8,13 +8,13 @@ from pyspark.sql.types import StructType
 
 from parqline.functions import json_parsing as strict
 from parqline.functions.keys import parent_folder
-from parqline.functions.sql import computed_once, named, quoted, text
+from parqline.functions.sql import computed_once, let, named, quoted, text
 from parqline.scratch import materialize
 from parqline.session import session_setting
 
 # A value that stands for a double but that a variant would not take for one: a quoted NaN or
 # infinity, or a number of very many digits.
-_UNUSUAL_DOUBLE = r"""(?<=[:,\[\s])(?:"NaN"|"-?Infinity"|-?[0-9.]{100,}+)(?=\s*[,}\]])"""
+_UNUSUAL_DOUBLE = r"""(?<=[:,\[\s])(?:"NaN"|"-?Infinity"|(?=[-0-9.]{100})-?(?:0|[1-9]\d*+)(?:\.\d++)?)(?=\s*[,}\]])"""
 
 # How the types in a variant's schema are spelt in a schema to read with.
 _READABLE_TYPES = {
@@ -27,7 +27,10 @@ _READABLE_TYPES = {
 
 def validate_parts(lines: DataFrame) -> DataFrame:
     """Per file: how many lines are records, blank or bad, and where the first bad one is."""
-    kind = f"CASE WHEN {strict.is_blank('line')} THEN 'blank' WHEN {strict.is_json_object('line')} THEN 'record' ELSE 'bad' END"
+    kind = f"""CASE
+        WHEN {strict.is_blank("line")} THEN 'blank'
+        WHEN {strict.is_json_object("line")} THEN 'record'
+        ELSE 'bad' END"""
     return (
         lines.selectExpr("object_key", "line_no", computed_once(kind, "kind"))
         .groupBy("object_key")
@@ -45,8 +48,8 @@ def validate_parts(lines: DataFrame) -> DataFrame:
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Per folder, how many records have each top-level field with each JSON type. Bad lines are ignored."""
-    parsed = lines.selectExpr(f"{parent_folder('object_key')} AS folder", computed_once(strict.parse_all_members("line"), "members"))
-    fields = parsed.selectExpr("folder", f"inline({strict.last_of_each_name('members')})")
+    in_folders = lines.selectExpr(f"{parent_folder('object_key')} AS folder", "line")
+    fields = in_folders.selectExpr("folder", f"inline({strict.parse_all_members('line')})")
     census = fields.groupBy("folder", "key", *named(json_type=strict.json_type("value"))).count()
     return census.selectExpr("folder", f"{strict.as_text('key')} AS field_name", "json_type", "count AS records")
 
@@ -58,23 +61,22 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     is null or written the way its type is written. Nothing is coerced: a quoted number does not fit.
     """
     members = {field.name: strict.member("members", field.name) for field in schema}
-    values = ", ".join(f"{strict.as_type(members[field.name], field.dataType)} AS {quoted(field.name)}" for field in schema)
-    all_suit = " AND ".join(f"({raw} IS NULL OR record.{quoted(name)} IS NOT NULL)" for name, raw in members.items())
+    values = ", ".join(
+        f"{strict.as_type(members[field.name], field.dataType)} AS {quoted(field.name)}" for field in schema
+    )
+    all_suit = " AND ".join(f"({raw} IS NULL OR typed.{quoted(name)} IS NOT NULL)" for name, raw in members.items())
     has_value = f"coalesce({', '.join(members.values())}) IS NOT NULL"
     has_name = f"arrays_overlap(json_object_keys(line), array({', '.join(map(text, members))}))"
     fits = f"members IS NOT NULL AND {all_suit} AND ({has_value} OR {has_name} IS TRUE)"
 
-    judged = (
-        lines.selectExpr("object_key", "line_no", "line", computed_once(strict.parse_members("line", members), "members"))
-        .selectExpr("*", computed_once(f"struct({values})", "record"))
-        .selectExpr("*", f"NOT ({fits}) AS quarantined")
-    )
-    return judged.selectExpr(
+    checked = let("typed", f"struct({values})", f"CASE WHEN {fits} THEN typed END")
+    record = let("members", strict.parse_members("line", members), checked)
+    return lines.selectExpr("*", computed_once(record, "record")).selectExpr(
         "object_key",
         "line_no",
-        *(f"CASE WHEN NOT quarantined THEN record.{name} END AS {name}" for name in map(quoted, members)),
-        "CASE WHEN quarantined THEN line END AS raw_line",
-        "quarantined",
+        "record.*",
+        "CASE WHEN record IS NULL THEN line END AS raw_line",
+        "record IS NULL AS quarantined",
     )
 
 
@@ -87,7 +89,8 @@ def infer_folder_schemas(lines: DataFrame) -> DataFrame:
     object are counted in `skipped_lines`, and a folder that has only those has no schema.
     """
     as_numbers = f"regexp_replace(line, r'{_UNUSUAL_DOUBLE}', '0e0')"
-    record = f"CASE WHEN {strict.is_json_object('line')} THEN try_parse_json({as_numbers}) END"
+    is_plain = """NOT contains(line, '"NaN"') AND NOT contains(line, 'Infinity"')"""
+    record = f"coalesce(if({is_plain}, {strict.parse_variant('line')}, NULL), {strict.parse_variant(as_numbers)})"
     schema = "schema_of_variant_agg(record)"
     for spelling, readable in _READABLE_TYPES.items():
         # The lookahead keeps away from field names, which are the only text inside backticks.

@@ -112,7 +112,7 @@ def scan_apart(
     if drop_copies:
         crowded = crowded.dropDuplicates([*keys, *order])
     # Range bounds differ from one evaluation to the next, so the cut is stored before it is used twice.
-    cut = crowded.repartitionByRange(hot.tasks, *keys, *order).selectExpr("*", "spark_partition_id() AS _range")
+    cut = crowded.repartitionByRange(hot.pieces, *keys, *order).selectExpr("*", "spark_partition_id() AS _range")
     return whole, _scan_ranges(materialize(cut, "ranges"), keys, order, steps)
 
 
@@ -132,5 +132,9 @@ def _scan_ranges(ranges: DataFrame, keys: Sequence[str], order: Sequence[str], s
     )
     inside = _with_windows(ranges, [*keys, "_range"], order, steps).selectExpr("*", f"{group} AS _group")
     merged = {name: step.merge.format(inside=name, outside=f"_{name}") for name, step in steps.items()}
-    # At most one row per range and one per hot key: about three per shuffle partition.
-    return inside.join(F.broadcast(outside), ["_group", "_range"]).select(*ranges.columns, *named(**merged)).drop("_range")
+    # At most one row per range and one per hot key: under ten per shuffle partition.
+    return (
+        inside.join(F.broadcast(outside), ["_group", "_range"])
+        .select(*ranges.columns, *named(**merged))
+        .drop("_range")
+    )

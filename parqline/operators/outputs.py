@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from parqline.functions.keys import download_name, enclosing_folders, is_visible
 from parqline.functions.sql import last_written, named
 from parqline.model import HAS_OUTPUT_KEY, IS_COMPLETED, IS_OUTCOME
+from parqline.operators.job_state import distinct_events
 from parqline.operators.ordered import running_count, scan
-from parqline.operators.skew import lookup_join
+from parqline.operators.skew import lookup_join, stored_if_large
 
 IS_OUTPUT_CALL = "route = 'output'"
 IS_DOWNLOAD = "(download <=> 'true')"
@@ -30,8 +31,10 @@ def objects_of_jobs(jobs: DataFrame, objects: DataFrame) -> DataFrame:
 
 def numbered_parts(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     """Every job's parts, numbered from 1 in the byte order of their keys."""
-    parts = objects_of_jobs(jobs, objects.where(IS_PART)).selectExpr("job_id", "object_key AS part_key", "size_bytes AS part_bytes")
-    return scan(parts, ["job_id"], ["part_key"], {"part_no": running_count()}).select("job_id", "part_key", "part_no", "part_bytes")
+    owned = objects_of_jobs(jobs, objects.where(IS_PART))
+    parts = stored_if_large(owned.selectExpr("job_id", "object_key AS part_key", "size_bytes AS part_bytes"), "parts")
+    numbered = scan(parts, ["job_id"], ["part_key"], {"part_no": running_count()})
+    return numbered.select("job_id", "part_key", "part_no", "part_bytes")
 
 
 def locate_outputs(jobs: DataFrame, objects: DataFrame) -> DataFrame:
@@ -104,8 +107,9 @@ def stale_objects(events: DataFrame, objects: DataFrame) -> DataFrame:
         done_at=f"max_by(event_at, seq) FILTER (WHERE {IS_COMPLETED})",
     )
     done = events.groupBy("job_id").agg(*last_success).where("done_seq IS NOT NULL")
+    outcomes = events.where(IS_OUTCOME)
     windows = (
-        lookup_join(events.where(IS_OUTCOME).select("job_id", "seq", "event_at"), done, ["job_id"])
+        lookup_join(distinct_events(outcomes, "event_at"), done, ["job_id"], probe=outcomes)
         .groupBy("job_id", "output_key", "done_at")
         .agg(*named(prior_at="max_by(event_at, seq) FILTER (WHERE seq < done_seq)"))
     )

@@ -28,16 +28,15 @@ def profile_columns(records: DataFrame) -> DataFrame:
     def profile(field: T.StructField) -> dict[str, str]:
         value, kind = quoted(field.name), field.dataType
         finite = is_finite(value) if isinstance(kind, _FLOATING) else "true"
-        number = f"double({{}}({value}) FILTER (WHERE {finite}))" if isinstance(kind, T.NumericType) else "double(NULL)"
-        moment = f"{{}}({value})" if isinstance(kind, T.TimestampNTZType) else "CAST(NULL AS TIMESTAMP_NTZ)"
+        is_number, is_time = isinstance(kind, T.NumericType), isinstance(kind, T.TimestampNTZType)
         return {
             "records": "count(1)",
             "null_count": f"count(1) - count({value})",
             "non_finite_count": f"count_if(NOT {finite})",
-            "min_number": number.replace("{}", "min", 1),
-            "max_number": number.replace("{}", "max", 1),
-            "min_time": moment.replace("{}", "min", 1),
-            "max_time": moment.replace("{}", "max", 1),
+            "min_number": f"double(min({value}) FILTER (WHERE {finite}))" if is_number else "double(NULL)",
+            "max_number": f"double(max({value}) FILTER (WHERE {finite}))" if is_number else "double(NULL)",
+            "min_time": f"min({value})" if is_time else "CAST(NULL AS TIMESTAMP_NTZ)",
+            "max_time": f"max({value})" if is_time else "CAST(NULL AS TIMESTAMP_NTZ)",
         }
 
     return _per_upload_and_column(records, {field.name: profile(field) for field in _payload_fields(records)})
@@ -54,7 +53,10 @@ def estimate_distinct_values(records: DataFrame, precision_bits: int = 13) -> Da
         # Spark's hash gives all NaNs one value and both zeros another, but does not take maps.
         hashable = to_json(value) if "map<" in field.dataType.simpleString() else value
         sketch = f"hll_sketch_agg(CASE WHEN {value} IS NOT NULL THEN xxhash64({hashable}) END, {precision_bits})"
-        return {"non_null_count": f"count({value})", "distinct_estimate": f"least(hll_sketch_estimate({sketch}), count({value}))"}
+        return {
+            "non_null_count": f"count({value})",
+            "distinct_estimate": f"least(hll_sketch_estimate({sketch}), count({value}))",
+        }
 
     return _per_upload_and_column(records, {field.name: estimate(field) for field in _payload_fields(records)})
 
@@ -74,7 +76,9 @@ def compare_records(source: DataFrame, converted: DataFrame) -> DataFrame:
     sides = source.selectExpr("input_key", "payload", "true AS is_source").union(
         converted.selectExpr("input_key", "payload", "false AS is_source")
     )
-    copies = sides.groupBy("input_key", "payload").agg(*named(wanted="count_if(is_source)", found="count_if(NOT is_source)"))
+    copies = sides.groupBy("input_key", "payload").agg(
+        *named(wanted="count_if(is_source)", found="count_if(NOT is_source)")
+    )
     totals = copies.groupBy("input_key").agg(
         *named(
             input_records="sum(wanted)",
@@ -88,7 +92,9 @@ def compare_records(source: DataFrame, converted: DataFrame) -> DataFrame:
 
 def packed_payloads(records: DataFrame) -> DataFrame:
     """Records as `(input_key, payload)`, the payload being one struct."""
-    return records.selectExpr("input_key", f"struct({', '.join(map(quoted, payload_columns(records.columns)))}) AS payload")
+    return records.selectExpr(
+        "input_key", f"struct({', '.join(map(quoted, payload_columns(records.columns)))}) AS payload"
+    )
 
 
 def overlapping_uploads(records: DataFrame, comparable: str = "true") -> DataFrame:
@@ -97,18 +103,7 @@ def overlapping_uploads(records: DataFrame, comparable: str = "true") -> DataFra
     Only rows for which the expression `comparable` holds can link two uploads. A record found in
     many uploads links each of them to the least one, never to each other.
     """
-    holdings = packed_payloads(records.where(comparable)).groupBy("payload", "input_key").count()
-    shared = (
-        holdings.groupBy("payload")
-        .agg(*named(root="min(input_key)", uploads="count(1)", copies="sum(count)"))
-        .where("uploads > 1 AND copies > 1")
-    )
-    links = materialize(
-        lookup_join(holdings, shared, ["payload"], probe=packed_payloads(records.where(comparable)))
-        .groupBy("input_key", "root")
-        .agg(*named(shared_records="sum(count)")),
-        "links",
-    )
+    links = materialize(_shared_record_links(records.where(comparable)), "links")
     roots = connected_components(links.selectExpr("input_key AS node", "root")).toDF("input_key", "group_key")
     members = (
         records.select("input_key")
@@ -119,10 +114,28 @@ def overlapping_uploads(records: DataFrame, comparable: str = "true") -> DataFra
     )
     sized = lookup_join(members, roots.groupBy("group_key").count(), ["group_key"], "left", probe=roots)
     return sized.selectExpr(
-        "input_key", "group_key", "coalesce(count, 0) + 1 AS group_size", "coalesce(shared_records, 0) AS shared_records"
+        "input_key",
+        "group_key",
+        "coalesce(count, 0) + 1 AS group_size",
+        "coalesce(shared_records, 0) AS shared_records",
     )
 
 
+def _shared_record_links(records: DataFrame) -> DataFrame:
+    """`(input_key, root, shared_records)`: how many of an upload's records have `root` as their least holder.
+
+    Most records occur once. A pass that shuffles only an 8-byte hash of each rules those out, and the
+    rest are compared by their real values.
+    """
+    hashed = packed_payloads(records).selectExpr("*", "xxhash64(payload) AS digest")
+    repeated = materialize(hashed.groupBy("digest").count().where("count > 1").select("digest"), "repeated")
+    counted = hashed.groupBy("digest", "payload", "input_key").count()
+    holdings = materialize(counted.join(repeated, "digest", "left_semi"), "holdings")
+    holders = holdings.groupBy("payload").agg(*named(root="min(input_key)", uploads="count(1)"))
+    shared = lookup_join(holdings, holders.where("uploads > 1"), ["payload"])
+    return shared.groupBy("input_key", "root").agg(*named(shared_records="sum(count)"))
+
+
 def _payload_fields(records: DataFrame) -> list[T.StructField]:
     return [records.schema[name] for name in payload_columns(records.columns)]
 

@@ -29,7 +29,9 @@ def duration_examples(events: DataFrame) -> DataFrame:
         events.select("job_id", "seq", "event_at", "status", "file_size"),
         {"ending": following("struct(status, event_at)"), "known_size": last_known_before("file_size")},
     )
-    runs = linked.where(f"{IS_RUNNING} AND ending.status = '{COMPLETED}' AND ending.event_at > event_at AND known_size > 0")
+    runs = linked.where(
+        f"{IS_RUNNING} AND ending.status = '{COMPLETED}' AND ending.event_at > event_at AND known_size > 0"
+    )
     return runs.selectExpr(
         "job_id",
         "seq",
@@ -99,10 +101,12 @@ class FailureModel:
         if failures in (0, count):
             return cls(f"{(failures + DEFAULT_RISK) / (count + 1)}D")
 
+        # Many uploads have the same traits. Counting them once makes every pass of the solver cheap.
+        alike = examples.groupBy(*named(traits=_traits(), label="double(failed)")).agg(*named(weight="count(1)"))
         hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES)
-        points = hashing.transform(examples.selectExpr(f"{_traits()} AS traits", "double(failed) AS label"))
+        points = hashing.transform(alike)
         # A penalty of 1 / count is a unit normal prior on each weight, which more data outweighs.
-        fitted = LogisticRegression(regParam=1 / count, standardization=False, tol=1e-3).fit(points)
+        fitted = LogisticRegression(weightCol="weight", regParam=1 / count, standardization=False, tol=1e-3).fit(points)
 
         weights = f"from_json('{fitted.coefficients.toArray().tolist()}', 'array<double>')"
         # HashingTF and SQL's `hash` are the same function of an integer.

@@ -19,7 +19,11 @@ def schema_drift(files: DataFrame) -> DataFrame:
         uploads.groupBy("names")
         .agg(*named(same_schema_uploads="count(1)"))
         .withColumn("all_names", names.agg(F.collect_set("name")).scalar())
-        .selectExpr("names", "array_join(sort_array(array_except(all_names, names)), ',') AS missing_columns", "same_schema_uploads")
+        .selectExpr(
+            "names",
+            "array_join(sort_array(array_except(all_names, names)), ',') AS missing_columns",
+            "same_schema_uploads",
+        )
     )
     return lookup_join(uploads, layouts, ["names"]).selectExpr(
         "input_key", "size(names) AS column_count", "missing_columns", "same_schema_uploads"
@@ -33,4 +37,8 @@ def type_conflicts(files: DataFrame) -> DataFrame:
         .groupBy("column_name", "column_type")
         .agg(*named(files="count(1)", example_path="min(path)"))
     )
-    return variants.selectExpr("*", "count(1) OVER (PARTITION BY column_name) AS types").where("types > 1").drop("types")
+    return (
+        variants.selectExpr("*", "count(1) OVER (PARTITION BY column_name) AS types")
+        .where("types > 1")
+        .drop("types")
+    )

@@ -7,20 +7,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parqline.scratch import materialize
+
 # A group is never split below this many rows. The setting overrides the default.
 GROUP_ROWS_SETTING = "spark.parqline.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
+# How many of the smallest hot group's rows are drawn, which estimates its size to about a tenth.
 _DRAWS_PER_GROUP = 100
+
+# Pieces are hashed to partitions, and spread evenly only if each partition gets several.
+_PIECES_PER_PARTITION = 8
+
+# A rough size of a stored row. Inputs smaller than one group of them are not searched for hot keys.
 _STORED_BYTES_PER_ROW = 64
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """`predicate` is true for the rows of hot keys, which together are enough for `tasks` tasks."""
+    """`predicate` is true for the rows of hot keys, which should be cut into this many `pieces`."""
 
     predicate: str
-    tasks: int
+    pieces: int
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -30,12 +38,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     estimated from a thin draw of the key columns. The answer only chooses how rows are spread over
     tasks; no result depends on it.
     """
-    settings = rows.sparkSession.conf
-    group_rows = int(settings.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    if _source_bytes(rows) < group_rows * _STORED_BYTES_PER_ROW:
+    if _reads_little(rows):
         return None
 
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    group_rows = _group_rows(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _DRAWS_PER_GROUP / group_rows)
     digest = f"xxhash64({', '.join(keys)})"
     draws = rows.selectExpr(f"{digest} AS digest").sample(fraction, seed=0).rollup("digest").count()
@@ -48,7 +55,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         return None
     return HotKeys(
         predicate=f"{digest} IN ({', '.join(f'{key}L' for key in hot)})",
-        tasks=math.ceil(2 * sum(hot.values()) / fair_share),
+        pieces=math.ceil(_PIECES_PER_PARTITION * sum(hot.values()) / fair_share),
     )
 
 
@@ -65,13 +72,23 @@ def lookup_join(
     hot = find_hot_keys(many if probe is None else probe, keys)
     if hot is None:
         return many.join(few, list(keys), how)
-    ways = f"if({hot.predicate}, {hot.tasks}, 1)"
+    ways = f"if({hot.predicate}, {hot.pieces}, 1)"
     spread = many.selectExpr("*", f"pmod(hash(*), {ways}) AS _salt")
     repeated = few.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _source_bytes(rows: DataFrame) -> int:
-    """The size of everything that `rows` reads. Spark reports an unknown size as a huge one."""
+def stored_if_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize a frame that is about to be used more than once, unless computing it again costs less."""
+    return rows if _reads_little(rows) else materialize(rows, purpose)
+
+
+def _group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
+def _reads_little(rows: DataFrame) -> bool:
+    """Whether all that `rows` reads is smaller than one group. Spark reports an unknown size as a huge one."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    size = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return size < _group_rows(rows) * _STORED_BYTES_PER_ROW

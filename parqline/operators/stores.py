@@ -18,7 +18,9 @@ IS_READABLE = "(magic <=> 'PAR1')"
 
 def file_manifest(objects: DataFrame) -> DataFrame:
     """Each listed file's `path`, `file_name` and `file_size`, and whether its name is `accepted`."""
-    files = objects.selectExpr("object_key AS path", f"{last_segment('object_key')} AS file_name", "size_bytes AS file_size")
+    files = objects.selectExpr(
+        "object_key AS path", f"{last_segment('object_key')} AS file_name", "size_bytes AS file_size"
+    )
     return files.selectExpr("*", f"{is_parquet_name('file_name')} AS accepted")
 
 
@@ -54,7 +56,9 @@ def duplicate_uploads(input_objects: DataFrame) -> DataFrame:
     """Every file whose checksum and size another shares, with the earliest of its group as the original."""
     content = ["checksum", "size_bytes"]
     files = input_objects.where("size_bytes > 0 AND checksum != ''")
-    groups = files.groupBy(*content).agg(*named(original_key="min(struct(modified_at, input_key)).input_key", copies="count(1)"))
+    groups = files.groupBy(*content).agg(
+        *named(original_key="min(struct(modified_at, input_key)).input_key", copies="count(1)")
+    )
     return lookup_join(files.select("input_key", *content), groups.where("copies > 1"), content).selectExpr(
         "input_key", "size_bytes", "original_key", "copies", "input_key = original_key AS is_original"
     )

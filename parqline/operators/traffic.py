@@ -1,11 +1,14 @@
-"""Who reads what: use of outputs, and the jobs that draw most calls."""
+"""Who reads what: use of outputs, needless polling, and the jobs that draw most calls."""
 
 import math
 
 from pyspark.sql import DataFrame
 
 from parqline.functions.sql import named
+from parqline.functions.times import utc_hour
 from parqline.model import HAS_OUTPUT_KEY
+from parqline.operators.job_history import along_lookups_and_writes
+from parqline.operators.ordered import previous
 from parqline.operators.outputs import IS_DOWNLOAD, IS_OUTPUT_CALL
 
 _SKETCH_MERGERS = 64
@@ -13,7 +16,9 @@ _SKETCH_MERGERS = 64
 
 def output_usage(jobs: DataFrame, read_requests: DataFrame) -> DataFrame:
     """Previews and downloads of every job that has an output, including those nobody asked for."""
-    calls = read_requests.where(IS_OUTPUT_CALL).selectExpr("request_id", "job_id", "requested_at", f"{IS_DOWNLOAD} AS is_download")
+    calls = read_requests.where(IS_OUTPUT_CALL).selectExpr(
+        "request_id", "job_id", "requested_at", f"{IS_DOWNLOAD} AS is_download"
+    )
     usage = (
         calls.distinct()
         .groupBy("job_id")
@@ -30,6 +35,18 @@ def output_usage(jobs: DataFrame, read_requests: DataFrame) -> DataFrame:
     return outputs.join(usage, "job_id", "left").fillna(0, ["previews", "downloads"])
 
 
+def redundant_lookups(read_requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Per UTC hour, the lookups of jobs and how many of them learnt nothing new.
+
+    A lookup is redundant if nothing was written to its job since the job's previous lookup. Their
+    share is what a cache, or notifications in place of polling, would save.
+    """
+    lookups = read_requests.where("job_id IS NOT NULL")
+    calls = along_lookups_and_writes(lookups, events, [], {"after_call": previous("is_call")})
+    hours = calls.groupBy(*named(hour_start=utc_hour("moment")))
+    return hours.agg(*named(lookups="count(1)", redundant="count_if(after_call)"))
+
+
 def hot_jobs(read_requests: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
     """The jobs that draw at least `share` of all calls, found in one pass without shuffling ids.
 
@@ -39,8 +56,12 @@ def hot_jobs(read_requests: DataFrame, share: float = 0.005, tolerance: float =
     """
     counters = math.ceil(10 / tolerance)
     threshold = share - tolerance / 2
-    calls = read_requests.where("job_id IS NOT NULL").selectExpr("job_id", f"pmod(spark_partition_id(), {_SKETCH_MERGERS}) AS merger")
-    sketches = calls.groupBy("merger").agg(*named(sketch=f"approx_top_k_accumulate(job_id, {counters})", calls="count(1)"))
+    calls = read_requests.where("job_id IS NOT NULL").selectExpr(
+        "job_id", f"pmod(spark_partition_id(), {_SKETCH_MERGERS}) AS merger"
+    )
+    sketches = calls.groupBy("merger").agg(
+        *named(sketch=f"approx_top_k_accumulate(job_id, {counters})", calls="count(1)")
+    )
     # Grouping by a constant, unlike a global aggregate, gives no row when there are no calls.
     merged = sketches.groupBy(*named(everything="true")).agg(
         *named(sketch=f"approx_top_k_combine(sketch, {counters})", total_calls="sum(calls)")

@@ -26,6 +26,7 @@ from parqline.operators.job_views import named_jobs, resolve_inputs
 from parqline.operators.job_writes import mark_completed, mark_failed, mark_running
 from parqline.operators.schemas import type_conflicts
 from parqline.scratch import materialize
+from parqline.session import task_slots
 from parqline.sources.job_log import JobLog
 from parqline.sources.json_lines import write_json_lines
 from parqline.sources.line_files import write_line_files
@@ -67,7 +68,10 @@ def convert_dataset(job_id: str, input_path: str, output_root: str, log: JobLog)
         log.record(mark_failed(job.selectExpr("*", f"{text(message)} AS error_message")))
         raise ConversionError(message) from error
     result = job.selectExpr(
-        "job_id", f"'{COMPLETED}' AS status", f"{output_key('job_id')} AS output_key", f"{record_count}L AS record_count"
+        "job_id",
+        f"'{COMPLETED}' AS status",
+        f"{output_key('job_id')} AS output_key",
+        f"{record_count}L AS record_count",
     )
     log.record(mark_completed(result))
     return result
@@ -99,7 +103,10 @@ def convert_jobs(job_ids: DataFrame, input_root: str, output_root: str, log: Job
     input_root, output_root = qualify(log.spark, input_root), qualify(log.spark, output_root)
     run_id = new_run_id()
     resolved = resolve_inputs(job_ids, log.jobs(among=job_ids))
-    runs = materialize(resolved.selectExpr("*", f"{storage_path(input_root, 'input_key')} AS root", f"{text(run_id)} AS run_id"), "runs")
+    runs = materialize(
+        resolved.selectExpr("*", f"{storage_path(input_root, 'input_key')} AS root", f"{text(run_id)} AS run_id"),
+        "runs",
+    )
     log.record(mark_running(runs))
 
     uploads = runs.where("error IS NULL").select("job_id", "root")
@@ -114,7 +121,11 @@ def convert_jobs(job_ids: DataFrame, input_root: str, output_root: str, log: Job
         f"CASE WHEN failure IS NULL THEN {output_key('job_id')} END AS output_key",
         "CASE WHEN failure IS NULL THEN record_count END AS record_count",
     )
-    log.record(mark_completed(outcomes.where(IS_COMPLETED)).unionByName(mark_failed(outcomes.where(IS_FAILED)), allowMissingColumns=True))
+    log.record(
+        mark_completed(outcomes.where(IS_COMPLETED)).unionByName(
+            mark_failed(outcomes.where(IS_FAILED)), allowMissingColumns=True
+        )
+    )
     return outcomes
 
 
@@ -138,7 +149,11 @@ def convert_unfinished(input_root: str, output_root: str, log: JobLog) -> DataFr
 
 def output_folder(spark: SparkSession, job_id: str, output_root: str) -> str:
     """The path of one job's output."""
-    return named_jobs(spark, job_id).selectExpr(storage_path(qualify(spark, output_root), output_key("job_id"))).first()[0]
+    return (
+        named_jobs(spark, job_id)
+        .selectExpr(storage_path(qualify(spark, output_root), output_key("job_id")))
+        .first()[0]
+    )
 
 
 def _write_dataset(spark: SparkSession, job_id: str, input_path: str, output_root: str) -> int:
@@ -152,7 +167,9 @@ def _write_dataset(spark: SparkSession, job_id: str, input_path: str, output_roo
 
 def _slice_uploads(uploads: DataFrame) -> DataFrame:
     slices = slice_files(list_data_files(uploads))
-    return materialize(slices.selectExpr("*", "monotonically_increasing_id() AS slice_id", "md5(schema) AS schema_id"), "slices")
+    return materialize(
+        slices.selectExpr("*", "monotonically_increasing_id() AS slice_id", "md5(schema) AS schema_id"), "slices"
+    )
 
 
 def _convert_slices(uploads: DataFrame, slices: DataFrame, output_root: str, run_id: str) -> DataFrame:
@@ -188,11 +205,12 @@ def _stage_parts(slices: DataFrame, staging: str) -> DataFrame:
 def _encode(slices: DataFrame, layout: Row) -> DataFrame:
     """The JSON lines of all slices that have one schema, with about one full slice per task."""
     record_type = StructType.fromJson(json.loads(layout.schema))
-    cores = slices.sparkSession.sparkContext.defaultParallelism
-    tasks = min(layout.slices, max(cores, math.ceil(layout.load)))
+    tasks = min(layout.slices, max(task_slots(slices.sparkSession), math.ceil(layout.load)))
     records = read_slices(slices.where(f"schema_id = '{layout.schema_id}'").repartition(tasks), record_type)
     line = to_json(f"CAST(record AS {ddl(with_text_keys(record_type))})")
-    return records.selectExpr("concat(slice_id % 1021, '/', slice_id) AS file", f"{line} AS line", "slice_id", "read_error")
+    return records.selectExpr(
+        "concat(slice_id % 1021, '/', slice_id) AS file", f"{line} AS line", "slice_id", "read_error"
+    )
 
 
 def _judge(uploads: DataFrame, parts: DataFrame, output_root: str) -> DataFrame:

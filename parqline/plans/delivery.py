@@ -51,7 +51,9 @@ def preview_outputs(job_ids: DataFrame, jobs: DataFrame, objects: DataFrame, len
     """For each distinct `job_id`, the `content` of its preview or an `error`. Only the head of one part is read."""
     resolved = resolve_outputs(job_ids, jobs, objects).selectExpr("job_id", "error", "record_count", "first_part.path")
     content = preview_text("head", "record_count", length)
-    return read_heads(resolved, length).selectExpr("job_id", "error", f"CASE WHEN error IS NULL THEN {content} END AS content")
+    return read_heads(resolved, length).selectExpr(
+        "job_id", "error", f"CASE WHEN error IS NULL THEN {content} END AS content"
+    )
 
 
 def numbered_lines(jobs: DataFrame, objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -60,10 +62,16 @@ def numbered_lines(jobs: DataFrame, objects: DataFrame, block_bytes: int = BLOCK
     A first pass counts the lines in each block of each part. That tells every block which number it
     starts at, so the second pass numbers lines as it reads them and the text is never shuffled.
     """
-    parts = objects_of_jobs(jobs, objects.where(IS_PART)).selectExpr("job_id", "object_key AS part_key", "path", "size_bytes")
-    blocks = materialize(summarize_blocks(cut_into_blocks(parts, block_bytes)).drop("first_line", "last_line"), "blocks")
+    parts = objects_of_jobs(jobs, objects.where(IS_PART)).selectExpr(
+        "job_id", "object_key AS part_key", "path", "size_bytes"
+    )
+    blocks = materialize(
+        summarize_blocks(cut_into_blocks(parts, block_bytes)).drop("first_line", "last_line"), "blocks"
+    )
     placed = scan(blocks, ["job_id"], ["part_key", "block_start"], {"lines_so_far": running_sum("line_count")})
-    lines = read_lines(placed.selectExpr("*", "lines_so_far - line_count AS lines_before"), ["job_id", "part_key", "lines_before"])
+    lines = read_lines(
+        placed.selectExpr("*", "lines_so_far - line_count AS lines_before"), ["job_id", "part_key", "lines_before"]
+    )
     return lines.selectExpr("job_id", "lines_before + line_in_block AS record_no", "part_key", "line")
 
 
@@ -94,9 +102,14 @@ def export_outputs(jobs: DataFrame, pieces: DataFrame, destination: str, first_p
     """
     destination = qualify(jobs.sparkSession, destination)
     offered = jobs.where(OFFERS_OUTPUT).selectExpr(
-        "job_id", "output_key", "record_count", f"coalesce({download_name('file_name')}, '{UNNAMED_EXPORT}') AS download_name"
+        "job_id",
+        "output_key",
+        "record_count",
+        f"coalesce({download_name('file_name')}, '{UNNAMED_EXPORT}') AS download_name",
+    )
+    offered = materialize(
+        offered.selectExpr("*", f"concat({safe_name('job_id')}, '/', {safe_name('download_name')}) AS file"), "offered"
     )
-    offered = materialize(offered.selectExpr("*", f"concat({safe_name('job_id')}, '/', {safe_name('download_name')}) AS file"), "offered")
     contents = objects_of_jobs(offered, pieces.where(IS_PART))
     if first_part_only:
         first_parts = contents.groupBy("job_id").agg(*named(object_key="min(object_key)"))
@@ -132,7 +145,9 @@ def compact_parts(pieces: DataFrame, new_root: str, target_bytes: int = 128 << 2
     placed = scan(in_folders, ["folder"], ["object_key"], {"bytes_so_far": running_sum("part_bytes")})
     file = relative_path("format_string('%spart-%012d.json', folder, file_no)")
     assigned = materialize(
-        placed.selectExpr("*", f"(bytes_so_far - part_bytes) DIV {target_bytes} AS file_no").selectExpr("*", f"{file} AS file"), "assigned"
+        placed.selectExpr(
+            "*", f"(bytes_so_far - part_bytes) DIV {target_bytes} AS file_no"
+        ).selectExpr("*", f"{file} AS file"), "assigned"
     )
 
     written = concatenate_files(lookup_join(pieces, assigned, ["object_key"]), ["object_key", "piece_no"], new_root)
@@ -140,7 +155,12 @@ def compact_parts(pieces: DataFrame, new_root: str, target_bytes: int = 128 << 2
         *named(part_count="count(1)", first_part_key="min(object_key)", known_lines="sum(known_lines)")
     )
     return totals.join(written, "file").selectExpr(
-        "folder", "file_no", "part_count", "first_part_key", "coalesce(known_lines, line_count) AS line_count", "byte_count"
+        "folder",
+        "file_no",
+        "part_count",
+        "first_part_key",
+        "coalesce(known_lines, line_count) AS line_count",
+        "byte_count",
     )
 
 

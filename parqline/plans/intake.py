@@ -24,7 +24,9 @@ def register_uploads(calls: DataFrame, log: JobLog) -> DataFrame:
     """
     receipts = materialize(issue_jobs(screen_uploads(calls.distinct())), "receipts")
     log.append(registration_events(receipts))
-    return receipts.select("request_id", "file_name", "file_size", "rejection", "job_id", "status", "created_at", "input_key")
+    return receipts.select(
+        "request_id", "file_name", "file_size", "rejection", "job_id", "status", "created_at", "input_key"
+    )
 
 
 def start_jobs(calls: DataFrame, log: JobLog) -> DataFrame:

@@ -7,7 +7,11 @@ from parqline.model import JOB_ATTRIBUTES
 from parqline.sources.batch_table import BatchTable
 
 _SCHEMA = ", ".join(
-    ["job_id string", "imported boolean", *(f"{name} {kind}, {name}_seq bigint" for name, kind in JOB_ATTRIBUTES.items())]
+    [
+        "job_id string",
+        "imported boolean",
+        *(f"{name} {kind}, {name}_seq bigint" for name, kind in JOB_ATTRIBUTES.items()),
+    ]
 )
 
 
@@ -35,7 +39,8 @@ class JobTable:
         return self._table.read().selectExpr("job_id", *JOB_ATTRIBUTES, f"{origin} AS origin")
 
     def _merge(self, changes: DataFrame) -> None:
-        versions = self._table.read(among=changes.select("job_id")).unionByName(changes, allowMissingColumns=True)
+        stored = self._table.read(among=changes.select("job_id").distinct())
+        versions = stored.unionByName(changes, allowMissingColumns=True)
         # Imported values have no seq. Inside a struct, null sorts before every number.
         values = {name: last_written(name, f"struct({name}_seq)") for name in JOB_ATTRIBUTES}
         stamps = {f"{name}_seq": f"max({name}_seq)" for name in JOB_ATTRIBUTES}

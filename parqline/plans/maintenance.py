@@ -16,7 +16,11 @@ from parqline.sources.storage import exists, qualify
 def sweep_timeouts(log: JobLog, now: datetime | None = None, timeout_seconds: int = RUN_TIMEOUT_SECONDS) -> DataFrame:
     """Mark as FAILED the jobs whose run never reported. Returns them as now stored, with `running_since`."""
     overdue = materialize(timed_out_jobs(log.events(), now, timeout_seconds), "overdue")
-    log.record(mark_failed(overdue.selectExpr("job_id", f"'Timed out after {timeout_seconds / 60:g} minutes' AS error_message"), now))
+    log.record(
+        mark_failed(
+            overdue.selectExpr("job_id", f"'Timed out after {timeout_seconds / 60:g} minutes' AS error_message"), now
+        )
+    )
     return log.jobs(among=overdue).join(overdue, "job_id")
 
 

@@ -25,7 +25,9 @@ def write_sized_parts(records: DataFrame, root: str, records_per_part: int = REC
     return write_folders(root, partial(add_sized_parts, records, records_per_part=records_per_part))
 
 
-def add_sized_parts(records: DataFrame, root: str, records_per_part: int = RECORDS_PER_PART, prefix: str = "part") -> DataFrame:
+def add_sized_parts(
+    records: DataFrame, root: str, records_per_part: int = RECORDS_PER_PART, prefix: str = "part"
+) -> DataFrame:
     """Write each upload's records in `row_no` order, as full parts numbered from 0 and a last, shorter one.
 
     Names and contents depend only on the records, so doing this twice writes the same files. The
@@ -38,7 +40,9 @@ def add_sized_parts(records: DataFrame, root: str, records_per_part: int = RECOR
     whole, split = scan_apart(records, ["input_key"], ["row_no"], {"_place": running_count()})
     ordered = whole.sortWithinPartitions("input_key", "row_no")
     if split is not None:
-        ordered = ordered.union(split.repartition("input_key", *named(part=part_no)).sortWithinPartitions("input_key", "row_no"))
+        ordered = ordered.union(
+            split.repartition("input_key", *named(part=part_no)).sortWithinPartitions("input_key", "row_no")
+        )
 
     opens_part = f"(_place - 1) % {records_per_part} = 0"
     file = f"format_string('%s/%s-%012d.json', {safe_name('input_key')}, {text(prefix)}, {part_no})"
@@ -54,7 +58,9 @@ def describe_parts(uploads: DataFrame, root: str) -> DataFrame:
     """What the parts of each `input_key` really hold: their lines, and the `row_no` of the first and the last."""
     blocks = summarize_blocks(_blocks(uploads, root))
     parts = blocks.groupBy("input_key", "name").agg(
-        *named(line_count="sum(line_count)", first="min_by(first_line, block_start)", last="max_by(last_line, block_start)")
+        *named(
+            line_count="sum(line_count)", first="min_by(first_line, block_start)", last="max_by(last_line, block_start)"
+        )
     )
     return parts.selectExpr(
         "input_key",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parqline.operators import job_health, job_history, job_metrics
+from parqline.operators import job_health, job_history, job_metrics, traffic
 from parqline.scratch import scratch_path
 from parqline.sources.parquet import write_table
 from parqline.sources.tables import load_table
@@ -64,6 +64,26 @@ WHERE route = 'job' GROUP BY request_id, calls.job_id, requested_at
 """
 
 
+def redundant_lookups_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how many lookups found their job unchanged since the last one: the cost of polling."""
+    requests, events = load_table(spark, data_dir, "read_requests"), load_table(spark, data_dir, "job_events")
+    return traffic.redundant_lookups(requests, events)
+
+
+REDUNDANT_LOOKUPS_HOURLY_SQL = """
+WITH calls AS (
+    SELECT *, lag(requested_at) OVER (PARTITION BY job_id ORDER BY requested_at, request_id) AS asked_before
+    FROM (SELECT DISTINCT * FROM read_requests WHERE route = 'job' AND job_id IS NOT NULL)
+)
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', requested_at))) AS hour_start, count(*) AS lookups,
+       count(asked_before) FILTER (NOT EXISTS (
+           SELECT 1 FROM job_events
+           WHERE job_events.job_id = calls.job_id AND event_at > asked_before AND event_at <= requested_at
+       )) AS redundant
+FROM calls GROUP BY hour_start
+"""
+
+
 def job_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of status in the log, with those outside the normal order flagged."""
     return job_history.status_transitions(load_table(spark, data_dir, "job_events"))

@@ -152,8 +152,8 @@ def job_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOB_LOG_COMPACT_SQL = f"""
-SELECT * FROM (SELECT DISTINCT * FROM job_events)
-QUALIFY {" OR ".join(f"seq = max(seq) FILTER ({name} IS NOT NULL) OVER (PARTITION BY job_id)" for name in JOB_ATTRIBUTES)}
+SELECT * FROM (SELECT DISTINCT * FROM job_events) WINDOW job AS (PARTITION BY job_id)
+QUALIFY {" OR ".join(f"seq = max(seq) FILTER ({name} IS NOT NULL) OVER job" for name in JOB_ATTRIBUTES)}
 """
 
 RUNNING_JOBS_SQL = """

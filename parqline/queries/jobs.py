@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parqline.model import JOB_ATTRIBUTES
 from parqline.operators import job_views
+from parqline.operators.job_items import format_job_items
 from parqline.operators.job_state import fold_writes
 from parqline.scratch import scratch_path
 from parqline.sources.json_lines import read_text_lines, write_text_lines
@@ -111,3 +112,8 @@ def job_list_json(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "job-list")
     write_text_lines(job_views.job_bodies(job_state(spark, data_dir)).select("body"), folder)
     return read_text_lines(spark, folder).selectExpr("get_json_object(line, '$.jobId') AS job_id", "line AS body")
+
+
+def job_items_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every job as an item of typed attributes, to load into a key-value store that serves lookups."""
+    return format_job_items(job_state(spark, data_dir))

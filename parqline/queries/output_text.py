@@ -31,4 +31,6 @@ def output_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def output_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines that are trip records into a typed table, quarantine the others, and show the table."""
-    return load_json_lines(_lines(spark, data_dir), StructType.fromDDL(TRIP_PAYLOAD), scratch_path(spark, "trips")).table
+    return load_json_lines(
+        _lines(spark, data_dir), StructType.fromDDL(TRIP_PAYLOAD), scratch_path(spark, "trips")
+    ).table

@@ -101,14 +101,17 @@ def output_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 OUTPUT_COUNT_RECONCILE_SQL = f"""
 SELECT job_id, status, record_count, count(line) AS line_count, count(DISTINCT object_key) AS part_count,
        CASE WHEN record_count IS NULL THEN 'no_count' WHEN record_count = line_count THEN 'match'
-            WHEN line_count = 0 THEN 'no_files' WHEN line_count > record_count THEN 'surplus' ELSE 'short' END AS verdict
+            WHEN line_count = 0 THEN 'no_files' WHEN line_count > record_count THEN 'surplus'
+            ELSE 'short' END AS verdict
 FROM ({JOBS_WITH_KEY_SQL}) LEFT JOIN ({JOB_LINES_SQL}) USING (job_id) GROUP BY job_id, status, record_count
 """
 
 
 def output_stale_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that other runs left in a job's folder beside those of its last successful one."""
-    return outputs.stale_objects(load_table(spark, data_dir, "job_events"), load_table(spark, data_dir, "output_objects"))
+    return outputs.stale_objects(
+        load_table(spark, data_dir, "job_events"), load_table(spark, data_dir, "output_objects")
+    )
 
 
 OUTPUT_STALE_PARTS_SQL = f"""
@@ -118,7 +121,8 @@ WITH outcomes AS (
 ), done AS (
     SELECT * FROM outcomes WHERE status = 'COMPLETED' QUALIFY seq = max(seq) OVER (PARTITION BY job_id)
 )
-SELECT job_id, object_key, size_bytes, CASE WHEN modified_at > event_at THEN 'later_run' ELSE 'earlier_run' END AS left_by
+SELECT job_id, object_key, size_bytes,
+       CASE WHEN modified_at > event_at THEN 'later_run' ELSE 'earlier_run' END AS left_by
 FROM done JOIN ({JOBS_WITH_KEY_SQL}) USING (job_id) JOIN output_objects ON starts_with(object_key, output_key || '/')
 WHERE modified_at > event_at OR modified_at <= prior_at
 """

@@ -73,7 +73,11 @@ def convert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = backfill(job, records)
     written = read_parts(counts, job.output_root, records.select("row_no", "pickup_at").schema)
     found = written.groupBy("input_key").agg(
-        *named(lines_written="count(1)", distinct_rows="count(DISTINCT payload.row_no)", last_pickup_at="max(payload.pickup_at)")
+        *named(
+            lines_written="count(1)",
+            distinct_rows="count(DISTINCT payload.row_no)",
+            last_pickup_at="max(payload.pickup_at)",
+        )
     )
     return counts.join(found, "input_key", "left")
 
@@ -108,7 +112,8 @@ TIMEOUT_ALERTS_SQL = f"""
 SELECT * FROM (
     SELECT job_id, seq, run_id, event_at AS started_at, event_at + INTERVAL 60 MINUTE AS deadline,
            (SELECT min(event_at) FROM job_events later
-            WHERE later.job_id = run.job_id AND later.seq > run.seq AND status IN ('COMPLETED', 'FAILED')) AS reported_at
+            WHERE later.job_id = run.job_id AND later.seq > run.seq AND status IN ('COMPLETED', 'FAILED'))
+               AS reported_at
     FROM ({DISTINCT_WRITES_SQL}) run WHERE status = 'RUNNING'
 )
 WHERE deadline < (SELECT max(event_at) FROM job_events) AND coalesce(reported_at > deadline, true)

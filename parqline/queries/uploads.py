@@ -19,7 +19,9 @@ PARQUET_NAME_FILTER_SQL = "SELECT DISTINCT * FROM upload_requests WHERE ends_wit
 
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of records in every readable upload, empty ones included."""
-    return stores.count_records(*(load_table(spark, data_dir, name) for name in ("input_objects", "trip_records", "meter_messages")))
+    return stores.count_records(
+        *(load_table(spark, data_dir, name) for name in ("input_objects", "trip_records", "meter_messages"))
+    )
 
 
 RECORD_COUNT_SQL = """

@@ -1,7 +1,6 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parqline.session import is_local
 from parqline.sources.storage import PrivateFolder, qualify
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -47,11 +47,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
 

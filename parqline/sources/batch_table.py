@@ -42,9 +42,9 @@ class BatchTable:
         return self._manifest()["notes"]
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or the rows that match a row of `among`, a frame of key columns."""
+        """The table as it is now, or the rows that match a row of `among`, a frame of distinct keys."""
         rows = self._current(self._manifest()["folders"]).drop("_batch")
-        return rows if among is None else rows.join(among.distinct(), among.columns, "left_semi").select(*self.columns)
+        return rows if among is None else rows.join(among, among.columns, "left_semi").select(*self.columns)
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that a batch wrote and no later one has replaced."""

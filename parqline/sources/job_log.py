@@ -35,7 +35,7 @@ class JobLog:
     def jobs(self, among: DataFrame | None = None) -> DataFrame:
         """The current record of every job, or of those whose `job_id` is in `among`."""
         jobs = fold_writes(self.events())
-        return jobs if among is None else jobs.join(among, "job_id", "left_semi")
+        return jobs if among is None else jobs.join(among.select("job_id").distinct(), "job_id", "left_semi")
 
     def append(self, events: DataFrame) -> None:
         """Add writes that already have their `seq`."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parqline.functions.json_encoding import LOSSLESS_JSON, cast_map_keys, with_text_keys
+from parqline.functions.json_encoding import ANY_SIZE, LOSSLESS_JSON, cast_map_keys, with_text_keys
 from parqline.functions.sql import named, quoted
 from parqline.sources.parquet import literal_path
 from parqline.sources.publish import write_folder
@@ -29,7 +29,7 @@ def write_text_lines(lines: DataFrame, folder: str) -> None:
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what `write_json_lines` wrote, into the source's types. A line that does not parse is an error."""
-    reader = spark.read.schema(with_text_keys(schema)).options(**LOSSLESS_JSON, mode="FAILFAST")
+    reader = spark.read.schema(with_text_keys(schema)).options(**LOSSLESS_JSON, **ANY_SIZE, mode="FAILFAST")
     return _cast_columns(reader.json(literal_path(folder)), schema.toNullable())
 
 

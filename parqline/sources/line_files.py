@@ -65,7 +65,11 @@ def cut_into_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     A block holds the lines that begin from `block_start` up to `block_end`.
     """
     starts = f"explode(sequence(0L, size_bytes - 1, {block_bytes}L)) AS block_start"
-    return files.where("size_bytes > 0").selectExpr("*", starts).selectExpr("*", f"block_start + {block_bytes}L AS block_end")
+    return (
+        files.where("size_bytes > 0")
+        .selectExpr("*", starts)
+        .selectExpr("*", f"block_start + {block_bytes}L AS block_end")
+    )
 
 
 def summarize_blocks(blocks: DataFrame) -> DataFrame:

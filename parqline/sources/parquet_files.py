@@ -78,7 +78,9 @@ def read_slices(slices: DataFrame, record_type: StructType) -> DataFrame:
 
 
 def _open_parquet(source: pa.NativeFile) -> pq.ParquetFile:
-    return pq.ParquetFile(source, coerce_int96_timestamp_unit="us", page_checksum_verification=True, buffer_size=1 << 20)
+    return pq.ParquetFile(
+        source, coerce_int96_timestamp_unit="us", page_checksum_verification=True, buffer_size=1 << 20
+    )
 
 
 def _read_footers(files: Iterator[dict], slice_records: int) -> Iterator[dict]:
@@ -101,7 +103,9 @@ def _read_footers(files: Iterator[dict], slice_records: int) -> Iterator[dict]:
 
 
 def _record_type(parquet: pq.ParquetFile) -> StructType:
-    no_rows = pa.RecordBatch.from_arrays([pa.nulls(0, field.type) for field in parquet.schema_arrow], schema=parquet.schema_arrow)
+    no_rows = pa.RecordBatch.from_arrays(
+        [pa.nulls(0, field.type) for field in parquet.schema_arrow], schema=parquet.schema_arrow
+    )
     record_type = from_arrow_type(spark_records(no_rows, parquet.schema).type, prefer_timestamp_ntz=True)
     # Spark refuses repeated field names. Finding that out here fails this file alone.
     to_arrow_schema(StructType().add("record", record_type), error_on_duplicated_field_names_in_struct=True)

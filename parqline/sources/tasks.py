@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from parqline.session import task_slots
+
 _RESULTS_PER_BATCH = 1024
 _ROWS_PER_DEAL = 64
 
@@ -53,7 +55,7 @@ def share_out(work: DataFrame, *keys: str) -> DataFrame:
     The number of tasks is stated because these rows are tiny: left to itself, adaptive execution
     would size the stage by their bytes and hand all the work to one task.
     """
-    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *keys)
+    return work.repartition(task_slots(work.sparkSession), *keys)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

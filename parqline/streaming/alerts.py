@@ -13,18 +13,25 @@ from parqline.functions.sql import named
 from parqline.model import IS_OUTCOME, IS_RUNNING, RUN_TIMEOUT_SECONDS
 from parqline.operators.job_health import run_deadlines
 from parqline.operators.job_history import outcome_notifications
+from parqline.operators.skew import stored_if_large
 from parqline.streaming.base import StreamJob, for_each_batch
 
+_WRITE = "job_id string, seq bigint, status string, event_at timestamp"
+_NOTIFICATION = f"{_WRITE}, file_name string, record_count bigint, error_message string"
+_RUN_WRITE = f"{_WRITE}, run_id string"
+_ALERT = (
+    "job_id string, seq bigint, run_id string, started_at timestamp, deadline timestamp, "
+    "reported_at timestamp, standing boolean"
+)
+
 
 class Notifications(StreamJob):
     """An outbox with one row per completion and per failure. A file name that arrives late corrects its row."""
 
-    _COLUMNS = "job_id string, seq bigint, status string, event_at timestamp, file_name string, record_count bigint, error_message string"
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._history = self._table("history", self._COLUMNS)
-        self.outbox = self._table("outbox", self._COLUMNS, keys=["job_id", "seq"])
+        self._history = self._table("history", _NOTIFICATION)
+        self.outbox = self._table("outbox", _NOTIFICATION, keys=["job_id", "seq"])
 
     def read(self) -> DataFrame:
         return self.outbox.read()
@@ -35,7 +42,7 @@ class Notifications(StreamJob):
 
     def _apply(self, batch: int, events: DataFrame) -> None:
         self._history.commit(batch, events)
-        touched = self._history.written_by(batch).select("job_id")
+        touched = stored_if_large(self._history.written_by(batch).select("job_id").distinct(), "touched")
         due = outcome_notifications(self._history.read(among=touched))
         sent = self.outbox.read(among=touched).selectExpr("job_id", "seq", "true AS sent", "file_name AS sent_name")
         compared = due.join(sent, ["job_id", "seq"], "left")
@@ -52,12 +59,8 @@ class TimeoutAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, timeout_seconds: int = RUN_TIMEOUT_SECONDS):
         super().__init__(spark, root)
         self._timeout_seconds = timeout_seconds
-        self._history = self._table("history", "job_id string, seq bigint, status string, event_at timestamp, run_id string")
-        self._alerts = self._table(
-            "alerts",
-            "job_id string, seq bigint, run_id string, started_at timestamp, deadline timestamp, reported_at timestamp, standing boolean",
-            keys=["job_id", "seq"],
-        )
+        self._history = self._table("history", _RUN_WRITE)
+        self._alerts = self._table("alerts", _ALERT, keys=["job_id", "seq"])
 
     def read(self) -> DataFrame:
         return self._alerts.read().where("standing").drop("standing")
@@ -74,7 +77,8 @@ class TimeoutAlerts(StreamJob):
         clock_before = self._alerts.notes.get("clock_micros", latest)
         clock = max(clock_before, latest)
 
-        touched = arrived.select("job_id").union(self._jobs_falling_due(clock_before, clock))
+        affected = arrived.select("job_id").union(self._jobs_falling_due(clock_before, clock))
+        touched = stored_if_large(affected.distinct(), "touched")
         overdue = f"deadline < timestamp_micros({clock}) AND (reported_at IS NULL OR reported_at > deadline)"
         history = self._history.read(among=touched).where(f"{IS_RUNNING} OR {IS_OUTCOME}")
         runs = run_deadlines(history, self._timeout_seconds).selectExpr("*", f"{overdue} AS standing")
@@ -85,5 +89,11 @@ class TimeoutAlerts(StreamJob):
         self._alerts.commit(batch, changed, notes={"clock_micros": clock})
 
     def _jobs_falling_due(self, clock_before: int, clock: int) -> DataFrame:
-        first, last = (f"timestamp_micros({micros - self._timeout_seconds * 1_000_000})" for micros in (clock_before, clock))
-        return self._history.read().where(f"{IS_RUNNING} AND event_at >= {first} AND event_at < {last}").select("job_id")
+        first, last = (
+            f"timestamp_micros({micros - self._timeout_seconds * 1_000_000})" for micros in (clock_before, clock)
+        )
+        return (
+            self._history.read()
+            .where(f"{IS_RUNNING} AND event_at >= {first} AND event_at < {last}")
+            .select("job_id")
+        )

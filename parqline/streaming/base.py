@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from parqline.scratch import scratch_scope
+from parqline.session import session_setting
 from parqline.sources.batch_table import BatchTable
 from parqline.sources.parquet import literal_path
 from parqline.sources.storage import qualify
@@ -17,7 +18,9 @@ EVERY_FIVE_SECONDS = {"processingTime": "5 seconds"}
 UNTIL_DRAINED = {"availableNow": True}
 
 
-def follow_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000) -> DataFrame:
+def follow_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000
+) -> DataFrame:
     """The Parquet files that arrive in `folder`, such as a job log, as a stream."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(literal_path(folder))
 
@@ -49,11 +52,15 @@ class StreamJob(ABC):
         return BatchTable(self.spark, f"{self.root}/{name}", schema, keys)
 
 
-def for_each_batch(stream: DataFrame, apply: Callable[[int, DataFrame], None], mode: str = "append") -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[int, DataFrame], None], mode: str = "append"
+) -> DataStreamWriter:
     """A sink that calls `apply` with each batch's number and rows, and then clears the scratch it used."""
 
     def run(rows: DataFrame, batch: int) -> None:
-        with scratch_scope(rows.sparkSession):
+        spark = rows.sparkSession
+        # Spark turns adaptive execution off for a stateful stream, but the work done here is ordinary batch work.
+        with scratch_scope(spark), session_setting(spark, "spark.sql.adaptive.enabled", "true"):
             apply(batch, rows)
 
     return stream.writeStream.outputMode(mode).foreachBatch(run)

@@ -1,4 +1,6 @@
-"""Uploads as they happen: registering calls, noticing arrivals, and converting records."""
+"""Uploads as they happen: registering calls, noticing arrivals, serving starts and converting records."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,11 +10,25 @@ from parqline.functions.times import seconds_between
 from parqline.model import IS_PENDING, UPLOAD_LINK_SECONDS
 from parqline.operators.job_writes import issue_jobs, registration_events, screen_uploads
 from parqline.operators.stores import IS_READABLE
+from parqline.plans.conversion import convert_jobs
 from parqline.plans.upload_parts import RECORDS_PER_PART, add_sized_parts
 from parqline.scratch import materialize
 from parqline.sources.job_log import JobLog
 from parqline.streaming.base import StreamJob, for_each_batch, into_table
 
+_REGISTRATION = (
+    "request_id bigint, job_id string, file_name string, file_size bigint, status string, "
+    "created_at timestamp, input_key string"
+)
+_REFUSED_CALL = "request_id bigint, requested_at timestamp, file_name string, file_size bigint, rejection string"
+_READY_JOB = (
+    "job_id string, seq bigint, input_key string, registered_at timestamp, arrived_at timestamp, size_bytes bigint"
+)
+_OUTCOME = (
+    "job_id string, run_id string, status string, failure string, error_message string, "
+    "output_key string, record_count bigint"
+)
+
 
 class Registrations(StreamJob):
     """Exactly one PENDING job per accepted call, however often it is delivered. Refused calls are quarantined.
@@ -24,13 +40,8 @@ class Registrations(StreamJob):
     def __init__(self, spark: SparkSession, root: str, log: JobLog | None = None):
         super().__init__(spark, root)
         self._log = log
-        self._jobs = self._table(
-            "jobs",
-            "request_id bigint, job_id string, file_name string, file_size bigint, status string, created_at timestamp, input_key string",
-        )
-        self._quarantine = self._table(
-            "quarantine", "request_id bigint, requested_at timestamp, file_name string, file_size bigint, rejection string"
-        )
+        self._jobs = self._table("jobs", _REGISTRATION)
+        self._quarantine = self._table("quarantine", _REFUSED_CALL)
 
     def read(self) -> DataFrame:
         return self._jobs.read()
@@ -59,9 +70,7 @@ class StartQueue(StreamJob):
     def __init__(self, spark: SparkSession, root: str, spread: int = 8):
         super().__init__(spark, root)
         self._spread = spread
-        self._queue = self._table(
-            "queue", "job_id string, seq bigint, input_key string, registered_at timestamp, arrived_at timestamp, size_bytes bigint"
-        )
+        self._queue = self._table("queue", _READY_JOB)
 
     def read(self) -> DataFrame:
         return self._queue.read()
@@ -69,7 +78,13 @@ class StartQueue(StreamJob):
     def _writer(self, events: DataFrame, input_objects: DataFrame) -> DataStreamWriter:
         registrations = (
             events.where(f"{IS_PENDING} AND input_key IS NOT NULL")
-            .selectExpr("job_id", "seq", "input_key", "event_at AS registered_at", f"pmod(hash(job_id, seq), {self._spread}) AS salt")
+            .selectExpr(
+                "job_id",
+                "seq",
+                "input_key",
+                "event_at AS registered_at",
+                f"pmod(hash(job_id, seq), {self._spread}) AS salt",
+            )
             .dropDuplicates(["job_id", "seq"])
         )
         arrivals = input_objects.where(IS_READABLE).selectExpr(
@@ -79,6 +94,30 @@ class StartQueue(StreamJob):
         return into_table(registrations.join(arrivals, ["input_key", "salt"]).where(in_time), self._queue)
 
 
+class ConversionService(StreamJob):
+    """Start calls served as they arrive: each batch of them is one batch of conversions.
+
+    A call that is delivered again starts nothing, but a new call for the same job reruns it. The
+    result is the outcome of each job's latest run.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, input_root: str, output_root: str, log: JobLog):
+        super().__init__(spark, root)
+        self._convert = partial(convert_jobs, input_root=input_root, output_root=output_root, log=log)
+        self._outcomes = self._table("outcomes", _OUTCOME, keys=["job_id"])
+
+    def read(self) -> DataFrame:
+        return self._outcomes.read()
+
+    def _writer(self, calls: DataFrame) -> DataStreamWriter:
+        return for_each_batch(calls.select("request_id", "job_id").dropDuplicates(["request_id"]), self._apply)
+
+    def _apply(self, batch: int, new_calls: DataFrame) -> None:
+        calls = materialize(new_calls, "calls")
+        if batch > self._outcomes.last_batch:
+            self._outcomes.commit(batch, self._convert(calls))
+
+
 class ContinuousConversion(StreamJob):
     """Arriving records, added to their upload's folder under `output_root`, with a running count per upload.
 
@@ -99,5 +138,6 @@ class ContinuousConversion(StreamJob):
 
     def _apply(self, batch: int, records: DataFrame) -> None:
         parts = add_sized_parts(records, self.output_root, self._records_per_part, prefix=f"batch-{batch:012d}-part")
-        counts = self._counts.read(among=parts.select("input_key")).union(parts.select("input_key", "line_count"))
+        stored = self._counts.read(among=parts.select("input_key").distinct())
+        counts = stored.union(parts.select("input_key", "line_count"))
         self._counts.commit(batch, counts.groupBy("input_key").agg(*named(record_count="sum(record_count)")))

@@ -38,15 +38,64 @@ NAMES = [
 ]
 JOBS = [f"job-{number}" for number in range(40)]
 STATUSES = ["PENDING", "RUNNING", "RUNNING", "RUNNING", "COMPLETED", "COMPLETED", "FAILED", "FAILED", "failed", ""]
-INPUT_KEYS = [f"uploads/{place}/{name}" for place, name in enumerate(NAMES)] + ["uploads/0", "bare.parquet", "/a//b.parquet"]
+INPUT_KEYS = [f"uploads/{place}/{name}" for place, name in enumerate(NAMES)] + [
+    "uploads/0", "bare.parquet", "/a//b.parquet"
+]
 FOLDERS = [f"output/{job}/output.json" for job in JOBS[:5]] + ["output/job-0", "out*[x]_%", " ", "trailing/", "../up"]
-PART_NAMES = ["part-0", "part-1", "part-10", "Part-2", "\N{HALFWIDTH WHITE CIRCLE}", "🚕", "deep/er/part", "_work/part", "_SUCCESS", ".crc", "", "a:b.gz", "é" * 200]
-MESSAGES = ["", " : ", "Step 12 of 3: why", "Job job-1 not found", " padded \n\tat frame", "Ünï ٣ 7", "quote \" \\u001F \x0b\x7f"]
-TEXTS = ["", "n ", "Y", "line\nfeed\r", 'quote " \\ \x00\x1f', "e\N{COMBINING ACUTE ACCENT} 🚕 \N{LINE SEPARATOR}", '{"json": 1}', "NaN"]
+PART_NAMES = [
+    "part-0",
+    "part-1",
+    "part-10",
+    "Part-2",
+    "\N{HALFWIDTH WHITE CIRCLE}",
+    "🚕",
+    "deep/er/part",
+    "_work/part",
+    "_SUCCESS",
+    ".crc",
+    "",
+    "a:b.gz",
+    "é" * 200,
+]
+MESSAGES = [
+    "",
+    " : ",
+    "Step 12 of 3: why",
+    "Job job-1 not found",
+    " padded \n\tat frame",
+    "Ünï ٣ 7",
+    "quote \" \\u001F \x0b\x7f",
+]
+TEXTS = [
+    "",
+    "n ",
+    "Y",
+    "line\nfeed\r",
+    'quote " \\ \x00\x1f',
+    "e\N{COMBINING ACUTE ACCENT} 🚕 \N{LINE SEPARATOR}",
+    '{"json": 1}',
+    "NaN",
+]
 DOUBLES = [0.0, -0.0, 0.1, -12.25, 1e7, 1e-4, 5e-324, 1.7976931348623157e308, NAN, INFINITY, -INFINITY]
-WALL_CLOCKS = [datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(1500, 1, 1), datetime(9999, 1, 1, 0, 0, 0, 1)]
-LINES = ['{"vendor_code":1}', '\N{ZERO WIDTH NO-BREAK SPACE}{"a":1}', "", "  ", "cr\rinside", "lf\ninside", '{"cut":', "🚕" * 9000]
-DAYS = [datetime(2025, 2, 28, 23, tzinfo=UTC), datetime(2025, 3, 9, 4, tzinfo=UTC), datetime(2025, 3, 31, 22, tzinfo=UTC)]
+WALL_CLOCKS = [
+    datetime(2025, 3, 9, 2, 30),
+    datetime(1969, 12, 31, 23, 59, 59, 999999),
+    datetime(1500, 1, 1),
+    datetime(9999, 1, 1, 0, 0, 0, 1),
+]
+LINES = [
+    '{"vendor_code":1}',
+    '\N{ZERO WIDTH NO-BREAK SPACE}{"a":1}',
+    "",
+    "  ",
+    "cr\rinside",
+    "lf\ninside",
+    '{"cut":',
+    "🚕" * 9000,
+]
+DAYS = [
+    datetime(2025, 2, 28, 23, tzinfo=UTC), datetime(2025, 3, 9, 4, tzinfo=UTC), datetime(2025, 3, 31, 22, tzinfo=UTC)
+]
 
 
 class AwkwardTables:
@@ -65,7 +114,9 @@ class AwkwardTables:
         return self.random.choice(values) if self.random.random() < present else None
 
     def moment(self) -> datetime:
-        return self.pick(DAYS) + timedelta(minutes=self.pick([0, 1, 30, 59, 60, 61, 120]), microseconds=self.pick([0, 0, 0, 1, 999999]))
+        return self.pick(DAYS) + timedelta(
+            minutes=self.pick([0, 1, 30, 59, 60, 61, 120]), microseconds=self.pick([0, 0, 0, 1, 999999])
+        )
 
     def skewed(self, values: list) -> object:
         return values[0] if self.random.random() < 1 / 3 else self.pick(values)
@@ -98,7 +149,13 @@ class AwkwardTables:
         return self.with_copies(rows)
 
     def job_items(self) -> list:
-        times = ["2025-03-09T02:30:00", "2025-01-02T03:04:05.1Z", "2025-02-30T00:00:00Z", "2025-01-02 03:04:05", "2025-01-02T24:00:00"]
+        times = [
+            "2025-03-09T02:30:00",
+            "2025-01-02T03:04:05.1Z",
+            "2025-02-30T00:00:00Z",
+            "2025-01-02 03:04:05",
+            "2025-01-02T24:00:00",
+        ]
         numbers = ["0", "-7", "1.5", "+1", " 1", str(LARGEST), str(LARGEST + 1), 12]
         items = [
             json.dumps(
@@ -113,28 +170,55 @@ class AwkwardTables:
             )
             for _ in range(30)
         ]
-        return [(f"job-{25 + place}", item) for place, item in enumerate(["", "[]", "null", "{} {}", '{"status":{"S":"RUN', "{}", *items])]
+        return [
+            (f"job-{25 + place}", item)
+            for place, item in enumerate(["", "[]", "null", "{} {}", '{"status":{"S":"RUN', "{}", *items])
+        ]
 
     def upload_requests(self) -> list:
-        return self.with_copies([(call, self.moment(), self.pick(NAMES, 0.9), self.pick([0, -1, 7], 0.8)) for call in range(60)])
+        return self.with_copies(
+            [(call, self.moment(), self.pick(NAMES, 0.9), self.pick([0, -1, 7], 0.8)) for call in range(60)]
+        )
 
     def start_requests(self) -> list:
-        return self.with_copies([(call, self.moment(), self.asked_job(), self.pick([f"start-{call}"], 0.6)) for call in range(150)])
+        return self.with_copies(
+            [(call, self.moment(), self.asked_job(), self.pick([f"start-{call}"], 0.6)) for call in range(150)]
+        )
 
     def read_requests(self) -> list:
         routes, flags = ["job", "job", "output", "output", "list", "JOB"], ["true", "true", "TRUE", ""]
-        return self.with_copies([(call, self.moment(), self.pick(routes), self.asked_job(), self.pick(flags, 0.7)) for call in range(600)])
+        return self.with_copies(
+            [(call, self.moment(), self.pick(routes), self.asked_job(), self.pick(flags, 0.7)) for call in range(600)]
+        )
 
     def input_objects(self) -> list:
         magics = ["PAR1"] * 6 + ["par1", None]
-        return [(key, self.pick([0, -1, 5, 5, LARGEST]), self.moment(), self.pick(["a", "a", "A", ""], 0.9), self.pick(magics)) for key in INPUT_KEYS]
+        return [
+            (
+                key,
+                self.pick([0, -1, 5, 5, LARGEST]),
+                self.moment(),
+                self.pick(["a", "a", "A", ""], 0.9),
+                self.pick(magics),
+            )
+            for key in INPUT_KEYS
+        ]
 
     def trip_records(self) -> list:
-        choices = {"int": [0, -1, 2**31 - 1], "bigint": [1, SMALLEST, LARGEST], "double": DOUBLES, "string": TEXTS, "timestamp_ntz": WALL_CLOCKS}
+        choices = {
+            "int": [0, -1, 2**31 - 1],
+            "bigint": [1, SMALLEST, LARGEST],
+            "double": DOUBLES,
+            "string": TEXTS,
+            "timestamp_ntz": WALL_CLOCKS,
+        }
         kinds = [column.split()[1] for column in SCHEMAS["trip_records"].split(", ")[2:]]
         payloads = [tuple(self.pick(choices[kind], 0.8) for kind in kinds) for _ in range(300)]
         payloads += self.random.choices(payloads, k=9) + [(None,) * len(kinds)] * 5
-        return [(self.skewed([*INPUT_KEYS[:-4], ""]), 3 * place // 2 - 100, *payload) for place, payload in enumerate(payloads)]
+        return [
+            (self.skewed([*INPUT_KEYS[:-4], ""]), 3 * place // 2 - 100, *payload)
+            for place, payload in enumerate(payloads)
+        ]
 
     def meter_messages(self) -> list:
         choices = {
@@ -156,7 +240,11 @@ class AwkwardTables:
             "faults": [[], [(10, "a"), (-1, None), (2, "")]],
         }
         return [
-            {"input_key": self.pick(INPUT_KEYS[-5:-1]), "row_no": place, **{name: self.pick(values, 0.8) for name, values in choices.items()}}
+            {
+                "input_key": self.pick(INPUT_KEYS[-5:-1]),
+                "row_no": place,
+                **{name: self.pick(values, 0.8) for name, values in choices.items()},
+            }
             for place in range(80)
         ]
 
@@ -169,7 +257,11 @@ class AwkwardTables:
         return [(key, self.pick([0, -1, 5, 9, 9, LARGEST]), self.moment()) for key in self.object_keys()]
 
     def output_text(self) -> list:
-        return [(key, 5 * place - 7, self.pick(LINES)) for key in self.object_keys() for place in range(self.pick([1, 3, 9, 10, 11]))]
+        return [
+            (key, 5 * place - 7, self.pick(LINES))
+            for key in self.object_keys()
+            for place in range(self.pick([1, 3, 9, 10, 11]))
+        ]
 
 
 def write_empty_tables(folder: Path) -> str:

@@ -40,7 +40,13 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 
 def event(job_id: str, seq: int, status: str, minute: float | None = None, **attributes: object) -> dict:
     """A write to the job log, by default `seq` minutes after `START`."""
-    return {"job_id": job_id, "seq": seq, "status": status, "event_at": at(minutes=seq if minute is None else minute), **attributes}
+    return {
+        "job_id": job_id,
+        "seq": seq,
+        "status": status,
+        "event_at": at(minutes=seq if minute is None else minute),
+        **attributes,
+    }
 
 
 def dicts(result: DataFrame) -> list[dict]:

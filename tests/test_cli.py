@@ -21,7 +21,9 @@ def test_convert_then_list_preview_and_export(spark, tmp_path, capsys):
 
 
 def test_a_single_failed_job_fails_the_command(spark, tmp_path, capsys):
-    assert main(["run", "nobody", "--log", f"{tmp_path}/log", "--input-root", str(tmp_path), "--output-root", str(tmp_path)]) == 1
+    assert main(
+        ["run", "nobody", "--log", f"{tmp_path}/log", "--input-root", str(tmp_path), "--output-root", str(tmp_path)]
+    ) == 1
     assert "Job nobody not found in database" in capsys.readouterr().err
 
 

@@ -31,7 +31,9 @@ def store(tmp_path):
 
 
 def register(log, **input_keys):
-    log.append(frame(log.spark, "job_events", [event(job, 1, "PENDING", input_key=key) for job, key in input_keys.items()]))
+    log.append(
+        frame(log.spark, "job_events", [event(job, 1, "PENDING", input_key=key) for job, key in input_keys.items()])
+    )
     return named_jobs(log.spark, *input_keys)
 
 
@@ -63,7 +65,9 @@ def test_a_batch_keeps_schemas_and_failures_apart(spark, log, uploads, store):
     write_file(uploads / "zero.parquet", b"")
     write_with_damaged_page(uploads / "damaged.parquet")
     plain = ("empty", "twice", "text", "zero", "damaged", "missing")
-    jobs = register(log, odd="_a[1] {b}*: 100%\n.parquet", folder="folder", **{name: f"{name}.parquet" for name in plain})
+    jobs = register(
+        log, odd="_a[1] {b}*: 100%\n.parquet", folder="folder", **{name: f"{name}.parquet" for name in plain}
+    )
 
     outcomes = conversion.convert_jobs(jobs.union(named_jobs(spark, "odd", "nobody")), uploads, store, log)
 
@@ -113,7 +117,9 @@ def test_a_rerun_replaces_an_output_only_if_it_succeeds(spark, log, uploads, sto
     write_with_damaged_page(uploads / "broken")
     conversion.convert_jobs(named_jobs(spark, *names[:3]), uploads, store, log)
 
-    assert [records_of(store, name) for name in names] == [[{"id": 3}], [], [{"id": 1}, {"id": 2}], [{"id": 1}, {"id": 2}]]
+    assert [records_of(store, name) for name in names] == [
+        [{"id": 3}], [], [{"id": 1}, {"id": 2}], [{"id": 1}, {"id": 2}]
+    ]
     assert by_key(log.jobs(), "job_id", "status", "record_count") == dict(
         zip(names, [("COMPLETED", 1), ("COMPLETED", 0), ("FAILED", 2), ("COMPLETED", 2)])
     )
@@ -136,7 +142,9 @@ def test_resuming_after_a_stop_redoes_only_unfinished_jobs(spark, log, uploads,
     write_file(store / "output/stopped/output.json/half-written.json", b'{"id":1}\n')
     assert statuses_of(log, "stopped") == ["PENDING", "RUNNING"]
 
-    assert by_key(conversion.convert_unfinished(uploads, store, log), "job_id", "record_count") == {"stopped": 2, "waiting": 2}
+    assert by_key(conversion.convert_unfinished(uploads, store, log), "job_id", "record_count") == {
+        "stopped": 2, "waiting": 2
+    }
     assert records_of(store, "stopped") == [{"id": 1}, {"id": 2}]
     assert files_under(store / "output/done") == finished_files
 
@@ -191,7 +199,9 @@ def test_conflicting_types_are_kept_and_reported(spark, uploads, store):
     for name, value in {"a": 1, "b": 1.5, "c": "1", "d": "2"}.items():
         write_parquet(uploads / f"{name}.parquet", {"name": [name], "value": [value]})
     converted = conversion.convert_folder(spark, "job", uploads, store)
-    assert {record["name"]: record["value"] for record in records_of(store, "job")} == {"a": 1, "b": 1.5, "c": "1", "d": "2"}
+    assert {record["name"]: record["value"] for record in records_of(store, "job")} == {
+        "a": 1, "b": 1.5, "c": "1", "d": "2"
+    }
     assert by_key(converted.conflicts, "column_type", "column_name", "files") == {
         "long": ("value", 1),
         "double": ("value", 1),
@@ -215,7 +225,8 @@ def test_schema_drift_names_the_columns_that_each_upload_lacks(spark, uploads):
         write_parquet(uploads / name, {column: [1] for column in columns})
     write_file(uploads / "broken", NOT_PARQUET)
     roots = frame(spark, "input_key string, root string", [(path.name, str(path)) for path in uploads.iterdir()])
-    assert by_key(compare_upload_schemas(roots), "input_key", "column_count", "missing_columns", "same_schema_uploads") == {
+    drift = compare_upload_schemas(roots)
+    assert by_key(drift, "input_key", "column_count", "missing_columns", "same_schema_uploads") == {
         "full": (3, "", 2),
         "reordered": (3, "", 2),
         "narrow": (1, "C,a", 1),

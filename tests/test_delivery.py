@@ -50,7 +50,8 @@ def jobs(spark):
 def test_a_preview_shows_the_head_of_the_first_real_part(spark, jobs, store):
     asked = named_jobs(spark, "long", "long", "short", "rerun", "empty", "lost", "keyless", "nobody")
     footer = "\n\n... (showing first 10 records out of {} total records)".format
-    assert by_key(delivery.preview_outputs(asked, jobs, delivery.list_outputs(jobs, store)), "job_id", "error", "content") == {
+    previews = delivery.preview_outputs(asked, jobs, delivery.list_outputs(jobs, store))
+    assert by_key(previews, "job_id", "error", "content") == {
         "long": (None, "\n".join(TWELVE_LINES.split("\n")[:10]) + footer(17)),
         "short": (None, "a\nb\n" + footer("undefined")),
         "rerun": (None, "a\nb\n" + footer(2)),
@@ -78,7 +79,9 @@ def test_an_export_is_one_file_per_job_inside_the_destination(jobs, store, tmp_p
     exports = dicts(delivery.export_outputs(jobs, pieces, tmp_path / "downloads"))
     contents = {row["job_id"]: Path(row["path"]).read_bytes() for row in exports}
     assert contents == {"long": LONG_OUTPUT.encode(), "short": b"a\nb\n", "empty": b""}
-    assert files_under(tmp_path / "downloads").keys() == {"long/%2E.%2Fa.json", "short/%2E.%2Fa.json", "empty/output.json"}
+    assert files_under(tmp_path / "downloads").keys() == {
+        "long/%2E.%2Fa.json", "short/%2E.%2Fa.json", "empty/output.json"
+    }
     for row in exports:
         content = contents[row["job_id"]]
         assert (row["line_count"], row["byte_count"]) == (content.count(b"\n"), len(content))
@@ -133,11 +136,14 @@ def test_written_parts_verify_as_intact(spark, awkward_tables, tmp_path, table):
 
 def test_verification_finds_damage_that_leaves_the_count_alone(spark, tmp_path):
     # Outputs damaged on purpose for the test. Each upload holds the values 1 and null.
-    outputs = {"doubled": '{"v":1}\n{"v":1}\n', "altered": '{"v":2}\n{"v":null}\n', "garbled": '{"v":1}\n{"v":nu\n', "lost": ""}
+    outputs = {
+        "doubled": '{"v":1}\n{"v":1}\n', "altered": '{"v":2}\n{"v":null}\n', "garbled": '{"v":1}\n{"v":nu\n', "lost": ""
+    }
     for key, content in outputs.items():
         write_file(tmp_path / key / "part", content.encode())
     records = frame(spark, "input_key string, v int", [(key, value) for key in outputs for value in (1, None)])
-    assert by_key(verify_parts(records, tmp_path), "input_key", "output_records", "missing_records", "extra_records") == {
+    verdicts = verify_parts(records, tmp_path)
+    assert by_key(verdicts, "input_key", "output_records", "missing_records", "extra_records") == {
         "doubled": (2, 1, 1),
         "altered": (2, 1, 1),
         "garbled": (2, 1, 1),

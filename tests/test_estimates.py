@@ -31,7 +31,9 @@ def test_quantiles_are_real_durations_near_the_right_rank(spark, tables):
 
 
 def test_quantiles_hold_when_the_sketch_must_forget(spark):
-    runs = spark.range(300_000).selectExpr("now() AS started_at", "now() AS ended_at", "'' AS outcome", "double(id) AS duration_seconds")
+    runs = spark.range(300_000).selectExpr(
+        "now() AS started_at", "now() AS ended_at", "'' AS outcome", "double(id) AS duration_seconds"
+    )
     assert_quantiles(*dicts(job_metrics.weekly_duration_quantiles(runs)), range(300_000))
 
 
@@ -49,7 +51,9 @@ def test_distinct_estimates_are_close(spark, tables):
 
 
 def test_distinct_estimates_hold_for_a_large_upload(spark):
-    records = spark.range(500_000).selectExpr("'a' AS input_key", "id", "double(id % 40000) AS some", "map(1, id % 3) AS few")
+    records = spark.range(500_000).selectExpr(
+        "'a' AS input_key", "id", "double(id % 40000) AS some", "map(1, id % 3) AS few"
+    )
     estimates = by_key(payloads.estimate_distinct_values(records), "column_name", "distinct_estimate")
     assert estimates == pytest.approx({"id": 500_000, "some": 40_000, "few": 3}, rel=0.05)
 
@@ -67,7 +71,11 @@ def test_hot_jobs_are_all_found(spark, tables):
 
 
 def test_hot_jobs_stand_out_from_more_ids_than_the_sketch_holds(spark):
-    job = "CASE WHEN id % 200 = 1 THEN 'just hot' WHEN id % 260 = 2 THEN 'not quite' WHEN id % 3 = 0 THEN 'hottest' ELSE string(id) END"
+    job = """CASE
+        WHEN id % 200 = 1 THEN 'just hot'
+        WHEN id % 260 = 2 THEN 'not quite'
+        WHEN id % 3 = 0 THEN 'hottest'
+        ELSE string(id) END"""
     requests = spark.range(600_000).selectExpr(f"{job} AS job_id")
     calls = Counter(requests.toArrow()["job_id"].to_pylist())
     assert_hot_jobs(by_key(traffic.hot_jobs(requests), "job_id", "calls_estimate", "total_calls"), calls)
@@ -82,10 +90,16 @@ def true_sizes(records):
 
 def test_size_estimates_are_within_a_percent_of_the_real_json(spark, tables):
     estimated = uploads.json_size_estimate(spark, tables)
-    assert by_key(estimated, "input_key", "records") == Counter(row["input_key"] for row in stored_rows(tables, "trip_records"))
-    assert by_key(estimated, "input_key", "estimated_bytes") == pytest.approx(true_sizes(load_table(spark, tables, "trip_records")), rel=0.01)
+    assert by_key(estimated, "input_key", "records") == Counter(
+        row["input_key"] for row in stored_rows(tables, "trip_records")
+    )
+    assert by_key(estimated, "input_key", "estimated_bytes") == pytest.approx(
+        true_sizes(load_table(spark, tables, "trip_records")), rel=0.01
+    )
 
 
 def test_size_estimates_cover_nested_types(spark, awkward_tables):
     messages = load_table(spark, awkward_tables, "meter_messages")
-    assert by_key(payloads.estimate_json_size(messages), "input_key", "estimated_bytes") == pytest.approx(true_sizes(messages), rel=0.01)
+    assert by_key(payloads.estimate_json_size(messages), "input_key", "estimated_bytes") == pytest.approx(
+        true_sizes(messages), rel=0.01
+    )

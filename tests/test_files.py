@@ -91,7 +91,9 @@ def test_a_folder_is_replaced_only_by_a_complete_write_and_nothing_is_deleted(sp
 
 def test_materialized_rows_are_drawn_once_and_cleared_with_their_scope(spark):
     with scratch_scope(spark):
-        stored = materialize(spark.range(5).selectExpr("id", "reflect('java.lang.System', 'nanoTime') AS drawn"), "draws")
+        stored = materialize(
+            spark.range(5).selectExpr("id", "reflect('java.lang.System', 'nanoTime') AS drawn"), "draws"
+        )
         assert by_key(stored, "id", "drawn") == by_key(stored.select("*"), "id", "drawn")
         scope = Path(scratch_path(spark, "other").removeprefix("file:")).parent
         assert files_under(scope)
@@ -104,6 +106,8 @@ def cluster_session(settings):
 
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(tmp_path):
-    assert scratch_path(cluster_session({"spark.checkpoint.dir": f"file:{tmp_path}"}), "x").startswith(f"file:{tmp_path}/")
+    assert scratch_path(
+        cluster_session({"spark.checkpoint.dir": f"file:{tmp_path}"}), "x"
+    ).startswith(f"file:{tmp_path}/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster_session({}), "x")

@@ -16,7 +16,9 @@ def check(spark, expression, kind, cases):
 
 
 def test_only_the_exact_suffix_is_accepted(spark):
-    cases = {"a.parquet": True, ".parquet": True, "a.PARQUET": False, "xparquet": False, "a.parquet\n": False, None: False}
+    cases = {
+        "a.parquet": True, ".parquet": True, "a.PARQUET": False, "xparquet": False, "a.parquet\n": False, None: False
+    }
     check(spark, keys.is_parquet_name("value"), "string", cases)
 
 
@@ -39,7 +41,9 @@ def test_folders_of_a_key(spark):
 
 
 def test_storage_paths_are_literal_but_stay_under_the_root(spark):
-    literal, *escaped = evaluate(spark, keys.storage_path("/in", "value"), "string", ["u/_a [1]:%", "../x", "/etc", "é" * 200])
+    literal, *escaped = evaluate(
+        spark, keys.storage_path("/in", "value"), "string", ["u/_a [1]:%", "../x", "/etc", "é" * 200]
+    )
     assert literal == "/in/u/_a [1]:%"
     for path in escaped:
         assert all(0 < len(part.encode()) <= 255 and part != ".." for part in path.split("/")[1:])
@@ -55,7 +59,9 @@ def test_safe_names_are_distinct_visible_and_storable(spark):
 
 
 def test_megabytes_take_halves_away_from_zero(spark):
-    cases = {0: "0.00", 131072: "0.13", 131071: "0.12", -131072: "-0.13", 1205862: "1.15", 2**63 - 1: "8796093022208.00"}
+    cases = {
+        0: "0.00", 131072: "0.13", 131071: "0.12", -131072: "-0.13", 1205862: "1.15", 2**63 - 1: "8796093022208.00"
+    }
     check(spark, display.megabytes("value"), "bigint", {size: Decimal(shown) for size, shown in cases.items()})
 
 
@@ -74,7 +80,9 @@ def test_days_and_hours_are_utc_also_before_1970(spark):
 
 def test_only_real_iso_times_parse(spark):
     impossible = ["2025-02-29T00:00:00", "2025-01-01T24:00:00", "2025-01-01T00:00:60", "0000-01-01T00:00:00"]
-    misspelt = ["2025-01-01 00:00:00", "2025-01-01T00:00:00+01:00", "2025-01-01T00:00:00.1234567", "2025-01-01T00:00:00\n"]
+    misspelt = [
+        "2025-01-01 00:00:00", "2025-01-01T00:00:00+01:00", "2025-01-01T00:00:00.1234567", "2025-01-01T00:00:00\n"
+    ]
     cases = {
         "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30, tzinfo=UTC),
         "2025-01-01T00:00:00.12Z": datetime(2025, 1, 1, 0, 0, 0, 120000, UTC),

@@ -6,14 +6,16 @@ from itertools import permutations
 import pytest
 
 from parqline.operators import job_writes
+from parqline.operators.job_items import parse_job_items
 from parqline.operators.job_state import compact_log, fold_writes
 from parqline.plans import intake, maintenance
 from parqline.plans.job_table import JobTable
 from parqline.queries.job_updates import job_register
+from parqline.queries.jobs import JOB_STATE_SQL, job_items_export
 from parqline.sources import batch_table
 from parqline.sources.batch_table import BatchTable
 from parqline.sources.tables import load_table
-from tests.support import UUID, assert_same_rows, at, by_key, dicts, event, frame, stored_rows
+from tests.support import UUID, assert_matches_sql, assert_same_rows, at, by_key, dicts, event, frame, stored_rows
 
 
 def test_a_write_never_clears_an_attribute(spark):
@@ -32,10 +34,18 @@ def test_a_write_never_clears_an_attribute(spark):
 
 def test_recorded_writes_come_last_and_skip_empty_texts(spark, log):
     assert log.jobs().isEmpty()
-    log.append(frame(spark, "job_events", [event("a", 40, "FAILED", output_key="old", error_message="old", record_count=9)]))
-    log.record(job_writes.mark_completed(frame(spark, "job_id string, output_key string, record_count int", [("a", "", 0)])))
-    log.record(job_writes.mark_failed(frame(spark, "job_id string, error_message string", [("a", ""), ("new", "why")]), at()))
-    assert sorted(tuple(row.values()) for row in dicts(log.events().select("job_id", "seq"))) == [("a", 40), ("a", 41), ("a", 42), ("new", 1)]
+    log.append(
+        frame(spark, "job_events", [event("a", 40, "FAILED", output_key="old", error_message="old", record_count=9)])
+    )
+    log.record(
+        job_writes.mark_completed(frame(spark, "job_id string, output_key string, record_count int", [("a", "", 0)]))
+    )
+    log.record(
+        job_writes.mark_failed(frame(spark, "job_id string, error_message string", [("a", ""), ("new", "why")]), at())
+    )
+    assert sorted(tuple(row.values()) for row in dicts(log.events().select("job_id", "seq"))) == [
+        ("a", 40), ("a", 41), ("a", 42), ("new", 1)
+    ]
     assert by_key(log.jobs(), "job_id", "status", "updated_at", "output_key", "error_message", "record_count") == {
         "a": ("FAILED", at(), "old", "old", 0),
         "new": ("FAILED", at(), None, "why", None),
@@ -61,10 +71,17 @@ def test_the_returned_ids_are_the_stored_ones(spark, awkward_tables, log):
     assert_same_rows(log.events().select(shown), receipts.where("rejection IS NULL").select(shown))
 
 
+def test_exported_items_import_as_the_same_jobs(spark, tables):
+    imported = parse_job_items(job_items_export(spark, tables))
+    assert_matches_sql(imported.drop("malformed", "raw_item"), JOB_STATE_SQL, tables)
+
+
 def test_a_start_leaves_other_jobs_alone(spark, log):
     log.append(frame(spark, "job_events", [event("called", 1, "FAILED", run_id="old"), event("other", 1, "PENDING")]))
     intake.start_jobs(frame(spark, "start_requests", [(1, at(), "called", None), (2, at(), None, "refused")]), log)
-    assert by_key(log.jobs(), "job_id", "status", "run_id") == {"called": ("RUNNING", "old"), "other": ("PENDING", None)}
+    assert by_key(log.jobs(), "job_id", "status", "run_id") == {
+        "called": ("RUNNING", "old"), "other": ("PENDING", None)
+    }
 
 
 def test_sweep_and_repair_each_take_their_own_jobs_once(spark, log):
@@ -76,10 +93,14 @@ def test_sweep_and_repair_each_take_their_own_jobs_once(spark, log):
     ]
     log.append(frame(spark, "job_events", events))
     now = at(minutes=61)
-    assert by_key(maintenance.sweep_timeouts(log, now), "job_id", "error_message") == {"silent": "Timed out after 60 minutes"}
+    assert by_key(maintenance.sweep_timeouts(log, now), "job_id", "error_message") == {
+        "silent": "Timed out after 60 minutes"
+    }
     assert by_key(maintenance.repair_statuses(log, now), "job_id", "outcome_seq") == {"overtaken": 1}
     assert maintenance.sweep_timeouts(log, now).isEmpty() and maintenance.repair_statuses(log, now).isEmpty()
-    assert by_key(log.jobs(), "job_id", "status") == {"silent": "FAILED", "just in time": "RUNNING", "overtaken": "COMPLETED"}
+    assert by_key(log.jobs(), "job_id", "status") == {
+        "silent": "FAILED", "just in time": "RUNNING", "overtaken": "COMPLETED"
+    }
 
 
 def test_a_compacted_log_folds_to_the_same_jobs_and_is_stable(spark, awkward_tables, tmp_path):

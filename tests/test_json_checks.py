@@ -69,7 +69,9 @@ TRICKY_LINES = [
     '{"vendor_code":1,"long":"' + '\\"' * 40_000 + '"}',
     '{"vendor_code":1,"digits":' + "7" * 1500 + "}",
 ]
-JSON_TYPES = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+JSON_TYPES = {
+    type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"
+}
 TRIP_TYPES = dict(column.split() for column in TRIP_PAYLOAD.split(", "))
 
 
@@ -134,7 +136,9 @@ def test_every_line_is_a_record_or_blank_or_bad(spark, folder):
         kind = "blank" if not row["line"].strip(" \t\r\n") else "bad" if as_object(row["line"]) is None else "record"
         parts[row["object_key"]][kind].append(row["line_no"])
     expected = {
-        key: (sum(map(len, kinds.values())), *map(len, kinds.values()), min(kinds["bad"], default=None)) for key, kinds in parts.items()
+        key: (
+            sum(map(len, kinds.values())), *map(len, kinds.values()), min(kinds["bad"], default=None)
+        ) for key, kinds in parts.items()
     }
     result = output_text.output_validate(spark, folder)
     assert by_key(result, *result.columns) == expected
@@ -147,7 +151,9 @@ def test_census_counts_each_field_under_its_json_type(spark, folder):
         for name, value in (as_object(row["line"]) or {}).items()
     )
     schema = "folder string, field_name string, json_type string, records bigint"
-    assert_same_rows(output_text.output_field_census(spark, folder), arrow_table(schema, [(*key, n) for key, n in expected.items()]))
+    assert_same_rows(
+        output_text.output_field_census(spark, folder), arrow_table(schema, [(*key, n) for key, n in expected.items()])
+    )
 
 
 def test_only_lines_that_fit_are_loaded(spark, folder):
@@ -157,7 +163,9 @@ def test_only_lines_that_fit_are_loaded(spark, folder):
 
 
 def test_all_other_lines_are_quarantined_unchanged(spark, folder, tmp_path):
-    loaded = load_json_lines(load_table(spark, folder, "output_text"), StructType.fromDDL(TRIP_PAYLOAD), tmp_path / "trips")
+    loaded = load_json_lines(
+        load_table(spark, folder, "output_text"), StructType.fromDDL(TRIP_PAYLOAD), tmp_path / "trips"
+    )
     expected = [tuple(row.values()) for row in stored_rows(folder, "output_text") if not as_trip(row["line"])]
     assert_same_rows(loaded.quarantine, arrow_table("object_key string, line_no bigint, raw_line string", expected))
 
@@ -181,7 +189,9 @@ def test_every_record_can_be_read_with_its_folders_schema(spark):
         for schema, lines in records.items():
             again = F.to_json(F.from_json("line", schema, {"mode": "FAILFAST"})).alias("again")
             for row in dicts(frame(spark, "line string", lines).select("line", again)):
-                assert json.loads(row["again"]).keys() >= {name for name, value in as_object(row["line"]).items() if value is not None}
+                assert json.loads(row["again"]).keys() >= {
+                    name for name, value in as_object(row["line"]).items() if value is not None
+                }
 
 
 def test_schemas_widen_and_nest(spark):

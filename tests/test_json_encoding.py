@@ -46,7 +46,9 @@ FOREIGN_TYPES = {
     "half": (pa.float16(), np.float16(0.5), "0.5"),
     "wide": (pa.decimal256(50, 1), Decimal("9" * 49 + ".5"), f'"{"9" * 49}.5"'),
     "nothing": (pa.null(), None, "null"),
-    "NOTHING": (pa.map_(pa.uint64(), pa.time32("ms")), [(2**64 - 1, time(1))], '{"18446744073709551615":"01:00:00.000"}'),
+    "NOTHING": (
+        pa.map_(pa.uint64(), pa.time32("ms")), [(2**64 - 1, time(1))], '{"18446744073709551615":"01:00:00.000"}'
+    ),
 }
 
 
@@ -78,7 +80,9 @@ def means(parsed, value, kind):
     if value is None:
         return parsed is None
     if pa.types.is_struct(kind):
-        return list(parsed) == kind.names and all(means(parsed[field.name], value[field.name], field.type) for field in kind)
+        return list(parsed) == kind.names and all(
+            means(parsed[field.name], value[field.name], field.type) for field in kind
+        )
     if pa.types.is_map(kind):
         return parsed == {str(key): item for key, item in value}
     if pa.types.is_list(kind):
@@ -104,7 +108,9 @@ def test_each_line_parses_back_to_its_record(spark, tables):
 
 def test_job_bodies_are_spelt_as_web_clients_spell_them(spark, tables):
     def as_text(value):
-        return value.isoformat(timespec="milliseconds").replace("+00:00", "Z") if isinstance(value, datetime) else str(value)
+        return value.isoformat(
+            timespec="milliseconds"
+        ).replace("+00:00", "Z") if isinstance(value, datetime) else str(value)
 
     names = ["jobId", "fileName", "status", "createdAt", "updatedAt", "outputS3Key", "errorMessage", "recordCount"]
     expected = {}

@@ -26,7 +26,9 @@ def test_duration_examples_use_only_what_was_known_before_the_run(spark):
         event("sizeless", 1, "RUNNING", file_size=5),
         event("sizeless", 2, "COMPLETED"),
     ]
-    assert by_key(duration_examples(frame(spark, "job_events", events)), "seq", "file_size", "actual_seconds") == {2: (10, 180.0)}
+    assert by_key(
+        duration_examples(frame(spark, "job_events", events)), "seq", "file_size", "actual_seconds"
+    ) == {2: (10, 180.0)}
 
 
 def test_durations_are_predicted_far_better_than_by_the_median(spark):
@@ -40,7 +42,9 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark):
 @pytest.mark.parametrize(("training", "expected"), [([], 180), ([(5, 7.0)], 7), ([(5, 2.0), (5, 8.0)], 4)])
 def test_durations_from_next_to_no_examples(spark, training, expected):
     model = DurationModel.fit(frame(spark, RUNS, training))
-    predicted = by_key(model.predict(frame(spark, RUNS, [(1, None), (2**63 - 1, None)])), "file_size", "predicted_seconds")
+    predicted = by_key(
+        model.predict(frame(spark, RUNS, [(1, None), (2**63 - 1, None)])), "file_size", "predicted_seconds"
+    )
     assert list(predicted.values()) == pytest.approx([expected] * 2)
 
 
@@ -53,7 +57,9 @@ def test_failure_examples_take_the_first_write_and_the_first_outcome(spark):
         event("unregistered", 1, "FAILED"),
     ]
     examples = failure_examples(frame(spark, "job_events", events))
-    assert by_key(examples, "job_id", "known_at", "file_name", "file_size", "failed") == {"recovered": (at(minutes=1), "first", None, True)}
+    assert by_key(examples, "job_id", "known_at", "file_name", "file_size", "failed") == {
+        "recovered": (at(minutes=1), "first", None, True)
+    }
 
 
 def test_risk_ranks_failures_first_and_is_calibrated(spark):
@@ -67,10 +73,14 @@ def test_risk_is_a_probability_for_any_upload(spark):
     unseen = frame(spark, UPLOADS, [(None, None, None), ("", -1, None), ("🚕", 2**63 - 1, None)])
     assert {job["risk"] for job in dicts(FailureModel.fit(frame(spark, UPLOADS, [])).predict(unseen))} == {0.5}
     for training in ([("a", 1, True)], [("a", 1, True), (None, None, False)]):
-        assert all(0 < job["risk"] < 1 for job in dicts(FailureModel.fit(frame(spark, UPLOADS, training)).predict(unseen)))
+        assert all(
+            0 < job["risk"] < 1 for job in dicts(FailureModel.fit(frame(spark, UPLOADS, training)).predict(unseen))
+        )
 
 
-@pytest.mark.parametrize(("query", "column"), [(models.run_duration_model, "predicted_seconds"), (models.job_failure_model, "risk")])
+@pytest.mark.parametrize(
+    ("query", "column"), [(models.run_duration_model, "predicted_seconds"), (models.job_failure_model, "risk")]
+)
 def test_predictions_are_finite_and_positive_on_any_tables(spark, tables, query, column):
     assert all(0 < row[column] < math.inf for row in dicts(query(spark, tables)))
 
@@ -84,8 +94,10 @@ def test_templates_recover_the_kinds_that_messages_were_made_from(spark):
 
     kinds = {
         "Disk <*> is full at <*> percent": lambda: f"Disk {word()} is full at {draw.randrange(100)} percent",
-        "User <*> may not read <*>": lambda: f"User {word()} may not read /data/{draw.randrange(9)}/my\n{word()} {word()}",
-        "Peer hung up: retry later": lambda: draw.choice(["Peer hung up: retry later"] * 3 + [" peer hung up : Retry later"]),
+        "User <*> may not read <*>": lambda: f"User {word()} may not read /disk7/my\n{word()} {word()}",
+        "Peer hung up: retry later": lambda: draw.choice(
+            ["Peer hung up: retry later"] * 3 + [" peer hung up : Retry later"]
+        ),
     }
     truth, events = {"silent": "(no message)"}, [event("silent", 1, "FAILED")]
     for number in range(300):

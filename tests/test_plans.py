@@ -55,7 +55,9 @@ def test_a_lookup_reads_one_job_and_only_the_columns_asked_for(spark, plan_of):
 
 def test_counting_reads_no_payload_and_no_text(spark, plan_of):
     assert plan_of(uploads.record_count(spark, data_dir("sf0.001"))).count("ReadSchema: struct<input_key:string>") == 2
-    assert "ReadSchema: struct<object_key:string>" in plan_of(outputs.output_count_reconcile(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<object_key:string>" in plan_of(
+        outputs.output_count_reconcile(spark, data_dir("sf0.001"))
+    )
 
 
 @pytest.mark.parametrize("query", [output_text.output_validate, output_text.output_field_census])

@@ -47,6 +47,7 @@ DEFINITIONS = {
     history.job_runs: history.JOB_RUNS_SQL,
     history.job_status_history: history.JOB_STATUS_HISTORY_SQL,
     history.job_status_at_lookup: history.JOB_STATUS_AT_LOOKUP_SQL,
+    history.redundant_lookups_hourly: history.REDUNDANT_LOOKUPS_HOURLY_SQL,
     history.job_transitions: history.JOB_TRANSITIONS_SQL,
     history.job_outcomes_daily: history.JOB_OUTCOMES_DAILY_SQL,
     history.job_backlog_daily: history.JOB_BACKLOG_DAILY_SQL,

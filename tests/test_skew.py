@@ -56,7 +56,9 @@ def test_scan_equals_a_walk_through_each_group(spark, rows):
         for index, (place, value) in enumerate(zip(places, values)):
             known_before = seen[-1] if seen else None
             seen += [value] if value is not None else []
-            running = (index + 1, sum(seen), max(seen, default=None), min(seen, default=None), seen[-1] if seen else None)
+            running = (
+                index + 1, sum(seen), max(seen, default=None), min(seen, default=None), seen[-1] if seen else None
+            )
             expected[place] = (*running, known_before, (None, *places)[index], (*places, None)[index + 1])
 
     scanned = ordered.scan(table(spark, rows + rows[::3]), ["key"], ["place"], steps, drop_copies=True)
@@ -87,4 +89,6 @@ def test_components_follow_chains_of_any_length(spark, edges_per_batch):
     edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), tuple(pair), tuple(reversed(pair))]
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(edges_per_batch)):
         roots = connected_components(frame(spark, "node int, root int", edges))
-    assert by_key(roots, "node", "root") == {node: min(group) for group in (chain, star, pair) for node in group if node != min(group)}
+    assert by_key(roots, "node", "root") == {
+        node: min(group) for group in (chain, star, pair) for node in group if node != min(group)
+    }

@@ -11,8 +11,8 @@ from parqline.sources.tables import SCHEMAS
 from parqline.streaming.alerts import Notifications, TimeoutAlerts
 from parqline.streaming.base import UNTIL_DRAINED, follow_folder
 from parqline.streaming.dashboard import HourlyActivity, LiveJobs, StatusTotals
-from parqline.streaming.intake import ContinuousConversion, Registrations, StartQueue
-from tests.support import UUID, arrow_table, at, by_key, dicts, event, part_lines, stored_rows, write_parquet
+from parqline.streaming.intake import ContinuousConversion, ConversionService, Registrations, StartQueue
+from tests.support import UUID, arrow_table, at, by_key, dicts, event, frame, part_lines, stored_rows, write_parquet
 
 
 @pytest.fixture
@@ -51,15 +51,21 @@ def test_a_late_write_fills_gaps_but_replaces_nothing_newer(spark, tmp_path, del
     job = LiveJobs(spark, tmp_path / "job")
     deliver(job, job_events=[event("a", 3, "COMPLETED", record_count=0), event("b", 1, "PENDING")])
     jobs = deliver(job, job_events=[event("a", 1, "PENDING", file_name="a.parquet", record_count=9)])
-    assert by_key(jobs, "job_id", "status", "file_name", "record_count") == {"a": ("COMPLETED", "a.parquet", 0), "b": ("PENDING", None, None)}
+    assert by_key(jobs, "job_id", "status", "file_name", "record_count") == {
+        "a": ("COMPLETED", "a.parquet", 0), "b": ("PENDING", None, None)
+    }
 
 
 def test_a_job_that_moves_on_leaves_its_old_total(spark, tmp_path, deliver):
     job = StatusTotals(spark, tmp_path / "job")
     registered = [event("a", 1, "PENDING", file_size=10), event("b", 1, "PENDING", file_size=5)]
     assert by_key(deliver(job, job_events=registered), "status", "jobs", "total_bytes") == {"PENDING": (2, 15)}
-    totals = deliver(job, job_events=[*registered, event("a", 2, "COMPLETED", record_count=7), event("b", 2, "RUNNING")])
-    assert by_key(totals, "status", "jobs", "total_bytes", "total_records") == {"COMPLETED": (1, 10, 7), "RUNNING": (1, 5, 0)}
+    totals = deliver(
+        job, job_events=[*registered, event("a", 2, "COMPLETED", record_count=7), event("b", 2, "RUNNING")]
+    )
+    assert by_key(totals, "status", "jobs", "total_bytes", "total_records") == {
+        "COMPLETED": (1, 10, 7), "RUNNING": (1, 5, 0)
+    }
 
 
 def test_a_late_write_corrects_its_hour_and_a_copy_does_not(spark, tmp_path, deliver):
@@ -82,7 +88,11 @@ def test_a_redelivered_call_keeps_its_job(spark, tmp_path, log, deliver):
 
 def test_every_accepted_call_is_registered_once(spark, tables):
     calls = stored_rows(tables, "upload_requests")
-    accepted = {call["request_id"]: call for call in calls if (call["file_name"] or "").endswith(".parquet") and call["file_size"] is not None}
+    accepted = {
+        call["request_id"]: call
+        for call in calls
+        if (call["file_name"] or "").endswith(".parquet") and call["file_size"] is not None
+    }
     jobs = dicts(job_register_stream(spark, tables))
     for job in jobs:
         _, requested_at, name, size = accepted.pop(job["request_id"]).values()
@@ -100,17 +110,32 @@ def test_a_job_is_ready_whichever_side_comes_first(spark, tmp_path, deliver):
 
     job = StartQueue(spark, tmp_path / "job")
     waiting = [registration(key) for key in ("job first", "too late", "unreadable")]
-    assert deliver(job, job_events=waiting, input_objects=[arrival("file first", -60), arrival("stray", 99_999)]).isEmpty()
+    assert deliver(
+        job, job_events=waiting, input_objects=[arrival("file first", -60), arrival("stray", 99_999)]
+    ).isEmpty()
     arrivals = [arrival("job first", 60), arrival("too late", 60.001), arrival("unreadable", 0, "par1")]
     queue = deliver(job, job_events=[*waiting, registration("file first")], input_objects=arrivals)
     assert by_key(queue, "job_id", "arrived_at") == {"job first": at(minutes=60), "file first": at(minutes=-60)}
 
 
+def test_a_start_call_runs_its_job_once_however_often_it_arrives(spark, tmp_path, log, deliver):
+    write_parquet(tmp_path / "uploads/file", {"id": [1]})
+    log.append(frame(spark, "job_events", [event("a", 1, "PENDING", input_key="file")]))
+    job = ConversionService(spark, tmp_path / "job", tmp_path / "uploads", tmp_path / "store", log)
+    deliver(job, start_requests=[(1, at(), "a")])
+    outcomes = deliver(job, start_requests=[(1, at(), "a"), (2, at(), "nobody"), (3, at(), None)])
+    assert by_key(outcomes, "job_id", "failure", "record_count") == {"a": (None, 1), "nobody": ("unknown_job", None)}
+    assert log.events().where("job_id = 'a' AND status = 'RUNNING'").count() == 1
+    assert part_lines(tmp_path / "store/output/a/output.json") == ['{"id":1}']
+
+
 def test_records_are_converted_exactly_once(spark, tmp_path, deliver):
     job = ContinuousConversion(spark, tmp_path / "job", records_per_part=2)
     deliver(job, trip_records=[("a", 1), ("a", 2), ("a", 3), ("b", 1)])
     assert by_key(deliver(job, trip_records=[("a", 4)]), "input_key", "record_count") == {"a": 4, "b": 1}
-    assert [line.split(",")[0] for line in part_lines(tmp_path / "job/output/a")] == [f'{{"row_no":{n}' for n in (1, 2, 3, 4)]
+    assert [line.split(",")[0] for line in part_lines(tmp_path / "job/output/a")] == [
+        f'{{"row_no":{n}' for n in (1, 2, 3, 4)
+    ]
 
 
 def test_a_notification_is_written_again_only_to_correct_it(spark, tmp_path, deliver):
@@ -127,7 +152,9 @@ def test_a_silent_run_raises_an_alert_and_a_timely_outcome_withdraws_it(spark, t
     runs = [event(name, 1, "RUNNING", minute=0) for name in ("silent", "in time", "slow")]
     assert deliver(job, job_events=[*runs, event("clock", 1, "PENDING", minute=60)]).isEmpty()
     assert deliver(job, job_events=[event("clock", 2, "PENDING", minute=61)]).count() == 3
-    alerts = deliver(job, job_events=[event("in time", 2, "COMPLETED", minute=60), event("slow", 2, "FAILED", minute=60.5)])
+    alerts = deliver(
+        job, job_events=[event("in time", 2, "COMPLETED", minute=60), event("slow", 2, "FAILED", minute=60.5)]
+    )
     assert by_key(alerts, "job_id", "reported_at") == {"silent": None, "slow": at(minutes=60.5)}
 
 
