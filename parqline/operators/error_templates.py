@@ -31,11 +31,8 @@ def assign_templates(events: DataFrame, rarity: float = 0.5) -> DataFrame:
     A word is a value if it is in fewer than `rarity` times as many failures as its message's median word.
     """
     masked = rf"regexp_replace(coalesce(error_message, ''), r'(?<!\S)[^\s\d]*+\d\S*+', '{WILDCARD}')"
-    failures = materialize(
-        distinct_events(events.where(IS_FAILED), f"{masked} AS form").selectExpr(
-            "*", "md5(form) AS form_id"
-        ), "failures"
-    )
+    messages = distinct_events(events.where(IS_FAILED), f"{masked} AS form")
+    failures = materialize(messages.selectExpr("*", "md5(form) AS form_id"), "failures")
     forms = failures.groupBy("form_id", "form").agg(*named(failures="count(1)"))
     kinds = _name_kinds(_mask_rare_words(materialize(_without_frames(forms), "forms"), rarity))
     return lookup_join(failures.drop("form"), kinds, ["form_id"]).drop("form_id")
@@ -67,23 +64,15 @@ def _without_frames(forms: DataFrame) -> DataFrame:
 def _mask_rare_words(forms: DataFrame, rarity: float) -> DataFrame:
     """Each form as a `template`. Words are counted without their case and punctuation."""
     stem = r"lower(regexp_replace(word, r'[^\p{L}\p{M}]', ''))"
-    words = forms.selectExpr(
-        "form_id", "failures", "posexplode_outer(words) AS (place, word)"
-    ).selectExpr("*", f"{stem} AS stem")
-    vocabulary = (
-        words.where("stem != ''").select("form_id", "failures", "stem").distinct().groupBy("stem").agg(
-            *named(support="sum(failures)")
-        )
-    )
+    placed = forms.selectExpr("form_id", "failures", "posexplode_outer(words) AS (place, word)")
+    words = placed.selectExpr("*", f"{stem} AS stem")
+    once_per_form = words.where("stem != ''").select("form_id", "failures", "stem").distinct()
+    vocabulary = once_per_form.groupBy("stem").agg(*named(support="sum(failures)"))
+    in_order = "sort_array(collect_list(struct(place, word, support)))"
     weighed = (
         lookup_join(words, vocabulary, ["stem"], "left")
         .groupBy("form_id", "failures")
-        .agg(
-            *named(
-                words="sort_array(collect_list(struct(place, word, support)))",
-                typical="percentile_approx(support, 0.5)",
-            )
-        )
+        .agg(*named(words=in_order, typical="percentile_approx(support, 0.5)"))
     )
     wording = f"array_join(transform(words, it -> if(it.support < {rarity} * typical, '{WILDCARD}', it.word)), ' ')"
     merged = rf"regexp_replace({wording}, r'\Q{WILDCARD}\E(?:[^\p{{L}}<]*+\Q{WILDCARD}\E)++', '{WILDCARD}')"

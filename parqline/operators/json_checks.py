@@ -9,20 +9,6 @@ from pyspark.sql.types import StructType
 from parqline.functions import json_parsing as strict
 from parqline.functions.keys import parent_folder
 from parqline.functions.sql import computed_once, let, named, quoted, text
-from parqline.scratch import materialize
-from parqline.session import session_setting
-
-# A value that stands for a double but that a variant would not take for one: a quoted NaN or
-# infinity, or a number of very many digits.
-_UNUSUAL_DOUBLE = r"""(?<=[:,\[\s])(?:"NaN"|"-?Infinity"|(?=[-0-9.]{100})-?(?:0|[1-9]\d*+)(?:\.\d++)?)(?=\s*[,}\]])"""
-
-# How the types in a variant's schema are spelt in a schema to read with.
-_READABLE_TYPES = {
-    r"OBJECT<>": "VARIANT",
-    r"OBJECT(?=<)": "STRUCT",
-    r"VOID(?=[,>])": "STRING",
-    r"DECIMAL\((?:[1-9]|1[0-5]),[0-9]+\)": "DOUBLE",
-}
 
 
 def validate_parts(lines: DataFrame) -> DataFrame:
@@ -78,31 +64,3 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
         "CASE WHEN record IS NULL THEN line END AS raw_line",
         "record IS NULL AS quarantined",
     )
-
-
-def infer_folder_schemas(lines: DataFrame) -> DataFrame:
-    """Per folder, a nested `schema` in Spark's DDL under which all of its records can be read.
-
-    Every record counts towards it. Numbers widen as far as they must, a field that is always null
-    is a string, and a field whose kinds conflict is a VARIANT, so that no value has to be dropped.
-    `"NaN"` and the infinities count as the doubles that they stand for. Lines that are no JSON
-    object are counted in `skipped_lines`, and a folder that has only those has no schema.
-    """
-    as_numbers = f"regexp_replace(line, r'{_UNUSUAL_DOUBLE}', '0e0')"
-    is_plain = """NOT contains(line, '"NaN"') AND NOT contains(line, 'Infinity"')"""
-    record = f"coalesce(if({is_plain}, {strict.parse_variant('line')}, NULL), {strict.parse_variant(as_numbers)})"
-    schema = "schema_of_variant_agg(record)"
-    for spelling, readable in _READABLE_TYPES.items():
-        # The lookahead keeps away from field names, which are the only text inside backticks.
-        schema = rf"regexp_replace({schema}, r'\b{spelling}(?=(?:[^`]*+`[^`]*+`)*+[^`]*+\z)', '{readable}')"
-
-    with session_setting(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        parsed = lines.selectExpr(f"{parent_folder('object_key')} AS folder", computed_once(record, "record"))
-        folders = parsed.groupBy("folder").agg(
-            *named(
-                schema=f"CASE WHEN count(record) > 0 THEN {schema} END",
-                records="count(record)",
-                skipped_lines="count(1) - count(record)",
-            )
-        )
-        return materialize(folders, "schemas")

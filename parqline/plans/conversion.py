@@ -1,44 +1,34 @@
 """Converting Parquet uploads to JSON Lines, and recording how that went.
 
 There are two routes to the same output. One large dataset goes straight from Spark's Parquet reader
-to its JSON writer. A batch of uploads is converted in a fixed number of Spark jobs however many
-uploads it has: every file keeps its own schema, and one upload's failure never stops another.
-Records are not shuffled on either route, and a rerun replaces an output only if it succeeds.
+to its JSON writer. A batch of jobs goes through `file_conversion`, where every file keeps its own
+schema and one upload's failure never stops another. On both, a rerun replaces an output only if it
+succeeds.
 """
 
-import json
-import math
 import posixpath
-from functools import reduce
-from itertools import batched
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from parqline.functions.json_encoding import to_json, with_text_keys
 from parqline.functions.keys import output_key, storage_path
-from parqline.functions.sql import ddl, named, text
+from parqline.functions.sql import named, text
 from parqline.model import COMPLETED, FAILED, IS_COMPLETED, IS_FAILED, IS_PENDING, IS_RUNNING
 from parqline.operators.job_views import named_jobs, resolve_inputs
 from parqline.operators.job_writes import mark_completed, mark_failed, mark_running
 from parqline.operators.schemas import type_conflicts
+from parqline.plans.file_conversion import convert_slices, slice_uploads
 from parqline.scratch import materialize
-from parqline.session import task_slots
+from parqline.sources.folders import qualify
 from parqline.sources.job_log import JobLog
 from parqline.sources.json_lines import write_json_lines
-from parqline.sources.line_files import write_line_files
 from parqline.sources.parquet import scan_parquet
-from parqline.sources.parquet_files import file_columns, list_data_files, read_slices, slice_files
-from parqline.sources.publish import new_run_id, replace_folders, staging_folder
-from parqline.sources.storage import qualify
+from parqline.sources.parquet_files import file_columns
+from parqline.sources.publish import new_run_id
 from parqline.sources.tasks import use_all_cores
 
-# Each schema needs an encoder of its own. This many share one Spark job.
-SCHEMAS_PER_JOB = 32
-
 
 class ConversionError(RuntimeError):
     """A run for a single job failed."""
@@ -84,8 +74,8 @@ def convert_folder(spark: SparkSession, job_id: str, input_path: str, output_roo
     """
     output_root = qualify(spark, output_root)
     upload = named_jobs(spark, job_id).selectExpr("*", f"{text(qualify(spark, input_path))} AS root")
-    slices = _slice_uploads(upload)
-    outcome = _convert_slices(upload, slices, output_root, new_run_id()).first()
+    slices = slice_uploads(upload)
+    outcome = convert_slices(upload, slices, output_root, new_run_id()).first()
     if outcome.failure:
         raise ConversionError(outcome.error_message)
 
@@ -103,15 +93,13 @@ def convert_jobs(job_ids: DataFrame, input_root: str, output_root: str, log: Job
     input_root, output_root = qualify(log.spark, input_root), qualify(log.spark, output_root)
     run_id = new_run_id()
     resolved = resolve_inputs(job_ids, log.jobs(among=job_ids))
-    runs = materialize(
-        resolved.selectExpr("*", f"{storage_path(input_root, 'input_key')} AS root", f"{text(run_id)} AS run_id"),
-        "runs",
-    )
+    located = resolved.select("*", *named(root=storage_path(input_root, "input_key"), run_id=text(run_id)))
+    runs = materialize(located, "runs")
     log.record(mark_running(runs))
 
     uploads = runs.where("error IS NULL").select("job_id", "root")
     unknown = runs.where("error IS NOT NULL").selectExpr("job_id", "'unknown_job' AS failure", "error AS error_message")
-    results = _convert_slices(uploads, _slice_uploads(uploads), output_root, run_id)
+    results = convert_slices(uploads, slice_uploads(uploads), output_root, run_id)
     outcomes = results.unionByName(unknown, allowMissingColumns=True).selectExpr(
         "job_id",
         f"{text(run_id)} AS run_id",
@@ -121,11 +109,8 @@ def convert_jobs(job_ids: DataFrame, input_root: str, output_root: str, log: Job
         f"CASE WHEN failure IS NULL THEN {output_key('job_id')} END AS output_key",
         "CASE WHEN failure IS NULL THEN record_count END AS record_count",
     )
-    log.record(
-        mark_completed(outcomes.where(IS_COMPLETED)).unionByName(
-            mark_failed(outcomes.where(IS_FAILED)), allowMissingColumns=True
-        )
-    )
+    completions, failures = mark_completed(outcomes.where(IS_COMPLETED)), mark_failed(outcomes.where(IS_FAILED))
+    log.record(completions.unionByName(failures, allowMissingColumns=True))
     return outcomes
 
 
@@ -149,11 +134,8 @@ def convert_unfinished(input_root: str, output_root: str, log: JobLog) -> DataFr
 
 def output_folder(spark: SparkSession, job_id: str, output_root: str) -> str:
     """The path of one job's output."""
-    return (
-        named_jobs(spark, job_id)
-        .selectExpr(storage_path(qualify(spark, output_root), output_key("job_id")))
-        .first()[0]
-    )
+    folder = storage_path(qualify(spark, output_root), output_key("job_id"))
+    return named_jobs(spark, job_id).selectExpr(folder).first()[0]
 
 
 def _write_dataset(spark: SparkSession, job_id: str, input_path: str, output_root: str) -> int:
@@ -163,64 +145,3 @@ def _write_dataset(spark: SparkSession, job_id: str, input_path: str, output_roo
         # Reading file by file either copes with what Spark's reader refused, or says which file is at fault.
         return convert_folder(spark, job_id, input_path, output_root).record_count
     return write_json_lines(use_all_cores(records), output_folder(spark, job_id, output_root), output_root)
-
-
-def _slice_uploads(uploads: DataFrame) -> DataFrame:
-    slices = slice_files(list_data_files(uploads))
-    return materialize(
-        slices.selectExpr("*", "monotonically_increasing_id() AS slice_id", "md5(schema) AS schema_id"), "slices"
-    )
-
-
-def _convert_slices(uploads: DataFrame, slices: DataFrame, output_root: str, run_id: str) -> DataFrame:
-    """Write one part per slice, publish the jobs whose parts all succeeded, and return a verdict per job."""
-    # A part's name sorts by its place in its file, so an upload's records keep their order.
-    part_name = f"format_string('{run_id}-%016x-part-%06d.json', xxhash64(name), first_group)"
-    readable = slices.where("records > 0").join(slices.where("read_error IS NOT NULL"), "job_id", "left_anti")
-    with staging_folder(output_root) as staging:
-        planned = slices.selectExpr("job_id", "slice_id", f"{part_name} AS name", "read_error AS footer_error")
-        parts = planned.join(_stage_parts(readable, staging), "slice_id", "left")
-        verdicts = materialize(_judge(uploads, parts, output_root), "verdicts")
-        accepted = parts.join(verdicts.where("failure IS NULL"), "job_id")
-        refusals = replace_folders(accepted.select("folder", "name", "source"), output_root)
-    refused = refusals.groupBy("folder").agg(*named(refusal="min(publish_error)"))
-    return verdicts.join(refused, "folder", "left").selectExpr(
-        "job_id",
-        "if(refusal IS NULL, failure, 'unwritable') AS failure",
-        "coalesce(refusal, error_message) AS error_message",
-        "record_count",
-    )
-
-
-def _stage_parts(slices: DataFrame, staging: str) -> DataFrame:
-    """Write each slice to a file in `staging`. Returns `slice_id`, `source`, `line_count` and `read_error`."""
-    layouts = slices.groupBy("schema_id").agg(*named(schema="first(schema)", slices="count(1)", load="sum(load)"))
-    staged = [slices.limit(0).select("slice_id", "path", "records", "read_error")]
-    for some in batched(layouts.toLocalIterator(), SCHEMAS_PER_JOB):
-        lines = reduce(DataFrame.union, (_encode(slices, layout) for layout in some))
-        staged.append(write_line_files(lines, staging).select("slice_id", "path", "line_count", "read_error"))
-    return reduce(DataFrame.union, staged).toDF("slice_id", "source", "line_count", "read_error")
-
-
-def _encode(slices: DataFrame, layout: Row) -> DataFrame:
-    """The JSON lines of all slices that have one schema, with about one full slice per task."""
-    record_type = StructType.fromJson(json.loads(layout.schema))
-    tasks = min(layout.slices, max(task_slots(slices.sparkSession), math.ceil(layout.load)))
-    records = read_slices(slices.where(f"schema_id = '{layout.schema_id}'").repartition(tasks), record_type)
-    line = to_json(f"CAST(record AS {ddl(with_text_keys(record_type))})")
-    return records.selectExpr(
-        "concat(slice_id % 1021, '/', slice_id) AS file", f"{line} AS line", "slice_id", "read_error"
-    )
-
-
-def _judge(uploads: DataFrame, parts: DataFrame, output_root: str) -> DataFrame:
-    totals = parts.groupBy("job_id").agg(
-        *named(error="min(coalesce(footer_error, read_error))", record_count="coalesce(sum(line_count), 0)")
-    )
-    return uploads.join(totals, "job_id", "left").selectExpr(
-        "job_id",
-        "CASE WHEN record_count IS NULL THEN 'missing_input' WHEN error IS NOT NULL THEN 'unreadable' END AS failure",
-        "if(record_count IS NULL, concat('No file at the input path: ', root), error) AS error_message",
-        "record_count",
-        f"{storage_path(output_root, output_key('job_id'))} AS folder",
-    )

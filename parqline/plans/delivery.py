@@ -14,8 +14,9 @@ from parqline.functions.sql import named, text
 from parqline.model import HAS_OUTPUT_KEY, OFFERS_OUTPUT
 from parqline.operators.ordered import running_sum, scan
 from parqline.operators.outputs import IS_PART, objects_of_jobs, resolve_outputs
-from parqline.operators.skew import lookup_join
+from parqline.operators.skew import lookup_join, stored_if_large
 from parqline.scratch import materialize, scratch_path
+from parqline.sources.folders import exists, qualify
 from parqline.sources.line_files import (
     BLOCK_BYTES,
     concatenate_files,
@@ -27,7 +28,6 @@ from parqline.sources.line_files import (
 )
 from parqline.sources.listing import list_under, require_listed
 from parqline.sources.publish import write_folders
-from parqline.sources.storage import exists, qualify
 
 PREVIEW_LINES = 10
 UNNAMED_EXPORT = "output.json"
@@ -65,13 +65,11 @@ def numbered_lines(jobs: DataFrame, objects: DataFrame, block_bytes: int = BLOCK
     parts = objects_of_jobs(jobs, objects.where(IS_PART)).selectExpr(
         "job_id", "object_key AS part_key", "path", "size_bytes"
     )
-    blocks = materialize(
-        summarize_blocks(cut_into_blocks(parts, block_bytes)).drop("first_line", "last_line"), "blocks"
-    )
-    placed = scan(blocks, ["job_id"], ["part_key", "block_start"], {"lines_so_far": running_sum("line_count")})
-    lines = read_lines(
-        placed.selectExpr("*", "lines_so_far - line_count AS lines_before"), ["job_id", "part_key", "lines_before"]
-    )
+    counted = summarize_blocks(cut_into_blocks(parts, block_bytes))
+    blocks = materialize(counted.drop("first_line", "last_line"), "blocks")
+    summed = scan(blocks, ["job_id"], ["part_key", "block_start"], {"lines_so_far": running_sum("line_count")})
+    placed = summed.selectExpr("*", "lines_so_far - line_count AS lines_before")
+    lines = read_lines(placed, ["job_id", "part_key", "lines_before"])
     return lines.selectExpr("job_id", "lines_before + line_in_block AS record_no", "part_key", "line")
 
 
@@ -107,16 +105,16 @@ def export_outputs(jobs: DataFrame, pieces: DataFrame, destination: str, first_p
         "record_count",
         f"coalesce({download_name('file_name')}, '{UNNAMED_EXPORT}') AS download_name",
     )
-    offered = materialize(
-        offered.selectExpr("*", f"concat({safe_name('job_id')}, '/', {safe_name('download_name')}) AS file"), "offered"
-    )
-    contents = objects_of_jobs(offered, pieces.where(IS_PART))
+    file = f"concat({safe_name('job_id')}, '/', {safe_name('download_name')})"
+    offered = materialize(offered, "offered").selectExpr("*", f"{file} AS file")
+    contents = stored_if_large(objects_of_jobs(offered, pieces.where(IS_PART)), "contents")
     if first_part_only:
         first_parts = contents.groupBy("job_id").agg(*named(object_key="min(object_key)"))
         contents = contents.join(first_parts, ["job_id", "object_key"], "left_semi")
     contents = contents.unionByName(offered.where("record_count = 0"), allowMissingColumns=True)
 
-    written = write_folders(destination, partial(concatenate_files, contents, ["object_key", "piece_no"]))
+    write = partial(concatenate_files, contents, ["object_key", "piece_no"])
+    written = write_folders(jobs.sparkSession, destination, write)
     totals = contents.groupBy("file", "job_id", "download_name").agg(
         *named(part_count="count(DISTINCT object_key)", known_lines="sum(line_count)")
     )
@@ -138,17 +136,14 @@ def compact_parts(pieces: DataFrame, new_root: str, target_bytes: int = 128 << 2
     one row per written file.
     """
     new_root = qualify(pieces.sparkSession, new_root)
-    if exists(new_root):
+    if exists(pieces.sparkSession, new_root):
         raise FileExistsError(f"Compaction writes to a new folder, but {new_root} exists")
     parts = pieces.groupBy("object_key").agg(*named(part_bytes="sum(size_bytes)", known_lines="sum(line_count)"))
     in_folders = parts.selectExpr("*", f"{parent_folder('object_key')} AS folder")
     placed = scan(in_folders, ["folder"], ["object_key"], {"bytes_so_far": running_sum("part_bytes")})
     file = relative_path("format_string('%spart-%012d.json', folder, file_no)")
-    assigned = materialize(
-        placed.selectExpr(
-            "*", f"(bytes_so_far - part_bytes) DIV {target_bytes} AS file_no"
-        ).selectExpr("*", f"{file} AS file"), "assigned"
-    )
+    numbered = placed.selectExpr("*", f"(bytes_so_far - part_bytes) DIV {target_bytes} AS file_no")
+    assigned = materialize(numbered.selectExpr("*", f"{file} AS file"), "assigned")
 
     written = concatenate_files(lookup_join(pieces, assigned, ["object_key"]), ["object_key", "piece_no"], new_root)
     totals = assigned.groupBy("file", "folder", "file_no").agg(

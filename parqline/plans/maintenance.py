@@ -9,18 +9,15 @@ from parqline.operators.job_health import overwritten_outcomes, timed_out_jobs
 from parqline.operators.job_state import compact_log
 from parqline.operators.job_writes import mark, mark_failed
 from parqline.scratch import materialize
+from parqline.sources.folders import exists, qualify
 from parqline.sources.job_log import JobLog
-from parqline.sources.storage import exists, qualify
 
 
 def sweep_timeouts(log: JobLog, now: datetime | None = None, timeout_seconds: int = RUN_TIMEOUT_SECONDS) -> DataFrame:
     """Mark as FAILED the jobs whose run never reported. Returns them as now stored, with `running_since`."""
     overdue = materialize(timed_out_jobs(log.events(), now, timeout_seconds), "overdue")
-    log.record(
-        mark_failed(
-            overdue.selectExpr("job_id", f"'Timed out after {timeout_seconds / 60:g} minutes' AS error_message"), now
-        )
-    )
+    message = f"Timed out after {timeout_seconds / 60:g} minutes"
+    log.record(mark_failed(overdue.selectExpr("job_id", f"'{message}' AS error_message"), now))
     return log.jobs(among=overdue).join(overdue, "job_id")
 
 
@@ -33,6 +30,6 @@ def repair_statuses(log: JobLog, now: datetime | None = None) -> DataFrame:
 
 def write_compacted_log(events: DataFrame, new_path: str) -> JobLog:
     """Write a smaller log that folds to the same jobs. The old one is only read."""
-    if exists(qualify(events.sparkSession, new_path)):
+    if exists(events.sparkSession, qualify(events.sparkSession, new_path)):
         raise FileExistsError(f"A compacted log needs a new folder, but {new_path} exists")
     return JobLog.from_events(compact_log(events), new_path)

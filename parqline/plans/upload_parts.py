@@ -11,18 +11,19 @@ from parqline.functions.keys import is_visible, safe_name
 from parqline.functions.sql import computed_once, named, text
 from parqline.operators.ordered import running_count, scan_apart
 from parqline.operators.payloads import compare_records, packed_payloads
+from parqline.sources.folders import qualify
 from parqline.sources.line_files import cut_into_blocks, read_lines, summarize_blocks, write_line_files
 from parqline.sources.listing import list_under, require_listed
 from parqline.sources.publish import write_folders
-from parqline.sources.storage import qualify
 
 RECORDS_PER_PART = 250_000
 
 
 def write_sized_parts(records: DataFrame, root: str, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
     """Write each `input_key` to a folder of its own, replacing what that held. See `add_sized_parts`."""
-    root = qualify(records.sparkSession, root)
-    return write_folders(root, partial(add_sized_parts, records, records_per_part=records_per_part))
+    spark = records.sparkSession
+    write = partial(add_sized_parts, records, records_per_part=records_per_part)
+    return write_folders(spark, qualify(spark, root), write)
 
 
 def add_sized_parts(

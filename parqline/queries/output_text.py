@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parqline.operators import json_checks
+from parqline.operators.schema_inference import infer_folder_schemas
 from parqline.plans.loading import load_json_lines
 from parqline.scratch import scratch_path
 from parqline.sources.tables import TRIP_PAYLOAD, load_table
@@ -26,7 +27,7 @@ def output_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def output_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each folder, the nested schema with which to read it now that the source file is gone."""
-    return json_checks.infer_folder_schemas(_lines(spark, data_dir))
+    return infer_folder_schemas(_lines(spark, data_dir))
 
 
 def output_read_back(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from parqline.session import is_local
-from parqline.sources.storage import PrivateFolder, qualify
+from parqline.sources.folders import PrivateFolder, qualify
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +26,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Clear the scratch paths handed out in a block as soon as it ends, for a process that runs for long."""
-    with PrivateFolder(_process_folder(spark), "scope") as folder:
+    with PrivateFolder(spark, _process_folder(spark), "scope") as folder:
         outer = _scope.set(folder)
         try:
             yield
@@ -56,11 +56,11 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _process_folder(spark: SparkSession) -> str:
-    return _claim_folder(qualify(spark, _shared_folder(spark)))
+    return _claim_folder(spark, qualify(spark, _shared_folder(spark)))
 
 
 @cache
-def _claim_folder(parent: str) -> str:
-    folder = PrivateFolder(parent, "parqline")
+def _claim_folder(spark: SparkSession, parent: str) -> str:
+    folder = PrivateFolder(spark, parent, "parqline")
     atexit.register(folder.remove)
     return folder.path

@@ -2,21 +2,22 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parqline.functions.sql import named
+from parqline.sources.folders import add_small_file, exists, qualify, read_small_file
 from parqline.sources.parquet import literal_path
-from parqline.sources.storage import create_file, exists, open_file, qualify
 
 # This many folders of one generation are merged into a single folder of the next.
 MERGE_WIDTH = 16
 
 
 class BatchTable:
-    """Each batch goes to a folder of its own, and counts once a small manifest names that folder.
+    """Each batch goes to a folder of its own, and counts once the next manifest names that folder.
 
     A stop at any point therefore leaves the previous table readable, and a batch that comes again
     is recognised by its number. With `keys`, a batch is an upsert: a reader sees each key's row
@@ -30,6 +31,7 @@ class BatchTable:
         self.keys = list(keys)
         self._stored_schema = StructType.fromDDL(f"{schema}, _batch bigint")
         self.columns = self._stored_schema.names[:-1]
+        self._version_seen = 0
 
     @property
     def last_batch(self) -> int:
@@ -52,25 +54,40 @@ class BatchTable:
 
     def commit(self, batch: int, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Apply `rows` as batch number `batch`, unless that one has been applied already."""
-        manifest = self._manifest()
+        version = self._latest_version()
+        manifest = self._read_manifest(version)
         if batch <= manifest["last_batch"]:
             return
         folders = [*manifest["folders"], self._store(rows.selectExpr(*self.columns, f"{batch}L AS _batch"), 0)]
         while len(folders) >= MERGE_WIDTH and folders[-MERGE_WIDTH]["generation"] == folders[-1]["generation"]:
             newest = folders[-MERGE_WIDTH:]
             folders[-MERGE_WIDTH:] = [self._store(self._current(newest), newest[0]["generation"] + 1)]
-        with create_file(self._manifest_path) as stream:
-            stream.write(json.dumps({"last_batch": batch, "folders": folders, "notes": dict(notes or {})}).encode())
-
-    @property
-    def _manifest_path(self) -> str:
-        return f"{self.path}/_manifest.json"
+        manifest = {"last_batch": batch, "folders": folders, "notes": dict(notes or {})}
+        add_small_file(self.spark, self._manifest_path(version + 1), json.dumps(manifest).encode())
 
     def _manifest(self) -> dict:
-        if not exists(self._manifest_path):
+        return self._read_manifest(self._latest_version())
+
+    def _read_manifest(self, version: int) -> dict:
+        if not version:
             return {"last_batch": -1, "folders": [], "notes": {}}
-        with open_file(self._manifest_path) as source:
-            return json.loads(source.read())
+        return json.loads(read_small_file(self.spark, self._manifest_path(version)))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version}.json"
+
+    def _latest_version(self) -> int:
+        """Manifests are numbered from 1 without gaps, so the last is found by bisection rather than by listing."""
+
+        def is_missing(version: int) -> bool:
+            return not exists(self.spark, self._manifest_path(version))
+
+        step = 1
+        while not is_missing(self._version_seen + step):
+            self._version_seen, step = self._version_seen + step, step * 2
+        unknown = range(self._version_seen + 1, self._version_seen + step)
+        self._version_seen += bisect_left(unknown, True, key=is_missing)
+        return self._version_seen
 
     def _store(self, rows: DataFrame, generation: int) -> dict:
         name = f"data-{uuid.uuid4().hex}"

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from parqline.functions.sql import named
 from parqline.operators.job_state import fold_writes
 from parqline.operators.job_writes import as_events
+from parqline.sources.folders import exists, qualify
 from parqline.sources.parquet import literal_path
-from parqline.sources.storage import exists, qualify
 from parqline.sources.tables import SCHEMAS
 
 
@@ -29,7 +29,7 @@ class JobLog:
         return log
 
     def events(self) -> DataFrame:
-        folders = [literal_path(self.path)] if exists(self.path) else []
+        folders = [literal_path(self.path)] if exists(self.spark, self.path) else []
         return self.spark.read.schema(SCHEMAS["job_events"]).parquet(*folders)
 
     def jobs(self, among: DataFrame | None = None) -> DataFrame:

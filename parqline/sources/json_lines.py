@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 
 from parqline.functions.json_encoding import ANY_SIZE, LOSSLESS_JSON, cast_map_keys, with_text_keys
 from parqline.functions.sql import named, quoted
+from parqline.sources.folders import qualify
 from parqline.sources.parquet import literal_path
 from parqline.sources.publish import write_folder
-from parqline.sources.storage import qualify
 
 
 def write_json_lines(records: DataFrame, folder: str, root: str | None = None) -> int:

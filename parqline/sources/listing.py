@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from parqline.functions.sql import named, text
 from parqline.scratch import materialize
-from parqline.sources.storage import children, describe, qualify
+from parqline.sources.folders import qualify
+from parqline.sources.storage import children, describe
 from parqline.sources.tasks import map_files, share_out, with_fields
 
 # How long a task walks one folder before handing what is left of it to other tasks.

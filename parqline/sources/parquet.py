@@ -4,8 +4,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parqline.sources.folders import qualify
 from parqline.sources.publish import write_folder
-from parqline.sources.storage import qualify
 
 
 def literal_path(path: str) -> str:

@@ -9,13 +9,14 @@ import uuid
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from parqline.functions.keys import last_segment, parent_folder
 from parqline.functions.sql import text
 from parqline.scratch import materialize
-from parqline.sources.listing import list_under
-from parqline.sources.storage import PrivateFolder, exists, move_file
+from parqline.sources.folders import PrivateFolder, exists
+from parqline.sources.listing import list_objects, list_under
+from parqline.sources.storage import move_file
 from parqline.sources.tasks import map_files, share_out
 
 REPLACED_FOLDER = "_replaced"
@@ -26,9 +27,9 @@ def new_run_id() -> str:
     return f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def staging_folder(root: str) -> PrivateFolder:
+def staging_folder(spark: SparkSession, root: str) -> PrivateFolder:
     """A hidden folder for files bound for `root`, on the same file system so that they can be moved."""
-    return PrivateFolder(root, "_staging")
+    return PrivateFolder(spark, root, "_staging")
 
 
 def replace_folders(staged: DataFrame, root: str) -> DataFrame:
@@ -53,15 +54,15 @@ def replace_folders_or_raise(staged: DataFrame, root: str) -> None:
         raise OSError(f"Cannot replace {failure.folder}: {failure.publish_error}")
 
 
-def write_folders(root: str, write: Callable[[str], DataFrame]) -> DataFrame:
+def write_folders(spark: SparkSession, root: str, write: Callable[[str], DataFrame]) -> DataFrame:
     """Let `write` fill folders under `root`, replacing what those folders held and no others.
 
     `write` is given the root to write under, and returns its files with their relative path in
     `file`. If `root` is new there is nothing to protect, and the files are written in place.
     """
-    if not exists(root):
+    if not exists(spark, root):
         return write(root).drop("path")
-    with staging_folder(root) as staging:
+    with staging_folder(spark, root) as staging:
         written = write(staging)
         staged = written.selectExpr(
             f"trim(TRAILING '/' FROM concat({text(root + '/')}, {parent_folder('file')})) AS folder",
@@ -78,14 +79,16 @@ def write_folder(rows: DataFrame, folder: str, save: Callable[[DataFrame, str],
     Spark's own overwrite mode empties the folder first, and so loses it if the write then fails.
     Staged and replaced files lie under `root`, which by default is the folder's parent.
     """
-    if not exists(folder):
+    spark = rows.sparkSession
+    if not exists(spark, folder):
         save(rows, folder)
         return
     root = root or folder.rpartition("/")[0]
-    with staging_folder(root) as staging:
+    with staging_folder(spark, root) as staging:
         save(rows, f"{staging}/new")
-        files = list_under(rows.sparkSession.sql(f"SELECT {text(staging + '/new')} AS root"))
-        replace_folders_or_raise(files.selectExpr(f"{text(folder)} AS folder", "name", "path AS source"), root)
+        files = list_objects(spark, f"{staging}/new")
+        staged = files.selectExpr(f"{text(folder)} AS folder", "object_key AS name", "path AS source")
+        replace_folders_or_raise(staged, root)
 
 
 def _move(moves: DataFrame) -> DataFrame:

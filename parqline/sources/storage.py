@@ -6,7 +6,6 @@ called one thing, so those few operations go through PyArrow's file systems. Pat
 for Spark: an optional ``scheme://authority`` and then plain text that is not URL-encoded.
 """
 
-import os
 import posixpath
 import re
 import uuid
@@ -15,29 +14,15 @@ from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
 
-_LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*)|(?=/))")
+LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*)|(?=/))")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
-    """`path` in a form that names the same place to Spark and to PyArrow, on any machine."""
-    path = os.fspath(path)
-    if _LOCATION.match(path):
-        return path.rstrip("/")
-    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
-    if default.startswith("file:"):
-        return os.path.abspath(path)
-    if not path.startswith("/"):
-        raise ValueError(f"Give an absolute path on {default}, not {path!r}")
-    return default.rstrip("/") + path.rstrip("/")
-
-
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds `path`, and the name it has there."""
-    location = _LOCATION.match(path)
+    location = LOCATION.match(path)
     rest = path[location.end() :] if location else path
     if not location or location["scheme"] == "file":
         return fs.LocalFileSystem(), rest
@@ -54,10 +39,6 @@ def describe(path: str) -> fs.FileInfo:
     return system.get_file_info(name)
 
 
-def exists(path: str) -> bool:
-    return describe(path).type != fs.FileType.NotFound
-
-
 def children(folder: str) -> list[fs.FileInfo]:
     """The files and folders directly inside `folder`."""
     system, name = locate(folder)
@@ -94,24 +75,5 @@ def move_file(source: str, target: str) -> None:
     try:
         system.move(source_name, target_name)
     except OSError:
-        if exists(source) or not exists(target):
+        if describe(source).is_file or not describe(target).is_file:
             raise
-
-
-class PrivateFolder:
-    """A folder under a fresh random name: the only kind of folder this library ever removes."""
-
-    def __init__(self, parent: str, label: str):
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self._system, self._name = locate(self.path)
-        self._system.create_dir(self._name)
-
-    def remove(self) -> None:
-        with suppress(OSError):
-            self._system.delete_dir(self._name)
-
-    def __enter__(self) -> str:
-        return self.path
-
-    def __exit__(self, *error: object) -> None:
-        self.remove()

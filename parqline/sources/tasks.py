@@ -13,6 +13,7 @@ from parqline.session import task_slots
 
 _RESULTS_PER_BATCH = 1024
 _ROWS_PER_DEAL = 64
+_TASKS_PER_SPLIT = 8
 
 
 def map_task_rows(
@@ -59,12 +60,13 @@ def share_out(work: DataFrame, *keys: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a file scan that has fewer splits than there are cores. Larger ones stay as they are.
+    """Deal out a file scan that would leave most cores idle. Larger ones stay as they are.
 
     This pays before costly work on each row, such as writing or parsing JSON. A row's place in its
     split is the same on every read, so a retried task deals the same rows to the same partitions.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if not 0 < 2 * splits <= cores:
         return scan
-    return scan.repartition(cores, F.expr(f"monotonically_increasing_id() DIV {_ROWS_PER_DEAL}"))
+    deal = F.expr(f"monotonically_increasing_id() DIV {_ROWS_PER_DEAL}")
+    return scan.repartition(min(cores, splits * _TASKS_PER_SPLIT), deal)

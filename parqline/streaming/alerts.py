@@ -89,11 +89,7 @@ class TimeoutAlerts(StreamJob):
         self._alerts.commit(batch, changed, notes={"clock_micros": clock})
 
     def _jobs_falling_due(self, clock_before: int, clock: int) -> DataFrame:
-        first, last = (
-            f"timestamp_micros({micros - self._timeout_seconds * 1_000_000})" for micros in (clock_before, clock)
-        )
-        return (
-            self._history.read()
-            .where(f"{IS_RUNNING} AND event_at >= {first} AND event_at < {last}")
-            .select("job_id")
-        )
+        timeout = self._timeout_seconds * 1_000_000
+        since, until = f"timestamp_micros({clock_before - timeout})", f"timestamp_micros({clock - timeout})"
+        runs = self._history.read().where(IS_RUNNING)
+        return runs.where(f"event_at >= {since} AND event_at < {until}").select("job_id")

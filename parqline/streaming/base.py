@@ -8,10 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from parqline.scratch import scratch_scope
-from parqline.session import session_setting
+from parqline.session import session_setting, task_slots
 from parqline.sources.batch_table import BatchTable
+from parqline.sources.folders import qualify
 from parqline.sources.parquet import literal_path
-from parqline.sources.storage import qualify
 
 # Arguments for `DataStreamWriter.trigger`.
 EVERY_FIVE_SECONDS = {"processingTime": "5 seconds"}
@@ -37,8 +37,12 @@ class StreamJob(ABC):
         self.root = qualify(spark, root)
 
     def start(self, *streams: DataFrame, trigger: Mapping = EVERY_FIVE_SECONDS) -> StreamingQuery:
+        """Start the job on its input streams, or resume it."""
         writer = self._writer(*streams).option("checkpointLocation", f"{self.root}/checkpoint")
-        return writer.trigger(**trigger).start()
+        # Every partition of state costs files in every batch, and Spark never merges them.
+        partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), task_slots(self.spark))
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", str(partitions)):
+            return writer.trigger(**trigger).start()
 
     @abstractmethod
     def read(self) -> DataFrame:

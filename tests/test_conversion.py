@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from parqline.operators.job_views import named_jobs
-from parqline.plans import conversion
+from parqline.plans import conversion, file_conversion
 from parqline.plans.conversion import ConversionError
 from parqline.plans.delivery import count_output_lines
 from parqline.plans.inspection import compare_upload_schemas
@@ -98,7 +98,7 @@ def test_a_large_upload_is_shared_between_tasks_and_keeps_its_order(log, uploads
 
 
 def test_more_schemas_than_share_one_spark_job(log, uploads, store, monkeypatch):
-    monkeypatch.setattr(conversion, "SCHEMAS_PER_JOB", 2)
+    monkeypatch.setattr(file_conversion, "SCHEMAS_PER_JOB", 2)
     for name in "abcde":
         write_parquet(uploads / name, {name: [1]})
     conversion.convert_jobs(register(log, **{name: name for name in "abcde"}), uploads, store, log)
@@ -137,7 +137,7 @@ def test_resuming_after_a_stop_redoes_only_unfinished_jobs(spark, log, uploads,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(conversion, "replace_folders", stop)
+        patch.setattr(file_conversion, "replace_folders", stop)
         conversion.convert_job("stopped", uploads, store, log)
     write_file(store / "output/stopped/output.json/half-written.json", b'{"id":1}\n')
     assert statuses_of(log, "stopped") == ["PENDING", "RUNNING"]

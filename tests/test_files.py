@@ -8,6 +8,8 @@ from pyspark import TaskContext
 
 from parqline.scratch import materialize, scratch_path, scratch_scope
 from parqline.session import session_setting
+from parqline.sources import storage
+from parqline.sources.batch_table import BatchTable
 from parqline.sources.json_lines import write_json_lines
 from parqline.sources.line_files import write_line_files
 from parqline.sources.listing import list_objects, list_under
@@ -100,14 +102,25 @@ def test_materialized_rows_are_drawn_once_and_cleared_with_their_scope(spark):
     assert not scope.exists()
 
 
-def cluster_session(settings):
+def test_a_cluster_without_a_shared_folder_is_refused_a_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf=settings)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "x")
 
 
-def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(tmp_path):
-    assert scratch_path(
-        cluster_session({"spark.checkpoint.dir": f"file:{tmp_path}"}), "x"
-    ).startswith(f"file:{tmp_path}/")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(cluster_session({}), "x")
+def test_scratch_and_stored_tables_work_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    with (
+        session_setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"),
+        session_setting(spark, "spark.checkpoint.dir", "viewfs://cluster/shared/scratch"),
+    ):
+        table = BatchTable(spark, "viewfs://cluster/shared/table", "id bigint")
+        table.commit(0, materialize(spark.range(3), "ids"))
+    assert table.read().count() == 3
+    assert files_under(tmp_path / "scratch")
+
+
+def test_a_path_in_an_object_store_keeps_its_bucket_and_its_literal_key(monkeypatch):
+    store = object()
+    monkeypatch.setitem(storage._connections, "s3://bucket/", (store, "bucket"))
+    assert storage.locate("s3a://bucket/a b/%41#?.parquet") == (store, "bucket/a b/%41#?.parquet")

@@ -151,4 +151,5 @@ def test_merging_folders_keeps_the_latest_row_of_each_key(spark, tmp_path, monke
         expected |= changes
         assert by_key(table.read(), "id", "value") == expected
         assert by_key(table.written_by(batch), "id", "value") == changes
+        assert BatchTable(spark, tmp_path / "table", "id int, value int").last_batch == batch
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2

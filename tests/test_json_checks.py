@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parqline.operators.json_checks import infer_folder_schemas
+from parqline.operators.schema_inference import infer_folder_schemas
 from parqline.plans.loading import import_job_items, load_json_lines
 from parqline.queries import output_text
 from parqline.session import session_setting
