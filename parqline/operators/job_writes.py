@@ -8,6 +8,10 @@ from parqline.functions.keys import is_parquet_name, upload_key
 from parqline.functions.sql import instant, last_written, named
 from parqline.model import COMPLETED, EVENT_COLUMNS, FAILED, PENDING, RUNNING
 
+# What an outcome sets. Empty text is not written, and so leaves the earlier value in place.
+_OUTPUT = ("nullif(output_key, '') AS output_key", "record_count")
+_ERROR = "nullif(error_message, '') AS error_message"
+
 
 def as_events(writes: DataFrame) -> DataFrame:
     """Writes in the full shape of the log, with null for whatever they do not set."""
@@ -71,12 +75,17 @@ def mark_running(runs: DataFrame, now: datetime | None = None) -> DataFrame:
 
 def mark_completed(results: DataFrame, now: datetime | None = None) -> DataFrame:
     """Writes for `(job_id, output_key, record_count)` rows. An empty key is not written; a count of 0 is."""
-    return mark(results, f"'{COMPLETED}'", now, "nullif(output_key, '') AS output_key", "record_count")
+    return mark(results, f"'{COMPLETED}'", now, *_OUTPUT)
 
 
 def mark_failed(failures: DataFrame, now: datetime | None = None) -> DataFrame:
     """Writes for `(job_id, error_message)` rows. An empty message is not written."""
-    return mark(failures, f"'{FAILED}'", now, "nullif(error_message, '') AS error_message")
+    return mark(failures, f"'{FAILED}'", now, _ERROR)
+
+
+def mark_outcomes(outcomes: DataFrame, now: datetime | None = None) -> DataFrame:
+    """`mark_completed` and `mark_failed` in one, for rows that have the columns of both and their own `status`."""
+    return mark(outcomes, "status", now, *_OUTPUT, _ERROR)
 
 
 def mark(jobs: DataFrame, status: str, now: datetime | None, *attributes: str) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parqline.functions.keys import output_key, storage_path
 from parqline.functions.sql import named, text
-from parqline.model import COMPLETED, FAILED, IS_COMPLETED, IS_FAILED, IS_PENDING, IS_RUNNING
+from parqline.model import COMPLETED, FAILED, IS_FAILED, IS_PENDING, IS_RUNNING
 from parqline.operators.job_views import named_jobs, resolve_inputs
-from parqline.operators.job_writes import mark_completed, mark_failed, mark_running
+from parqline.operators.job_writes import mark_completed, mark_failed, mark_outcomes, mark_running
 from parqline.operators.schemas import type_conflicts
 from parqline.plans.file_conversion import convert_slices, slice_uploads
 from parqline.scratch import materialize
@@ -109,8 +109,7 @@ def convert_jobs(job_ids: DataFrame, input_root: str, output_root: str, log: Job
         f"CASE WHEN failure IS NULL THEN {output_key('job_id')} END AS output_key",
         "CASE WHEN failure IS NULL THEN record_count END AS record_count",
     )
-    completions, failures = mark_completed(outcomes.where(IS_COMPLETED)), mark_failed(outcomes.where(IS_FAILED))
-    log.record(completions.unionByName(failures, allowMissingColumns=True))
+    log.record(mark_outcomes(outcomes))
     return outcomes
 
 

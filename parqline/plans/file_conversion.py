@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from parqline.functions.json_encoding import to_json, with_text_keys
-from parqline.functions.keys import output_key, storage_path
+from parqline.functions.keys import last_segment, output_key, storage_path
 from parqline.functions.sql import ddl, named
 from parqline.scratch import materialize
 from parqline.session import task_slots
@@ -28,29 +28,20 @@ from parqline.sources.publish import replace_folders, staging_folder
 # Each schema needs an encoder of its own. This many share one Spark job.
 SCHEMAS_PER_JOB = 32
 
-# Staged parts are spread over subfolders, because some file systems limit the size of one.
-_STAGING_SUBFOLDERS = 1021
-
 
 def slice_uploads(uploads: DataFrame) -> DataFrame:
-    """The stored list of all slices, each with a unique `slice_id` and the `schema_id` of its file."""
-    slices = slice_files(list_data_files(uploads))
-    identified = slices.selectExpr("*", "monotonically_increasing_id() AS slice_id", "md5(schema) AS schema_id")
-    return materialize(identified, "slices")
+    """The stored list of all slices, each with the `schema_id` of its file."""
+    return materialize(slice_files(list_data_files(uploads)).selectExpr("*", "md5(schema) AS schema_id"), "slices")
 
 
 def convert_slices(uploads: DataFrame, slices: DataFrame, output_root: str, run_id: str) -> DataFrame:
     """Write and publish the parts. Returns each `job_id` with its `failure`, `error_message` and `record_count`."""
-    # A part's name sorts by its place in its file, so an upload's records keep their order.
-    part_name = f"format_string('{run_id}-%016x-part-%06d.json', xxhash64(name), first_group)"
-    planned = slices.selectExpr("job_id", "slice_id", f"{part_name} AS name", "read_error AS footer_error")
-    readable = slices.where("records > 0").join(slices.where("read_error IS NOT NULL"), "job_id", "left_anti")
-
     with staging_folder(uploads.sparkSession, output_root) as staging:
-        parts = planned.join(_stage_parts(readable, staging), "slice_id", "left")
-        results = materialize(_results_per_job(uploads, parts, output_root), "results")
-        accepted = parts.join(results.where("failure IS NULL"), "job_id")
-        refusals = replace_folders(accepted.select("folder", "name", "source"), output_root)
+        parts = _stage_parts(_with_part_files(slices, run_id), staging)
+        results = materialize(_results_per_job(uploads, slices, parts, output_root), "results")
+        succeeded = results.where("failure IS NULL")
+        arrivals = parts.join(succeeded, "job_id").selectExpr("folder", f"{last_segment('path')} AS name", "path")
+        refusals = replace_folders(succeeded.select("folder"), arrivals, output_root)
 
     refused = refusals.groupBy("folder").agg(*named(refusal="min(publish_error)"))
     return results.join(refused, "folder", "left").selectExpr(
@@ -61,31 +52,47 @@ def convert_slices(uploads: DataFrame, slices: DataFrame, output_root: str, run_
     )
 
 
+def _with_part_files(slices: DataFrame, run_id: str) -> DataFrame:
+    """Add each slice's `file` in the staging folder.
+
+    Names sort by the slice's place in its file, so an upload's records keep their order. They are
+    spread over subfolders because some file systems limit the size of one.
+    """
+    source = "md5(concat(job_id, ' ', path))"
+    file = f"format_string('%s/{run_id}-%s-part-%06d.json', left({source}, 2), {source}, first_group)"
+    return slices.selectExpr("*", f"{file} AS file")
+
+
 def _stage_parts(slices: DataFrame, staging: str) -> DataFrame:
-    """Write each slice to a file in `staging`. Returns `slice_id`, `source`, `line_count` and `read_error`."""
-    layouts = slices.groupBy("schema_id").agg(*named(schema="first(schema)", slices="count(1)", load="sum(load)"))
-    staged = slices.limit(0).select("slice_id", "path", "records", "read_error")
+    """Write the slices of the uploads whose footers are all sound, and return a row per part."""
+    filled = slices.where("records > 0")
+    readable = filled.join(slices.where("read_error IS NOT NULL"), "job_id", "left_anti")
+    layouts = filled.groupBy("schema_id").agg(*named(schema="first(schema)", slices="count(1)", load="sum(load)"))
+    parts = slices.limit(0).selectExpr("job_id", "path", "records AS line_count", "read_error")
     for some in batched(layouts.toLocalIterator(), SCHEMAS_PER_JOB):
-        lines = reduce(DataFrame.union, (_encode(slices, layout) for layout in some))
-        staged = staged.union(write_line_files(lines, staging).select("slice_id", "path", "line_count", "read_error"))
-    return staged.toDF("slice_id", "source", "line_count", "read_error")
+        lines = reduce(DataFrame.union, (_encode(readable, layout) for layout in some))
+        parts = parts.union(write_line_files(lines, staging).select(*parts.columns))
+    return parts
 
 
 def _encode(slices: DataFrame, layout: Row) -> DataFrame:
     """The JSON lines of all slices that have one schema, with about one full slice per task."""
     record_type = StructType.fromJson(json.loads(layout.schema))
     tasks = min(layout.slices, max(task_slots(slices.sparkSession), math.ceil(layout.load)))
-    records = read_slices(slices.where(f"schema_id = '{layout.schema_id}'").repartition(tasks), record_type)
-    file = f"concat(slice_id % {_STAGING_SUBFOLDERS}, '/', slice_id)"
+    shared_out = slices.where(f"schema_id = '{layout.schema_id}'").repartition(tasks)
+    records = read_slices(shared_out, record_type, labels=["job_id", "file"])
     line = to_json(f"CAST(record AS {ddl(with_text_keys(record_type))})")
-    return records.select("slice_id", "read_error", *named(file=file, line=line))
+    return records.selectExpr("job_id", "file", "read_error", f"{line} AS line")
 
 
-def _results_per_job(uploads: DataFrame, parts: DataFrame, output_root: str) -> DataFrame:
-    totals = parts.groupBy("job_id").agg(
-        *named(error="min(coalesce(footer_error, read_error))", record_count="coalesce(sum(line_count), 0)")
+def _results_per_job(uploads: DataFrame, slices: DataFrame, parts: DataFrame, output_root: str) -> DataFrame:
+    """A job's count is that of its parts. It is 0 if it has files but no parts, and null without files."""
+    footers = slices.selectExpr("job_id", "path", "0L AS line_count", "read_error")
+    reports = uploads.unionByName(parts.union(footers), allowMissingColumns=True)
+    totals = reports.groupBy("job_id").agg(
+        *named(root="min(root)", error="min(read_error)", record_count="sum(line_count)")
     )
-    return uploads.join(totals, "job_id", "left").selectExpr(
+    return totals.selectExpr(
         "job_id",
         "CASE WHEN record_count IS NULL THEN 'missing_input' WHEN error IS NOT NULL THEN 'unreadable' END AS failure",
         "if(record_count IS NULL, concat('No file at the input path: ', root), error) AS error_message",

@@ -5,7 +5,7 @@ groups, and a file that turns out to be broken yields an error of its own instea
 Spark job that all the other files share.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from parqline.sources.arrow_types import spark_records
 from parqline.sources.listing import list_under
 from parqline.sources.storage import open_file
-from parqline.sources.tasks import map_task_rows, share_out, with_fields
+from parqline.sources.tasks import map_task_rows, share_out, to_batches, with_fields
 
 # A slice is closed once it has this many records, or this many uncompressed bytes.
 SLICE_RECORDS = 250_000
@@ -56,25 +56,26 @@ def file_columns(slices: DataFrame) -> DataFrame:
     return slices.where("first_group = 0").selectExpr("*", f"{fields} AS columns")
 
 
-def read_slices(slices: DataFrame, record_type: StructType) -> DataFrame:
-    """The records of slices that share a schema, in file order, as `(slice_id, record, read_error)`.
+def read_slices(slices: DataFrame, record_type: StructType, labels: Sequence[str]) -> DataFrame:
+    """The records of slices that share a schema, in file order, in column `record`.
 
-    A slice that cannot be read to its end stops with a row that has the error and no record.
+    Each slice opens with a row that has only its `labels` columns, which spares the records from
+    carrying them. A slice that cannot be read to its end closes with a row that has only a `read_error`.
     """
-    schema = StructType().add("slice_id", "long").add("record", record_type).add("read_error", "string")
+    schema = with_fields(slices.select(*labels).schema, "read_error string").add("record", record_type)
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (row for batch in batches for row in batch.to_pylist()):
+            yield from to_batches([piece], arrow_schema)
             try:
                 for records in _read_slice(piece):
-                    columns = [pa.repeat(piece["slice_id"], len(records)), records, pa.nulls(len(records), pa.string())]
-                    yield pa.record_batch(columns, schema=arrow_schema)
+                    blanks = [pa.nulls(len(records), kind) for kind in arrow_schema.types[:-1]]
+                    yield pa.record_batch([*blanks, records], schema=arrow_schema)
             except _READ_ERRORS as error:
-                failure = {"slice_id": piece["slice_id"], "read_error": _describe_error(piece["path"], error)}
-                yield pa.RecordBatch.from_pylist([failure], arrow_schema)
+                yield from to_batches([{"read_error": _describe_error(piece["path"], error)}], arrow_schema)
 
-    return slices.select("slice_id", "path", "first_group", "group_count", "records").mapInArrow(read, schema)
+    return slices.select(*labels, "path", "first_group", "group_count", "records").mapInArrow(read, schema)
 
 
 def _open_parquet(source: pa.NativeFile) -> pq.ParquetFile:

@@ -32,28 +32,24 @@ def staging_folder(spark: SparkSession, root: str) -> PrivateFolder:
     return PrivateFolder(spark, root, "_staging")
 
 
-def replace_folders(staged: DataFrame, root: str) -> DataFrame:
-    """Make each `folder` under `root` hold just its staged files, each moved from `source` to `name`.
+def replace_folders(folders: DataFrame, staged: DataFrame, root: str) -> DataFrame:
+    """Make each distinct `folder` under `root` hold just its `staged` files, which may be none.
 
-    A row without a source empties its folder. Files are moved by tasks, one by one, so a folder of
-    any size is shared out. Returns `(folder, publish_error)` for what could not be moved.
+    A staged file has its `folder`, its `name` there and its present `path`. Files are moved by tasks,
+    one by one, so a folder of any size is shared out. Returns `(folder, publish_error)` for what
+    could not be moved.
     """
-    earlier = list_under(staged.selectExpr("folder AS root").distinct()).withColumnRenamed("root", "folder")
-    arrivals = staged.where("source IS NOT NULL").selectExpr("folder", "source", "concat(folder, '/', name) AS target")
+    earlier = list_under(folders.selectExpr("folder AS root")).withColumnRenamed("root", "folder")
+    arrivals = staged.selectExpr("folder", "path", "concat(folder, '/', name) AS target")
     if earlier.isEmpty():
         return _move(arrivals)
 
     kept_at = f"concat({text(f'{root}/{REPLACED_FOLDER}/{new_run_id()}')}, substr(path, {len(root) + 1}))"
-    departures = earlier.where("path IS NOT NULL").selectExpr("folder", "path AS source", f"{kept_at} AS target")
+    departures = earlier.where("path IS NOT NULL").selectExpr("folder", "path", f"{kept_at} AS target")
     blocked = _move(departures).union(earlier.where("path IS NULL").select("folder", "listing_error"))
     return blocked.union(_move(arrivals.join(blocked, "folder", "left_anti")))
 
 
-def replace_folders_or_raise(staged: DataFrame, root: str) -> None:
-    if failure := replace_folders(staged, root).first():
-        raise OSError(f"Cannot replace {failure.folder}: {failure.publish_error}")
-
-
 def write_folders(spark: SparkSession, root: str, write: Callable[[str], DataFrame]) -> DataFrame:
     """Let `write` fill folders under `root`, replacing what those folders held and no others.
 
@@ -67,9 +63,9 @@ def write_folders(spark: SparkSession, root: str, write: Callable[[str], DataFra
         staged = written.selectExpr(
             f"trim(TRAILING '/' FROM concat({text(root + '/')}, {parent_folder('file')})) AS folder",
             f"{last_segment('file')} AS name",
-            f"concat({text(staging + '/')}, file) AS source",
+            f"concat({text(staging + '/')}, file) AS path",
         )
-        replace_folders_or_raise(staged, root)
+        _require_moved(replace_folders(staged.select("folder").distinct(), staged, root))
     return written.drop("path")
 
 
@@ -87,16 +83,21 @@ def write_folder(rows: DataFrame, folder: str, save: Callable[[DataFrame, str],
     with staging_folder(spark, root) as staging:
         save(rows, f"{staging}/new")
         files = list_objects(spark, f"{staging}/new")
-        staged = files.selectExpr(f"{text(folder)} AS folder", "object_key AS name", "path AS source")
-        replace_folders_or_raise(staged, root)
+        staged = files.selectExpr(f"{text(folder)} AS folder", "object_key AS name", "path")
+        _require_moved(replace_folders(spark.sql(f"SELECT {text(folder)} AS folder"), staged, root))
+
+
+def _require_moved(refusals: DataFrame) -> None:
+    if refusal := refusals.first():
+        raise OSError(f"Cannot replace {refusal.folder}: {refusal.publish_error}")
 
 
 def _move(moves: DataFrame) -> DataFrame:
-    return materialize(map_files(share_out(moves, "source"), _try_move, "folder string, publish_error string"), "moves")
+    return materialize(map_files(share_out(moves, "path"), _try_move, "folder string, publish_error string"), "moves")
 
 
 def _try_move(move: dict) -> Iterator[dict]:
     try:
-        move_file(move["source"], move["target"])
+        move_file(move["path"], move["target"])
     except OSError as error:
         yield {"folder": move["folder"], "publish_error": str(error)}

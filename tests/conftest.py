@@ -17,8 +17,12 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
+        # The tables are tiny, so the time goes into warming up the JVM and into checksum files.
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
-    session = build_session("local[*,2]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
