@@ -29,6 +29,12 @@ from parqline.sources.parquet_files import file_columns
 from parqline.sources.publish import new_run_id
 from parqline.sources.tasks import use_all_cores
 
+# How one run of one job ended.
+OUTCOME_SCHEMA = (
+    "job_id string, run_id string, status string, failure string, error_message string, "
+    "output_key string, record_count bigint"
+)
+
 
 class ConversionError(RuntimeError):
     """A run for a single job failed."""
@@ -87,14 +93,16 @@ def convert_folder(spark: SparkSession, job_id: str, input_path: str, output_roo
 def convert_jobs(job_ids: DataFrame, input_root: str, output_root: str, log: JobLog) -> DataFrame:
     """Run every job in column `job_id`, whatever its status, recording RUNNING and then its outcome.
 
-    Returns one row per job: `job_id`, `run_id`, `status`, `failure`, `error_message`, `output_key` and
-    `record_count`. `failure` is null, `unknown_job`, `missing_input`, `unreadable` or `unwritable`.
+    Returns one row of `OUTCOME_SCHEMA` per job. Its `failure` is null, `unknown_job`, `missing_input`,
+    `unreadable` or `unwritable`.
     """
     input_root, output_root = qualify(log.spark, input_root), qualify(log.spark, output_root)
     run_id = new_run_id()
     resolved = resolve_inputs(job_ids, log.jobs(among=job_ids))
     located = resolved.select("*", *named(root=storage_path(input_root, "input_key"), run_id=text(run_id)))
     runs = materialize(located, "runs")
+    if runs.isEmpty():
+        return log.spark.createDataFrame([], OUTCOME_SCHEMA)
     log.record(mark_running(runs))
 
     uploads = runs.where("error IS NULL").select("job_id", "root")

@@ -40,7 +40,7 @@ def convert_slices(uploads: DataFrame, slices: DataFrame, output_root: str, run_
         parts = _stage_parts(_with_part_files(slices, run_id), staging)
         results = materialize(_results_per_job(uploads, slices, parts, output_root), "results")
         succeeded = results.where("failure IS NULL")
-        arrivals = parts.join(succeeded, "job_id").selectExpr("folder", f"{last_segment('path')} AS name", "path")
+        arrivals = succeeded.join(parts, "job_id", "left").select("folder", "path", *named(name=last_segment("path")))
         refusals = replace_folders(succeeded.select("folder"), arrivals, output_root)
 
     refused = refusals.groupBy("folder").agg(*named(refusal="min(publish_error)"))

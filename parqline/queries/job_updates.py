@@ -22,7 +22,7 @@ from parqline.scratch import scratch_path
 from parqline.sources.job_log import JobLog
 from parqline.sources.tables import load_table
 from parqline.sources.tasks import use_all_cores
-from parqline.streaming.backfill import instalments
+from parqline.streaming.backfill import write_instalments
 
 
 def _copy_of_log(spark: SparkSession, data_dir: str) -> JobLog:
@@ -130,8 +130,8 @@ def job_table_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> Da
     loaded = import_job_items(use_all_cores(load_table(spark, data_dir, "job_items")), scratch_path(spark, "import"))
     table = JobTable(spark, scratch_path(spark, "job-table"))
     table.import_jobs(loaded.table)
-    for batch in instalments(load_table(spark, data_dir, "job_events"), batches):
-        table.merge(batch)
+    for folder in write_instalments(load_table(spark, data_dir, "job_events"), batches):
+        table.merge(JobLog(spark, folder).events())
     return table.read()
 
 

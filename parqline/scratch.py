@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +14,7 @@ from parqline.sources.folders import PrivateFolder, qualify
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_process_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -56,11 +56,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _process_folder(spark: SparkSession) -> str:
-    return _claim_folder(spark, qualify(spark, _shared_folder(spark)))
-
-
-@cache
-def _claim_folder(spark: SparkSession, parent: str) -> str:
-    folder = PrivateFolder(spark, parent, "parqline")
-    atexit.register(folder.remove)
-    return folder.path
+    shared = qualify(spark, _shared_folder(spark))
+    if shared not in _process_folders:
+        folder = PrivateFolder(spark, shared, "parqline")
+        atexit.register(folder.remove)
+        _process_folders[shared] = folder.path
+    return _process_folders[shared]

@@ -41,21 +41,35 @@ def read_small_file(spark: SparkSession, path: str) -> bytes:
 
 def add_small_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file that appears whole or not at all."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}.tmp")
-    with closing(system.create(draft)) as stream:
+    draft = f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}.tmp"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location)) as stream:
         stream.write(content)
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"Another writer has made {path}")
+    rename(spark, draft, path)
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make sure that the folder exists, and return its path."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return path
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    system, location = _locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Cannot rename {source} to {target}")
 
 
 class PrivateFolder:
     """A folder under a fresh random name: the only kind of folder that this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.path = make_folder(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
 
     def remove(self) -> None:
         """Failing to tidy up must not hide the outcome of the work, so errors are ignored."""

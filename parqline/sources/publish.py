@@ -16,7 +16,7 @@ from parqline.functions.sql import text
 from parqline.scratch import materialize
 from parqline.sources.folders import PrivateFolder, exists
 from parqline.sources.listing import list_objects, list_under
-from parqline.sources.storage import move_file
+from parqline.sources.storage import create_folder, move_file
 from parqline.sources.tasks import map_files, share_out
 
 REPLACED_FOLDER = "_replaced"
@@ -33,11 +33,11 @@ def staging_folder(spark: SparkSession, root: str) -> PrivateFolder:
 
 
 def replace_folders(folders: DataFrame, staged: DataFrame, root: str) -> DataFrame:
-    """Make each distinct `folder` under `root` hold just its `staged` files, which may be none.
+    """Make each distinct `folder` under `root` hold just its `staged` files.
 
-    A staged file has its `folder`, its `name` there and its present `path`. Files are moved by tasks,
-    one by one, so a folder of any size is shared out. Returns `(folder, publish_error)` for what
-    could not be moved.
+    A staged file has its `folder`, its `name` there and its present `path`; a row without a path only
+    makes sure that the folder exists. Files are moved by tasks, one by one, so a folder of any size is
+    shared out. Returns `(folder, publish_error)` for what could not be moved.
     """
     earlier = list_under(folders.selectExpr("folder AS root")).withColumnRenamed("root", "folder")
     arrivals = staged.selectExpr("folder", "path", "concat(folder, '/', name) AS target")
@@ -98,6 +98,9 @@ def _move(moves: DataFrame) -> DataFrame:
 
 def _try_move(move: dict) -> Iterator[dict]:
     try:
-        move_file(move["path"], move["target"])
+        if move["path"] is None:
+            create_folder(move["folder"])
+        else:
+            move_file(move["path"], move["target"])
     except OSError as error:
         yield {"folder": move["folder"], "publish_error": str(error)}

@@ -50,6 +50,11 @@ def open_file(path: str) -> pa.NativeFile:
     return system.open_input_file(name)
 
 
+def create_folder(path: str) -> None:
+    system, name = locate(path)
+    system.create_dir(name)
+
+
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a task can be lost or run twice."""

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame
 
 from parqline.scratch import scratch_path
+from parqline.sources.folders import make_folder, rename
 from parqline.streaming.base import UNTIL_DRAINED, StreamJob, follow_folder
 
 
-def instalments(table: DataFrame, count: int) -> list[DataFrame]:
-    """`table` dealt by content into `count` frames of about equal size, which together hold every row."""
-    return [table.where(f"pmod(xxhash64(*), {count}) = {number}") for number in range(count)]
+def write_instalments(table: DataFrame, count: int) -> list[str]:
+    """Deal every row of `table`, in one pass, into `count` Parquet folders of about equal size."""
+    spark = table.sparkSession
+    root = scratch_path(spark, "instalments")
+    dealt = table.selectExpr("*", f"pmod(xxhash64(monotonically_increasing_id()), {count}) AS instalment")
+    dealt.write.parquet(root, partitionBy="instalment")
+    return [make_folder(spark, f"{root}/instalment={number}") for number in range(count)]
 
 
 def backfill(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
@@ -17,10 +22,12 @@ def backfill(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
     The job stops after each instalment and resumes from its checkpoint for the next, as it would
     when run on a schedule. Rows come in no particular order, which none of the jobs depends on.
     """
-    folders = [scratch_path(job.spark, "feed") for _ in tables]
-    for delivery in zip(*(instalments(table, batches) for table in tables)):
-        for rows, folder in zip(delivery, folders):
-            rows.write.mode("append").parquet(folder)
-        streams = (follow_folder(job.spark, folder, table.schema) for folder, table in zip(folders, tables))
+    spark = job.spark
+    feeds = [make_folder(spark, scratch_path(spark, "feed")) for _ in tables]
+    instalments = [write_instalments(table, batches) for table in tables]
+    for batch in range(batches):
+        for feed, folders in zip(feeds, instalments):
+            rename(spark, folders[batch], f"{feed}/{batch}")
+        streams = (follow_folder(spark, feed, table.schema) for feed, table in zip(feeds, tables))
         job.start(*streams, trigger=UNTIL_DRAINED).awaitTermination()
     return job.read()

@@ -21,8 +21,9 @@ UNTIL_DRAINED = {"availableNow": True}
 def follow_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The Parquet files that arrive in `folder`, such as a job log, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(literal_path(folder))
+    """The Parquet files that arrive under `folder`, such as a job log, as a stream."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(literal_path(folder))
 
 
 class StreamJob(ABC):

@@ -10,7 +10,7 @@ from parqline.functions.times import seconds_between
 from parqline.model import IS_PENDING, UPLOAD_LINK_SECONDS
 from parqline.operators.job_writes import issue_jobs, registration_events, screen_uploads
 from parqline.operators.stores import IS_READABLE
-from parqline.plans.conversion import convert_jobs
+from parqline.plans.conversion import OUTCOME_SCHEMA, convert_jobs
 from parqline.plans.upload_parts import RECORDS_PER_PART, add_sized_parts
 from parqline.scratch import materialize
 from parqline.sources.job_log import JobLog
@@ -24,10 +24,6 @@ _REFUSED_CALL = "request_id bigint, requested_at timestamp, file_name string, fi
 _READY_JOB = (
     "job_id string, seq bigint, input_key string, registered_at timestamp, arrived_at timestamp, size_bytes bigint"
 )
-_OUTCOME = (
-    "job_id string, run_id string, status string, failure string, error_message string, "
-    "output_key string, record_count bigint"
-)
 
 
 class Registrations(StreamJob):
@@ -104,7 +100,7 @@ class ConversionService(StreamJob):
     def __init__(self, spark: SparkSession, root: str, input_root: str, output_root: str, log: JobLog):
         super().__init__(spark, root)
         self._convert = partial(convert_jobs, input_root=input_root, output_root=output_root, log=log)
-        self._outcomes = self._table("outcomes", _OUTCOME, keys=["job_id"])
+        self._outcomes = self._table("outcomes", OUTCOME_SCHEMA, keys=["job_id"])
 
     def read(self) -> DataFrame:
         return self._outcomes.read()

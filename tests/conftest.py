@@ -3,11 +3,14 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from parqline.operators.skew import GROUP_ROWS_SETTING
+from parqline.operators.skew import DEFAULT_GROUP_ROWS, GROUP_ROWS_SETTING
 from parqline.session import build_session, session_setting
 from parqline.sources.job_log import JobLog
 from tests.awkward import AwkwardTables, write_empty_tables
-from tests.support import data_dir
+from tests.support import QueryRuns, data_dir
+
+# The sets of tables, each with the number of rows from which a group of it may be split.
+TABLE_SETS = {"typical": str(DEFAULT_GROUP_ROWS), "awkward": "5", "empty": str(DEFAULT_GROUP_ROWS)}
 
 
 @pytest.fixture(scope="session")
@@ -17,9 +20,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
-        # The tables are tiny, so the time goes into warming up the JVM and into checksum files.
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     session = build_session("local[4,2]", settings)
@@ -44,14 +45,24 @@ def empty_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["typical", "awkward", "empty"])
-def tables(request: pytest.FixtureRequest) -> str:
-    """Three folders of the service's tables. On the awkward ones, hot keys are split."""
-    if request.param == "typical":
-        return data_dir("sf0.01")
-    if request.param == "awkward":
-        request.getfixturevalue("split_small_groups")
-    return request.getfixturevalue(f"{request.param}_tables")
+@pytest.fixture(scope="session")
+def typical_tables() -> str:
+    return data_dir("sf0.01")
+
+
+@pytest.fixture(params=TABLE_SETS)
+def tables(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
+    """Each of the three folders of the service's tables."""
+    with session_setting(spark, GROUP_ROWS_SETTING, TABLE_SETS[request.param]):
+        yield request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture(scope="module", params=TABLE_SETS)
+def runs(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[QueryRuns]:
+    """The results of the queries that a module's tests take as `query`, on each of the three folders."""
+    folder = request.getfixturevalue(f"{request.param}_tables")
+    with QueryRuns(request, spark, folder, TABLE_SETS[request.param]) as results:
+        yield results
 
 
 @pytest.fixture

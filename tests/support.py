@@ -3,16 +3,20 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from parqline.operators.skew import GROUP_ROWS_SETTING
 from parqline.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -110,10 +114,33 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not unexpected and not missing, f"unexpected: {unexpected[:3]}\nmissing: {missing[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
     assert_same_rows(result, run_sql(sql, folder))
 
 
+class QueryRuns(ThreadPoolExecutor):
+    """Runs side by side, each in a session of its own, the queries that a module's selected tests will ask for.
+
+    On small tables a query mostly waits for Spark to plan it, so this is several times faster.
+    """
+
+    def __init__(self, request: pytest.FixtureRequest, spark: SparkSession, folder: str, group_rows: str):
+        super().__init__(max_workers=6)
+        self.folder = folder
+        tests = [
+            test for test in request.session.items if test.module is request.module and "query" in test.fixturenames
+        ]
+        queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+        self._results = {query: self.submit(self._run, query, spark.newSession(), group_rows) for query in queries}
+
+    def result(self, query: Callable) -> pa.Table:
+        return self._results[query].result()
+
+    def _run(self, query: Callable, session: SparkSession, group_rows: str) -> pa.Table:
+        session.conf.set(GROUP_ROWS_SETTING, group_rows)
+        return query(session, self.folder).toArrow()
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, dict):
         return tuple((name, _comparable(inner)) for name, inner in value.items())

@@ -5,6 +5,7 @@ import json
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from parqline.operators.job_views import named_jobs
 from parqline.plans import conversion, file_conversion
@@ -81,6 +82,7 @@ def test_a_batch_keeps_schemas_and_failures_apart(spark, log, uploads, store):
     assert records_of(store, "odd") == [{"id": 1}, {"id": 1}, {"id": None}]
     assert sorted(records_of(store, "folder"), key=str) == [{"id": "text"}, {"other": True}]
     assert {name.split("/")[1] for name in files_under(store)} == {"odd", "folder"}
+    assert {folder.parent.name for folder in store.glob("output/*/output.json")} == {"odd", "folder", "empty"}
 
     shown = ("job_id", "status", "run_id", "output_key", "record_count", "error_message")
     assert by_key(log.jobs(), *shown) == by_key(outcomes, *shown)
@@ -148,9 +150,29 @@ def test_resuming_after_a_stop_redoes_only_unfinished_jobs(spark, log, uploads,
     assert records_of(store, "stopped") == [{"id": 1}, {"id": 2}]
     assert files_under(store / "output/done") == finished_files
 
-    all_files, writes = files_under(store), log.events().count()
+    all_files = files_under(store.parent)
     assert conversion.convert_unfinished(uploads, store, log).isEmpty()
-    assert (files_under(store), log.events().count()) == (all_files, writes)
+    assert files_under(store.parent) == all_files
+
+
+def test_a_rerun_survives_losing_every_task_once_after_it_touched_its_files(log, uploads, store, monkeypatch):
+    write_parquet(uploads / "a", {"id": [1, 2]})
+    write_file(store / "output/job/output.json/earlier.json", b'{"id":0}\n')
+    jobs = register(log, job="a")
+    map_in_arrow = type(jobs).mapInArrow
+
+    def lose_first_attempts(rows, function, schema):
+        def run(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(type(jobs), "mapInArrow", lose_first_attempts)
+    assert by_key(conversion.convert_jobs(jobs, uploads, store, log), "job_id", "record_count") == {"job": 2}
+    assert list(files_under(store / "output").values()) == [b'{"id":1}\n{"id":2}\n']
+    assert list(files_under(store / "_replaced").values()) == [b'{"id":0}\n']
 
 
 def test_an_unwritable_folder_fails_its_job_alone(log, uploads, store):

@@ -66,5 +66,5 @@ DEFINITIONS = {
 
 
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query, tables):
-    assert_matches_sql(query(spark, tables), DEFINITIONS[query], tables)
+def test_query_matches_its_sql(runs, query):
+    assert_matches_sql(runs.result(query), DEFINITIONS[query], runs.folder)
