@@ -15,7 +15,7 @@ from parqline.operators.job_views import find_jobs, list_jobs, named_jobs
 from parqline.plans import conversion, delivery, intake, maintenance
 from parqline.session import build_session
 from parqline.sources.job_log import JobLog
-from parqline.sources.parquet import write_table
+from parqline.sources.parquet import scan_parquet
 from parqline.sources.tables import SCHEMAS
 from parqline.streaming.alerts import Notifications, TimeoutAlerts
 from parqline.streaming.base import EVERY_FIVE_SECONDS, UNTIL_DRAINED, follow_folder
@@ -167,10 +167,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"parqline: {error}", file=sys.stderr)
         return 1
     if result is not None:
-        (write_table(result, args.save) if args.save else result).show(args.rows, truncate=80)
+        _present(result, args)
     return 0
 
 
+def _present(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+        result = scan_parquet(result.sparkSession, args.save)
+    result.show(args.rows, truncate=80)
+
+
 def _chosen_jobs(spark: SparkSession, args: Namespace) -> DataFrame:
     every_job = JobLog(spark, args.log).jobs()
     return find_jobs(every_job, *args.job) if args.job else every_job
@@ -185,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         for name in names:
             options.add_argument(name, **_ARGUMENTS[name])
         options.add_argument("--master", help="a Spark master URL, if spark-submit gives none")
-        options.add_argument("--save", metavar="FOLDER", help="store the whole result there as Parquet")
+        options.add_argument("--save", metavar="FOLDER", help="store the whole result as Parquet in this new folder")
         options.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     return parser

@@ -15,7 +15,8 @@ LOSSLESS_JSON = {
     "timeZone": "UTC",
 }
 
-# Spark's JSON parser has limits that its writer does not.
+# Reading needs no time formats: Spark's default parser keeps microseconds, and is the faster one. It
+# does need these limits lifted, which the writer does not have.
 ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
 # Bytes that a value of each fixed-width type takes in JSON, quotes included.

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import types as T
 
-from parqline.functions.json_encoding import ANY_SIZE, LOSSLESS_JSON
+from parqline.functions.json_encoding import ANY_SIZE
 from parqline.functions.sql import ddl, let, options, quoted, text
 from parqline.functions.times import parse_wall_clock
 
@@ -41,7 +41,7 @@ def parse_object(line: str, schema: T.StructType) -> str:
     """`line` as a struct of `schema`, or null unless it is exactly one JSON object that Spark can read as such."""
     with_seal = ddl(T.StructType([*schema.fields, T.StructField(_SEAL, T.StringType())]))
     # Without this setting Spark refuses the quoted "NaN" that it writes itself.
-    sealed = _sole_object(line, line, with_seal, **LOSSLESS_JSON, allowNonNumericNumbers="true")
+    sealed = _sole_object(line, line, with_seal, allowNonNumericNumbers="true")
     fields = ", ".join(f"{text(name)}, found.{quoted(name)}" for name in schema.names)
     return let("found", sealed, f"CASE WHEN found IS NOT NULL THEN named_struct({fields}) END")
 

@@ -29,7 +29,10 @@ def repair_statuses(log: JobLog, now: datetime | None = None) -> DataFrame:
 
 
 def write_compacted_log(events: DataFrame, new_path: str) -> JobLog:
-    """Write a smaller log that folds to the same jobs. The old one is only read."""
+    """Write a smaller log that folds to the same jobs. The old one is only read.
+
+    Its files are sorted by job, so that a lookup of one job can skip most of each.
+    """
     if exists(events.sparkSession, qualify(events.sparkSession, new_path)):
         raise FileExistsError(f"A compacted log needs a new folder, but {new_path} exists")
-    return JobLog.from_events(compact_log(events), new_path)
+    return JobLog.from_events(compact_log(events).sortWithinPartitions("job_id", "seq"), new_path)

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from parqline.functions.json_encoding import cast_map_keys, json_line, with_text_keys
 from parqline.functions.json_parsing import parse_object
@@ -72,11 +71,9 @@ def describe_parts(uploads: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_parts(uploads: DataFrame, root: str, schema: StructType) -> DataFrame:
-    """One row per line in the folder of each `input_key`, as a `payload` of `schema`; null if it is not one."""
-    lines = read_lines(_blocks(uploads, root), ["input_key"])
-    parsed = lines.selectExpr("input_key", computed_once(parse_object("line", with_text_keys(schema)), "record"))
-    return parsed.selectExpr("input_key", f"{cast_map_keys('record', schema)} AS payload")
+def read_parts(uploads: DataFrame, root: str) -> DataFrame:
+    """Every `line` in the folder of each `input_key`, unparsed."""
+    return read_lines(_blocks(uploads, root), ["input_key"]).select("input_key", "line")
 
 
 def verify_parts(records: DataFrame, root: str) -> DataFrame:
@@ -85,7 +82,10 @@ def verify_parts(records: DataFrame, root: str) -> DataFrame:
     A line that does not parse matches no record, not even one whose values are all null.
     """
     source = packed_payloads(records)
-    return compare_records(source, read_parts(records, root, source.schema["payload"].dataType))
+    schema = source.schema["payload"].dataType
+    record = computed_once(parse_object("line", with_text_keys(schema)), "record")
+    parsed = read_parts(records, root).selectExpr("input_key", record)
+    return compare_records(source, parsed.selectExpr("input_key", f"{cast_map_keys('record', schema)} AS payload"))
 
 
 def _blocks(uploads: DataFrame, root: str) -> DataFrame:

@@ -71,12 +71,13 @@ def convert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     records = load_table(spark, data_dir, "trip_records")
     job = ContinuousConversion(spark, scratch_path(spark, "stream"))
     counts = backfill(job, records)
-    written = read_parts(counts, job.output_root, records.select("row_no", "pickup_at").schema)
+    members = "json_tuple(line, 'row_no', 'pickup_at') AS (row_no, pickup_at)"
+    written = read_parts(counts, job.output_root).selectExpr("input_key", members)
     found = written.groupBy("input_key").agg(
         *named(
             lines_written="count(1)",
-            distinct_rows="count(DISTINCT payload.row_no)",
-            last_pickup_at="max(payload.pickup_at)",
+            distinct_rows="count(DISTINCT bigint(row_no))",
+            last_pickup_at="max(CAST(pickup_at AS TIMESTAMP_NTZ))",
         )
     )
     return counts.join(found, "input_key", "left")

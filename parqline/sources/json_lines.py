@@ -29,7 +29,7 @@ def write_text_lines(lines: DataFrame, folder: str) -> None:
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what `write_json_lines` wrote, into the source's types. A line that does not parse is an error."""
-    reader = spark.read.schema(with_text_keys(schema)).options(**LOSSLESS_JSON, **ANY_SIZE, mode="FAILFAST")
+    reader = spark.read.schema(with_text_keys(schema)).options(**ANY_SIZE, mode="FAILFAST")
     return _cast_columns(reader.json(literal_path(folder)), schema.toNullable())
 
 

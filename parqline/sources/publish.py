@@ -37,23 +37,30 @@ def replace_folders(folders: DataFrame, staged: DataFrame, root: str) -> DataFra
 
     A staged file has its `folder`, its `name` there and its present `path`; a row without a path only
     makes sure that the folder exists. Files are moved by tasks, one by one, so a folder of any size is
-    shared out. Returns `(folder, publish_error)` for what could not be moved.
+    shared out. If one cannot be moved, its folder is put back as it was and is returned, as
+    `(folder, publish_error)`.
     """
     earlier = list_under(folders.selectExpr("folder AS root")).withColumnRenamed("root", "folder")
-    arrivals = staged.selectExpr("folder", "path", "concat(folder, '/', name) AS target")
-    if earlier.isEmpty():
-        return _move(arrivals)
-
     kept_at = f"concat({text(f'{root}/{REPLACED_FOLDER}/{new_run_id()}')}, substr(path, {len(root) + 1}))"
     departures = earlier.where("path IS NOT NULL").selectExpr("folder", "path", f"{kept_at} AS target")
-    blocked = _move(departures).union(earlier.where("path IS NULL").select("folder", "listing_error"))
-    return blocked.union(_move(arrivals.join(blocked, "folder", "left_anti")))
+    arrivals = staged.selectExpr("folder", "path", "concat(folder, '/', name) AS target")
+
+    not_cleared = earlier.where("path IS NULL").selectExpr("folder", "listing_error AS publish_error")
+    if not earlier.isEmpty():
+        not_cleared = not_cleared.union(_move(departures))
+        arrivals = arrivals.join(not_cleared, "folder", "left_anti")
+    refusals = not_cleared.union(_move(arrivals))
+
+    if not refusals.isEmpty():
+        _move_back(arrivals, refusals)
+        _move_back(departures, refusals)
+    return refusals
 
 
 def write_folders(spark: SparkSession, root: str, write: Callable[[str], DataFrame]) -> DataFrame:
     """Let `write` fill folders under `root`, replacing what those folders held and no others.
 
-    `write` is given the root to write under, and returns its files with their relative path in
+    `write` is given the root to write under, and returns its files as `<folder>/<name>` in column
     `file`. If `root` is new there is nothing to protect, and the files are written in place.
     """
     if not exists(spark, root):
@@ -96,6 +103,11 @@ def _move(moves: DataFrame) -> DataFrame:
     return materialize(map_files(share_out(moves, "path"), _try_move, "folder string, publish_error string"), "moves")
 
 
+def _move_back(moves: DataFrame, folders: DataFrame) -> None:
+    undone = moves.where("path IS NOT NULL").join(folders, "folder", "left_semi")
+    _move(undone.selectExpr("folder", "target AS path", "path AS target"))
+
+
 def _try_move(move: dict) -> Iterator[dict]:
     try:
         if move["path"] is None:

@@ -68,5 +68,6 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
     if not 0 < 2 * splits <= cores:
         return scan
-    deal = F.expr(f"monotonically_increasing_id() DIV {_ROWS_PER_DEAL}")
-    return scan.repartition(min(cores, splits * _TASKS_PER_SPLIT), deal)
+    # The low 33 bits of this id are the row's place in its split, so the first part opens with the first rows.
+    deal = F.expr(f"int((monotonically_increasing_id() & {2**33 - 1}) DIV {_ROWS_PER_DEAL})")
+    return scan.repartitionById(min(cores, splits * _TASKS_PER_SPLIT), deal)

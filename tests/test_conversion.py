@@ -210,6 +210,14 @@ def test_a_dataset_is_replaced_by_a_good_run_and_kept_by_a_bad_one(log, uploads,
     assert "Not a readable Parquet file" in log.jobs().first().error_message
 
 
+def test_a_single_file_is_shared_between_cores_and_its_first_records_stay_first(log, uploads, store):
+    write_parquet(uploads / "a.parquet", {"id": range(1000)})
+    conversion.convert_dataset("job", uploads / "a.parquet", store, log)
+    ids = [record["id"] for record in records_of(store, "job")]
+    assert ids[:10] == list(range(10)) and sorted(ids) == list(range(1000))
+    assert len(list(store.glob("output/job/output.json/part-*"))) == log.spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("name", ["_hidden.parquet", "06:30.parquet"])
 def test_a_dataset_can_have_a_name_that_sparks_reader_refuses(log, uploads, store, name):
     write_parquet(uploads / name, {"id": [1]})

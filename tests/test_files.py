@@ -8,7 +8,7 @@ from pyspark import TaskContext
 
 from parqline.scratch import materialize, scratch_path, scratch_scope
 from parqline.session import session_setting
-from parqline.sources import storage
+from parqline.sources import publish, storage
 from parqline.sources.batch_table import BatchTable
 from parqline.sources.json_lines import write_json_lines
 from parqline.sources.line_files import write_line_files
@@ -91,6 +91,27 @@ def test_a_folder_is_replaced_only_by_a_complete_write_and_nothing_is_deleted(sp
     assert {path.name for path in tmp_path.iterdir()} == {"out", "_replaced"}
 
 
+@pytest.mark.parametrize("stuck", ["out/a/1", "new/a/2"], ids=["an earlier file", "a new file"])
+def test_a_folder_is_put_back_if_one_file_cannot_be_moved(spark, tmp_path, monkeypatch, stuck):
+    places = [(folder, name) for folder in "ab" for name in "12"]
+    for folder, name in places:
+        write_file(tmp_path / "out" / folder / name, b"earlier")
+        write_file(tmp_path / "new" / folder / name, b"new")
+    rows = [(f"{tmp_path}/out/{folder}", name, f"{tmp_path}/new/{folder}/{name}") for folder, name in places]
+    staged = frame(spark, "folder string, name string, path string", rows)
+
+    def move_unless_stuck(source, target):
+        if source.endswith(stuck):
+            raise PermissionError("stuck")
+        move_file(source, target)
+
+    monkeypatch.setattr(publish, "move_file", move_unless_stuck)
+    refusals = publish.replace_folders(staged.select("folder").distinct(), staged, f"{tmp_path}/out")
+    assert by_key(refusals, "folder", "publish_error") == {f"{tmp_path}/out/a": "stuck"}
+    assert files_under(tmp_path / "out/a") == {"1": b"earlier", "2": b"earlier"}
+    assert files_under(tmp_path / "out/b") == {"1": b"new", "2": b"new"}
+
+
 def test_materialized_rows_are_drawn_once_and_cleared_with_their_scope(spark):
     with scratch_scope(spark):
         stored = materialize(

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from parqline.plans.conversion import convert_dataset, convert_folder
@@ -68,6 +69,15 @@ def test_both_routes_write_the_same_text_for_every_type(spark, log, tmp_path, co
     assert part_lines(tmp_path / "output/by-file/output.json") == expected
 
 
+def test_both_routes_agree_on_nested_records_across_batches_and_row_groups(spark, log, awkward_tables, tmp_path):
+    messages = pa.concat_tables([pq.read_table(f"{awkward_tables}/meter_messages.parquet")] * 250)
+    write_parquet(tmp_path / "in.parquet", messages, row_group_size=4999)
+    convert_dataset("direct", tmp_path / "in.parquet", tmp_path, log)
+    convert_folder(spark, "by-file", tmp_path / "in.parquet", tmp_path)
+    direct, by_file = (part_lines(tmp_path / f"output/{job}/output.json") for job in ("direct", "by-file"))
+    assert len(by_file) == len(messages) and sorted(by_file) == sorted(direct)
+
+
 def test_legacy_timestamps_are_instants_in_any_year(spark, tmp_path):
     times = {"id": [1], "at": pa.array([[{"when": datetime(9999, 1, 1)}]])}
     write_parquet(tmp_path / "in.parquet", times, use_deprecated_int96_timestamps=True, store_schema=False)
