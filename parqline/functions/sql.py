@@ -9,7 +9,9 @@ from pyspark.sql import types as T
 
 
 def quoted(name: str) -> str:
-    """A column name, whatever characters it holds."""
+    """A column name. One with `${...}` is refused: Spark would put a setting or a secret in its place."""
+    if "${" in name:
+        raise ValueError(f"Rename the column {name!r} first")
     return "`" + name.replace("`", "``") + "`"
 
 

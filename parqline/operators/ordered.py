@@ -113,7 +113,7 @@ def scan_apart(
         crowded = crowded.dropDuplicates([*keys, *order])
     # Range bounds differ from one evaluation to the next, so the cut is stored before it is used twice.
     cut = crowded.repartitionByRange(hot.pieces, *keys, *order).selectExpr("*", "spark_partition_id() AS _range")
-    return whole, _scan_ranges(materialize(cut, "ranges"), keys, order, steps)
+    return whole, _scan_ranges(materialize(cut, "ranges"), hot.pieces, keys, order, steps)
 
 
 def _with_windows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
@@ -121,7 +121,9 @@ def _with_windows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], st
     return rows.select("*", *named(**{name: step.over_rows(window) for name, step in steps.items()}))
 
 
-def _scan_ranges(ranges: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
+def _scan_ranges(
+    ranges: DataFrame, count: int, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]
+) -> DataFrame:
     group, place = f"struct({', '.join(keys)})", f"struct({', '.join(order)})"
     summaries = ranges.groupBy(*named(_group=group), "_range").agg(
         *named(**{name: step.summary.format(value=step.value, order=place) for name, step in steps.items()})
@@ -130,11 +132,9 @@ def _scan_ranges(ranges: DataFrame, keys: Sequence[str], order: Sequence[str], s
     outside = summaries.selectExpr(
         "_group", "_range", *(f"{step.over_summaries(name, across)} AS _{name}" for name, step in steps.items())
     )
-    inside = _with_windows(ranges, [*keys, "_range"], order, steps).selectExpr("*", f"{group} AS _group")
+    one_per_task = ranges.repartitionById(count, "_range")
+    inside = _with_windows(one_per_task, [*keys, "_range"], order, steps).selectExpr("*", f"{group} AS _group")
+    # `outside` has at most one row per range and one per hot key: under ten per shuffle partition.
+    both = inside.join(F.broadcast(outside), ["_group", "_range"])
     merged = {name: step.merge.format(inside=name, outside=f"_{name}") for name, step in steps.items()}
-    # At most one row per range and one per hot key: under ten per shuffle partition.
-    return (
-        inside.join(F.broadcast(outside), ["_group", "_range"])
-        .select(*ranges.columns, *named(**merged))
-        .drop("_range")
-    )
+    return both.select(*ranges.columns, *named(**merged)).drop("_range")

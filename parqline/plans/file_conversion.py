@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from parqline.functions.json_encoding import to_json, with_text_keys
 from parqline.functions.keys import last_segment, output_key, storage_path
-from parqline.functions.sql import ddl, named
+from parqline.functions.sql import named
 from parqline.scratch import materialize
 from parqline.session import task_slots
 from parqline.sources.line_files import write_line_files
@@ -81,8 +81,9 @@ def _encode(slices: DataFrame, layout: Row) -> DataFrame:
     tasks = min(layout.slices, max(task_slots(slices.sparkSession), math.ceil(layout.load)))
     shared_out = slices.where(f"schema_id = '{layout.schema_id}'").repartition(tasks)
     records = read_slices(shared_out, record_type, labels=["job_id", "file"])
-    line = to_json(f"CAST(record AS {ddl(with_text_keys(record_type))})")
-    return records.selectExpr("job_id", "file", "read_error", f"{line} AS line")
+    # An upload's column names are untrusted, and so are kept out of SQL text.
+    encodable = records.withColumn("record", records["record"].cast(with_text_keys(record_type)))
+    return encodable.selectExpr("job_id", "file", "read_error", f"{to_json('record')} AS line")
 
 
 def _results_per_job(uploads: DataFrame, slices: DataFrame, parts: DataFrame, output_root: str) -> DataFrame:

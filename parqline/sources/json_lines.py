@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from parqline.functions.json_encoding import ANY_SIZE, LOSSLESS_JSON, cast_map_keys, with_text_keys
 from parqline.functions.sql import named, quoted
@@ -16,8 +16,11 @@ def write_json_lines(records: DataFrame, folder: str, root: str | None = None) -
 
     The rows are counted while they are written, so the input is read once and never shuffled.
     """
+    if _with_other_keys(records.schema):
+        # Cast by position: the column names may come from an upload, and are kept out of SQL text.
+        records = records.select(F.struct("*").cast(with_text_keys(records.schema)).alias("record")).select("record.*")
     tally = Observation()
-    counted = _cast_columns(records, with_text_keys(records.schema)).observe(tally, *named(records="count(1)"))
+    counted = records.observe(tally, *named(records="count(1)"))
     write_folder(counted, qualify(records.sparkSession, folder), _save_json, root)
     return tally.get.get("records", 0)
 
@@ -30,7 +33,10 @@ def write_text_lines(lines: DataFrame, folder: str) -> None:
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what `write_json_lines` wrote, into the source's types. A line that does not parse is an error."""
     reader = spark.read.schema(with_text_keys(schema)).options(**ANY_SIZE, mode="FAILFAST")
-    return _cast_columns(reader.json(literal_path(folder)), schema.toNullable())
+    restored = {
+        field.name: F.expr(cast_map_keys(quoted(field.name), field.dataType)) for field in _with_other_keys(schema)
+    }
+    return reader.json(literal_path(folder)).withColumns(restored)
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,10 +48,6 @@ def _save_json(records: DataFrame, path: str) -> None:
     records.write.options(**LOSSLESS_JSON, compression="none").json(path)
 
 
-def _cast_columns(rows: DataFrame, schema: StructType) -> DataFrame:
-    changed = {
-        wanted.name: F.expr(cast_map_keys(quoted(wanted.name), wanted.dataType))
-        for present, wanted in zip(rows.schema, schema)
-        if present.dataType.simpleString() != wanted.dataType.simpleString()
-    }
-    return rows.withColumns(changed) if changed else rows
+def _with_other_keys(schema: StructType) -> list[StructField]:
+    """The fields that hold, at any depth, a map whose keys are not text."""
+    return [field for field in schema if field.dataType.simpleString() != with_text_keys(field.dataType).simpleString()]

@@ -10,9 +10,9 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from parqline.functions.sql import named, text
+from parqline.functions.sql import text
 from parqline.scratch import materialize
 from parqline.sources.folders import qualify
 from parqline.sources.storage import children, describe
@@ -41,13 +41,11 @@ def list_under(roots: DataFrame, walk_seconds: float = WALK_SECONDS) -> DataFram
     )
     levels = []
     while True:
-        progress = Observation()
         walked = map_files(share_out(pending, "root", "name"), partial(_walk, seconds=walk_seconds), schema)
-        level = materialize(walked.observe(progress, *named(left="count(unwalked)")), "listing")
-        levels.append(level)
-        if not progress.get.get("left"):
+        levels.append(materialize(walked, "listing"))
+        pending = levels[-1].where("unwalked").select(*pending.columns)
+        if pending.isEmpty():
             return reduce(DataFrame.union, levels).where("unwalked IS NULL").drop("unwalked")
-        pending = level.where("unwalked").select(*pending.columns)
 
 
 def require_listed(files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from parqline.functions import display, keys, times
-from parqline.functions.sql import instant, text
+from parqline.functions.sql import instant, quoted, text
 from tests.awkward import NAMES, TEXTS
 from tests.support import evaluate
 
@@ -95,6 +95,11 @@ def test_any_text_survives_as_a_literal(spark):
     assert spark.sql(f"SELECT array({', '.join(map(text, values))})").first()[0] == values
 
 
+def test_a_column_name_that_spark_would_substitute_is_refused():
+    with pytest.raises(ValueError, match="Rename"):
+        quoted("${env:HOME}")
+
+
 def test_a_clock_without_a_zone_is_refused():
     with pytest.raises(ValueError, match="no time zone"):
         instant(datetime(2025, 1, 1))

@@ -37,6 +37,7 @@ COMMON_TYPES = {
     "in.stant": (pa.timestamp("ms", "Asia/Tokyo"), MOMENT.replace(tzinfo=UTC), '"2025-01-02T03:04:05.123000Z"'),
     "str`uct": (pa.struct({"a b": pa.int8(), "c": pa.string()}), {"a b": 1}, '{"a b":1,"c":null}'),
     "by number": (pa.map_(pa.int32(), pa.string()), [(1, "a"), (2, None)], '{"1":"a","2":null}'),
+    "${env:HOME}": (pa.map_(pa.int8(), pa.int8()), [(1, 2)], '{"1":2}'),
     "by day": (pa.map_(pa.date32(), pa.large_list(pa.int8())), [(date(2025, 1, 2), [])], '{"2025-01-02":[]}'),
 }
 FOREIGN_TYPES = {

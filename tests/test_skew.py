@@ -67,7 +67,7 @@ def test_scan_equals_a_walk_through_each_group(spark, rows):
 
 def test_a_hot_group_is_scanned_by_several_tasks(spark, rows):
     _, split = ordered.scan_apart(table(spark, rows), ["key"], ["place"], {"number": ordered.running_count()})
-    assert largest_share(split.where("key = 'hot' AND number > 0")) < 0.7
+    assert largest_share(split.where("key = 'hot' AND number > 0")) < 0.15
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
