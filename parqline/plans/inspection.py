@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from parqline.operators.schemas import schema_drift
 from parqline.operators.stores import file_manifest
 from parqline.scratch import materialize
+from parqline.sources.folders import exists, qualify
 from parqline.sources.listing import list_objects
 from parqline.sources.parquet_files import file_columns, list_data_files, slice_files
 
 
 def landing_manifest(spark: SparkSession, landing: str) -> DataFrame:
     """Every file under `landing`, hidden and empty ones too, with its size and whether its name is accepted."""
+    if not exists(spark, qualify(spark, landing)):
+        raise FileNotFoundError(f"There is no landing folder {landing}")
     return file_manifest(list_objects(spark, landing))
 
 

@@ -6,11 +6,13 @@
 | time of day                      | ISO text with the file's own precision  |
 | unsigned integer                 | the next wider integer, or decimal(20)  |
 | duration                         | its count, in the file's own unit       |
+| UUID                             | its usual text                          |
 | decimal of more than 38 digits   | text                                    |
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -41,6 +43,8 @@ def spark_records(batch: pa.RecordBatch, stored_as: pq.ParquetSchema) -> pa.Stru
 def _convert(values: pa.Array, physical_types: Iterator[str]) -> pa.Array:
     """Nested values are visited in the order in which Parquet lists its leaf columns."""
     kind = values.type
+    if isinstance(kind, pa.UuidType):
+        return _uuid_text(_convert(values.storage, physical_types))
     if isinstance(kind, pa.BaseExtensionType):
         return _convert(values.storage, physical_types)
     if types.is_dictionary(kind):
@@ -63,6 +67,9 @@ def _convert(values: pa.Array, physical_types: Iterator[str]) -> pa.Array:
 
 def _convert_leaf(values: pa.Array, physical_type: str) -> pa.Array:
     kind = values.type
+    if types.is_decimal(kind) or types.is_time(kind):
+        # A damaged file can hold values outside these types. Found here, they fail only that file.
+        values.validate(full=True)
     if types.is_timestamp(kind):
         # INT96 carries no zone, but those who write it, Spark included, mean an instant.
         is_instant = kind.tz is not None or physical_type == "INT96"
@@ -84,3 +91,10 @@ def _convert_leaf(values: pa.Array, physical_type: str) -> pa.Array:
 def _iso_text(nanoseconds: pa.Array, zone: str) -> pa.Array:
     spaced = nanoseconds.cast(pa.timestamp("ns")).cast(pa.string())
     return pc.binary_join_element_wise(pc.replace_substring(spaced, " ", "T"), zone, "")
+
+
+def _uuid_text(values: pa.Array) -> pa.Array:
+    packed = b"".join(values.fill_null(bytes(16)).to_numpy(zero_copy_only=False))
+    digits = np.frombuffer(packed.hex().encode(), "S1").reshape(-1, 32)
+    texts = np.insert(digits, [8, 12, 16, 20], b"-", axis=1).view("S36").ravel()
+    return pa.array(texts, pa.string(), mask=values.is_null().to_numpy(zero_copy_only=False))

@@ -26,7 +26,7 @@ SLICE_BYTES = 128 << 20
 
 _BATCH_RECORDS = 8192
 _BATCH_BYTES = 16 << 20
-_READ_ERRORS = (OSError, ValueError, pa.ArrowException, PySparkException)
+_READ_ERRORS = (OSError, ValueError, RecursionError, pa.ArrowException, PySparkException)
 
 _SLICE_FIELDS = "schema string, first_group int, group_count int, records bigint, load double, read_error string"
 
@@ -104,12 +104,17 @@ def _read_footers(files: Iterator[dict], slice_records: int) -> Iterator[dict]:
 
 
 def _record_type(parquet: pq.ParquetFile) -> StructType:
-    no_rows = pa.RecordBatch.from_arrays(
-        [pa.nulls(0, field.type) for field in parquet.schema_arrow], schema=parquet.schema_arrow
-    )
-    record_type = from_arrow_type(spark_records(no_rows, parquet.schema).type, prefer_timestamp_ntz=True)
-    # Spark refuses repeated field names. Finding that out here fails this file alone.
+    """The file's schema in Spark's types.
+
+    Spark refuses repeated field names, and Arrow cannot hand over very deep nesting. Both are tried
+    out here, where an error fails this file alone.
+    """
+    schema = parquet.schema_arrow
+    no_rows = pa.record_batch([pa.nulls(0, kind) for kind in schema.types], schema=schema)
+    no_records = spark_records(no_rows, parquet.schema)
+    record_type = from_arrow_type(no_records.type, prefer_timestamp_ntz=True)
     to_arrow_schema(StructType().add("record", record_type), error_on_duplicated_field_names_in_struct=True)
+    pa.record_batch({"record": no_records}).serialize()
     return record_type
 
 

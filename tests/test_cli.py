@@ -27,6 +27,11 @@ def test_a_single_failed_job_fails_the_command(spark, tmp_path, capsys):
     assert "Job nobody not found in database" in capsys.readouterr().err
 
 
+def test_a_mistyped_landing_folder_is_an_error_not_an_empty_report(spark, tmp_path, capsys):
+    assert main(["ingest", f"{tmp_path}/mistyped", f"{tmp_path}/work"]) == 1
+    assert "no landing folder" in capsys.readouterr().err
+
+
 def test_upkeep_shows_in_a_followed_view(spark, log, tmp_path, capsys):
     log.append(frame(spark, "job_events", [event("silent", 1, "RUNNING")]))
     assert main(["sweep", "--log", log.path]) == 0

@@ -1,6 +1,8 @@
 """Conversions of real files: their output, their failures, and what the job log says afterwards."""
 
 import json
+import random
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -90,6 +92,23 @@ def test_a_batch_keeps_schemas_and_failures_apart(spark, log, uploads, store):
     assert statuses_of(log, "empty") == ["PENDING", "RUNNING", "COMPLETED"]
 
 
+def test_no_hostile_or_corrupt_file_stops_the_batch(log, awkward_tables, uploads, store):
+    # Files made up for the test: a value outside its type, absurd nesting, and randomly overwritten bytes.
+    write_parquet(uploads / "overflow", {"a": pa.array([Decimal(120)]).view(pa.decimal128(2, 0))})
+    write_parquet(uploads / "deep", {"a": [json.loads('{"a":' * 80 + "1" + "}" * 80)]})
+    write_parquet(uploads / "sound", pq.read_table(f"{awkward_tables}/meter_messages.parquet"), compression="none")
+    draw = random.Random(1)
+    for number in range(300):
+        content = bytearray((uploads / "sound").read_bytes())
+        content[draw.randrange(len(content))] = draw.randrange(256)
+        write_file(uploads / f"damaged-{number}", content)
+
+    jobs = register(log, **{path.name: path.name for path in uploads.iterdir()})
+    outcomes = by_key(conversion.convert_jobs(jobs, uploads, store, log), "job_id", "failure", "record_count")
+    assert (outcomes["sound"], outcomes["overflow"], outcomes["deep"]) == ((None, 80), *[("unreadable", None)] * 2)
+    assert all(len(records_of(store, job)) == (count or 0) for job, (_, count) in outcomes.items())
+
+
 def test_a_large_upload_is_shared_between_tasks_and_keeps_its_order(log, uploads, store):
     count = 2 * SLICE_RECORDS + 5
     write_parquet(uploads / "large.parquet", {"id": range(count)}, row_group_size=SLICE_RECORDS // 2)

@@ -47,6 +47,7 @@ FOREIGN_TYPES = {
     "duration": (pa.duration("us"), timedelta(seconds=5), "5000000"),
     "half": (pa.float16(), np.float16(0.5), "0.5"),
     "wide": (pa.decimal256(50, 1), Decimal("9" * 49 + ".5"), f'"{"9" * 49}.5"'),
+    "uuid": (pa.uuid(), bytes(range(16)), '"00010203-0405-0607-0809-0a0b0c0d0e0f"'),
     "nothing": (pa.null(), None, "null"),
     "NOTHING": (
         pa.map_(pa.uint64(), pa.time32("ms")), [(2**64 - 1, time(1))], '{"18446744073709551615":"01:00:00.000"}'
