@@ -60,20 +60,25 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
 
 def lookup_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
+    spread_by: str = "*",
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which `many` may have hot keys.
 
     Hot keys are salted: their rows in `many` are spread by content, and their rows in `few` are
     repeated to meet them. Adaptive execution cannot do this when `few` was just aggregated by the
     join key, which is the usual case here. `probe` is a cheaper frame with the keys of `many`, such
-    as the table that `many` comes from.
+    as the table that `many` comes from. `spread_by` narrows the content to the columns that it lists.
     """
     hot = find_hot_keys(many if probe is None else probe, keys)
     if hot is None:
         return many.join(few, list(keys), how)
     ways = f"if({hot.predicate}, {hot.pieces}, 1)"
-    spread = many.selectExpr("*", f"pmod(hash(*), {ways}) AS _salt")
+    spread = many.selectExpr("*", f"pmod(hash({spread_by}), {ways}) AS _salt")
     repeated = few.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

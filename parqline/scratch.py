@@ -3,16 +3,17 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parqline.session import is_local
+from parqline.session import is_local, session_setting
 from parqline.sources.folders import PrivateFolder, qualify
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _process_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -46,6 +47,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_step(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free the tables and shuffle files that were needed on the way.
+
+    A job made of such steps needs the disk of its largest step rather than of all of them.
+    """
+    path = scratch_path(spark, purpose)
+    with scratch_scope(spark), session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
