@@ -5,9 +5,6 @@ in MapReduce and Beyond" (2014). The number of edges never grows, and the number
 with the logarithm of a component's size rather than with the length of its chains.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from parqline.functions.sql import named
@@ -19,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges `(node, root)`, every node but the least of its component, with that least one as `root`."""
     edges = edges.where("node != root").selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_join_within_batches, edges.schema), "components")
+        edges = materialize(edges.distinct(), "components")
         if _are_separate_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges), "components"))
@@ -43,22 +40,3 @@ def _are_separate_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
     roles = ends.groupBy("node").agg(*named(tangled="bool_or(has_root) AND count(1) > 1"))
     return roles.where("tangled").isEmpty()
-
-
-def _join_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each Arrow batch of edges to stars, which saves passes and needs no shuffle."""
-    for batch in batches:
-        parents: dict = {}
-        for node, root in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-            lesser, greater = sorted((_find_root(parents, node), _find_root(parents, root)))
-            if lesser != greater:
-                parents[greater] = lesser
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [_find_root(parents, node) for node in nodes]], schema=batch.schema)
-
-
-def _find_root(parents: dict, node: object) -> object:
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
