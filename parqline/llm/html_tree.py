@@ -45,7 +45,7 @@ _MARKUP = re.compile(
 
 @dataclass(eq=False)
 class Element:
-    """`end` is the place after its last descendant, and `size` the length of the text in it.
+    """`block` is the nearest block around it, `end` the place after its last descendant, `size` its length of text.
 
     `digest` hashes the tags and text of the subtree together with the blocks around it, so the same words
     elsewhere on a page hash differently. Attributes and white space do not count: a menu is the same
@@ -56,6 +56,7 @@ class Element:
     attributes: str
     place: int
     path: int
+    block: "Element | None" = None
     end: int = 0
     size: int = 0
     digest: int = 0
@@ -85,23 +86,30 @@ class _TreeBuilder:
         self._nodes: list[Element | str] = [root]
         self._open, self._open_blocks = [root], [root]
         self._open_by_tag: dict[str, list[Element]] = defaultdict(list, {"": [root]})
+        self._after_line_break = False
 
     def add_text(self, text: str) -> None:
         self._nodes.append(text)
         if solid := "".join(text.split()):
             self._open[-1].content.append(solid)
             self._open[-1].size += len(solid)
+            self._after_line_break = False
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _FRAMING:
             return
         if tag == "br":
-            self._nodes.append(" ")
-            return
+            # One line break is white space, but two in a row part blocks as a rule does.
+            if not self._after_line_break:
+                self._nodes.append(" ")
+                self._after_line_break = True
+                return
+            tag = "hr"
         while tag in BLOCKS and self._open_blocks[-1].tag in ("p", *_CLOSES.get(tag, ())):
             self._close(self._open_blocks[-1])
 
-        element = Element(tag, attributes, len(self._nodes), xxh64_intdigest(tag.encode(), self._open_blocks[-1].path))
+        block = self._open_blocks[-1]
+        element = Element(tag, attributes, len(self._nodes), xxh64_intdigest(tag.encode(), block.path), block)
         self._nodes.append(element)
         self._open.append(element)
         self._open_by_tag[tag].append(element)

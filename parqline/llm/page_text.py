@@ -6,7 +6,9 @@ nor anything on a host with a page or two. For those, what the markup says of it
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Container, Iterator
+from typing import NamedTuple
 
 from parqline.llm.html_tree import BLOCKS, HEADINGS, Element
 
@@ -15,10 +17,11 @@ Nodes = list[Element | str]
 # Elements that surround an article, and the words in a class, id or role that announce such an element.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav noscript select svg template".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply search share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar widget""".split()
+    """ad adbox ads adsbygoogle adslot advert advertisement advertising adverts alert alertdialog aside banner
+    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog disqus
+    foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe
+    toolbar topbar trending widget""".split()
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -27,10 +30,18 @@ _HIDDEN_FLAG = re.compile(r"\shidden(?![\w-])", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
 
-# On a page that does not mark its article, a block with more of its text than this in links is a menu entry.
+# Outside an `article`, a block with more of its text than this in links is a menu entry.
 _MAX_LINK_SHARE = 0.8
 
 
+class _Block(NamedTuple):
+    """A stretch of text, the element that it lies directly in, and the share of it that is in links."""
+
+    text: str
+    element: Element
+    link_share: float
+
+
 def subtrees(nodes: Nodes) -> list[tuple[int, bool]]:
     """The distinct digests of the blocks that have text, each with whether it lies in an `article` or `main`."""
     found, marked_until = {}, 0
@@ -44,24 +55,55 @@ def subtrees(nodes: Nodes) -> list[tuple[int, bool]]:
 
 def main_text(nodes: Nodes, template: Container[int] = ()) -> str:
     """The blocks of the page's article that are neither furniture nor in `template`, joined by blank lines."""
-    root = nodes[0]
-    landmarks = [node.place for node in nodes if isinstance(node, Element) and (node.tag == "h1" or _is_main(node))]
-
-    def holds_landmark(element: Element) -> bool:
-        return bisect_left(landmarks, element.place) < bisect_left(landmarks, element.end)
+    root, elements = nodes[0], [node for node in nodes if isinstance(node, Element)]
+    titles = [element.place for element in elements if element.tag == "h1"]
+    mains = [element.place for element in elements if _is_main(element)]
 
     def is_dropped(element: Element) -> bool:
         if element.digest in template or element.tag in _FURNITURE_TAGS or _is_hidden(element):
             return True
+        if not _is_named_furniture(element):
+            return False
         # Some sites wrap the whole page in a form, or name a wrapper after the sidebar beside it.
-        return _is_named_furniture(element) and not (holds_landmark(element) and element.size > root.size / 2)
-
-    articles = list(_outermost(nodes, lambda element: element.tag == "article", is_dropped))
-    marked = list(filter(holds_landmark, articles)) or articles or list(_outermost(nodes, _is_main, is_dropped))
-    if marked:
-        return "\n\n".join(text for element in marked for text, _ in _blocks(nodes, element, is_dropped))
-    blocks = _blocks(nodes, root, lambda element: is_dropped(element) or _is_site_header(element))
-    return "\n\n".join(text for text, link_share in blocks if link_share <= _MAX_LINK_SHARE)
+        is_large = element.tag == "article" or element.size > root.size / 3
+        return not (_holds(element, mains) or is_large and _holds(element, titles))
+
+    if articles := list(_outermost(nodes, lambda element: element.tag == "article", is_dropped)):
+        titled = [article for article in articles if _holds(article, titles)]
+        blocks = [block for article in titled or articles for block in _blocks(nodes, article, is_dropped)]
+    elif main := next(_outermost(nodes, _is_main, is_dropped), None):
+        blocks = _around_title(elements, _blocks(nodes, main, is_dropped))
+    else:
+        body = _blocks(nodes, root, lambda element: is_dropped(element) or _is_site_header(element))
+        blocks = _around_title(elements, body)
+    return "\n\n".join(block.text for block in blocks)
+
+
+def _around_title(elements: list[Element], blocks: Iterator[_Block]) -> list[_Block]:
+    """Find an article that is not marked: the least element with the title and the largest run of paragraphs.
+
+    Elements beside it that have the same tag and attributes continue it. Without a title, all prose stays.
+    """
+    prose = [block for block in blocks if block.link_share <= _MAX_LINK_SHARE or block.element.tag in HEADINGS]
+    titles = [block.element for block in prose if block.element.tag == "h1"]
+    runs: Counter[Element] = Counter()
+    for text, element, _ in prose:
+        if element.tag not in HEADINGS:
+            runs[element.block if element.tag == "p" else element] += len(text)
+    if not titles or not runs:
+        return prose
+
+    ((article, _),) = runs.most_common(1)
+    while not _holds(article, [titles[0].place]):
+        article = article.block
+    shape = (article.block, article.tag, article.attributes)
+    parts = [node for node in elements if (node.block, node.tag, node.attributes) == shape]
+    inside = {place for part in parts for place in range(part.place, part.end)}
+    return [block for block in prose if block.element.place in inside]
+
+
+def _holds(element: Element, places: list[int]) -> bool:
+    return bisect_left(places, element.place) < bisect_left(places, element.end)
 
 
 def _outermost(nodes: Nodes, is_wanted: Callable, is_dropped: Callable) -> Iterator[Element]:
@@ -76,31 +118,32 @@ def _outermost(nodes: Nodes, is_wanted: Callable, is_dropped: Callable) -> Itera
                 place = node.end
 
 
-def _blocks(nodes: Nodes, top: Element, is_dropped: Callable) -> Iterator[tuple[str, float]]:
-    """The text of each block under `top`, and the share of it that is in links. A heading's links do not count."""
-    blocks: list[tuple[list[str], list[str]]] = [([], [])]
-    block_ends, link_end, heading_end, skip_until = set(), 0, 0, 0
-    for place in range(top.place + 1, top.end):
-        if place < skip_until:
-            continue
-        node = nodes[place]
-        if place in block_ends or isinstance(node, Element) and node.tag in BLOCKS:
-            blocks.append(([], []))
+def _blocks(nodes: Nodes, top: Element, is_dropped: Callable) -> Iterator[_Block]:
+    """The blocks with text under `top`, in page order."""
+    open_blocks, link_end, place = [top], 0, top.place + 1
+    stretches: list[tuple[Element, list[str], list[str]]] = [(top, [], [])]
+    while place < top.end:
+        while open_blocks[-1].end <= place:
+            open_blocks.pop()
+            stretches.append((open_blocks[-1], [], []))
+        node, place = nodes[place], place + 1
         if isinstance(node, str):
-            blocks[-1][0].append(node)
-            if heading_end <= place < link_end:
-                blocks[-1][1].append(node)
-        elif is_dropped(node):
-            skip_until = node.end
-        elif node.tag in BLOCKS:
-            block_ends.add(node.end)
-            heading_end = node.end if node.tag in HEADINGS else heading_end
+            _, texts, link_texts = stretches[-1]
+            texts.append(node)
+            if place <= link_end:
+                link_texts.append(node)
+            continue
+        if node.tag in BLOCKS:
+            open_blocks.append(node)
+            stretches.append((node, [], []))
         elif node.tag == "a":
             link_end = node.end
+        if is_dropped(node):
+            place = node.end
 
-    for texts, link_texts in blocks:
+    for element, texts, link_texts in stretches:
         if text := " ".join("".join(texts).split()):
-            yield text, _letters("".join(link_texts)) / max(1, _letters(text)) if link_texts else 0.0
+            yield _Block(text, element, _letters("".join(link_texts)) / max(1, _letters(text)) if link_texts else 0.0)
 
 
 def _letters(text: str) -> int:

@@ -55,7 +55,8 @@ def learn_templates(
         counts = distinct.selectExpr("host", "inline(subtrees)").groupBy("host", "digest")
         recurring = counts.agg(*named(found_on="count(1)", in_article="bool_or(in_article)"))
         recurring = recurring.where(f"found_on >= {min(outside.pages, in_article.pages)}")
-        shares = lookup_join(recurring, distinct.groupBy("host").agg(*named(pages="count(1)")), ["host"], probe=distinct)
+        hosts = distinct.groupBy("host").agg(*named(pages="count(1)"))
+        shares = lookup_join(recurring, hosts, ["host"], probe=distinct)
         common = shares.where(f"if(in_article, {in_article.is_met()}, {outside.is_met()})")
         return common.groupBy("host").agg(*named(template="collect_list(digest)"))
 

@@ -24,15 +24,20 @@ def unmarked_page(body):
     ("html", "blocks"),
     [
         ("<h1>A &amp; B</h1><p> x\n\t y&#33;&nbsp;&lt;p&gt; </p><p> </p>", ["A & B", "x y! <p>"]),
-        ("<p>in<b>line</b> <i>tags</i><br>go<p><b>open<br><P>next</p></b></i>tail", ["inline tags go", "open", "next", "tail"]),
+        ("<p>in<b>line</b> <i>tags</i><br>go<p><b>x<br><P>y</p></b></i>z", ["inline tags go", "x", "y", "z"]),
         ("<div>a<ul><li>b<li>c</ul>d</div><table><tr><td>e<td>f<tr><td>g</table>", list("abcdefg")),
         ("<!DOCTYPE html><title>t</title><style>p{}</style><script>a='</p>'</SCRIPT>x<!-- <p>c -->y", ["xy"]),
         ("<p title='a>b' x=\">\">1 < 2 > 0 <3 <a@b.c></p><p>cut <b", ["1 < 2 > 0 <3 <a@b.c>", "cut"]),
         ("<header>Site</header><nav>n</nav><p>x</p><aside>a</aside><form>f</form><footer>f</footer>", ["x"]),
         ("<div class='top-ad'>a</div><div id=cookieNotice>c</div><div class='lead shadow'>x</div>", ["x"]),
         ("<p hidden>a</p><p style='display: none'>b</p><p title='a hidden gem'>x</p>", ["x"]),
-        ("<div><a>Home</a> | <a>Shop</a></div><h2><a>Title</a></h2><p>See <a>this</a> one</p>", ["Title", "See this one"]),
-        ("<p>teaser</p><main><p>x</p><p><a>link</a></p></main>", ["x", "link"]),
+        ("<div><a>Home</a> | <a>Shop</a></div><h2><a>T</a></h2><p>See <a>this</a> one</p>", ["T", "See this one"]),
+        ("<p>teaser</p><article><p>x</p><p><a>link</a></p></article>", ["x", "link"]),
+        ("<p>teaser</p><main><p>x</p><p><a>Next page</a></p></main>", ["x"]),
+        ("<td>a<br>b<br>\n<br>c", ["a b", "c"]),
+        ("<div id=q>Buy</div><div id=r><h1>T</h1><p>one<p>two</div><div id=s><p>Nice!</div>", ["T", "one", "two"]),
+        ("<div id=r><div id=t><h1>T</h1><p>by</div><div id=u><p>the story</div></div>Buy", ["T", "by", "the story"]),
+        ("<section><h1>T</h1><p>the story</section><div>Buy</div><section>more</section>", ["T", "the story", "more"]),
         ("<article><header><h1>T</h1></header>x<div class=comments><article>c</article></div></article>", ["T", "x"]),
         ("<article>teaser</article><article><h1>T</h1></article>", ["T"]),
         ("<form><div class='has-sidebar'><h1>Title</h1>text<div class=sidebar>s</div></div></form>", ["Title", "text"]),
@@ -42,7 +47,9 @@ def test_the_text_of_a_single_page(html, blocks):
     assert main_text(parse(html)) == "\n\n".join(blocks)
 
 
-@pytest.mark.parametrize("fragment", ["<div>", "<b>", "</p>", "<a href='", "<!--", "<script ", "<", "<li><b>x", "<a =\""])
+@pytest.mark.parametrize(
+    "fragment", ["<div>", "<b>", "</p>", "<a href='", "<!--", "<script ", "<", "<li><b>x", '<a ="', "<div><h1>t</h1>x"]
+)
 def test_hostile_markup_takes_linear_time(fragment):
     started = time.process_time()
     main_text(parse(fragment * 50_000 + "end"))
@@ -88,7 +95,7 @@ def test_articles_keep_what_they_merely_share_and_copies_count_once(spark):
         return f"<article><p>Story {n}</p>{'<p>Quote</p>' * (n < 7)}<p>Follow us!</p></article>"
 
     rows = [(n, f"https://a.example/{n}", article(n)) for n in range(10)]
-    rows += [(10 + n, f"https://b.example/?ref={n}", f"<div class=ad>{n}</div><p>The only story</p>") for n in range(10)]
+    rows += [(10 + n, f"https://b.example/?ref={n}", f"<div class=ad>{n}</div>The only story") for n in range(10)]
     expected = {n: f"Story {n}" + "\n\nQuote" * (n < 7) for n in range(10)}
     texts = by_key(extract_text(frame(spark, PAGES, rows)), "page_id", "text")
     assert texts == expected | dict.fromkeys(range(10, 20), "The only story")
@@ -96,8 +103,8 @@ def test_articles_keep_what_they_merely_share_and_copies_count_once(spark):
 
 def test_odd_rows(spark):
     long = prose("long", 60_000).split("\n")
-    rows = [(None, None, None), (1, "https://a.example", ""), (2, None, "<p>x"), (2, None, "<p>x"), (3, "no url %", "y")]
-    rows.append((4, "https://a.example", "<p>".join(long)))
+    rows = [(None, None, None), (1, "https://a.example", ""), (2, None, "<p>x"), (2, None, "<p>x")]
+    rows += [(3, "no url %", "y"), (4, "https://a.example", "<p>".join(long))]
     expected = [(None, ""), (1, ""), (2, "x"), (2, "x"), (3, "y"), (4, "\n\n".join(long))]
     assert tuples(extract_text(frame(spark, PAGES, rows)), "page_id", "text") == in_order(expected)
     assert extract_text(frame(spark, PAGES, [])).isEmpty()
