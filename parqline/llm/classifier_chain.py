@@ -5,12 +5,12 @@ In training those are out-of-fold predictions, each made by a model that never s
 thus learns to trust the earlier ones only as far as they will deserve on new texts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from parqline.llm.arrays import run_starts
+from parqline.llm.arrays import ranges, run_starts
 from parqline.llm.word_features import WordCounts
 
 _FEATURES_PER_LINK = 1000
@@ -18,8 +18,9 @@ _FEATURES_PER_LINK = 1000
 # A word is considered only if chance would tie it to a category this strongly once in a thousand times.
 _MIN_G_STATISTIC = 10.83
 
-_MAX_SWEEPS = 40
-_TOLERANCE = 1e-2
+_MAX_NEWTON_STEPS = 30
+_MAX_INNER_STEPS = 25
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -82,14 +83,19 @@ class _Trainer:
     def fit(self, truth: np.ndarray, weights: np.ndarray, earlier: Sequence[np.ndarray]) -> tuple[Link, np.ndarray]:
         """A link, and its probabilities for all rows. Rows of weight 0 have no say in it, not even in its features."""
         chosen, log_ratios = self._select(truth & (weights > 0), ~truth & (weights > 0))
-        entries = list(map(slice, self._bounds[chosen], self._bounds[chosen + 1]))
-        context = _context(self._words, earlier)
-        columns = [(slice(None), values) for values in context]
-        columns += [(self._rows[some], np.log1p(self._counts[some])) for some in entries]
+        context, sizes = _context(self._words, earlier), self._bounds[chosen + 1] - self._bounds[chosen]
+        entries = ranges(self._bounds[chosen], sizes)
+        inputs = _SparseMatrix(
+            rows=np.concatenate([np.tile(np.arange(len(truth)), len(context)), self._rows[entries]]),
+            columns=np.arange(len(context) + len(chosen)).repeat([len(truth)] * len(context) + sizes.tolist()),
+            values=np.concatenate([*context, np.log1p(self._counts[entries])]),
+            shape=(len(truth), len(context) + len(chosen)),
+        )
         # The less a word's frequency differs between the classes, the harder its weight is held at zero.
         penalties = np.concatenate([[0.01, 1.0], np.full(len(earlier), 0.1), 16 / (log_ratios**4 + 1e-9)])
-        fitted, probabilities = _fit_logistic(columns, penalties, truth, weights)
-        return Link(self._features[chosen], fitted[len(context) :], fitted[: len(context)]), probabilities
+        fitted = _fit_logistic(inputs, penalties, truth, weights)
+        link = Link(self._features[chosen], fitted[len(context) :], fitted[: len(context)])
+        return link, _sigmoid(inputs.times(fitted))
 
     def _select(self, positive: np.ndarray, negative: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The features that tell the classes apart best by a G-test, and the log ratio of their frequencies."""
@@ -109,23 +115,57 @@ class _Trainer:
         return chosen, np.log(frequencies[0] / frequencies[1])
 
 
-def _fit_logistic(
-    columns: Sequence[tuple], penalties: np.ndarray, truth: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ridge logistic regression by damped Newton steps on one sparse column `(rows, values)` at a time."""
-    fitted, margins = np.zeros(len(columns)), np.zeros(len(truth))
-    for _ in range(_MAX_SWEEPS):
-        before = fitted.copy()
-        for place, (rows, values) in enumerate(columns):
-            probabilities, weighted = _sigmoid(margins[rows]), weights[rows] * values
-            slope = weighted @ (probabilities - truth[rows]) + penalties[place] * fitted[place]
-            curvature = (weighted * values) @ (probabilities * (1 - probabilities)) + penalties[place]
-            step = min(1.0, max(-1.0, slope / curvature))
-            fitted[place] -= step
-            margins[rows] -= step * values
-        if np.abs(fitted - before).max() < _TOLERANCE:
+@dataclass(frozen=True)
+class _SparseMatrix:
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def times(self, by_column: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * by_column[self.columns], self.shape[0])
+
+    def transposed_times(self, by_row: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.bincount(self.columns, self.values**power * by_row[self.rows], self.shape[1])
+
+
+def _fit_logistic(inputs: _SparseMatrix, penalties: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression by Newton's method, with each step halved until it lowers the loss."""
+
+    def loss(candidate: np.ndarray) -> float:
+        margins = inputs.times(candidate)
+        return weights @ (np.logaddexp(0, margins) - truth * margins) + penalties @ candidate**2 / 2
+
+    def hessian_times(vector: np.ndarray) -> np.ndarray:
+        return inputs.transposed_times(variances * inputs.times(vector)) + penalties * vector
+
+    fitted = np.zeros(len(penalties))
+    for _ in range(_MAX_NEWTON_STEPS):
+        probabilities = _sigmoid(inputs.times(fitted))
+        gradient = inputs.transposed_times(weights * (probabilities - truth)) + penalties * fitted
+        if np.abs(gradient).max() < _TOLERANCE:
+            break
+        variances = weights * probabilities * (1 - probabilities)
+        step, before = _solve(hessian_times, inputs.transposed_times(variances, 2) + penalties, gradient), loss(fitted)
+        while loss(fitted - step) > before:
+            step /= 2
+        fitted -= step
+    return fitted
+
+
+def _solve(matrix_times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Roughly solve a positive definite system by conjugate gradients, scaled by its diagonal."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    error = initial_error = residual @ direction
+    for _ in range(_MAX_INNER_STEPS):
+        image = matrix_times(direction)
+        distance = error / (direction @ image)
+        solution, residual = solution + distance * direction, residual - distance * image
+        error, last_error = residual @ (residual / diagonal), error
+        if error < initial_error / 100:
             break
-    return fitted, _sigmoid(margins)
+        direction = residual / diagonal + error / last_error * direction
+    return solution
 
 
 def _context(words: WordCounts, earlier: Sequence[np.ndarray]) -> list[np.ndarray]:
