@@ -108,7 +108,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         base = (tokens.frequencies + 0.5) / (model.tokens + 0.5 * (model.distinct_tokens + 1))
         scores = np.add.reduceat(np.log10(_probabilities(tokens, model, tables)), firsts)
         known = np.add.reduceat(tokens.frequencies > 0, firsts, dtype=np.int64)
-        return [tokens.lengths, known, np.add.reduceat(np.log10(base), firsts), scores, 10 ** (-scores / tokens.lengths)]
+        base_scores = np.add.reduceat(np.log10(base), firsts)
+        return [tokens.lengths, known, base_scores, scores, 10 ** (-scores / tokens.lengths)]
 
     fields = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
     return with_computed(docs, ["text"], fields, score, _SCORE_BYTES)

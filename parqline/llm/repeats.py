@@ -97,7 +97,8 @@ def _chunks(docs: DataFrame, window: int) -> DataFrame:
     """Texts in overlapping chunks of bounded size, which hold each window once."""
     texts = docs.selectExpr(*IDENTITY_COLUMNS, "binary(text) AS content").where(f"length(content) >= {window}")
     starts = texts.selectExpr("*", f"explode(sequence(0L, length(content) - {window}, {CUT_BYTES})) AS start")
-    return starts.selectExpr(*IDENTITY, "start", f"substr(content, int(start) + 1, {CUT_BYTES + window - 1}) AS content")
+    chunk = f"substr(content, int(start) + 1, {CUT_BYTES + window - 1})"
+    return starts.selectExpr(*IDENTITY, "start", f"{chunk} AS content")
 
 
 def _shared_cuts(chunks: DataFrame, window: int, anchor_bytes: int, hot_anchor_segments: int) -> DataFrame:

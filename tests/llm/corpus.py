@@ -31,7 +31,7 @@ def odd_rows(long_words: int = 60_000) -> list[tuple[int | None, str | None]]:
         (903, prose("twice", 40)),
         (904, prose("one id", 40)),
         (904, prose("two texts", 40)),
-        (-905, "ÀB ſK\xa0x\x1cy\x85z  J̌ 😀 \x00 \x01 <|endoftext|> IT'S 12345 中文"),
+        (-905, "ÀB ſ\u212a\xa0x\x1cy\x85z\u2028 J\u030c 😀 \x00 \x01 <|endoftext|> IT'S 12345 中文"),
         (906, prose("long", long_words)),
         (907, "a" * 3000),
     ]

@@ -79,7 +79,8 @@ def test_the_textbook_model_is_a_distribution():
 def test_a_stored_model_prefers_familiar_word_order(spark, tmp_path):
     training = corpus(spark, [(n, f"the {n} cats sat on the mat") for n in range(20)])
     train_model(with_clashing_columns(training, "word", "shard"), tmp_path / "model")
-    docs = with_clashing_columns(corpus(spark, [(1, "The cats sat on the mat"), (2, "mat the on sat cats the")]), "score")
+    rows = [(1, "The cats sat on the mat"), (2, "mat the on sat cats the")]
+    docs = with_clashing_columns(corpus(spark, rows), "score")
     fluent, jumbled = dicts(score_documents(docs, load_model(spark, tmp_path / "model")).orderBy("doc_id"))
     assert fluent["base_score"] == pytest.approx(jumbled["base_score"])
     assert fluent["score"] > jumbled["score"] + 3 and fluent["a.b"] == "mine"

@@ -34,7 +34,8 @@ def test_the_heap_visits_every_cell_once_in_order_of_summed_distance():
 @pytest.mark.parametrize(("spread", "most_visited"), [(0, 0.8), (3, 0.1)], ids=["shapeless", "clustered"])
 def test_recall_against_brute_force(spark, spread, most_visited):
     draw = np.random.default_rng(2)
-    vectors = (spread * draw.normal(size=(60, 32))[draw.integers(60, size=6000)] + draw.normal(size=(6000, 32))).astype("f4")
+    centres = spread * draw.normal(size=(60, 32))[draw.integers(60, size=6000)]
+    vectors = (centres + draw.normal(size=(6000, 32))).astype("f4")
     table = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
     index, queries = build_index(table, sample_rows=3000), table.where("vec_id % 50 = 0")
     assert index.cell_sizes.sum() == len(vectors) and index.candidates < most_visited * len(vectors)

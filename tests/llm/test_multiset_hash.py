@@ -26,14 +26,16 @@ def test_order_does_not_count_but_every_byte_and_every_copy_does(spark):
 
 
 def test_odd_rows_are_equal_just_when_their_texts_are(spark):
-    rows = tuples(with_fingerprint(with_clashing_columns(corpus(spark, odd_rows()), "fingerprint")), "text", "fingerprint")
+    docs = with_clashing_columns(corpus(spark, odd_rows()), "fingerprint")
+    rows = tuples(with_fingerprint(docs), "text", "fingerprint")
     assert len(rows) == len(odd_rows())
     assert all(((one or "") == (other or "")) == (first == second) for one, first in rows for other, second in rows)
 
 
 def test_an_edit_needs_only_the_paragraphs_that_changed(spark):
     edits = [("a\nb\nb\nc", "b\nc", "d"), ("a", None, None), (None, None, "a"), ("a", "a", ""), ("a", "x", "x")]
-    rows = frame(spark, "text string, deleted string, inserted string, place int", [(*e, n) for n, e in enumerate(edits)])
+    numbered = [(place, *edit) for place, edit in enumerate(edits)]
+    rows = frame(spark, "place int, text string, deleted string, inserted string", numbered)
     edited = by_key(apply_edits(with_fingerprint(rows).drop("text")), "place", "fingerprint")
     assert edited == dict(enumerate(fingerprints(spark, "a\nb\nd", "a", "a", "", "a")))
 

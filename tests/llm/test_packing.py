@@ -31,12 +31,12 @@ def pack(lengths, capacity, rule=FitRule()):
 
 @pytest.mark.parametrize(("name", "word_by_word"), [(WORD_BPE, True), (WORD_BPE, False), ("byte_bpe_50k.json", False)])
 def test_pieces_are_the_tokenizers_ids_and_one_end(spark, name, word_by_word):
-    rows = [(n, "a " * n) for n in (62, 63, 64, 127, 128)] + [(1, "e ́ ΟΔΟΣ x\x01 don't 's")] + odd_rows()
+    rows = [(n, "a " * n) for n in (62, 63, 64, 127, 128)] + [(1, "e \u0301 ΟΔΟΣ x\x01 don't 's")] + odd_rows()
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        for start in range(0, len(ids), 64):
-            expected.append((doc_id, start // 64, start, len(ids[start : start + 64]), ids[start : start + 64].tobytes()))
+        pieces = np.split(ids, range(64, len(ids), 64))
+        expected += [(doc_id, n, n * 64, len(piece), piece.tobytes()) for n, piece in enumerate(pieces)]
     docs = with_clashing_columns(corpus(spark, rows), "piece", "length")
     assert tuples(tokenize_pieces(docs, tokenizer_file(name), 1, 64, word_by_word)) == in_order(expected)
 

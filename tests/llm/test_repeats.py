@@ -76,7 +76,8 @@ def test_searching_only_the_shared_anchors_finds_every_repeat(texts, window, anc
 @pytest.mark.parametrize(("window", "hot_anchor_segments"), [(100, 20_000), (100, 3), (24, 20_000)])
 def test_matches_brute_force(spark, window, hot_anchor_segments):
     draw, passage, long = random.Random(1), prose("passage", 60), prose("long", 60_000)
-    quoting = [(n, prose(n, 20) + passage[draw.randrange(90) : -draw.randrange(1, 90)] + prose(-n, 20)) for n in range(150)]
+    quotes = [passage[draw.randrange(90) : -draw.randrange(1, 90)] for _ in range(150)]
+    quoting = [(n, prose(n, 20) + quote + prose(-n, 20)) for n, quote in enumerate(quotes)]
     rows = quoting + odd_rows() + [
         (200, prose(200, 40) * 3),
         (201, "abcdefg" * 200),

@@ -49,7 +49,7 @@ def shown(text):
         ("my API_Key' :  \"abc.de\" here", [("assign", "API_Key' :  \"abc.de")]),
         ("password=12345 passwd:123456", [("assign", "passwd:123456")]),
         ("token=token: abcdefg", []),
-        ("ſecret=abcdefg toKen=abcdefg token\t=abcdefg", []),
+        ("ſecret=abcdefg to\u212aen=abcdefg token\t=abcdefg", []),
         (f"{ACCESS_KEY[:-1]} x{ACCESS_KEY}9x", [("access", ACCESS_KEY + "9")]),
         (f"{HEX_KEY[:23]} {HEX_KEY[:24]} {HEX_KEY.upper()}", [("hex", HEX_KEY[:24])]),
         (f"secret={HEX_KEY}", [("assign", f"secret={HEX_KEY}"), ("hex", HEX_KEY)]),
@@ -98,21 +98,24 @@ def test_a_compression_bomb_is_reported_rather_than_passed():
 
 
 def test_prose_and_encoded_noise_are_clean():
-    assert not scan(prose(1, 5000) + " 100%de &amp; " + base64.encodebytes(random.Random(1).randbytes(300_000)).decode())
+    noise = base64.encodebytes(random.Random(1).randbytes(300_000)).decode()
+    assert not scan(f"{prose(1, 5000)} 100%de &amp; {noise}")
 
 
-FRAGMENTS = ["%", "%25", "%c3", "\\", "\\u200b", "\\u{110000}", "&#0;", "&#1;", "​", "ｔ", "é", "token", "=", "abcdef", "\n"]
+FRAGMENTS = ["%", "%25", "%c3", "\\", "\\u200b", "\\u{110000}", "&#0;", "&#1;", "\u200b", "ｔ"]
+FRAGMENTS += ["é", "token", "=", "abcdef", "\n", "\0", "dG9rZW49YWJjZGVm", "eJz", "H4sI", "KLUv/Q"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "dG9rZW49YWJjZGVm", "eJz", "H4sI", "KLUv/Q", "\0"]), max_size=25).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_spans_lie_within_any_text(text):
     assert all(0 <= found.start <= found.value_start < found.end <= len(text.encode()) for found in scan(text))
 
 
 def test_documents_are_scanned_and_redacted_in_code_points(spark):
     long = prose("long", 60_000)
-    rows = [(1, f'é😀 token = "{HEX_KEY}" é'), (2, "pass​word＝abcdef！"), (3, f"{long} {ACCESS_KEY}"), *odd_rows(10)[:-1]]
+    rows = [(1, f'é😀 token = "{HEX_KEY}" é'), (2, "pass\u200bword＝abcdef！"), (3, f"{long} {ACCESS_KEY}")]
+    rows += odd_rows(10)[:-1]
     docs = with_clashing_columns(corpus(spark, rows), "secrets", "n_secrets")
 
     found = find_secrets(docs).selectExpr("doc_id", "inline(secrets)")
@@ -122,7 +125,7 @@ def test_documents_are_scanned_and_redacted_in_code_points(spark):
         (2, "assign", 0, 16),
         (3, "access", len(long) + 1, len(long) + 21),
     ]
-    cleaned = [(1, 'é😀 token = "#" é'), (2, "pass​word＝#！"), (3, f"{long} #"), *rows[3:]]
+    cleaned = [(1, 'é😀 token = "#" é'), (2, "pass\u200bword＝#！"), (3, f"{long} #"), *rows[3:]]
     assert tuples(redact_secrets(docs, "#"), "doc_id", "text") == in_order(cleaned)
     assert by_key(redact_secrets(docs).where("n_secrets > 1"), "doc_id", "a.b") == {1: "mine"}
 

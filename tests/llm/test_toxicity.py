@@ -77,6 +77,7 @@ def test_without_examples_nothing_is_rejected(spark):
 def test_held_out_accuracy_on_the_labelled_documents(spark):
     docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
     chain = train_classifier(docs, labels.where("doc_id % 4 != 0"), ["quality", "toxic"])
-    held_out = classify(docs, chain).join(labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic AS truth"), "doc_id")
-    precision, recall = held_out.selectExpr("avg(if(toxic, truth, NULL))", "avg(if(truth = 1, int(toxic), NULL))").first()
+    truths = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic AS truth")
+    measures = ("avg(if(toxic, truth, NULL))", "avg(if(truth = 1, int(toxic), NULL))")
+    precision, recall = classify(docs, chain).join(truths, "doc_id").selectExpr(*measures).first()
     assert precision >= 0.95 and recall >= 0.9
