@@ -11,9 +11,11 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 import parqline.queries
+from parqline.functions.sql import text
 from parqline.operators.job_views import find_jobs, list_jobs, named_jobs
 from parqline.plans import conversion, delivery, intake, maintenance
 from parqline.session import build_session
+from parqline.sources.folders import qualify
 from parqline.sources.job_log import JobLog
 from parqline.sources.parquet import scan_parquet
 from parqline.sources.tables import SCHEMAS
@@ -33,6 +35,9 @@ _ARGUMENTS = {
     "job_id": {},
     "job_ids": {"nargs": "+", "metavar": "job_id"},
     "input_path": {"help": "a Parquet file, or a folder of them"},
+    "file_name": {"help": "the name of the file that will be uploaded"},
+    "file_size": {"type": int, "help": "its size in bytes"},
+    "file": {"help": "the Parquet file"},
     "landing": {"help": "the folder in which files arrive"},
     "work_root": {"help": "the folder for the job log, the outputs and the downloads"},
     "destination": {"help": "the folder to write to"},
@@ -43,6 +48,7 @@ _ARGUMENTS = {
     "--input-root": {"required": True, "help": "the folder that input keys are relative to"},
     "--output-root": {"required": True, "help": "the folder that output keys are relative to"},
     "--job": {"action": "append", "metavar": "JOB_ID", "help": "only this job; can be repeated"},
+    "--to": {"metavar": "FOLDER", "help": "where a query that writes files is to keep them"},
     "--first-part-only": {"action": "store_true", "help": "leave out all parts but the first"},
     "--drain": {"action": "store_true", "help": "stop once the log has been consumed"},
 }
@@ -58,6 +64,22 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return intake.process_landing(spark, args.landing, args.work_root)
 
 
+def register(spark: SparkSession, args: Namespace) -> None:
+    """Make a PENDING job for a file that is yet to be uploaded, and print its id."""
+    call = f"SELECT 1L, now(), {text(args.file_name)}, {args.file_size}L"
+    calls = spark.sql(call).toDF("request_id", "requested_at", "file_name", "file_size")
+    receipt = intake.register_uploads(calls, JobLog(spark, args.log)).first()
+    if receipt.rejection:
+        raise conversion.ConversionError(f"{args.file_name} is refused: {receipt.rejection}")
+    print(receipt.job_id)
+
+
+def upload(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a registered job's file under its input key."""
+    file = named_jobs(spark, args.job_id).selectExpr("*", f"{text(qualify(spark, args.file))} AS source")
+    return _unless_failed(intake.store_uploads(file, args.input_root, JobLog(spark, args.log)))
+
+
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Convert registered jobs. If only one is named, its failure is also the command's."""
     log = JobLog(spark, args.log)
@@ -93,6 +115,13 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
     return delivery.export_outputs(chosen, pieces, args.destination, args.first_part_only)
 
 
+def download(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write one job's whole output as a file named after its input."""
+    job = find_jobs(JobLog(spark, args.log).jobs(), args.job_id)
+    wanted = named_jobs(spark, args.job_id)
+    return _unless_failed(delivery.download_outputs(wanted, job, args.output_root, args.destination))
+
+
 def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
     """Mark as FAILED the runs that passed their timeout."""
     return maintenance.sweep_timeouts(JobLog(spark, args.log))
@@ -118,22 +147,25 @@ def follow(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over the service's tables."""
-    return ready_made_queries()[args.name](spark, args.data_dir)
+    return ready_made_queries()[args.name](spark, args.data_dir, **({"destination": args.to} if args.to else {}))
 
 
 COMMANDS = {
     convert: ("job_id", "input_path", "--output-root", "--log"),
     ingest: ("landing", "work_root"),
+    register: ("file_name", "file_size", "--log"),
+    upload: ("job_id", "file", "--input-root", "--log"),
     run: ("job_ids", "--input-root", "--output-root", "--log"),
     resume: ("--input-root", "--output-root", "--log"),
     jobs: ("--log", "--job"),
     preview: ("job_id", "--output-root", "--log"),
     export: ("destination", "--output-root", "--log", "--job", "--first-part-only"),
+    download: ("job_id", "destination", "--output-root", "--log"),
     sweep: ("--log",),
     repair: ("--log",),
     compact: ("destination", "--log"),
     follow: ("view", "destination", "--log", "--drain"),
-    query: ("name", "data_dir"),
+    query: ("name", "data_dir", "--to"),
 }
 
 
@@ -159,6 +191,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     if args.command is query and args.name not in ready_made_queries():
         parser.error(f"there is no query called {args.name}")
+    if args.command is query and args.to:
+        if "destination" not in inspect.signature(ready_made_queries()[args.name]).parameters:
+            parser.error(f"{args.name} has no files to keep; --save stores its result")
 
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
@@ -178,6 +213,12 @@ def _present(result: DataFrame, args: Namespace) -> None:
     result.show(args.rows, truncate=80)
 
 
+def _unless_failed(answer: DataFrame) -> DataFrame:
+    if error := answer.first().error:
+        raise OSError(error)
+    return answer.drop("error")
+
+
 def _chosen_jobs(spark: SparkSession, args: Namespace) -> DataFrame:
     every_job = JobLog(spark, args.log).jobs()
     return find_jobs(every_job, *args.job) if args.job else every_job

@@ -1,11 +1,13 @@
 """Records to JSON text and back, without loss."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parqline.functions.sql import options, quoted, text
+from parqline.functions.sql import ddl, options, quoted, text
 
 # By default Spark leaves out null fields, cuts times to milliseconds and uses the session's zone.
 LOSSLESS_JSON = {
@@ -19,6 +21,12 @@ LOSSLESS_JSON = {
 # does need these limits lifted, which the writer does not have.
 ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
+# A session setting for `with_json_keys`. Parquet defines a key that comes twice in a map to have its last value.
+REPEATED_KEY_POLICY = ("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+
+# The types of map key whose cast to text is also their JSON, in any session.
+_PLAIN_KEYS = (T.StringType, T.IntegralType, T.BooleanType, T.DateType)
+
 # Bytes that a value of each fixed-width type takes in JSON, quotes included.
 _FIXED_WIDTHS = {T.DateType: 12, T.TimestampNTZType: 28, T.TimestampType: 29}
 
@@ -28,9 +36,10 @@ def to_json(value: str) -> str:
     return f"to_json({value}, {options(LOSSLESS_JSON)})"
 
 
-def json_line(columns: Iterable[str]) -> str:
-    """The named columns as one JSON object on one line."""
-    return to_json(f"struct({', '.join(map(quoted, columns))})")
+def with_json_line(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Add `line`, the named columns as one JSON object on one line."""
+    packed = rows.withColumn("line", F.expr(f"struct({', '.join(map(quoted, columns))})"))
+    return with_json_keys(packed, "line").withColumn("line", F.expr(to_json("line")))
 
 
 def with_lower_case_escapes(document: str) -> str:
@@ -53,24 +62,87 @@ def with_text_keys(data_type: T.DataType) -> T.DataType:
     return data_type
 
 
-def cast_map_keys(value: str, data_type: T.DataType) -> str:
-    """`value` as `data_type`, from which it differs only in the keys of its maps, at any depth.
+def with_json_keys(rows: DataFrame, column: str) -> DataFrame:
+    """Turn every map key in `column`, at any depth, into the text that JSON gives it as a value.
 
-    A plain cast would do, but Spark refuses it outside ANSI mode because a key could become null.
+    So bytes become base64, instants are in UTC and a struct is a JSON object, and different keys stay
+    different. Fields are addressed by position, because their names may come from an upload.
     """
+    data_type = rows.schema[column].dataType
+    if not has_other_keys(data_type):
+        return rows
+    value = F.col(quoted(column))
+    if not all(isinstance(key, _PLAIN_KEYS) for key in _key_types(data_type)):
+        value = _keys_as_json(value.cast(_numbered(data_type)), _numbered(data_type))
+    return rows.withColumn(column, value.cast(with_text_keys(data_type)))
+
+
+def has_other_keys(data_type: T.DataType) -> bool:
+    """Whether the type holds, at any depth, a map whose keys are not text."""
+    return not all(isinstance(key, T.StringType) for key in _key_types(data_type))
+
+
+def cast_map_keys(value: str, data_type: T.DataType) -> str:
+    """The inverse of `with_json_keys`: the expression `value`, whose map keys are all text, as `data_type`."""
     if "map<" not in data_type.simpleString():
         return value
     if isinstance(data_type, T.ArrayType):
         return f"transform({value}, element -> {cast_map_keys('element', data_type.elementType)})"
     if isinstance(data_type, T.MapType):
         items = f"transform_values({value}, (key, item) -> {cast_map_keys('item', data_type.valueType)})"
-        return f"transform_keys({items}, (key, item) -> CAST(key AS {data_type.keyType.simpleString()}))"
+        return f"transform_keys({items}, (key, item) -> {_key_from_json(data_type.keyType)})"
     fields = (
         f"{text(field.name)}, {cast_map_keys(f'{value}.{quoted(field.name)}', field.dataType)}" for field in data_type
     )
     return f"CASE WHEN {value} IS NOT NULL THEN named_struct({', '.join(fields)}) END"
 
 
+def _key_from_json(key_type: T.DataType) -> str:
+    if isinstance(key_type, (T.StructType, T.ArrayType, T.MapType)):
+        return cast_map_keys(f"from_json(key, {text(ddl(with_text_keys(key_type)))})", key_type)
+    return "unbase64(key)" if isinstance(key_type, T.BinaryType) else f"CAST(key AS {key_type.simpleString()})"
+
+
+def _key_types(data_type: T.DataType) -> Iterator[T.DataType]:
+    if isinstance(data_type, T.StructType):
+        for field in data_type:
+            yield from _key_types(field.dataType)
+    elif isinstance(data_type, T.ArrayType):
+        yield from _key_types(data_type.elementType)
+    elif isinstance(data_type, T.MapType):
+        yield data_type.keyType
+        yield from _key_types(data_type.valueType)
+
+
+def _numbered(data_type: T.DataType) -> T.DataType:
+    """The type with its fields named by position, except inside map keys, where the names go into the text."""
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(f"_{at}", _numbered(field.dataType)) for at, field in enumerate(data_type)])
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_numbered(data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return T.MapType(data_type.keyType, _numbered(data_type.valueType))
+    return data_type
+
+
+def _keys_as_json(value: Column, data_type: T.DataType) -> Column:
+    if not has_other_keys(data_type):
+        return value
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda element: _keys_as_json(element, data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        fields = (_keys_as_json(value[field.name], field.dataType).alias(field.name) for field in data_type)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    items = F.transform_values(value, lambda key, item: _keys_as_json(item, data_type.valueType))
+    if isinstance(data_type.keyType, T.StringType):
+        return items
+    return F.transform_keys(items, lambda key, item: _unquoted_json(key))
+
+
+def _unquoted_json(value: Column) -> Column:
+    return F.regexp_extract(F.to_json(F.array(value), LOSSLESS_JSON), r'(?s)\A\["?(.*?)"?\]\z', 1)
+
+
 def json_line_bytes(fields: list[T.StructField]) -> str:
     """The size of a record's JSON line, line feed included, mostly by arithmetic on its values."""
     names = sum(len(json.dumps(field.name, ensure_ascii=False).encode()) for field in fields)

@@ -12,6 +12,7 @@ from parqline.operators.skew import lookup_join
 PUBLIC_ATTRIBUTES = ("file_name", "status", "created_at", "updated_at", "output_key", "error_message", "record_count")
 
 IS_JOB_LOOKUP = "route = 'job'"
+UNKNOWN_JOB_ERROR = "concat('Job ', job_id, ' not found in database')"
 
 
 def named_jobs(spark: SparkSession, *job_ids: str) -> DataFrame:
@@ -58,7 +59,7 @@ def resolve_inputs(requests: DataFrame, jobs: DataFrame) -> DataFrame:
     return wanted.join(jobs, "job_id", "left").selectExpr(
         "job_id",
         "input_key",
-        "CASE WHEN input_key IS NULL THEN concat('Job ', job_id, ' not found in database') END AS error",
+        f"CASE WHEN input_key IS NULL THEN {UNKNOWN_JOB_ERROR} END AS error",
     )
 
 

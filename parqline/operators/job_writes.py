@@ -89,8 +89,8 @@ def mark_outcomes(outcomes: DataFrame, now: datetime | None = None) -> DataFrame
 
 
 def mark(jobs: DataFrame, status: str, now: datetime | None, *attributes: str) -> DataFrame:
-    """Writes that set the expression `status`, the update time and `attributes`."""
-    moment = instant(now)
+    """Writes that set the expression `status`, the update time and `attributes`. A `seq` is kept."""
+    moment, order = instant(now), ["seq"] if "seq" in jobs.columns else []
     return jobs.selectExpr(
-        "job_id", f"{moment} AS event_at", f"{status} AS status", f"{moment} AS updated_at", *attributes
+        "job_id", f"{moment} AS event_at", f"{status} AS status", f"{moment} AS updated_at", *attributes, *order
     )

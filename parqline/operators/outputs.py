@@ -15,6 +15,9 @@ from parqline.operators.skew import lookup_join, stored_if_large
 IS_OUTPUT_CALL = "route = 'output'"
 IS_DOWNLOAD = "(download <=> 'true')"
 
+NO_OUTPUT_ERROR = "Output not found"
+NO_FILES_ERROR = "Output files not found"
+
 # A part is an object that holds records: neither a marker nor empty.
 IS_PART = f"size_bytes > 0 AND {is_visible('object_key')}"
 
@@ -55,9 +58,9 @@ def resolve_outputs(calls: DataFrame, jobs: DataFrame, objects: DataFrame) -> Da
     The job's status is ignored, so the output of an earlier run stays available. A job that
     converted no records rightly has no parts, and that is not an error.
     """
-    error = """CASE
-        WHEN output_key IS NULL THEN 'Output not found'
-        WHEN part_count = 0 AND record_count IS DISTINCT FROM 0 THEN 'Output files not found' END"""
+    error = f"""CASE
+        WHEN output_key IS NULL THEN '{NO_OUTPUT_ERROR}'
+        WHEN part_count = 0 AND record_count IS DISTINCT FROM 0 THEN '{NO_FILES_ERROR}' END"""
     answered = lookup_join(calls.distinct(), locate_outputs(jobs, objects), ["job_id"], "left", probe=calls)
     return answered.selectExpr("*", f"{error} AS error")
 

@@ -7,7 +7,7 @@ is aggregated before it is shuffled, or shuffled by content, so one huge upload
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from parqline.functions.json_encoding import is_finite, json_line, json_line_bytes, to_json
+from parqline.functions.json_encoding import is_finite, json_line_bytes, to_json, with_json_line
 from parqline.functions.sql import named, quoted, text
 from parqline.model import RECORD_PLACE, payload_columns
 from parqline.operators.components import connected_components
@@ -19,7 +19,7 @@ _FLOATING = (T.FloatType, T.DoubleType)
 
 def encode_records(records: DataFrame) -> DataFrame:
     """Each record's place, and its payload as one `line` of JSON."""
-    return records.selectExpr(*RECORD_PLACE, f"{json_line(payload_columns(records.columns))} AS line")
+    return with_json_line(records, payload_columns(records.columns)).select(*RECORD_PLACE, "line")
 
 
 def profile_columns(records: DataFrame) -> DataFrame:

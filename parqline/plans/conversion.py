@@ -1,38 +1,50 @@
 """Converting Parquet uploads to JSON Lines, and recording how that went.
 
-There are two routes to the same output. One large dataset goes straight from Spark's Parquet reader
-to its JSON writer. A batch of jobs goes through `file_conversion`, where every file keeps its own
-schema and one upload's failure never stops another. On both, a rerun replaces an output only if it
-succeeds.
+A single ordinary file goes straight from Spark's Parquet reader to its JSON writer. Folders and batches
+of jobs go through `file_conversion`, where one upload's failure never stops another. Either way a record
+has the columns of its own file and the same text, a file's records keep their order, and a rerun
+replaces an output only if it succeeds.
 """
 
+import json
 import posixpath
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from parqline.functions.keys import output_key, storage_path
 from parqline.functions.sql import named, text
-from parqline.model import COMPLETED, FAILED, IS_FAILED, IS_PENDING, IS_RUNNING
-from parqline.operators.job_views import named_jobs, resolve_inputs
-from parqline.operators.job_writes import mark_completed, mark_failed, mark_outcomes, mark_running
+from parqline.model import COMPLETED, FAILED, IS_FAILED, IS_PENDING, IS_RUNNING, PENDING, RUNNING
+from parqline.operators.job_views import UNKNOWN_JOB_ERROR, find_jobs, named_jobs
+from parqline.operators.job_writes import (
+    as_events,
+    mark,
+    mark_completed,
+    mark_failed,
+    mark_outcomes,
+    mark_running,
+    registration_events,
+    start_writes,
+)
 from parqline.operators.schemas import type_conflicts
 from parqline.plans.file_conversion import convert_slices, slice_uploads
-from parqline.scratch import materialize
+from parqline.scratch import materialize, materialize_step
 from parqline.sources.folders import qualify
 from parqline.sources.job_log import JobLog
 from parqline.sources.json_lines import write_json_lines
-from parqline.sources.parquet import scan_parquet
-from parqline.sources.parquet_files import file_columns
+from parqline.sources.parquet import in_stretches, scan_files
+from parqline.sources.parquet_files import file_columns, list_data_files, slices_of
+from parqline.sources.parquet_layout import ONLY_ARROW
 from parqline.sources.publish import new_run_id
-from parqline.sources.tasks import use_all_cores
+from parqline.sources.scans import spark_can_open
+from parqline.sources.storage import describe
 
 # How one run of one job ended.
 OUTCOME_SCHEMA = (
     "job_id string, run_id string, status string, failure string, error_message string, "
-    "output_key string, record_count bigint"
+    "output_key string, record_count bigint, skipped_files bigint"
 )
 
 
@@ -41,36 +53,44 @@ class ConversionError(RuntimeError):
 
 
 class FolderConversion(NamedTuple):
-    """Where a folder's JSON Lines went, how many there are, and the columns whose types conflicted."""
+    """Where a folder's JSON Lines went, their count, the files skipped, and the columns whose types conflicted."""
 
     folder: str
     record_count: int
+    skipped_files: int
     conflicts: DataFrame
 
 
-def convert_dataset(job_id: str, input_path: str, output_root: str, log: JobLog) -> DataFrame:
+def convert_dataset(
+    job_id: str, input_path: str, output_root: str, log: JobLog, input_root: str | None = None
+) -> DataFrame:
     """Convert one dataset of any schema as job `job_id`. An error is recorded, then raised.
 
-    Returns one row: `job_id`, `status`, `output_key` and `record_count`.
+    The job gets the dataset's name and size, and as its input key the path from `input_root`, which by
+    default is the folder that holds the dataset. So it can be exported, resumed and rerun like any other.
+    Returns one row: `job_id`, `status`, `output_key`, `record_count` and `skipped_files`.
     """
     spark = log.spark
     input_path, output_root = qualify(spark, input_path), qualify(spark, output_root)
-    job = named_jobs(spark, job_id)
-    log.record(mark_running(job.selectExpr("*", f"{text(new_run_id())} AS run_id")))
+    input_root = qualify(spark, input_root or posixpath.dirname(input_path)).rstrip("/")
+    if not input_path.startswith(f"{input_root}/"):
+        raise ValueError(f"{input_path} does not lie under {input_root}")
+    job = _start_dataset(job_id, input_path, input_path.removeprefix(f"{input_root}/"), log)
     try:
-        record_count = _write_dataset(spark, job_id, input_path, output_root)
+        record_count, skipped_files = _write_dataset(spark, job_id, input_path, output_root)
     except Exception as error:
         message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-        log.record(mark_failed(job.selectExpr("*", f"{text(message)} AS error_message")))
+        log.append(mark_failed(job.selectExpr("*", f"{text(message)} AS error_message")))
         raise ConversionError(message) from error
     result = job.selectExpr(
-        "job_id",
+        "*",
         f"'{COMPLETED}' AS status",
         f"{output_key('job_id')} AS output_key",
         f"{record_count}L AS record_count",
+        f"{skipped_files}L AS skipped_files",
     )
-    log.record(mark_completed(result))
-    return result
+    log.append(mark_completed(result))
+    return result.drop("seq")
 
 
 def convert_folder(spark: SparkSession, job_id: str, input_path: str, output_root: str) -> FolderConversion:
@@ -87,38 +107,50 @@ def convert_folder(spark: SparkSession, job_id: str, input_path: str, output_roo
 
     folder, conflicts = output_folder(spark, job_id, output_root), type_conflicts(file_columns(slices))
     write_json_lines(conflicts, f"{posixpath.dirname(folder)}/type_conflicts.json", output_root)
-    return FolderConversion(folder, outcome.record_count, conflicts)
+    return FolderConversion(folder, outcome.record_count, outcome.skipped_files, conflicts)
 
 
 def convert_jobs(job_ids: DataFrame, input_root: str, output_root: str, log: JobLog) -> DataFrame:
     """Run every job in column `job_id`, whatever its status, recording RUNNING and then its outcome.
 
-    Returns one row of `OUTCOME_SCHEMA` per job. Its `failure` is null, `unknown_job`, `missing_input`,
-    `unreadable` or `unwritable`.
+    If the rows are start calls, a run has the `run_id` of its job's latest call that gives one. Any other
+    run gets a new id. Returns one row of `OUTCOME_SCHEMA` per job. Its `failure` is null, `unknown_job`,
+    `missing_input`, `unreadable` or `unwritable`.
     """
     input_root, output_root = qualify(log.spark, input_root), qualify(log.spark, output_root)
-    run_id = new_run_id()
-    resolved = resolve_inputs(job_ids, log.jobs(among=job_ids))
-    located = resolved.select("*", *named(root=storage_path(input_root, "input_key"), run_id=text(run_id)))
-    runs = materialize(located, "runs")
-    if runs.isEmpty():
-        return log.spark.createDataFrame([], OUTCOME_SCHEMA)
-    log.record(mark_running(runs))
-
-    uploads = runs.where("error IS NULL").select("job_id", "root")
-    unknown = runs.where("error IS NOT NULL").selectExpr("job_id", "'unknown_job' AS failure", "error AS error_message")
-    results = convert_slices(uploads, slice_uploads(uploads), output_root, run_id)
-    outcomes = results.unionByName(unknown, allowMissingColumns=True).selectExpr(
-        "job_id",
-        f"{text(run_id)} AS run_id",
-        f"if(failure IS NULL, '{COMPLETED}', '{FAILED}') AS status",
-        "failure",
-        "error_message",
-        f"CASE WHEN failure IS NULL THEN {output_key('job_id')} END AS output_key",
-        "CASE WHEN failure IS NULL THEN record_count END AS record_count",
-    )
-    log.record(mark_outcomes(outcomes))
-    return outcomes
+    if "request_id" in job_ids.columns:
+        wanted = start_writes(job_ids.select("request_id", "requested_at", "job_id", "run_id"))
+    else:
+        wanted = job_ids.select("job_id").dropna().distinct().selectExpr("*", "string(NULL) AS run_id")
+
+    def run() -> DataFrame:
+        located = log.with_next_seq(wanted, "input_key").select(
+            "job_id", "seq", *named(run_id="coalesce(run_id, uuid())", key="stored_input_key")
+        )
+        runs = materialize(located, "runs")
+        if runs.isEmpty():
+            return log.spark.createDataFrame([], f"{OUTCOME_SCHEMA}, seq bigint")
+        log.append(mark_running(runs))
+
+        uploads = runs.where("key IS NOT NULL").selectExpr("job_id", f"{storage_path(input_root, 'key')} AS root")
+        results = convert_slices(uploads, slice_uploads(uploads), output_root, new_run_id())
+        succeeded = "key IS NOT NULL AND failure IS NULL"
+        return runs.join(results, "job_id", "left").selectExpr(
+            "job_id",
+            "run_id",
+            f"if({succeeded}, '{COMPLETED}', '{FAILED}') AS status",
+            "if(key IS NULL, 'unknown_job', failure) AS failure",
+            f"if(key IS NULL, {UNKNOWN_JOB_ERROR}, error_message) AS error_message",
+            f"CASE WHEN {succeeded} THEN {output_key('job_id')} END AS output_key",
+            f"CASE WHEN {succeeded} THEN record_count END AS record_count",
+            "skipped_files",
+            "seq + 1 AS seq",
+        )
+
+    outcomes = materialize_step(log.spark, "outcomes", run)
+    if not outcomes.isEmpty():
+        log.append(mark_outcomes(outcomes))
+    return outcomes.drop("seq")
 
 
 def convert_job(job_id: str, input_root: str, output_root: str, log: JobLog) -> DataFrame:
@@ -145,10 +177,33 @@ def output_folder(spark: SparkSession, job_id: str, output_root: str) -> str:
     return named_jobs(spark, job_id).selectExpr(folder).first()[0]
 
 
-def _write_dataset(spark: SparkSession, job_id: str, input_path: str, output_root: str) -> int:
-    try:
-        records = scan_parquet(spark, input_path)
-    except (PySparkException, Py4JJavaError):
-        # Reading file by file either copes with what Spark's reader refused, or says which file is at fault.
-        return convert_folder(spark, job_id, input_path, output_root).record_count
-    return write_json_lines(use_all_cores(records), output_folder(spark, job_id, output_root), output_root)
+def _start_dataset(job_id: str, input_path: str, input_key: str, log: JobLog) -> DataFrame:
+    """Record the job as RUNNING on this input, registering it if it is new. Returns it with its next `seq`."""
+    job, found = named_jobs(log.spark, job_id), describe(input_path)
+    size = found.size
+    if not found.is_file:
+        files = list_data_files(job.selectExpr(f"{text(input_path)} AS root"))
+        size = files.selectExpr("sum(size_bytes) FILTER (WHERE NOT skipped)").first()[0] or 0
+    name = posixpath.basename(input_key)
+    upload = (f"{text(name)} AS file_name", f"{text(input_key)} AS input_key", f"{size}L AS file_size")
+
+    latest = find_jobs(log.events(), job_id).selectExpr("max(seq)").first()[0]
+    seq = 2 if latest is None else latest + 1
+    started = job.selectExpr("*", f"{seq}L AS seq")
+    writes = as_events(mark(started, f"'{RUNNING}'", None, f"{text(new_run_id())} AS run_id", *upload))
+    if latest is None:
+        registered = job.selectExpr("*", f"'{PENDING}' AS status", "now() AS created_at", *upload)
+        writes = registration_events(registered).union(writes).coalesce(1)
+    log.append(writes)
+    return job.selectExpr("*", f"{seq + 1}L AS seq")
+
+
+def _write_dataset(spark: SparkSession, job_id: str, input_path: str, output_root: str) -> tuple[int, int]:
+    """Returns the numbers of records written and of files skipped."""
+    slices = slices_of(input_path) if describe(input_path).is_file and spark_can_open(input_path) else [{}]
+    if slices[0].get("reader", ONLY_ARROW) == ONLY_ARROW:
+        converted = convert_folder(spark, job_id, input_path, output_root)
+        return converted.record_count, converted.skipped_files
+    file = scan_files(spark, [input_path], StructType.fromJson(json.loads(slices[0]["schema"])))
+    records = in_stretches(file, slices[0]["file_records"], sum(piece["group_count"] for piece in slices))
+    return write_json_lines(records, output_folder(spark, job_id, output_root), output_root), 0

@@ -9,17 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from parqline.functions.display import preview_text
-from parqline.functions.keys import download_name, parent_folder, relative_path, safe_name, storage_path
+from parqline.functions.keys import download_name, is_visible, parent_folder, relative_path, safe_name, storage_path
 from parqline.functions.sql import named, text
 from parqline.model import HAS_OUTPUT_KEY, OFFERS_OUTPUT
 from parqline.operators.ordered import running_sum, scan
-from parqline.operators.outputs import IS_PART, objects_of_jobs, resolve_outputs
+from parqline.operators.outputs import IS_PART, NO_FILES_ERROR, NO_OUTPUT_ERROR, objects_of_jobs, resolve_outputs
 from parqline.operators.skew import lookup_join, stored_if_large
 from parqline.scratch import materialize, scratch_path
 from parqline.sources.folders import exists, qualify
 from parqline.sources.line_files import (
     BLOCK_BYTES,
     concatenate_files,
+    count_lines,
     cut_into_blocks,
     read_heads,
     read_lines,
@@ -40,8 +41,8 @@ def list_outputs(jobs: DataFrame, output_root: str) -> DataFrame:
 
 def count_output_lines(jobs: DataFrame, output_root: str) -> DataFrame:
     """Add `lines_written`, the lines that really lie in each job's folder; null for a job without one."""
-    blocks = summarize_blocks(cut_into_blocks(_list_folders(jobs, output_root).where(IS_PART)))
-    found = blocks.groupBy("output_key").agg(*named(lines="sum(line_count)"))
+    parts = count_lines(_list_folders(jobs, output_root).where(IS_PART))
+    found = parts.groupBy("output_key").agg(*named(lines="sum(line_count)"))
     return jobs.join(found, "output_key", "left").selectExpr(
         *jobs.columns, f"CASE WHEN {HAS_OUTPUT_KEY} THEN coalesce(lines, 0) END AS lines_written"
     )
@@ -91,6 +92,25 @@ def spool_text(lines: DataFrame) -> DataFrame:
     return write_line_files(placed, scratch_path(lines.sparkSession, "spool")).drop("file")
 
 
+def lines_on_offer(jobs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Of text held as rows with an `object_key`, those that `export_outputs` would hand over for these jobs."""
+    files = lines.select("object_key").distinct().where(is_visible("object_key"))
+    parts = objects_of_jobs(jobs.where(OFFERS_OUTPUT).select("output_key").distinct(), files)
+    return lookup_join(lines, materialize(parts.select("object_key"), "offered-parts"), ["object_key"], "left_semi")
+
+
+def download_outputs(job_ids: DataFrame, jobs: DataFrame, output_root: str, destination: str) -> DataFrame:
+    """Hand over the whole output of each distinct `job_id` as one file, as `export_outputs` does.
+
+    The job's status is ignored, so the output of an earlier run stays available. A job that has none
+    gets an `error` in place of a file.
+    """
+    asked = materialize(job_ids.select("job_id").distinct().join(jobs, "job_id", "left"), "asked")
+    files = _export(asked.where(HAS_OUTPUT_KEY), whole_files(list_outputs(asked, output_root)), destination)
+    error = f"CASE WHEN path IS NULL THEN if({HAS_OUTPUT_KEY}, '{NO_FILES_ERROR}', '{NO_OUTPUT_ERROR}') END AS error"
+    return asked.select("job_id", "output_key").join(files, "job_id", "left").selectExpr(*files.columns, error)
+
+
 def export_outputs(jobs: DataFrame, pieces: DataFrame, destination: str, first_part_only: bool = False) -> DataFrame:
     """Write each COMPLETED job's output as the one file `<destination>/<job id>/<download name>`.
 
@@ -98,8 +118,12 @@ def export_outputs(jobs: DataFrame, pieces: DataFrame, destination: str, first_p
     exported side by side, but a single file has a single writer: a consumer of a very large output
     is better served by its parts. Returns a row per file, with its `path`, counts and `sha256`.
     """
+    return _export(jobs.where(OFFERS_OUTPUT), pieces, destination, first_part_only)
+
+
+def _export(jobs: DataFrame, pieces: DataFrame, destination: str, first_part_only: bool = False) -> DataFrame:
     destination = qualify(jobs.sparkSession, destination)
-    offered = jobs.where(OFFERS_OUTPUT).selectExpr(
+    offered = jobs.selectExpr(
         "job_id",
         "output_key",
         "record_count",

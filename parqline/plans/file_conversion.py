@@ -1,32 +1,49 @@
 """Converting many uploads at once, file by file.
 
 1. Tasks list the uploads and read their footers. That gives one row per slice of a file.
-2. For each distinct schema, tasks read the slices, the JVM encodes the records, and each slice
-   becomes one staged part. Only the list of slices is shuffled, never a record.
-3. The uploads whose parts all succeeded have them moved into place. The others keep what they had.
-
-`uploads` has a `job_id` and, in `root`, the path of that job's file or folder.
+2. Spark's Parquet source reads the files, one scan per schema and several scans at once, and the JVM
+   encodes their records into staged parts. A file counts as done if it gave as many lines as its
+   footer promises.
+3. PyArrow reads what is left: files with names or types that Spark refuses, and damaged ones, of which
+   it says what is wrong. The JVM encodes these records too, so the text does not depend on the reader.
+4. The uploads whose parts all succeeded have them moved into place. The others keep what they had.
+
+No record is shuffled. `uploads` has a `job_id` and, in `root`, the path of that job's file or folder.
 """
 
 import json
+import logging
 import math
+import uuid
+from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parqline.functions.json_encoding import to_json, with_text_keys
-from parqline.functions.keys import last_segment, output_key, storage_path
+from parqline.functions.json_encoding import REPEATED_KEY_POLICY, to_json, with_json_keys
+from parqline.functions.keys import output_key, relative_path, storage_path
 from parqline.functions.sql import named
-from parqline.scratch import materialize
-from parqline.session import task_slots
-from parqline.sources.line_files import write_line_files
+from parqline.scratch import materialize, scratch_path
+from parqline.session import session_setting, task_slots
+from parqline.sources.line_files import line_file_writes, write_line_files
+from parqline.sources.parquet import literal_path, scan_files
 from parqline.sources.parquet_files import list_data_files, read_slices, slice_files
+from parqline.sources.parquet_layout import ONLY_ARROW, ONLY_SPARK
 from parqline.sources.publish import replace_folders, staging_folder
+from parqline.sources.scans import decoded, is_ordinary_path, path_batches, path_in_store, store_side_by_side
 
 # Each schema needs an encoder of its own. This many share one Spark job.
-SCHEMAS_PER_JOB = 32
+SCHEMAS_PER_JOB = 8
+
+# A part lies at `path`, and holds the records of the file `source` from `position` on.
+_PART_FIELDS = "job_id string, source string, position bigint, path string, line_count bigint, read_error string"
+
+_log = logging.getLogger(__name__)
 
 
 def slice_uploads(uploads: DataFrame) -> DataFrame:
@@ -35,13 +52,21 @@ def slice_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def convert_slices(uploads: DataFrame, slices: DataFrame, output_root: str, run_id: str) -> DataFrame:
-    """Write and publish the parts. Returns each `job_id` with its `failure`, `error_message` and `record_count`."""
-    with staging_folder(uploads.sparkSession, output_root) as staging:
-        parts = _stage_parts(_with_part_files(slices, run_id), staging)
+    """Write and publish the parts. Returns each `job_id` with its `failure`, `error_message` and `record_count`.
+
+    `skipped_files` counts the Parquet files in an upload's hidden folders. They are named beside its
+    output, under `skipped_files/<run_id>`.
+    """
+    spark = uploads.sparkSession
+    with staging_folder(spark, output_root) as staging, session_setting(spark, *REPEATED_KEY_POLICY):
+        parts = _stage_parts(slices, staging)
         results = materialize(_results_per_job(uploads, slices, parts, output_root), "results")
         succeeded = results.where("failure IS NULL")
-        arrivals = succeeded.join(parts, "job_id", "left").select("folder", "path", *named(name=last_segment("path")))
+        # Names sort by a part's place in its file, so a file's records keep their order.
+        name = f"format_string('{run_id}-%s-part-%016d.json', md5(source), position)"
+        arrivals = succeeded.join(parts, "job_id", "left").select("folder", "path", *named(name=name))
         refusals = replace_folders(succeeded.select("folder"), arrivals, output_root)
+    _report_skipped(slices.where("skipped"), output_root, run_id)
 
     refused = refusals.groupBy("folder").agg(*named(refusal="min(publish_error)"))
     return results.join(refused, "folder", "left").selectExpr(
@@ -49,54 +74,121 @@ def convert_slices(uploads: DataFrame, slices: DataFrame, output_root: str, run_
         "if(refusal IS NULL, failure, 'unwritable') AS failure",
         "coalesce(refusal, error_message) AS error_message",
         "record_count",
+        "skipped_files",
     )
 
 
-def _with_part_files(slices: DataFrame, run_id: str) -> DataFrame:
-    """Add each slice's `file` in the staging folder.
+def _stage_parts(slices: DataFrame, staging: str) -> DataFrame:
+    """Write the files of the uploads whose footers are all sound, and return a row of `_PART_FIELDS` per part."""
+    readable = slices.where("file_records > 0").join(slices.where("read_error IS NOT NULL"), "job_id", "left_anti")
+    shares_a_scan = f"reader != '{ONLY_ARROW}' AND NOT repeated AND {is_ordinary_path('path')}"
+    parts, left = _read_with_spark(readable, f"if({shares_a_scan}, schema_id, NULL)", staging)
+    if left.isEmpty():
+        return parts
+
+    parts = parts.unionByName(_read_with_arrow(left.where(f"reader != '{ONLY_SPARK}' AND records > 0"), staging))
+    if not (unread := left.where(f"reader = '{ONLY_SPARK}'")).isEmpty():
+        # These have no other reader, so each gets a scan that no other file can fail.
+        alone, failed = _read_with_spark(unread, "concat(job_id, ' ', path)", staging, scans_per_job=1)
+        error = "concat('Only Spark reads the VARIANT or interval columns of ', path, ', and it refuses the file')"
+        errors = failed.selectExpr("job_id", f"{error} AS read_error")
+        parts = parts.unionByName(alone).unionByName(errors, allowMissingColumns=True)
+    return parts
+
 
-    Names sort by the slice's place in its file, so an upload's records keep their order. They are
-    spread over subfolders because some file systems limit the size of one.
+def _read_with_spark(
+    slices: DataFrame, scan: str, staging: str, scans_per_job: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Convert together the files for which the expression `scan` is equal, unless it is null.
+
+    Returns the parts of the files that came out whole, and the slices of all others.
     """
-    source = "md5(concat(job_id, ' ', path))"
-    file = f"format_string('%s/{run_id}-%s-part-%06d.json', left({source}, 2), {source}, first_group)"
-    return slices.selectExpr("*", f"{file} AS file")
+    spark, slices = slices.sparkSession, slices.selectExpr("*", f"{scan} AS scan", f"{path_in_store('path')} AS place")
+
+    def convert(scans: Sequence[tuple], reports: str) -> None:
+        try:
+            lines = reduce(DataFrame.union, (_scan_lines(spark, *labels, paths) for labels, paths in scans))
+            line_file_writes(lines, staging).write.parquet(reports)
+        except (PySparkException, Py4JJavaError) as error:
+            _log.warning("A scan failed, and its files will be read one by one: %.300s", error)
+
+    scans = path_batches(slices.where("scan IS NOT NULL AND first_group = 0"), "scan", "schema")
+    fields = "file string, scan string, url string, path string, line_count bigint"
+    written = store_side_by_side(spark, fields, batched(scans, scans_per_job or SCHEMAS_PER_JOB), convert)
+    files = written.groupBy(*named(origin="substring_index(file, '@', 1)")).agg(
+        *named(
+            scan="max(scan)",
+            place=path_in_store(decoded("max(url)")),
+            file_records="sum(line_count)",
+            parts="collect_list(struct(bigint(substring_index(file, '@', -1)) AS position, path, line_count))",
+        )
+    )
+    checked = materialize(slices.join(files.drop("origin"), ["scan", "place", "file_records"], "left"), "checked")
+    parts = checked.where("first_group = 0").selectExpr("job_id", "path AS source", "inline(parts)")
+    others = checked.where("parts IS NULL").drop("scan", "place", "parts")
+    return parts.selectExpr("*", "string(NULL) AS read_error"), others
+
+
+def _scan_lines(spark: SparkSession, scan: str, schema: str, paths: Sequence[str]) -> DataFrame:
+    """The JSON lines of files that have one schema. Each split gets a part, and a file's first line has its labels."""
+    rows = scan_files(spark, paths, StructType.fromJson(json.loads(schema)), skip_damaged=True)
+    records = rows.select(F.expr("struct(*) AS record"), rows.metadataColumn("_metadata").alias("at"), F.lit(scan))
+    return with_json_keys(records.toDF("record", "at", "scan"), "record").selectExpr(
+        f"concat('{uuid.uuid4().hex}/', hex(xxhash64(at.file_path)), '@', at.file_block_start) AS file",
+        "if(at.row_index = 0, scan, NULL) AS scan",
+        "if(at.row_index = 0, at.file_path, NULL) AS url",
+        f"{to_json('record')} AS line",
+    )
 
 
-def _stage_parts(slices: DataFrame, staging: str) -> DataFrame:
-    """Write the slices of the uploads whose footers are all sound, and return a row per part."""
-    filled = slices.where("records > 0")
-    readable = filled.join(slices.where("read_error IS NOT NULL"), "job_id", "left_anti")
-    layouts = filled.groupBy("schema_id").agg(*named(schema="first(schema)", slices="count(1)", load="sum(load)"))
-    parts = slices.limit(0).selectExpr("job_id", "path", "records AS line_count", "read_error")
-    for some in batched(layouts.toLocalIterator(), SCHEMAS_PER_JOB):
-        lines = reduce(DataFrame.union, (_encode(readable, layout) for layout in some))
-        parts = parts.union(write_line_files(lines, staging).select(*parts.columns))
-    return parts
+def _read_with_arrow(slices: DataFrame, staging: str) -> DataFrame:
+    """Convert each slice to a part. One that cannot be read to its end has a `read_error`."""
+    spark, by_schema = slices.sparkSession, scratch_path(slices.sparkSession, "slices")
+    slices.write.parquet(by_schema, partitionBy="schema_id")
+
+    def lines_of(layout: Row) -> DataFrame:
+        folder = literal_path(f"{by_schema}/schema_id={layout.schema_id}")
+        return _slice_lines(spark.read.schema(slices.schema).parquet(folder), layout)
+
+    def convert(layouts: Sequence[Row], reports: str) -> None:
+        line_file_writes(reduce(DataFrame.union, map(lines_of, layouts)), staging).write.parquet(reports)
 
+    layouts = slices.groupBy("schema_id").agg(*named(schema="first(schema)", slices="count(1)", load="sum(load)"))
+    return store_side_by_side(spark, _PART_FIELDS, batched(layouts.toLocalIterator(), SCHEMAS_PER_JOB), convert)
 
-def _encode(slices: DataFrame, layout: Row) -> DataFrame:
-    """The JSON lines of all slices that have one schema, with about one full slice per task."""
-    record_type = StructType.fromJson(json.loads(layout.schema))
+
+def _slice_lines(slices: DataFrame, layout: Row) -> DataFrame:
+    """The JSON lines of slices that have one schema, with about one full slice per task.
+
+    The parts are spread over subfolders, because some file systems limit the size of one.
+    """
     tasks = min(layout.slices, max(task_slots(slices.sparkSession), math.ceil(layout.load)))
-    shared_out = slices.where(f"schema_id = '{layout.schema_id}'").repartition(tasks)
-    records = read_slices(shared_out, record_type, labels=["job_id", "file"])
-    # An upload's column names are untrusted, and so are kept out of SQL text.
-    encodable = records.withColumn("record", records["record"].cast(with_text_keys(record_type)))
-    return encodable.selectExpr("job_id", "file", "read_error", f"{to_json('record')} AS line")
+    file = "overlay(md5(concat_ws(' ', job_id, path, first_group)), '/', 3, 0) AS file"
+    labelled = slices.repartition(tasks).selectExpr("*", "path AS source", "bigint(first_group) AS position", file)
+    labels = ["job_id", "source", "position", "file"]
+    records = read_slices(labelled, StructType.fromJson(json.loads(layout.schema)), labels)
+    return with_json_keys(records, "record").selectExpr(*labels, "read_error", f"{to_json('record')} AS line")
 
 
 def _results_per_job(uploads: DataFrame, slices: DataFrame, parts: DataFrame, output_root: str) -> DataFrame:
     """A job's count is that of its parts. It is 0 if it has files but no parts, and null without files."""
-    footers = slices.selectExpr("job_id", "path", "0L AS line_count", "read_error")
-    reports = uploads.unionByName(parts.union(footers), allowMissingColumns=True)
+    footers = slices.selectExpr("job_id", "if(skipped, NULL, 0L) AS line_count", "read_error", "skipped")
+    reports = uploads.unionByName(parts, allowMissingColumns=True).unionByName(footers, allowMissingColumns=True)
     totals = reports.groupBy("job_id").agg(
-        *named(root="min(root)", error="min(read_error)", record_count="sum(line_count)")
+        *named(root="min(root)", error="min(read_error)", record_count="sum(line_count)", skips="count_if(skipped)")
     )
     return totals.selectExpr(
         "job_id",
         "CASE WHEN record_count IS NULL THEN 'missing_input' WHEN error IS NOT NULL THEN 'unreadable' END AS failure",
         "if(record_count IS NULL, concat('No file at the input path: ', root), error) AS error_message",
         "record_count",
+        "skips AS skipped_files",
         f"{storage_path(output_root, output_key('job_id'))} AS folder",
     )
+
+
+def _report_skipped(files: DataFrame, output_root: str, run_id: str) -> None:
+    if not files.isEmpty():
+        key = f"concat('output/', job_id, '/skipped_files/{run_id}/part-', spark_partition_id(), '.json') AS key"
+        lines = files.sortWithinPartitions("job_id").selectExpr(key, f"{to_json('struct(path)')} AS line")
+        write_line_files(lines.selectExpr(f"{relative_path('key')} AS file", "line"), output_root)

@@ -10,11 +10,16 @@ from parqline.sources.listing import list_objects
 from parqline.sources.parquet_files import file_columns, list_data_files, slice_files
 
 
-def landing_manifest(spark: SparkSession, landing: str) -> DataFrame:
-    """Every file under `landing`, hidden and empty ones too, with its size and whether its name is accepted."""
+def landing_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The listing of `landing`, hidden and empty files too. A folder that does not exist is an error."""
     if not exists(spark, qualify(spark, landing)):
         raise FileNotFoundError(f"There is no landing folder {landing}")
-    return file_manifest(list_objects(spark, landing))
+    return list_objects(spark, landing)
+
+
+def landing_manifest(spark: SparkSession, landing: str) -> DataFrame:
+    """Every file under `landing`, with its size and whether its name is accepted."""
+    return file_manifest(landing_files(spark, landing))
 
 
 def compare_upload_schemas(uploads: DataFrame) -> DataFrame:

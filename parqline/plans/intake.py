@@ -1,18 +1,24 @@
-"""Taking files in: registering them, starting their jobs, and the whole flow from a landing folder."""
+"""Taking files in: registering and storing them, starting their jobs, and the whole flow from a landing folder."""
 
-from datetime import datetime
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parqline.functions.sql import instant
-from parqline.model import OFFERS_OUTPUT
+from parqline.functions.keys import is_parquet_name, last_segment, storage_path
+from parqline.functions.sql import named
+from parqline.model import JOB_ATTRIBUTES, OFFERS_OUTPUT
+from parqline.operators.job_views import UNKNOWN_JOB_ERROR
 from parqline.operators.job_writes import issue_jobs, registration_events, screen_uploads, start_writes
+from parqline.operators.skew import lookup_join
 from parqline.plans.conversion import convert_unfinished
 from parqline.plans.delivery import export_outputs, list_outputs, whole_files
-from parqline.plans.inspection import landing_manifest
+from parqline.plans.inspection import landing_files
 from parqline.scratch import materialize
 from parqline.sources.batch_table import BatchTable
+from parqline.sources.folders import qualify
 from parqline.sources.job_log import JobLog
+from parqline.sources.storage import copy_file
+from parqline.sources.tasks import map_files, share_out
 
 REJECTED = "REJECTED"
 
@@ -29,48 +35,90 @@ def register_uploads(calls: DataFrame, log: JobLog) -> DataFrame:
     )
 
 
+def store_uploads(files: DataFrame, input_root: str, log: JobLog) -> DataFrame:
+    """Copy the file at `source` to the input key of its registered `job_id`, for one row per job.
+
+    A file appears whole or not at all, and replaces an earlier upload. The job's record is not changed.
+    Returns each `job_id` with its `input_key` and `size_bytes`, or with an `error`.
+    """
+
+    def store(file: dict) -> Iterator[dict]:
+        try:
+            yield file if file["error"] else {**file, "size_bytes": copy_file(file["source"], file["target"])}
+        except OSError as error:
+            yield {**file, "error": str(error)}
+
+    target = storage_path(qualify(log.spark, input_root), "input_key")
+    known = files.select("job_id", "source").join(log.jobs(among=files).select("job_id", "input_key"), "job_id", "left")
+    copies = known.select("*", *named(target=target, error=f"if(input_key IS NULL, {UNKNOWN_JOB_ERROR}, NULL)"))
+    fields = "job_id string, input_key string, size_bytes bigint, error string"
+    return materialize(map_files(share_out(copies, "job_id"), store, fields), "uploads")
+
+
 def start_jobs(calls: DataFrame, log: JobLog) -> DataFrame:
     """Set the called jobs to RUNNING. Returns each as now stored, with `previous_status` and `starts`.
 
     A start clears nothing, and an id that the log has never seen is inserted.
     """
-    earlier = log.jobs(among=calls).selectExpr("job_id", "status AS previous_status")
-    writes = materialize(start_writes(calls).join(earlier, "job_id", "left"), "starts")
-    log.record(writes)
-    return log.jobs(among=writes).join(writes.select("job_id", "previous_status", "starts"), "job_id")
+    writes = materialize(log.with_next_seq(start_writes(calls), *JOB_ATTRIBUTES), "starts")
+    log.append(writes)
+    written = set(writes.columns)
+    record = (f"coalesce({name if name in written else 'NULL'}, stored_{name}) AS {name}" for name in JOB_ATTRIBUTES)
+    return writes.selectExpr("job_id", *record, "stored_status AS previous_status", "starts")
+
 
+def scan_landing(spark: SparkSession, landing: str, work_root: str) -> DataFrame:
+    """Run a new job for every file under `landing` that is new or has been written again since the last scan.
 
-def process_landing(spark: SparkSession, landing: str, work_root: str, now: datetime | None = None) -> DataFrame:
-    """Register, convert and export every file under `landing`, and report on each.
+    Files are converted where they lie. `work_root` gets the job log in `jobs` and the parts in `output`.
+    A job's creation time is its file's modification time, so the log alone says which versions of a file
+    are known. Earlier jobs and their outputs stay as they are, also when their file is gone.
 
-    Files are converted where they lie. `work_root` gets the job log in `jobs`, the parts in `output`
-    and one JSON file per completed job in `downloads`. Running this again, after a stop or because
-    more files have landed, registers, converts and exports nothing twice.
+    Returns every job, with `is_latest` for the newest of each file and `is_landed` if the folder still
+    holds the file in that version, and a REJECTED row without a job for each file of a refused name.
     """
-    log = JobLog(spark, f"{work_root}/jobs")
-    files = landing_manifest(spark, landing)
-    arrivals = files.join(log.events().selectExpr("input_key AS path"), "path", "left_anti")
-    calls = arrivals.selectExpr("*", f"{instant(now)} AS requested_at")
-    log.append(registration_events(issue_jobs(screen_uploads(calls), input_key="path")))
+    log, version = JobLog(spark, f"{work_root}/jobs"), ["input_key", "file_size", "created_at"]
+    files = landing_files(spark, landing).selectExpr(
+        "object_key AS input_key",
+        "size_bytes AS file_size",
+        "modified_at AS created_at",
+        f"{last_segment('object_key')} AS file_name",
+        "true AS is_landed",
+    )
+    arrivals = files.join(log.events(), version, "left_anti")
+    calls = arrivals.selectExpr("input_key AS path", "file_name", "file_size", "created_at AS requested_at")
+    registrations = materialize(registration_events(issue_jobs(screen_uploads(calls), input_key="path")), "arrivals")
+    if not registrations.isEmpty():
+        log.append(registrations)
 
     convert_unfinished(landing, work_root, log)
 
-    jobs = log.jobs()
-    exports = _export_new_outputs(jobs, work_root)
-    return (
-        files.selectExpr("path AS input_key", "file_name")
-        .join(jobs.drop("file_name").join(exports, "job_id", "left"), "input_key", "left")
-        .selectExpr(
-            "input_key",
-            "file_name",
-            "job_id",
-            f"coalesce(status, '{REJECTED}') AS status",
-            "record_count",
-            "download_name",
-            "line_count AS exported_lines",
-            "path AS download_path",
-            "error_message",
-        )
+    jobs = materialize(log.jobs().join(files.drop("file_name"), version, "left").fillna(False, ["is_landed"]), "jobs")
+    newest = jobs.groupBy("input_key").agg(*named(newest="max(struct(is_landed, created_at, job_id)).job_id"))
+    ranked = lookup_join(jobs, newest, ["input_key"], "left")
+    refused = files.where(f"NOT {is_parquet_name('file_name')}")
+    return ranked.selectExpr("job_id", *JOB_ATTRIBUTES, "is_landed", "job_id = newest AS is_latest").unionByName(
+        refused.selectExpr("*", f"'{REJECTED}' AS status", "true AS is_latest"), allowMissingColumns=True
+    )
+
+
+def process_landing(spark: SparkSession, landing: str, work_root: str) -> DataFrame:
+    """`scan_landing`, then export each completed job to `downloads` in `work_root`, and report on each landed file.
+
+    Running this again, after a stop or because the folder has changed, does nothing twice.
+    """
+    jobs = scan_landing(spark, landing, work_root)
+    landed = jobs.where("is_landed AND is_latest")
+    return landed.join(_export_new_outputs(jobs, work_root), "job_id", "left").selectExpr(
+        "input_key",
+        "file_name",
+        "job_id",
+        "status",
+        "record_count",
+        "download_name",
+        "line_count AS exported_lines",
+        "path AS download_path",
+        "error_message",
     )
 
 

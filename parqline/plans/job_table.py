@@ -22,14 +22,14 @@ class JobTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, _SCHEMA, keys=["job_id"])
+        self._table = BatchTable(spark, path, _SCHEMA, keys=["job_id"], bucket_by="job_id")
 
     def import_jobs(self, jobs: DataFrame) -> None:
         """Add job records from before the log began. Any write is newer than these."""
         self._merge(jobs.selectExpr("job_id", "true AS imported", *JOB_ATTRIBUTES))
 
     def merge(self, events: DataFrame) -> None:
-        """Apply a batch of writes. Only the jobs that it touches are written."""
+        """Apply a batch of writes. Only the buckets that it touches are read, and only its jobs are written."""
         stamps = (f"CASE WHEN {name} IS NOT NULL THEN seq END AS {name}_seq" for name in JOB_ATTRIBUTES)
         self._merge(events.selectExpr("job_id", "false AS imported", *JOB_ATTRIBUTES, *stamps))
 

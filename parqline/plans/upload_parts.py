@@ -4,16 +4,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from parqline.functions.json_encoding import cast_map_keys, json_line, with_text_keys
+from parqline.functions.json_encoding import cast_map_keys, with_json_line, with_text_keys
 from parqline.functions.json_parsing import parse_object
 from parqline.functions.keys import is_visible, safe_name
 from parqline.functions.sql import computed_once, named, text
 from parqline.operators.ordered import running_count, scan_apart
 from parqline.operators.payloads import compare_records, packed_payloads
-from parqline.sources.folders import qualify
-from parqline.sources.line_files import cut_into_blocks, read_lines, summarize_blocks, write_line_files
+from parqline.operators.skew import lookup_join
+from parqline.scratch import materialize
+from parqline.sources.folders import exists, qualify
+from parqline.sources.line_files import cut_into_blocks, summarize_blocks, write_line_files
 from parqline.sources.listing import list_under, require_listed
+from parqline.sources.parquet import literal_path
 from parqline.sources.publish import write_folders
+from parqline.sources.scans import decoded, few_listing_tasks
 
 RECORDS_PER_PART = 250_000
 
@@ -46,10 +50,10 @@ def add_sized_parts(
 
     opens_part = f"(_place - 1) % {records_per_part} = 0"
     file = f"format_string('%s/%s-%012d.json', {safe_name('input_key')}, {text(prefix)}, {part_no})"
-    lines = ordered.selectExpr(
+    lines = with_json_line(ordered, (name for name in records.columns if name != "input_key")).selectExpr(
         f"CASE WHEN {opens_part} THEN {file} END AS file",
         f"CASE WHEN {opens_part} THEN input_key END AS input_key",
-        f"{json_line(name for name in records.columns if name != 'input_key')} AS line",
+        "line",
     )
     return write_line_files(lines, qualify(records.sparkSession, root))
 
@@ -72,8 +76,16 @@ def describe_parts(uploads: DataFrame, root: str) -> DataFrame:
 
 
 def read_parts(uploads: DataFrame, root: str) -> DataFrame:
-    """Every `line` in the folder of each `input_key`, unparsed."""
-    return read_lines(_blocks(uploads, root), ["input_key"]).select("input_key", "line")
+    """Every `line` in the folder of each `input_key`, unparsed. Their names are ones that Spark's source takes."""
+    spark = uploads.sparkSession
+    root = qualify(spark, root)
+    roots = [literal_path(root)] if exists(spark, root) else []
+    with few_listing_tasks(spark):
+        files = spark.read.text(roots, lineSep="\n", recursiveFileLookup=True)
+    folder = decoded("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
+    lines = files.selectExpr(f"{folder} AS folder", "value AS line")
+    keys = uploads.select("input_key").distinct().selectExpr("*", f"{safe_name('input_key')} AS folder")
+    return lookup_join(lines, materialize(keys, "folders"), ["folder"]).select("input_key", "line")
 
 
 def verify_parts(records: DataFrame, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder that holds the service's tables as ``NAME.parquet``.
 
-Every query is a function of ``(spark, data_dir)``. The folder is only read: jobs that write do
-so in the scratch folder. A constant ending in ``_SQL`` beside a query states the same result in
-DuckDB's SQL, as an independent definition for the tests.
+Every query is a function of ``(spark, data_dir)``. The folder is only read. A query that writes
+takes a ``destination``, without which its files are cleared when the process ends. A constant ending
+in ``_SQL`` beside a query states the same result in DuckDB's SQL, as an independent definition for the tests.
 """

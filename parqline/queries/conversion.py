@@ -7,12 +7,11 @@ from pyspark.sql.types import MapType
 from parqline.operators.payloads import encode_records
 from parqline.plans import conversion
 from parqline.plans.upload_parts import describe_parts, write_sized_parts
-from parqline.scratch import scratch_path
+from parqline.scratch import chosen_or_scratch
 from parqline.sources.job_log import JobLog
 from parqline.sources.json_lines import read_json_lines, read_text_lines, write_json_lines
 from parqline.sources.parquet import scan_parquet
 from parqline.sources.tables import load_table, table_path
-from parqline.sources.tasks import use_all_cores
 
 
 def parquet_scan(spark: SparkSession, data_dir: str, dataset: str = "lineitem") -> DataFrame:
@@ -23,12 +22,14 @@ def parquet_scan(spark: SparkSession, data_dir: str, dataset: str = "lineitem")
 PARQUET_SCAN_SQL = "SELECT * FROM lineitem"
 
 
-def convert_dataset(spark: SparkSession, data_dir: str, dataset: str = "lineitem", job_id: str = "job-1") -> DataFrame:
+def convert_dataset(
+    spark: SparkSession, data_dir: str, dataset: str = "lineitem", job_id: str = "job-1", destination: str | None = None
+) -> DataFrame:
     """Convert one dataset as one job, and show its outcome beside the lines found in its output."""
-    root = scratch_path(spark, "conversion")
+    root = chosen_or_scratch(spark, destination, "conversion")
     result = conversion.convert_dataset(job_id, table_path(data_dir, dataset), root, JobLog(spark, f"{root}/jobs"))
     lines = read_text_lines(spark, conversion.output_folder(spark, job_id, root))
-    return result.withColumn("lines_written", lines.groupBy().count().scalar())
+    return result.drop("skipped_files").withColumn("lines_written", lines.groupBy().count().scalar())
 
 
 CONVERT_DATASET_SQL = """
@@ -38,23 +39,23 @@ FROM lineitem
 """
 
 
-def _through_json_lines(records: DataFrame) -> DataFrame:
-    folder = scratch_path(records.sparkSession, "json")
-    write_json_lines(use_all_cores(records), folder)
+def _through_json_lines(records: DataFrame, destination: str | None) -> DataFrame:
+    folder = chosen_or_scratch(records.sparkSession, destination, "json")
+    write_json_lines(records, folder)
     return read_json_lines(records.sparkSession, folder, records.schema)
 
 
-def json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_sink(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write the trip records as JSON Lines and read them back, every value unchanged."""
-    return _through_json_lines(load_table(spark, data_dir, "trip_records"))
+    return _through_json_lines(load_table(spark, data_dir, "trip_records"), destination)
 
 
 JSON_SINK_SQL = "SELECT * FROM trip_records"
 
 
-def json_sink_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_sink_nested(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """The same for meter messages, with their decimals, bytes and nesting. Maps are shown as sorted entries."""
-    records = _through_json_lines(load_table(spark, data_dir, "meter_messages"))
+    records = _through_json_lines(load_table(spark, data_dir, "meter_messages"), destination)
     maps = [field.name for field in records.schema if isinstance(field.dataType, MapType)]
     return records.withColumns({name: F.sort_array(F.map_entries(name)) for name in maps})
 
@@ -64,9 +65,11 @@ SELECT * REPLACE (list_sort(map_entries(tags)) AS tags, list_sort(map_entries(fa
 """
 
 
-def json_sink_sized_parts(spark: SparkSession, data_dir: str, records_per_part: int = 1000) -> DataFrame:
+def json_sink_sized_parts(
+    spark: SparkSession, data_dir: str, records_per_part: int = 1000, destination: str | None = None
+) -> DataFrame:
     """Write each upload as numbered parts of bounded size that keep its order, and show what each holds."""
-    root = scratch_path(spark, "parts")
+    root = chosen_or_scratch(spark, destination, "parts")
     return describe_parts(write_sized_parts(load_table(spark, data_dir, "trip_records"), root, records_per_part), root)
 
 

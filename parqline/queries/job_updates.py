@@ -1,6 +1,6 @@
-"""Changes to the job store. Those that store something work on a copy in the scratch folder."""
+"""Changes to the job store. Those that change the log work on a copy of it, in `destination` or in scratch."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from parqline.operators import job_writes
 from parqline.plans import intake, maintenance
 from parqline.plans.job_table import JobTable
 from parqline.plans.loading import import_job_items
+from parqline.plans.retention import Retention
 from parqline.queries.jobs import (
     JOB_INPUT_RESOLVE_SQL,
     JOB_STATE_SQL,
@@ -18,26 +19,38 @@ from parqline.queries.jobs import (
     job_input_resolve,
 )
 from parqline.queries.uploads import RECORD_COUNT_SQL, record_count
-from parqline.scratch import scratch_path
+from parqline.scratch import chosen_or_scratch, materialize, scratch_path
 from parqline.sources.job_log import JobLog
 from parqline.sources.tables import load_table
 from parqline.sources.tasks import use_all_cores
 from parqline.streaming.backfill import write_instalments
 
+RETENTION_CUTOFF = datetime(2025, 3, 30, tzinfo=UTC)
 
-def _copy_of_log(spark: SparkSession, data_dir: str) -> JobLog:
-    return JobLog.from_events(load_table(spark, data_dir, "job_events"), scratch_path(spark, "log"))
+NEXT_SEQ_SQL = "(SELECT coalesce(max(seq), 0) + 1 FROM job_events WHERE job_events.job_id = marked.job_id)"
 
 
-def job_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def _copy_of_log(spark: SparkSession, data_dir: str, destination: str | None) -> JobLog:
+    return JobLog.from_events(load_table(spark, data_dir, "job_events"), chosen_or_scratch(spark, destination, "log"))
+
+
+def _stored(writes: DataFrame, log: JobLog) -> DataFrame:
+    """Add one write per job to the log, and read those writes back from it."""
+    numbered = materialize(log.with_next_seq(writes), "writes")
+    log.append(numbered)
+    return log.events().join(numbered, ["job_id", "seq"], "left_semi").select(*numbered.columns)
+
+
+def job_register(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Check every upload call and register the accepted ones as new PENDING jobs."""
-    log = JobLog(spark, scratch_path(spark, "log"))
+    log = JobLog(spark, chosen_or_scratch(spark, destination, "log"))
     return intake.register_uploads(load_table(spark, data_dir, "upload_requests"), log)
 
 
-def job_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_start(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Apply the start calls to the job store, and show the started jobs as stored afterwards."""
-    started = intake.start_jobs(load_table(spark, data_dir, "start_requests"), _copy_of_log(spark, data_dir))
+    calls = load_table(spark, data_dir, "start_requests")
+    started = intake.start_jobs(calls, _copy_of_log(spark, data_dir, destination))
     kept = ("file_name", "output_key", "error_message", "record_count")
     return started.select("job_id", "status", "previous_status", "updated_at", "run_id", "starts", *kept)
 
@@ -55,46 +68,57 @@ FROM ({MERGED_START_CALLS_SQL}) calls LEFT JOIN ({JOB_STATE_SQL}) jobs USING (jo
 """
 
 
-def job_mark_running(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The RUNNING write for every job that was called to start."""
-    return job_writes.mark_running(job_writes.start_writes(load_table(spark, data_dir, "start_requests")), now)
+def job_mark_running(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, destination: str | None = None
+) -> DataFrame:
+    """Store the RUNNING write of every job that was called to start."""
+    runs = job_writes.start_writes(load_table(spark, data_dir, "start_requests"))
+    return _stored(job_writes.mark_running(runs, now), _copy_of_log(spark, data_dir, destination))
 
 
 JOB_MARK_RUNNING_SQL = f"""
-SELECT job_id, {SNAPSHOT_TIME_SQL} AS event_at, 'RUNNING' AS status, {SNAPSHOT_TIME_SQL} AS updated_at, run_id
-FROM ({MERGED_START_CALLS_SQL})
+SELECT job_id, {SNAPSHOT_TIME_SQL} AS event_at, 'RUNNING' AS status, {SNAPSHOT_TIME_SQL} AS updated_at, run_id,
+       {NEXT_SEQ_SQL} AS seq
+FROM ({MERGED_START_CALLS_SQL}) marked
 """
 
 
-def job_mark_completed(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The COMPLETED write, with output key and count, for every called job whose upload is readable."""
+def job_mark_completed(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, destination: str | None = None
+) -> DataFrame:
+    """Store the COMPLETED write, with output key and count, of every called job whose upload is readable."""
     counted = job_input_resolve(spark, data_dir).join(record_count(spark, data_dir), "input_key")
-    return job_writes.mark_completed(counted.selectExpr("*", f"{output_key('job_id')} AS output_key"), now)
+    results = counted.selectExpr("*", f"{output_key('job_id')} AS output_key")
+    return _stored(job_writes.mark_completed(results, now), _copy_of_log(spark, data_dir, destination))
 
 
 JOB_MARK_COMPLETED_SQL = f"""
 SELECT job_id, {SNAPSHOT_TIME_SQL} AS event_at, 'COMPLETED' AS status, {SNAPSHOT_TIME_SQL} AS updated_at,
-       'output/' || job_id || '/output.json' AS output_key, record_count
-FROM ({JOB_INPUT_RESOLVE_SQL}) JOIN ({RECORD_COUNT_SQL}) USING (input_key)
+       'output/' || job_id || '/output.json' AS output_key, record_count, {NEXT_SEQ_SQL} AS seq
+FROM ({JOB_INPUT_RESOLVE_SQL}) marked JOIN ({RECORD_COUNT_SQL}) USING (input_key)
 """
 
 
-def job_mark_failed(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The FAILED write, with its message, for every called job that was never registered."""
+def job_mark_failed(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, destination: str | None = None
+) -> DataFrame:
+    """Store the FAILED write, with its message, of every called job that was never registered."""
     unresolved = job_input_resolve(spark, data_dir).where("error IS NOT NULL")
-    return job_writes.mark_failed(unresolved.withColumnRenamed("error", "error_message"), now)
+    failures = unresolved.withColumnRenamed("error", "error_message")
+    return _stored(job_writes.mark_failed(failures, now), _copy_of_log(spark, data_dir, destination))
 
 
 JOB_MARK_FAILED_SQL = f"""
 SELECT job_id, {SNAPSHOT_TIME_SQL} AS event_at, 'FAILED' AS status, {SNAPSHOT_TIME_SQL} AS updated_at,
-       error AS error_message
-FROM ({JOB_INPUT_RESOLVE_SQL}) WHERE error IS NOT NULL
+       error AS error_message, {NEXT_SEQ_SQL} AS seq
+FROM ({JOB_INPUT_RESOLVE_SQL}) marked WHERE error IS NOT NULL
 """
 
 
-def job_items_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_items_import(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Load an export of the job store into a typed table, and show it together with the quarantined items."""
-    loaded = import_job_items(use_all_cores(load_table(spark, data_dir, "job_items")), scratch_path(spark, "import"))
+    items = use_all_cores(load_table(spark, data_dir, "job_items"))
+    loaded = import_job_items(items, chosen_or_scratch(spark, destination, "import"))
     malformed = loaded.quarantine.selectExpr("job_id", "true AS malformed")
     return loaded.table.selectExpr("*", "false AS malformed").unionByName(malformed, allowMissingColumns=True)
 
@@ -125,10 +149,10 @@ FROM typed
 """
 
 
-def job_table_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def job_table_upsert(spark: SparkSession, data_dir: str, batches: int = 3, destination: str | None = None) -> DataFrame:
     """Start a stored job table from the export, then merge the whole log into it batch by batch."""
     loaded = import_job_items(use_all_cores(load_table(spark, data_dir, "job_items")), scratch_path(spark, "import"))
-    table = JobTable(spark, scratch_path(spark, "job-table"))
+    table = JobTable(spark, chosen_or_scratch(spark, destination, "job-table"))
     table.import_jobs(loaded.table)
     for folder in write_instalments(load_table(spark, data_dir, "job_events"), batches):
         table.merge(JobLog(spark, folder).events())
@@ -145,10 +169,10 @@ FULL JOIN (SELECT * FROM ({JOB_ITEMS_IMPORT_SQL}) WHERE NOT malformed) imported
 """
 
 
-def job_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_log_compact(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write a new log without the repeated and wholly overwritten writes, and show it."""
     events = load_table(spark, data_dir, "job_events")
-    return maintenance.write_compacted_log(events, scratch_path(spark, "log")).events()
+    return maintenance.write_compacted_log(events, chosen_or_scratch(spark, destination, "log")).events()
 
 
 JOB_LOG_COMPACT_SQL = f"""
@@ -166,9 +190,11 @@ FROM (SELECT DISTINCT * FROM job_events) GROUP BY job_id HAVING arg_max(status,
 """
 
 
-def job_timeout_sweep(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def job_timeout_sweep(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, destination: str | None = None
+) -> DataFrame:
     """Mark as FAILED the jobs whose run passed the timeout without an outcome, and show them as stored."""
-    marked = maintenance.sweep_timeouts(_copy_of_log(spark, data_dir), now)
+    marked = maintenance.sweep_timeouts(_copy_of_log(spark, data_dir, destination), now)
     kept = ("run_id", "output_key", "record_count")
     return marked.select("job_id", "status", "updated_at", "error_message", "running_since", *kept)
 
@@ -181,9 +207,11 @@ WHERE starts > outcomes AND running_since < {SNAPSHOT_TIME_SQL} - INTERVAL 60 MI
 """
 
 
-def job_status_repair(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def job_status_repair(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, destination: str | None = None
+) -> DataFrame:
     """Restore the outcomes that a late RUNNING write hid, and show those jobs as stored."""
-    repaired = maintenance.repair_statuses(_copy_of_log(spark, data_dir), now)
+    repaired = maintenance.repair_statuses(_copy_of_log(spark, data_dir, destination), now)
     kept = ("output_key", "record_count", "error_message")
     return repaired.select("job_id", "status", "outcome_seq", "updated_at", *kept)
 
@@ -193,3 +221,35 @@ SELECT job_id, outcome AS status, outcome_seq, {SNAPSHOT_TIME_SQL} AS updated_at
        output_key, record_count, error_message
 FROM ({RUNNING_JOBS_SQL}) JOIN ({JOB_STATE_SQL}) USING (job_id) WHERE outcomes >= starts
 """
+
+
+def retention_purge(
+    spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF, destination: str | None = None
+) -> DataFrame:
+    """Archive the finished jobs that nobody has used since the cutoff, and release their files for deletion."""
+    root = chosen_or_scratch(spark, destination, "retention")
+    tables = (load_table(spark, data_dir, name) for name in ("read_requests", "input_objects", "output_objects"))
+    return Retention(spark, root).purge(_copy_of_log(spark, data_dir, f"{root}/jobs"), *tables, cutoff)
+
+
+RETENTION_PURGE_SQL = f"""
+WITH uses AS (
+    SELECT job_id, event_at AS used_at, seq FROM job_events
+    UNION ALL SELECT job_id, requested_at, NULL FROM read_requests WHERE route = 'output'
+), jobs AS (
+    SELECT *, status IN ('COMPLETED', 'FAILED') AND last_used_at < TIMESTAMPTZ '{RETENTION_CUTOFF}' AS expires
+    FROM ({JOB_STATE_SQL})
+    JOIN (SELECT job_id, max(used_at) AS last_used_at, count(DISTINCT seq) AS archived_events FROM uses GROUP BY job_id)
+    USING (job_id)
+), owned AS (
+    SELECT job_id, expires, 'input' AS store, input_key AS object_key, size_bytes
+    FROM jobs JOIN input_objects USING (input_key)
+    UNION ALL SELECT job_id, expires, 'output', object_key, size_bytes
+    FROM jobs JOIN output_objects ON starts_with(object_key, output_key || '/') WHERE output_key <> ''
+), released AS (
+    SELECT job_id, size_bytes FROM owned QUALIFY bool_and(expires) OVER (PARTITION BY store, object_key)
+)
+SELECT job_id, status, last_used_at, archived_events, count(size_bytes) AS released_objects,
+       coalesce(sum(size_bytes), 0)::DECIMAL(38, 0) AS released_bytes
+FROM jobs LEFT JOIN released USING (job_id) WHERE expires GROUP BY job_id, status, last_used_at, archived_events
+"""

@@ -8,7 +8,7 @@ from parqline.model import JOB_ATTRIBUTES
 from parqline.operators import job_views
 from parqline.operators.job_items import format_job_items
 from parqline.operators.job_state import fold_writes
-from parqline.scratch import scratch_path
+from parqline.scratch import chosen_or_scratch
 from parqline.sources.json_lines import read_text_lines, write_text_lines
 from parqline.sources.tables import load_table
 
@@ -107,9 +107,9 @@ FROM ({JOB_STATE_SQL})
 """
 
 
-def job_list_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_list_json(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish every job as the JSON object that the status service returns, and show what was published."""
-    folder = scratch_path(spark, "job-list")
+    folder = chosen_or_scratch(spark, destination, "job-list")
     write_text_lines(job_views.job_bodies(job_state(spark, data_dir)).select("body"), folder)
     return read_text_lines(spark, folder).selectExpr("get_json_object(line, '$.jobId') AS job_id", "line AS body")
 

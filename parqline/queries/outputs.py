@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parqline.model import OFFERS_OUTPUT
 from parqline.operators import outputs, traffic
 from parqline.plans import delivery
 from parqline.queries.jobs import JOB_STATE_SQL, job_state
-from parqline.scratch import scratch_path
+from parqline.scratch import chosen_or_scratch, materialize
 from parqline.sources.tables import load_table
 
 JOBS_WITH_KEY_SQL = f"SELECT * FROM ({JOB_STATE_SQL}) WHERE output_key <> ''"
@@ -68,10 +69,12 @@ FROM ({ANSWERED_OUTPUT_CALLS_SQL}) WHERE download = 'true'
 """
 
 
-def output_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def output_export(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Hand over each completed job's whole output as one file named after its input."""
-    pieces = delivery.spool_text(load_table(spark, data_dir, "output_text"))
-    return delivery.export_outputs(job_state(spark, data_dir), pieces, scratch_path(spark, "downloads")).drop("path")
+    offered = job_state(spark, data_dir).where(OFFERS_OUTPUT)
+    jobs = materialize(offered.select("job_id", "status", "file_name", "output_key", "record_count"), "jobs")
+    pieces = delivery.spool_text(delivery.lines_on_offer(jobs, load_table(spark, data_dir, "output_text")))
+    return delivery.export_outputs(jobs, pieces, chosen_or_scratch(spark, destination, "downloads")).drop("path")
 
 
 JOB_LINES_SQL = f"""
@@ -128,10 +131,12 @@ WHERE modified_at > event_at OR modified_at <= prior_at
 """
 
 
-def output_compact(spark: SparkSession, data_dir: str, target_bytes: int = 65_536) -> DataFrame:
+def output_compact(
+    spark: SparkSession, data_dir: str, target_bytes: int = 65_536, destination: str | None = None
+) -> DataFrame:
     """Merge each folder's many small parts into fewer, larger files, keeping every line and its order."""
     pieces = delivery.spool_text(load_table(spark, data_dir, "output_text"))
-    return delivery.compact_parts(pieces, scratch_path(spark, "compacted"), target_bytes)
+    return delivery.compact_parts(pieces, chosen_or_scratch(spark, destination, "compacted"), target_bytes)
 
 
 OUTPUT_COMPACT_SQL = """

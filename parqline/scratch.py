@@ -24,6 +24,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or _process_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def chosen_or_scratch(spark: SparkSession, destination: str | None, purpose: str) -> str:
+    """The folder that the caller chose for a result, or else a scratch path."""
+    return qualify(spark, destination) if destination else scratch_path(spark, purpose)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Clear the scratch paths handed out in a block as soon as it ends, for a process that runs for long."""

@@ -3,6 +3,8 @@
 | In the file                      | In Spark, and so in JSON                |
 | -------------------------------- | --------------------------------------- |
 | timestamp in nanoseconds         | ISO text with nine fraction digits      |
+| INT96 timestamp                  | ISO text with six digits, or all nine   |
+| Parquet INTERVAL                 | its months, days and milliseconds       |
 | time of day                      | ISO text with the file's own precision  |
 | unsigned integer                 | the next wider integer, or decimal(20)  |
 | duration                         | its count, in the file's own unit       |
@@ -10,7 +12,8 @@
 | decimal of more than 38 digits   | text                                    |
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -35,44 +38,61 @@ _PLAIN_CASTS = {
 }
 
 
-def spark_records(batch: pa.RecordBatch, stored_as: pq.ParquetSchema) -> pa.StructArray:
-    """The rows of a batch read from a Parquet file, as structs of types that Spark has."""
-    return _convert(batch.to_struct_array(), (leaf.physical_type for leaf in stored_as))
+def spark_records(
+    batch: pa.RecordBatch, stored_as: pq.ParquetSchema, in_nanoseconds: pa.RecordBatch | None = None
+) -> pa.StructArray:
+    """The rows of a batch read from a Parquet file, as structs of types that Spark has.
 
+    `batch` has INT96 timestamps in microseconds. To keep their other digits, give the same rows read
+    `in_nanoseconds` too. Those overflow outside a few centuries, but their last digits stay right.
+    """
+    finer_leaves = []
 
-def _convert(values: pa.Array, physical_types: Iterator[str]) -> pa.Array:
+    def note(leaf: pa.Array) -> pa.Array:
+        finer_leaves.append(leaf)
+        return leaf
+
+    if in_nanoseconds is not None:
+        _convert(in_nanoseconds.to_struct_array(), note)
+    leaves = zip_longest(stored_as, finer_leaves)
+    return _convert(batch.to_struct_array(), lambda values: _convert_leaf(values, *next(leaves)))
+
+
+def _convert(values: pa.Array, convert_leaf: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Nested values are visited in the order in which Parquet lists its leaf columns."""
     kind = values.type
     if isinstance(kind, pa.UuidType):
-        return _uuid_text(_convert(values.storage, physical_types))
+        return _uuid_text(_convert(values.storage, convert_leaf))
     if isinstance(kind, pa.BaseExtensionType):
-        return _convert(values.storage, physical_types)
+        return _convert(values.storage, convert_leaf)
     if types.is_dictionary(kind):
-        return _convert(values.dictionary_decode(), physical_types)
+        return _convert(values.dictionary_decode(), convert_leaf)
     if not types.is_nested(kind):
-        return _convert_leaf(values, next(physical_types))
+        return convert_leaf(values)
 
     if values.offset:
         values = pa.concat_arrays([values])
     nulls = values.is_null()
     if types.is_struct(kind):
-        fields = [_convert(field, physical_types) for field in values.flatten()]
+        fields = [_convert(field, convert_leaf) for field in values.flatten()]
         return pa.StructArray.from_arrays(fields, names=kind.names, mask=nulls)
     if types.is_map(kind):
-        keys, items = _convert(values.keys, physical_types), _convert(values.items, physical_types)
+        keys, items = _convert(values.keys, convert_leaf), _convert(values.items, convert_leaf)
         return pa.MapArray.from_arrays(values.offsets, keys, items, mask=nulls)
     lists = values.cast(pa.list_(kind.value_type))
-    return pa.ListArray.from_arrays(lists.offsets, _convert(lists.values, physical_types), mask=nulls)
+    return pa.ListArray.from_arrays(lists.offsets, _convert(lists.values, convert_leaf), mask=nulls)
 
 
-def _convert_leaf(values: pa.Array, physical_type: str) -> pa.Array:
+def _convert_leaf(values: pa.Array, stored_as: pq.ColumnSchema, in_nanoseconds: pa.Array | None) -> pa.Array:
     kind = values.type
     if types.is_decimal(kind) or types.is_time(kind):
         # A damaged file can hold values outside these types. Found here, they fail only that file.
         values.validate(full=True)
     if types.is_timestamp(kind):
         # INT96 carries no zone, but those who write it, Spark included, mean an instant.
-        is_instant = kind.tz is not None or physical_type == "INT96"
+        is_instant = kind.tz is not None or stored_as.physical_type == "INT96"
+        if stored_as.physical_type == "INT96" and in_nanoseconds is not None:
+            return _iso_text(values, _last_digits(values, in_nanoseconds), "Z")
         if kind.unit == "ns":
             return _iso_text(values, "Z" if is_instant else "")
         return values.cast(pa.timestamp("us", "UTC" if is_instant else None))
@@ -83,14 +103,30 @@ def _convert_leaf(values: pa.Array, physical_type: str) -> pa.Array:
     if types.is_decimal(kind):
         fits = kind.precision <= _MAX_DECIMAL_DIGITS
         return values.cast(pa.decimal128(kind.precision, kind.scale) if fits else pa.string())
+    if stored_as.converted_type == "INTERVAL":
+        return _interval_parts(values)
     if types.is_fixed_size_binary(kind):
         return values.cast(pa.binary())
     return values.cast(_PLAIN_CASTS[kind]) if kind in _PLAIN_CASTS else values
 
 
-def _iso_text(nanoseconds: pa.Array, zone: str) -> pa.Array:
-    spaced = nanoseconds.cast(pa.timestamp("ns")).cast(pa.string())
-    return pc.binary_join_element_wise(pc.replace_substring(spaced, " ", "T"), zone, "")
+def _iso_text(times: pa.Array, *endings: pa.Array | str) -> pa.Array:
+    spaced = times.cast(pa.timestamp(times.type.unit)).cast(pa.string())
+    if pc.any(pc.starts_with(spaced, "<")).as_py():
+        raise ValueError("a timestamp lies outside the calendar")
+    return pc.binary_join_element_wise(pc.replace_substring(spaced, " ", "T"), *endings, "")
+
+
+def _last_digits(microseconds: pa.Array, nanoseconds: pa.Array) -> pa.Array:
+    """The three digits after the microseconds, or none if they are zero. The arithmetic wraps around."""
+    rest = pc.subtract(nanoseconds.view(pa.int64()), pc.multiply(microseconds.view(pa.int64()), 1000))
+    return pc.if_else(pc.equal(rest, 0), "", pc.ascii_lpad(rest.cast(pa.string()), 3, "0"))
+
+
+def _interval_parts(values: pa.Array) -> pa.Array:
+    packed = b"".join(values.fill_null(bytes(12)).to_numpy(zero_copy_only=False))
+    parts = np.frombuffer(packed, "<u4").reshape(-1, 3).T.astype(np.int64)
+    return pa.StructArray.from_arrays(list(parts), ["months", "days", "milliseconds"], mask=values.is_null())
 
 
 def _uuid_text(values: pa.Array) -> pa.Array:

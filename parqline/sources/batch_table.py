@@ -1,37 +1,55 @@
 """A Parquet table that takes numbered batches, each exactly once and all or nothing."""
 
 import json
-import uuid
+import time
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from parqline.functions.sql import named
-from parqline.sources.folders import add_small_file, exists, qualify, read_small_file
+from parqline.functions.sql import named, text
+from parqline.operators.skew import lookup_join
+from parqline.session import task_slots
+from parqline.sources.folders import PrivateFolder, add_small_file, child_names, exists, qualify, read_small_file
 from parqline.sources.parquet import literal_path
+from parqline.sources.scans import few_listing_tasks
 
 # This many folders of one generation are merged into a single folder of the next.
 MERGE_WIDTH = 16
 
+# How long a folder that has left the table stays on disk, for readers that began before it left.
+KEEP_SECONDS = 3600
+
+# Up to this many wanted values are handed to the scan, which can then skip most pages of a bucket.
+_PUSHED_VALUES = 500
+
+_BUCKET_PREFIX = "_bucket="
+
 
 class BatchTable:
     """Each batch goes to a folder of its own, and counts once the next manifest names that folder.
 
     A stop at any point therefore leaves the previous table readable, and a batch that comes again
     is recognised by its number. With `keys`, a batch is an upsert: a reader sees each key's row
-    from the latest batch that has one, so a batch costs what it changes, not the size of the table.
-    Without keys it is an append. One writer at a time.
+    from the latest batch that has one. Without keys it is an append. One writer at a time.
+
+    With `bucket_by`, a text column, rows are filed by its hash and sorted by it, and a read among some
+    of its values opens only their buckets. A writer removes the folders that it wrote itself an hour
+    after it has merged them away; those of an earlier process stay.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), bucket_by: str | None = None
+    ):
         self.spark = spark
         self.path = qualify(spark, path)
         self.keys = list(keys)
+        self._bucket_by = bucket_by
         self._stored_schema = StructType.fromDDL(f"{schema}, _batch bigint")
         self.columns = self._stored_schema.names[:-1]
         self._version_seen = 0
+        self._last_needed: dict[PrivateFolder, float | None] = {}
 
     @property
     def last_batch(self) -> int:
@@ -45,25 +63,37 @@ class BatchTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or the rows that match a row of `among`, a frame of distinct keys."""
-        rows = self._current(self._manifest()["folders"]).drop("_batch")
-        return rows if among is None else rows.join(among, among.columns, "left_semi").select(*self.columns)
+        manifest = self._manifest()
+        if among is None or not manifest["folders"]:
+            rows = self._scan(manifest["folders"])
+        else:
+            rows = lookup_join(self._scan_for(among, manifest), among, among.columns, "left_semi")
+        return self._latest(rows, manifest["folders"]).select(*self.columns)
 
     def written_by(self, batch: int) -> DataFrame:
-        """The rows that a batch wrote and no later one has replaced."""
-        return self._current(self._manifest()["folders"]).where(f"_batch = {batch}").drop("_batch")
+        """The rows that a batch wrote and no later one has replaced. Older folders are not read."""
+        folders = [folder for folder in self._manifest()["folders"] if folder.get("last_batch", batch) >= batch]
+        return self._latest(self._scan(folders), folders).where(f"_batch = {batch}").select(*self.columns)
 
-    def commit(self, batch: int, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Apply `rows` as batch number `batch`, unless that one has been applied already."""
+    def commit(self, batch: int, rows: DataFrame, notes: Mapping | None = None, replace: bool = False) -> None:
+        """Apply `rows` as batch number `batch`, unless that has been done. With `replace` they are the whole table."""
         version = self._latest_version()
         manifest = self._read_manifest(version)
         if batch <= manifest["last_batch"]:
             return
-        folders = [*manifest["folders"], self._store(rows.selectExpr(*self.columns, f"{batch}L AS _batch"), 0)]
+        bucket_count = manifest.get("bucket_count") or task_slots(self.spark)
+
+        def store(stored_rows: DataFrame, generation: int) -> dict:
+            return {**self._write_folder(stored_rows, bucket_count), "generation": generation, "last_batch": batch}
+
+        folders = [] if replace else manifest["folders"]
+        folders.append(store(rows.selectExpr(*self.columns, f"{batch}L AS _batch"), 0))
         while len(folders) >= MERGE_WIDTH and folders[-MERGE_WIDTH]["generation"] == folders[-1]["generation"]:
             newest = folders[-MERGE_WIDTH:]
-            folders[-MERGE_WIDTH:] = [self._store(self._current(newest), newest[0]["generation"] + 1)]
-        manifest = {"last_batch": batch, "folders": folders, "notes": dict(notes or {})}
+            folders[-MERGE_WIDTH:] = [store(self._latest(self._scan(newest), newest), newest[0]["generation"] + 1)]
+        manifest = {"last_batch": batch, "folders": folders, "bucket_count": bucket_count, "notes": dict(notes or {})}
         add_small_file(self.spark, self._manifest_path(version + 1), json.dumps(manifest).encode())
+        self._remove_unneeded({f"{self.path}/{folder['name']}" for folder in folders})
 
     def _manifest(self) -> dict:
         return self._read_manifest(self._latest_version())
@@ -89,15 +119,52 @@ class BatchTable:
         self._version_seen += bisect_left(unknown, True, key=is_missing)
         return self._version_seen
 
-    def _store(self, rows: DataFrame, generation: int) -> dict:
-        name = f"data-{uuid.uuid4().hex}"
-        rows.to(self._stored_schema).write.parquet(f"{self.path}/{name}")
-        return {"name": name, "generation": generation}
-
-    def _current(self, folders: list[dict]) -> DataFrame:
-        paths = [literal_path(f"{self.path}/{folder['name']}") for folder in folders]
-        rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
+    def _bucket(self, count: int) -> str:
+        return f"pmod(xxhash64({self._bucket_by}), {count}) AS _bucket"
+
+    def _write_folder(self, rows: DataFrame, bucket_count: int) -> dict:
+        folder, rows = PrivateFolder(self.spark, self.path, "data"), rows.to(self._stored_schema)
+        self._last_needed[folder] = None
+        entry = {"name": folder.path.rpartition("/")[2]}
+        if not self._bucket_by:
+            rows.write.parquet(folder.path, mode="append")
+            return entry
+        dealt = rows.selectExpr("*", self._bucket(bucket_count)).hint("rebalance", "_bucket")
+        dealt.sortWithinPartitions("_bucket", self._bucket_by).write.parquet(folder.path, "append", "_bucket")
+        names = (name for name in child_names(self.spark, folder.path) if name.startswith(_BUCKET_PREFIX))
+        return {**entry, "buckets": sorted(int(name.removeprefix(_BUCKET_PREFIX)) for name in names)}
+
+    def _remove_unneeded(self, current: Container[str]) -> None:
+        for folder in [folder for folder in self._last_needed if folder.path not in current]:
+            self._last_needed[folder] = self._last_needed[folder] or time.monotonic()
+            if time.monotonic() - self._last_needed[folder] >= KEEP_SECONDS:
+                folder.remove()
+                del self._last_needed[folder]
+
+    def _scan(self, folders: list[dict], buckets: Container[int] | None = None) -> DataFrame:
+        paths = [folder["name"] for folder in folders if "buckets" not in folder] + [
+            f"{folder['name']}/{_BUCKET_PREFIX}{bucket}"
+            for folder in folders
+            for bucket in folder.get("buckets", ())
+            if buckets is None or bucket in buckets
+        ]
+        with few_listing_tasks(self.spark):
+            reader = self.spark.read.schema(self._stored_schema)
+            return reader.parquet(*(literal_path(f"{self.path}/{path}") for path in paths))
+
+    def _scan_for(self, among: DataFrame, manifest: dict) -> DataFrame:
+        """The stored rows that may match `among`. No more is collected than a few of its values, or its buckets."""
+        if self._bucket_by not in among.columns:
+            return self._scan(manifest["folders"])
+        wanted = among.selectExpr(self._bucket_by, self._bucket(manifest.get("bucket_count", 1))).dropna()
+        few = dict(wanted.take(_PUSHED_VALUES))
+        if len(few) == _PUSHED_VALUES or among.columns != [self._bucket_by]:
+            return self._scan(manifest["folders"], {row[0] for row in wanted.select("_bucket").distinct().collect()})
+        rows = self._scan(manifest["folders"], set(few.values()))
+        return rows.where(f"{self._bucket_by} IN ({', '.join(map(text, few)) or 'NULL'})")
+
+    def _latest(self, rows: DataFrame, folders: list[dict]) -> DataFrame:
         if not self.keys or len(folders) < 2:
             return rows
         latest = {name: f"max_by({name}, _batch)" for name in self._stored_schema.names if name not in self.keys}
-        return rows.groupBy(*self.keys).agg(*named(**latest)).select(*self._stored_schema.names)
+        return rows.groupBy(*self.keys).agg(*named(**latest))

@@ -33,6 +33,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)]
+
+
 def read_small_file(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:

@@ -1,25 +1,30 @@
 """The job store: an append-only Parquet log of partial writes."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
-from parqline.functions.sql import named
+from parqline.functions.sql import last_written, named
 from parqline.operators.job_state import fold_writes
 from parqline.operators.job_writes import as_events
-from parqline.sources.folders import exists, qualify
+from parqline.operators.skew import lookup_join
+from parqline.sources.folders import exists, make_folder, qualify, rename
 from parqline.sources.parquet import literal_path
+from parqline.sources.publish import REPLACED_FOLDER, new_run_id, staging_folder
 from parqline.sources.tables import SCHEMAS
 
 
 class JobLog:
     """A folder of writes, whose fold is the job table. It can also be followed as a stream.
 
-    Files are only ever added, so a frame taken from the log keeps showing the log as it was then.
-    Plain Parquet has no locks: writers may work side by side, but not on the same job.
+    Except by `rewrite`, files are only ever added, so a frame taken from the log keeps showing the log
+    as it was then. Plain Parquet has no locks: writers may work side by side, but not on the same job.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = qualify(spark, path)
+        self._outgoing = f"{self.path}.outgoing"
 
     @classmethod
     def from_events(cls, events: DataFrame, path: str) -> "JobLog":
@@ -28,22 +33,56 @@ class JobLog:
         log.append(events)
         return log
 
-    def events(self) -> DataFrame:
-        folders = [literal_path(self.path)] if exists(self.spark, self.path) else []
-        return self.spark.read.schema(SCHEMAS["job_events"]).parquet(*folders)
+    def events(self, among: DataFrame | None = None) -> DataFrame:
+        """The writes of every job, or of those whose `job_id` is in `among`."""
+        folders = [literal_path(folder)] if exists(self.spark, folder := self._live_folder()) else []
+        events = self.spark.read.schema(SCHEMAS["job_events"]).parquet(*folders)
+        if among is None:
+            return events
+        return lookup_join(events, among.select("job_id").distinct(), ["job_id"], "left_semi", spread_by="seq")
 
     def jobs(self, among: DataFrame | None = None) -> DataFrame:
         """The current record of every job, or of those whose `job_id` is in `among`."""
-        jobs = fold_writes(self.events())
-        return jobs if among is None else jobs.join(among.select("job_id").distinct(), "job_id", "left_semi")
+        return fold_writes(self.events(among))
+
+    def with_next_seq(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        """Add to one row per job the `seq` of that job's next write, in one pass over the log.
+
+        The same pass adds `stored_NAME`, the current value of each of `attributes`.
+        """
+        current = {f"stored_{name}": last_written(name) for name in attributes}
+        stored = self.events(among=rows).groupBy("job_id").agg(*named(seq="max(seq) + 1", **current))
+        return rows.join(stored, "job_id", "left").fillna(1, ["seq"])
 
     def append(self, events: DataFrame) -> None:
         """Add writes that already have their `seq`."""
-        as_events(events).write.mode("append").parquet(self.path)
+        as_events(events).write.mode("append").parquet(self._live_folder())
 
     def record(self, writes: DataFrame) -> None:
         """Add at most one write per job, ordered after all of that job's other writes."""
-        latest = self.events().groupBy("job_id").agg(*named(latest_seq="max(seq)"))
-        # If the writes are few, Spark moves this semi-join below the aggregate and the log is not shuffled.
-        latest = latest.join(writes, "job_id", "left_semi")
-        self.append(writes.join(latest, "job_id", "left").selectExpr("*", "coalesce(latest_seq, 0) + 1 AS seq"))
+        self.append(self.with_next_seq(writes))
+
+    def rewrite(self, events: DataFrame) -> None:
+        """Make the log hold only `events`, which are some of its own. Nobody else may use it meanwhile.
+
+        The old folder is the log until the new one is in place, so a stop at any point leaves one of
+        the two whole. It ends up under `_replaced` beside the log.
+        """
+        with staging_folder(self.spark, posixpath.dirname(self.path)) as staging:
+            as_events(events).write.parquet(f"{staging}/new")
+            if exists(self.spark, self.path):
+                self._shelve_outgoing()
+                rename(self.spark, self.path, self._outgoing)
+            rename(self.spark, f"{staging}/new", self.path)
+        self._shelve_outgoing()
+
+    def _live_folder(self) -> str:
+        """The log's own folder, unless a `rewrite` stopped just after moving that aside."""
+        stopped = not exists(self.spark, self.path) and exists(self.spark, self._outgoing)
+        return self._outgoing if stopped else self.path
+
+    def _shelve_outgoing(self) -> None:
+        if exists(self.spark, self._outgoing):
+            parent, name = posixpath.split(self.path)
+            shelf = make_folder(self.spark, f"{parent}/{REPLACED_FOLDER}/{new_run_id()}")
+            rename(self.spark, self._outgoing, f"{shelf}/{name}")

@@ -2,10 +2,19 @@
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from parqline.functions.json_encoding import ANY_SIZE, LOSSLESS_JSON, cast_map_keys, with_text_keys
+from pyspark.sql.types import StructType
+
+from parqline.functions.json_encoding import (
+    ANY_SIZE,
+    LOSSLESS_JSON,
+    REPEATED_KEY_POLICY,
+    cast_map_keys,
+    has_other_keys,
+    with_json_keys,
+    with_text_keys,
+)
 from parqline.functions.sql import named, quoted
+from parqline.session import session_setting
 from parqline.sources.folders import qualify
 from parqline.sources.parquet import literal_path
 from parqline.sources.publish import write_folder
@@ -16,12 +25,12 @@ def write_json_lines(records: DataFrame, folder: str, root: str | None = None) -
 
     The rows are counted while they are written, so the input is read once and never shuffled.
     """
-    if _with_other_keys(records.schema):
-        # Cast by position: the column names may come from an upload, and are kept out of SQL text.
-        records = records.select(F.struct("*").cast(with_text_keys(records.schema)).alias("record")).select("record.*")
+    if has_other_keys(records.schema):
+        records = with_json_keys(records.select(F.struct("*").alias("record")), "record").select("record.*")
     tally = Observation()
     counted = records.observe(tally, *named(records="count(1)"))
-    write_folder(counted, qualify(records.sparkSession, folder), _save_json, root)
+    with session_setting(records.sparkSession, *REPEATED_KEY_POLICY):
+        write_folder(counted, qualify(records.sparkSession, folder), _save_json, root)
     return tally.get.get("records", 0)
 
 
@@ -34,7 +43,9 @@ def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> Dat
     """Read back what `write_json_lines` wrote, into the source's types. A line that does not parse is an error."""
     reader = spark.read.schema(with_text_keys(schema)).options(**ANY_SIZE, mode="FAILFAST")
     restored = {
-        field.name: F.expr(cast_map_keys(quoted(field.name), field.dataType)) for field in _with_other_keys(schema)
+        field.name: F.expr(cast_map_keys(quoted(field.name), field.dataType))
+        for field in schema
+        if has_other_keys(field.dataType)
     }
     return reader.json(literal_path(folder)).withColumns(restored)
 
@@ -46,8 +57,3 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _save_json(records: DataFrame, path: str) -> None:
     records.write.options(**LOSSLESS_JSON, compression="none").json(path)
-
-
-def _with_other_keys(schema: StructType) -> list[StructField]:
-    """The fields that hold, at any depth, a map whose keys are not text."""
-    return [field for field in schema if field.dataType.simpleString() != with_text_keys(field.dataType).simpleString()]

@@ -18,7 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from parqline.functions.sql import named
 from parqline.scratch import materialize
+from parqline.sources.scans import decoded, is_ordinary_path, path_batches, path_in_store, store_side_by_side
 from parqline.sources.storage import create_file, open_file
 from parqline.sources.tasks import map_files, map_task_rows, share_out, to_batches, with_fields
 
@@ -35,6 +37,11 @@ def write_line_files(lines: DataFrame, root: str) -> DataFrame:
     null `file` continues the file of the row before, and a null `line` writes nothing. The result
     has `file`, `path`, `line_count`, `size_bytes` and each other column's last non-null value.
     """
+    return materialize(line_file_writes(lines, root), "written")
+
+
+def line_file_writes(lines: DataFrame, root: str) -> DataFrame:
+    """`write_line_files` as a plan, which writes the files whenever it is run."""
     described = lines.drop("line")
     schema = with_fields(described.schema, "path string, line_count bigint, size_bytes bigint")
     arrow_schema = to_arrow_schema(schema)
@@ -45,7 +52,7 @@ def write_line_files(lines: DataFrame, root: str) -> DataFrame:
         return to_batches(written, arrow_schema)
 
     ended = lines.selectExpr(*described.columns, r"concat(line, '\n') AS line")
-    return materialize(ended.mapInArrow(write, schema), "written")
+    return ended.mapInArrow(write, schema)
 
 
 def concatenate_files(pieces: DataFrame, order: Sequence[str], root: str) -> DataFrame:
@@ -59,6 +66,27 @@ def concatenate_files(pieces: DataFrame, order: Sequence[str], root: str) -> Dat
     return materialize(map_task_rows(sorted_pieces, partial(_concatenate, root=root), schema), "joined")
 
 
+def count_lines(files: DataFrame) -> DataFrame:
+    """Add the `line_count` of each file that has any lines, given its `path` and `size_bytes`.
+
+    Spark's text source counts them. Only the files whose names it might misread are opened in Python.
+    """
+    spark = files.sparkSession
+
+    def count(batch: tuple[tuple, Sequence[str]], counts: str) -> None:
+        lines = spark.read.text(list(batch[1]), lineSep="\n")
+        lines.groupBy(*named(url="_metadata.file_path")).count().write.parquet(counts)
+
+    ordinary, odd = files.where(is_ordinary_path("path")), files.where(f"NOT {is_ordinary_path('path')}")
+    counts = store_side_by_side(spark, "url string, count bigint", path_batches(ordinary), count)
+    counts = counts.selectExpr(f"{path_in_store(decoded('url'))} AS _place", "count AS line_count")
+    counted = ordinary.selectExpr("*", f"{path_in_store('path')} AS _place").join(counts, "_place").drop("_place")
+    if odd.isEmpty():
+        return counted
+    blocks = summarize_blocks(cut_into_blocks(odd))
+    return counted.union(blocks.groupBy(*files.columns).agg(*named(line_count="sum(line_count)")))
+
+
 def cut_into_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per stretch of each file, given its `path` and `size_bytes`, so that tasks can share a large one.
 

@@ -1,12 +1,19 @@
 """Parquet datasets, read and written with Spark's own Parquet source."""
 
 import re
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from parqline.sources.folders import qualify
 from parqline.sources.publish import write_folder
 
+# A stretch of a file is worth a task of its own from this many records on, and a file is decoded at most this often.
+STRETCH_RECORDS = 100_000
+_MAX_STRETCHES = 8
+
 
 def literal_path(path: str) -> str:
     """`path` for one of Spark's readers, with its wildcard characters made ordinary."""
@@ -16,12 +23,35 @@ def literal_path(path: str) -> str:
 def scan_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     """Everything at any depth under `paths` as one table, with the union of the files' columns.
 
-    Columns match by name, folder names add no column and marker files are ignored. Files that
-    disagree on a column's type raise an error.
+    Columns match by name, and folder names add no column. As everywhere in Spark, names that start
+    with `_` or `.` are ignored. Files that disagree on a column's type raise an error.
     """
     return spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(*map(literal_path, paths))
 
 
+def scan_files(spark: SparkSession, paths: Sequence[str], schema: StructType, skip_damaged: bool = False) -> DataFrame:
+    """Files of one known schema, with their page checksums verified.
+
+    With `skip_damaged`, a file just ends where it cannot be read, so the caller must check its count.
+    """
+    reader = spark.read.schema(schema).option("parquet.page.verify-checksum.enabled", True)
+    return reader.option("ignoreCorruptFiles", skip_damaged).parquet(*map(literal_path, paths))
+
+
+def in_stretches(file: DataFrame, records: int, row_groups: int) -> DataFrame:
+    """The scan of one file, with the same rows in the same order, shared between more tasks than it has row groups.
+
+    Spark gives a row group to a single task. Here several decode it and each keeps one stretch of its
+    rows, which pays when the work on a row costs much more than decoding it.
+    """
+    stretches = max(1, min(records // STRETCH_RECORDS, _MAX_STRETCHES // max(1, row_groups)))
+    if stretches == 1:
+        return file
+    stretch = (file.metadataColumn("_metadata")["row_index"] / (records // stretches + 1)).cast("int")
+    parts = [file.where(stretch == number) for number in range(stretches - 1)]
+    return reduce(DataFrame.union, [*parts, file.where(stretch >= stretches - 1)])
+
+
 def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Store `rows` as Parquet, replacing what `folder` held, and return the stored table."""
     spark = rows.sparkSession

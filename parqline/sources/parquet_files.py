@@ -7,16 +7,20 @@ Spark job that all the other files share.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from parqline.functions.keys import is_parquet_name
 from parqline.sources.arrow_types import spark_records
 from parqline.sources.listing import list_under
+from parqline.sources.parquet_layout import Layout, has_legacy_nanoseconds, layout_key, layout_of
 from parqline.sources.storage import open_file
 from parqline.sources.tasks import map_task_rows, share_out, to_batches, with_fields
 
@@ -28,26 +32,48 @@ _BATCH_RECORDS = 8192
 _BATCH_BYTES = 16 << 20
 _READ_ERRORS = (OSError, ValueError, RecursionError, pa.ArrowException, PySparkException)
 
-_SLICE_FIELDS = "schema string, first_group int, group_count int, records bigint, load double, read_error string"
+_SLICE_FIELDS = (
+    "schema string, reader string, file_records bigint, repeated boolean, "
+    "first_group int, group_count int, records bigint, load double, read_error string"
+)
 
 
 def list_data_files(uploads: DataFrame) -> DataFrame:
     """The files of each upload, given its path in column `root`.
 
     An upload that is a file counts whatever it is called. In one that is a folder, names that start
-    with `_` or `.` are the markers and work files of whoever wrote it.
+    with `_` or `.` are the markers of whoever wrote it, unless they end in `.parquet`. Folders with such
+    names hold that writer's work files, and the Parquet files in them are listed as `skipped`.
     """
-    return list_under(uploads).where("name NOT RLIKE '(^|/)[_.]'")
+    files = list_under(uploads).where(f"name NOT RLIKE '(^|/)[_.]' OR {is_parquet_name('name')}")
+    return files.selectExpr("*", "name RLIKE '(^|/)[_.][^/]*/' AS skipped")
 
 
 def slice_files(files: DataFrame, slice_records: int = SLICE_RECORDS) -> DataFrame:
-    """Read the footer of every listed file and return its slices, at least one per file.
+    """Read the footer of every listed file and return its slices, at least one row per file.
 
-    Adds the file's `schema` (as Spark's JSON), the slice's `first_group`, `group_count` and
-    `records`, and its `load`, which is 1 for a full slice. An unreadable file has a `read_error`.
+    Adds the file's `schema` and `reader` (see `Layout`), its `file_records`, and whether it is `repeated`
+    from another row of `files`. Of the slice it adds `first_group`, `group_count`, `records`, and `load`,
+    which is 1 for a full one. An unreadable file has only a `read_error`, and a skipped one nothing.
     """
     schema = with_fields(files.schema, _SLICE_FIELDS)
-    return map_task_rows(share_out(files, "path"), partial(_read_footers, slice_records=slice_records), schema)
+    ordered = share_out(files, "path").sortWithinPartitions("path", "skipped")
+    return map_task_rows(ordered, partial(_read_footers, slice_records=slice_records), schema)
+
+
+def slices_of(path: str, slice_records: int = SLICE_RECORDS, layouts: dict[tuple, Layout] | None = None) -> list[dict]:
+    """The slices of one file, as in `slice_files`. `layouts` remembers what was worked out for earlier files."""
+    layouts = {} if layouts is None else layouts
+    try:
+        with open_file(path) as source:
+            parquet = _open_parquet(source)
+            if (key := layout_key(parquet)) not in layouts:
+                layouts[key] = layout_of(parquet)
+            pieces = list(_cut(parquet.metadata, slice_records))
+    except _READ_ERRORS as error:
+        return [{"read_error": _describe_error(path, error)}]
+    whole = {**layouts[key]._asdict(), "file_records": sum(piece["records"] for piece in pieces)}
+    return [piece | whole for piece in pieces]
 
 
 def file_columns(slices: DataFrame) -> DataFrame:
@@ -78,44 +104,19 @@ def read_slices(slices: DataFrame, record_type: StructType, labels: Sequence[str
     return slices.select(*labels, "path", "first_group", "group_count", "records").mapInArrow(read, schema)
 
 
-def _open_parquet(source: pa.NativeFile) -> pq.ParquetFile:
+def _open_parquet(source: pa.NativeFile, int96_unit: str = "us") -> pq.ParquetFile:
     return pq.ParquetFile(
-        source, coerce_int96_timestamp_unit="us", page_checksum_verification=True, buffer_size=1 << 20
+        source, coerce_int96_timestamp_unit=int96_unit, page_checksum_verification=True, buffer_size=1 << 20
     )
 
 
 def _read_footers(files: Iterator[dict], slice_records: int) -> Iterator[dict]:
-    schemas: dict[tuple, str] = {}
-    for file in files:
-        if file["listing_error"]:
-            yield {**file, "read_error": file["listing_error"]}
-            continue
-        try:
-            with open_file(file["path"]) as source:
-                parquet = _open_parquet(source)
-                layout = (parquet.schema_arrow.remove_metadata(), *(leaf.physical_type for leaf in parquet.schema))
-                if layout not in schemas:
-                    schemas[layout] = _record_type(parquet).json()
-                slices = list(_cut(parquet.metadata, slice_records))
-        except _READ_ERRORS as error:
-            yield {**file, "read_error": _describe_error(file["path"], error)}
-        else:
-            yield from ({**file, **piece, "schema": schemas[layout]} for piece in slices)
-
-
-def _record_type(parquet: pq.ParquetFile) -> StructType:
-    """The file's schema in Spark's types.
-
-    Spark refuses repeated field names, and Arrow cannot hand over very deep nesting. Both are tried
-    out here, where an error fails this file alone.
-    """
-    schema = parquet.schema_arrow
-    no_rows = pa.record_batch([pa.nulls(0, kind) for kind in schema.types], schema=schema)
-    no_records = spark_records(no_rows, parquet.schema)
-    record_type = from_arrow_type(no_records.type, prefer_timestamp_ntz=True)
-    to_arrow_schema(StructType().add("record", record_type), error_on_duplicated_field_names_in_struct=True)
-    pa.record_batch({"record": no_records}).serialize()
-    return record_type
+    layouts: dict[tuple, Layout] = {}
+    for (path, skipped), listings in groupby(files, itemgetter("path", "skipped")):
+        slices = slices_of(path, slice_records, layouts) if path and not skipped else [{}]
+        for number, file in enumerate(listings):
+            described = {**file, "repeated": number > 0, "read_error": file["listing_error"]}
+            yield from (described | piece for piece in slices)
 
 
 def _cut(footer: pq.FileMetaData, slice_records: int) -> Iterator[dict]:
@@ -139,9 +140,12 @@ def _read_slice(piece: dict) -> Iterator[pa.StructArray]:
         if groups[-1] < parquet.num_row_groups:
             size = sum(parquet.metadata.row_group(group).total_byte_size for group in groups)
             batch_size = min(_BATCH_RECORDS, 1 + _BATCH_BYTES * piece["records"] // (size + 1))
-            for batch in parquet.iter_batches(batch_size, groups, use_threads=False):
+            batches, finer = parquet.iter_batches(batch_size, groups, use_threads=False), repeat(None)
+            if has_legacy_nanoseconds(parquet):
+                finer = _open_parquet(source, "ns").iter_batches(batch_size, groups, use_threads=False)
+            for batch, in_nanoseconds in zip(batches, finer):
                 found += len(batch)
-                yield spark_records(batch, parquet.schema)
+                yield spark_records(batch, parquet.schema, in_nanoseconds)
     if found != piece["records"]:
         raise ValueError(f"expected {piece['records']} records but found {found}")
 

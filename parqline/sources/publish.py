@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parqline.functions.keys import last_segment, parent_folder
 from parqline.functions.sql import text
 from parqline.scratch import materialize
-from parqline.sources.folders import PrivateFolder, exists
+from parqline.sources.folders import PrivateFolder, exists, make_folder, rename
 from parqline.sources.listing import list_objects, list_under
 from parqline.sources.storage import create_folder, move_file
 from parqline.sources.tasks import map_files, share_out
@@ -61,10 +61,13 @@ def write_folders(spark: SparkSession, root: str, write: Callable[[str], DataFra
     """Let `write` fill folders under `root`, replacing what those folders held and no others.
 
     `write` is given the root to write under, and returns its files as `<folder>/<name>` in column
-    `file`. If `root` is new there is nothing to protect, and the files are written in place.
+    `file`. A new `root` appears with all its files or not at all.
     """
     if not exists(spark, root):
-        return write(root).drop("path")
+        with staging_folder(spark, root.rpartition("/")[0]) as staging:
+            written = write(make_folder(spark, f"{staging}/new"))
+            rename(spark, f"{staging}/new", root)
+        return written.drop("path")
     with staging_folder(spark, root) as staging:
         written = write(staging)
         staged = written.selectExpr(

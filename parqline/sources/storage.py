@@ -8,6 +8,7 @@ for Spark: an optional ``scheme://authority`` and then plain text that is not UR
 
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
@@ -72,6 +73,13 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
         raise
 
 
+def copy_file(source: str, target: str) -> int:
+    """Copy a file, also from one file system to another, and return its size."""
+    with open_file(source) as content, create_file(target) as stream:
+        shutil.copyfileobj(content, stream, 1 << 20)
+        return content.size()
+
+
 def move_file(source: str, target: str) -> None:
     """Move a file within one file system. Repeating a move that already happened is no error."""
     system, source_name = locate(source)

@@ -2,8 +2,8 @@
 
 What these jobs say about a write depends on the job's other writes, which may arrive later. Each
 keeps the few columns it needs of the log, works its answers out again for the jobs that a batch
-touches, and stores only the answers that changed. The history is a table rather than per-key state,
-so a job with very many writes is still shared between tasks.
+touches, reading only their buckets, and stores only the answers that changed. The history is a table
+rather than per-key state, so a job with very many writes is still shared between tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +30,8 @@ class Notifications(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._history = self._table("history", _NOTIFICATION)
-        self.outbox = self._table("outbox", _NOTIFICATION, keys=["job_id", "seq"])
+        self._history = self._table("history", _NOTIFICATION, bucket_by="job_id")
+        self.outbox = self._table("outbox", _NOTIFICATION, keys=["job_id", "seq"], bucket_by="job_id")
 
     def read(self) -> DataFrame:
         return self.outbox.read()
@@ -53,14 +53,15 @@ class TimeoutAlerts(StreamJob):
     """One alert per run that reported no outcome in time. A timely outcome that arrives late withdraws it.
 
     The clock is the latest `event_at` of the whole stream, so a job that falls silent is noticed
-    through the writes of others.
+    through the writes of others. For that, the runs whose deadline is still ahead have a small table of their own.
     """
 
     def __init__(self, spark: SparkSession, root: str, timeout_seconds: int = RUN_TIMEOUT_SECONDS):
         super().__init__(spark, root)
         self._timeout_seconds = timeout_seconds
-        self._history = self._table("history", _RUN_WRITE)
-        self._alerts = self._table("alerts", _ALERT, keys=["job_id", "seq"])
+        self._history = self._table("history", _RUN_WRITE, bucket_by="job_id")
+        self._not_yet_due = self._table("not-yet-due", "job_id string, event_at timestamp")
+        self._alerts = self._table("alerts", _ALERT, keys=["job_id", "seq"], bucket_by="job_id")
 
     def read(self) -> DataFrame:
         return self._alerts.read().where("standing").drop("standing")
@@ -74,22 +75,21 @@ class TimeoutAlerts(StreamJob):
         latest = arrived.agg(*named(micros="unix_micros(max(event_at))")).first().micros
         if latest is None:
             return
-        clock_before = self._alerts.notes.get("clock_micros", latest)
-        clock = max(clock_before, latest)
+        clock = max(self._alerts.notes.get("clock_micros", latest), latest)
 
-        affected = arrived.select("job_id").union(self._jobs_falling_due(clock_before, clock))
+        waiting = self._not_yet_due.read()
+        is_due = f"event_at < timestamp_micros({clock - self._timeout_seconds * 1_000_000})"
+        affected = arrived.select("job_id").union(waiting.where(is_due).select("job_id"))
         touched = stored_if_large(affected.distinct(), "touched")
         overdue = f"deadline < timestamp_micros({clock}) AND (reported_at IS NULL OR reported_at > deadline)"
         history = self._history.read(among=touched).where(f"{IS_RUNNING} OR {IS_OUTCOME}")
         runs = run_deadlines(history, self._timeout_seconds).selectExpr("*", f"{overdue} AS standing")
-        stored = self.read().selectExpr("job_id", "seq", "true AS stood", "reported_at AS stored_report")
+        standing = self._alerts.read(among=touched).where("standing")
+        stored = standing.selectExpr("job_id", "seq", "true AS stood", "reported_at AS stored_report")
         changed = runs.join(stored, ["job_id", "seq"], "left").where(
             "if(stood, NOT standing OR reported_at IS DISTINCT FROM stored_report, standing)"
         )
         self._alerts.commit(batch, changed, notes={"clock_micros": clock})
-
-    def _jobs_falling_due(self, clock_before: int, clock: int) -> DataFrame:
-        timeout = self._timeout_seconds * 1_000_000
-        since, until = f"timestamp_micros({clock_before - timeout})", f"timestamp_micros({clock - timeout})"
-        runs = self._history.read().where(IS_RUNNING)
-        return runs.where(f"event_at >= {since} AND event_at < {until}").select("job_id")
+        # This goes last: after a stop between the two commits, the runs that fell due are still here.
+        started = waiting.union(arrived.where(IS_RUNNING).select(*waiting.columns))
+        self._not_yet_due.commit(batch, started.where(f"NOT {is_due}").distinct(), replace=True)

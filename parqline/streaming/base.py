@@ -53,8 +53,8 @@ class StreamJob(ABC):
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
 
-    def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
-        return BatchTable(self.spark, f"{self.root}/{name}", schema, keys)
+    def _table(self, name: str, schema: str, keys: Sequence[str] = (), bucket_by: str | None = None) -> BatchTable:
+        return BatchTable(self.spark, f"{self.root}/{name}", schema, keys, bucket_by)
 
 
 def for_each_batch(

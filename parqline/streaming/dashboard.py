@@ -31,9 +31,8 @@ class StatusTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._counted = self._table(
-            "counted", "job_id string, status string, file_size bigint, record_count bigint", ["job_id"]
-        )
+        counted = "job_id string, status string, file_size bigint, record_count bigint"
+        self._counted = self._table("counted", counted, keys=["job_id"], bucket_by="job_id")
         self._totals = self._table(
             "totals", "status string, jobs bigint, total_bytes decimal(38,0), total_records decimal(38,0)", ["status"]
         )

@@ -106,7 +106,7 @@ class ConversionService(StreamJob):
         return self._outcomes.read()
 
     def _writer(self, calls: DataFrame) -> DataStreamWriter:
-        return for_each_batch(calls.select("request_id", "job_id").dropDuplicates(["request_id"]), self._apply)
+        return for_each_batch(calls.dropDuplicates(["request_id"]), self._apply)
 
     def _apply(self, batch: int, new_calls: DataFrame) -> None:
         calls = materialize(new_calls, "calls")
@@ -124,7 +124,9 @@ class ContinuousConversion(StreamJob):
         super().__init__(spark, root)
         self.output_root = f"{self.root}/output"
         self._records_per_part = records_per_part
-        self._counts = self._table("counts", "input_key string, record_count bigint", keys=["input_key"])
+        self._counts = self._table(
+            "counts", "input_key string, record_count bigint", keys=["input_key"], bucket_by="input_key"
+        )
 
     def read(self) -> DataFrame:
         return self._counts.read()

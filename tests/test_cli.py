@@ -3,7 +3,7 @@
 import pytest
 
 from parqline.cli import main
-from tests.support import data_dir, event, files_under, frame, write_parquet
+from tests.support import data_dir, event, files_under, frame, part_lines, write_parquet
 
 
 def test_convert_then_list_preview_and_export(spark, tmp_path, capsys):
@@ -17,7 +17,31 @@ def test_convert_then_list_preview_and_export(spark, tmp_path, capsys):
     assert main(["preview", "job-7", *log, *store]) == 0
     assert capsys.readouterr().out == '{"id":7}\n\n\n... (showing first 10 records out of 1 total records)\n'
     assert main(["export", f"{tmp_path}/downloads", *log, *store]) == 0
-    assert files_under(tmp_path / "downloads") == {"job-7/output.json": b'{"id":7}\n'}
+    assert files_under(tmp_path / "downloads") == {"job-7/in.json": b'{"id":7}\n'}
+
+
+def test_register_upload_start_and_download_as_separate_steps(spark, tmp_path, capsys):
+    write_parquet(tmp_path / "local", {"id": [7]})
+    log, inputs, outputs = (["--" + name, f"{tmp_path}/{name}"] for name in ("log", "input-root", "output-root"))
+    assert main(["register", "trips.csv", "10", *log]) == 1
+    assert main(["register", "trips.parquet", "10", *log]) == 0
+    job = capsys.readouterr().out.strip()
+
+    assert main(["download", job, f"{tmp_path}/downloads", *log, *outputs]) == 1
+    assert "Output not found" in capsys.readouterr().err
+    assert main(["upload", "nobody", f"{tmp_path}/local", *log, *inputs]) == 1
+    assert main(["upload", job, f"{tmp_path}/local", *log, *inputs]) == 0
+    assert list(files_under(tmp_path / "input-root")) == [f"uploads/{job}/trips.parquet"]
+    assert main(["run", job, *log, *inputs, *outputs]) == 0
+    assert main(["download", job, f"{tmp_path}/downloads", *log, *outputs]) == 0
+    assert files_under(tmp_path / "downloads") == {f"{job}/trips.json": b'{"id":7}\n'}
+
+
+def test_a_query_keeps_its_files_where_it_is_told_to(spark, tmp_path):
+    assert main(["query", "job_list_json", data_dir("sf0.001"), "--to", f"{tmp_path}/list"]) == 0
+    assert part_lines(tmp_path / "list")[0].startswith('{"jobId":')
+    with pytest.raises(SystemExit):
+        main(["query", "job_list", data_dir("sf0.001"), "--to", f"{tmp_path}/other"])
 
 
 def test_a_single_failed_job_fails_the_command(spark, tmp_path, capsys):

@@ -1,6 +1,7 @@
 """Conversions of real files: their output, their failures, and what the job log says afterwards."""
 
 import json
+import os
 import random
 from decimal import Decimal
 
@@ -14,10 +15,12 @@ from parqline.plans import conversion, file_conversion
 from parqline.plans.conversion import ConversionError
 from parqline.plans.delivery import count_output_lines
 from parqline.plans.inspection import compare_upload_schemas
-from parqline.plans.intake import process_landing
+from parqline.plans.intake import process_landing, scan_landing
+from parqline.session import session_setting
+from parqline.sources import parquet
 from parqline.sources.parquet import scan_parquet
 from parqline.sources.parquet_files import SLICE_RECORDS
-from tests.support import by_key, dicts, event, files_under, frame, part_lines, write_file, write_parquet
+from tests.support import at, by_key, dicts, event, files_under, frame, part_lines, write_file, write_parquet
 
 # Made up for the test: the bytes of an upload that is not Parquet.
 NOT_PARQUET = b"id,amount\n1,0.5\n"
@@ -109,15 +112,63 @@ def test_no_hostile_or_corrupt_file_stops_the_batch(log, awkward_tables, uploads
     assert all(len(records_of(store, job)) == (count or 0) for job, (_, count) in outcomes.items())
 
 
-def test_a_large_upload_is_shared_between_tasks_and_keeps_its_order(log, uploads, store):
-    count = 2 * SLICE_RECORDS + 5
-    write_parquet(uploads / "large.parquet", {"id": range(count)}, row_group_size=SLICE_RECORDS // 2)
-    register(log, large="large.parquet")
-    assert conversion.convert_job("large", uploads, store, log).first().record_count == count
+@pytest.mark.parametrize("name", ["large.parquet", "_large.parquet"], ids=["read by Spark", "read by PyArrow"])
+def test_a_large_upload_is_shared_between_tasks_and_keeps_its_order(spark, log, uploads, store, name):
+    count = 3 * SLICE_RECORDS - 5
+    write_parquet(uploads / name, {"id": range(count)}, row_group_size=SLICE_RECORDS // 2)
+    register(log, large=name)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", str((uploads / name).stat().st_size // 3 + 1)):
+        assert conversion.convert_job("large", uploads, store, log).first().record_count == count
     assert len(files_under(store)) == 3
     assert part_lines(store / "output/large/output.json") == [f'{{"id":{number}}}' for number in range(count)]
 
 
+def test_pyarrow_reads_only_the_files_that_spark_cannot(log, uploads, store, monkeypatch):
+    names = ["plain.parquet", "a b+%41é'.parquet", "a b+%41'.parquet", "06:30.parquet"]
+    for name in names:
+        write_parquet(uploads / name, {"id": [1], "_metadata": ["mine"]})
+    write_parquet(uploads / "nanos.parquet", {"at": pa.array([1], pa.timestamp("ns"))})
+    write_with_damaged_page(uploads / "damaged.parquet")
+    read_slices, by_pyarrow = file_conversion.read_slices, []
+
+    def noting(slices, *arguments):
+        by_pyarrow.extend(row["name"] or row["job_id"] for row in dicts(slices))
+        return read_slices(slices, *arguments)
+
+    monkeypatch.setattr(file_conversion, "read_slices", noting)
+    conversion.convert_jobs(register(log, **{path.name: path.name for path in uploads.iterdir()}), uploads, store, log)
+    assert sorted(by_pyarrow) == ["06:30.parquet", "a b+%41é'.parquet", "damaged.parquet", "nanos.parquet"]
+    assert [records_of(store, name) for name in names] == [[{"id": 1, "_metadata": "mine"}]] * len(names)
+
+
+def test_every_parquet_file_of_a_folder_is_converted_or_reported(log, uploads, store):
+    files = {"a.parquet": [1], "_b.parquet": [2, 3], "sub/.c.parquet": [4], "_temporary/0/d.parquet": [5]}
+    for name, ids in files.items():
+        write_parquet(uploads / name, {"id": ids})
+    for marker in ("_SUCCESS", ".a.parquet.crc", "_temporary/note"):
+        write_file(uploads / marker, NOT_PARQUET)
+    result = conversion.convert_dataset("job", uploads, store, log).first()
+    assert sorted(record["id"] for record in records_of(store, "job")) == [1, 2, 3, 4]
+    assert (result.record_count, result.skipped_files) == (4, 1)
+    reports = files_under(store / "output/job/skipped_files").values()
+    assert list(map(json.loads, reports)) == [{"path": f"{uploads}/_temporary/0/d.parquet"}]
+
+
+def test_a_record_has_the_columns_of_its_own_file_whatever_the_files_are_called(log, uploads, store):
+    for name in ("a", "b", "c:1"):
+        write_parquet(uploads / f"{name}.parquet", {name[0]: [1]})
+    conversion.convert_dataset("job", uploads, store, log)
+    assert sorted(records_of(store, "job"), key=str) == [{"a": 1}, {"b": 1}, {"c": 1}]
+
+
+def test_each_run_has_its_calls_id_or_a_new_one_of_its_own(spark, log, uploads, store):
+    log.append(frame(spark, "job_events", [event(job, 1, "FAILED", run_id="old") for job in "abc"]))
+    calls = [(1, at(), "a", "early"), (2, at(minutes=1), "a", "late"), (3, at(), "b", None), (4, at(), "c", None)]
+    conversion.convert_jobs(frame(spark, "start_requests", calls), uploads, store, log)
+    run_ids = by_key(log.jobs(), "job_id", "run_id")
+    assert run_ids["a"] == "late" and len({*run_ids.values(), "old"}) == 4
+
+
 def test_more_schemas_than_share_one_spark_job(log, uploads, store, monkeypatch):
     monkeypatch.setattr(file_conversion, "SCHEMAS_PER_JOB", 2)
     for name in "abcde":
@@ -210,8 +261,9 @@ def test_an_input_key_cannot_lead_out_of_the_input_root(log, uploads, store, tmp
     assert statuses_of(log, "nosy") == ["PENDING", "RUNNING", "FAILED"]
 
 
-def test_a_dataset_is_replaced_by_a_good_run_and_kept_by_a_bad_one(log, uploads, store):
-    source = uploads / "a[1] b.parquet"
+@pytest.mark.parametrize("name", ["a b.parquet", "a[1] b.parquet"])
+def test_a_dataset_is_replaced_by_a_good_run_and_kept_by_a_bad_one(log, uploads, store, name):
+    source = uploads / name
     for ids in ([1, 2, 3], [4]):
         write_parquet(source, {"id": ids})
         result = conversion.convert_dataset("job", source, store, log)
@@ -225,16 +277,37 @@ def test_a_dataset_is_replaced_by_a_good_run_and_kept_by_a_bad_one(log, uploads,
         conversion.convert_dataset("job", source, store, log)
 
     assert records_of(store, "job") == [{"id": 4}]
-    assert statuses_of(log, "job") == ["RUNNING", "COMPLETED"] * 2 + ["RUNNING", "FAILED"] * 2
+    assert statuses_of(log, "job") == ["PENDING"] + ["RUNNING", "COMPLETED"] * 2 + ["RUNNING", "FAILED"] * 2
     assert "Not a readable Parquet file" in log.jobs().first().error_message
 
 
-def test_a_single_file_is_shared_between_cores_and_its_first_records_stay_first(log, uploads, store):
-    write_parquet(uploads / "a.parquet", {"id": range(1000)})
-    conversion.convert_dataset("job", uploads / "a.parquet", store, log)
-    ids = [record["id"] for record in records_of(store, "job")]
-    assert ids[:10] == list(range(10)) and sorted(ids) == list(range(1000))
-    assert len(list(store.glob("output/job/output.json/part-*"))) == log.spark.sparkContext.defaultParallelism
+@pytest.mark.parametrize("row_group_size", [1000, 400])
+def test_a_single_file_gives_the_same_bytes_however_many_tasks_share_it(
+    spark, log, uploads, store, monkeypatch, row_group_size
+):
+    write_parquet(uploads / "a.parquet", {"id": range(1000)}, row_group_size=row_group_size)
+    conversion.convert_dataset("alone", uploads / "a.parquet", store, log)
+    monkeypatch.setattr(parquet, "STRETCH_RECORDS", 100)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        conversion.convert_dataset("shared", uploads / "a.parquet", store, log)
+    for job in ("alone", "shared"):
+        assert part_lines(store / f"output/{job}/output.json") == [f'{{"id":{number}}}' for number in range(1000)]
+    assert sum(path.stat().st_size > 0 for path in store.glob("output/shared/output.json/part-*")) >= 3
+
+
+def test_a_dataset_keeps_its_name_and_input_and_can_be_resumed(log, uploads, store, monkeypatch):
+    write_parquet(uploads / "2025/trips.parquet", {"id": [1]})
+
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(conversion, "write_json_lines", stop)
+        conversion.convert_dataset("job", uploads / "2025/trips.parquet", store, log, input_root=uploads)
+    assert by_key(conversion.convert_unfinished(uploads, store, log), "job_id", "record_count") == {"job": 1}
+    job = log.jobs().first()
+    assert (job.file_name, job.input_key) == ("trips.parquet", "2025/trips.parquet") and job.created_at
+    assert job.file_size == (uploads / job.input_key).stat().st_size
 
 
 @pytest.mark.parametrize("name", ["_hidden.parquet", "06:30.parquet"])
@@ -303,3 +376,27 @@ def test_a_landing_folder_goes_from_upload_to_download_once(spark, uploads, stor
     assert by_key(second_report, *report.columns).items() > by_key(report, *report.columns).items()
     assert sorted(files_under(store / "downloads").values()) == [b"", b'{"id":1}\n{"id":2}\n', b'{"id":3}\n']
     assert not (store / "_replaced").exists()
+
+
+def test_a_landed_file_that_is_written_again_gets_a_new_job(spark, uploads, store):
+    for name in ("grown", "restored", "gone"):
+        write_parquet(uploads / f"{name}.parquet", {"id": [1, 2]})
+    write_file(uploads / "half.parquet", b"PAR1")
+    first = by_key(scan_landing(spark, uploads, store), "job_id", "file_name", "status", "record_count")
+
+    write_parquet(uploads / "grown.parquet", {"id": range(5)})
+    write_parquet(uploads / "half.parquet", {"id": [1]})
+    os.utime(uploads / "restored.parquet", (0, 0))
+    (uploads / "gone.parquet").unlink()
+    jobs = scan_landing(spark, uploads, store)
+
+    assert by_key(jobs, "job_id", "file_name", "status", "record_count").items() > first.items()
+    latest = by_key(jobs.where("is_latest"), "file_name", "job_id", "record_count")
+    assert {name: (job_id in first, count) for name, (job_id, count) in latest.items()} == {
+        "grown.parquet": (False, 5),
+        "half.parquet": (False, 1),
+        "restored.parquet": (False, 2),
+        "gone.parquet": (True, 2),
+    }
+    all_files = files_under(store)
+    assert scan_landing(spark, uploads, store).count() == 7 and files_under(store) == all_files

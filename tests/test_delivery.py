@@ -8,8 +8,9 @@ import pytest
 
 from parqline.operators.job_views import named_jobs
 from parqline.plans import delivery
-from parqline.plans.upload_parts import verify_parts, write_sized_parts
+from parqline.plans.upload_parts import add_sized_parts, verify_parts, write_sized_parts
 from parqline.sources.listing import list_objects
+from parqline.sources.publish import write_folders
 from parqline.sources.tables import load_table
 from tests.support import by_key, dicts, files_under, frame, part_lines, write_file
 
@@ -149,3 +150,35 @@ def test_verification_finds_damage_that_leaves_the_count_alone(spark, tmp_path):
         "garbled": (2, 1, 1),
         "lost": (0, 2, 0),
     }
+
+
+def test_only_the_lines_of_exported_jobs_are_spooled(spark, jobs):
+    keys = ["long/part", "long/sub/part", "long/_SUCCESS", "long.bak/part", "failed/part", "/part"]
+    lines = frame(spark, "output_text", [(key, 1, "{}") for key in keys])
+    failed = frame(spark, "job_id string, status string, output_key string", [("failed", "FAILED", "failed")])
+    offered = delivery.lines_on_offer(jobs.unionByName(failed, allowMissingColumns=True), lines)
+    assert sorted(row["object_key"] for row in dicts(offered)) == keys[:2]
+
+
+def test_a_download_ignores_the_status_and_says_why_it_has_nothing(spark, jobs, store, tmp_path):
+    asked = named_jobs(spark, "rerun", "rerun", "empty", "lost", "keyless", "nobody")
+    files = delivery.download_outputs(asked, jobs, store, tmp_path / "downloads")
+    assert by_key(files, "job_id", "line_count", "error") == {
+        "rerun": (2, None),
+        "empty": (0, None),
+        "lost": (None, "Output files not found"),
+        "keyless": (None, "Output not found"),
+        "nobody": (None, "Output not found"),
+    }
+
+
+def test_a_first_write_that_fails_leaves_no_parts_behind(spark, tmp_path):
+    records = spark.range(50).selectExpr("string(id) AS input_key", "id AS row_no")
+
+    def write_then_stop(root):
+        add_sized_parts(records, root)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        write_folders(spark, f"{tmp_path}/parts", write_then_stop)
+    assert not list(tmp_path.iterdir())

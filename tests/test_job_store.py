@@ -153,3 +153,15 @@ def test_merging_folders_keeps_the_latest_row_of_each_key(spark, tmp_path, monke
         assert by_key(table.written_by(batch), "id", "value") == changes
         assert BatchTable(spark, tmp_path / "table", "id int, value int").last_batch == batch
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
+def test_a_writer_removes_only_its_own_folders_once_they_have_left_the_table(spark, tmp_path, monkeypatch):
+    BatchTable(spark, tmp_path, "id bigint").commit(0, spark.range(1))
+    earlier, table = set(tmp_path.glob("data-*")), BatchTable(spark, tmp_path, "id bigint")
+    for batch in (1, 2):
+        table.commit(batch, spark.range(batch), replace=True)
+    assert len(list(tmp_path.glob("data-*"))) == 3
+    monkeypatch.setattr(batch_table, "KEEP_SECONDS", 0)
+    table.commit(3, spark.range(3), replace=True)
+    assert table.read().count() == 3
+    assert len(folders := set(tmp_path.glob("data-*"))) == 2 and earlier < folders

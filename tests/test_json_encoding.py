@@ -6,12 +6,13 @@ import math
 from datetime import UTC, date, datetime, time, timedelta
 from decimal import Decimal
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from parqline.plans.conversion import convert_dataset, convert_folder
+from parqline.plans.conversion import ConversionError, convert_dataset, convert_folder
 from parqline.queries.conversion import json_encode
 from parqline.queries.jobs import JOB_LIST_SQL, job_list_json
 from parqline.session import session_setting
@@ -39,6 +40,17 @@ COMMON_TYPES = {
     "by number": (pa.map_(pa.int32(), pa.string()), [(1, "a"), (2, None)], '{"1":"a","2":null}'),
     "${env:HOME}": (pa.map_(pa.int8(), pa.int8()), [(1, 2)], '{"1":2}'),
     "by day": (pa.map_(pa.date32(), pa.large_list(pa.int8())), [(date(2025, 1, 2), [])], '{"2025-01-02":[]}'),
+    "by bytes": (pa.map_(pa.binary(), pa.int8()), [(b"\xff", 0), (b"\xff", 1), (b"\xfe", 2)], '{"/w==":1,"/g==":2}'),
+    "by instant": (
+        pa.list_(pa.map_(pa.timestamp("us", "UTC"), pa.int8())),
+        [[(datetime(2025, 11, 2, hour, tzinfo=UTC), hour) for hour in (4, 5)]],
+        '[{"2025-11-02T04:00:00.000000Z":4,"2025-11-02T05:00:00.000000Z":5}]',
+    ),
+    "by struct": (
+        pa.map_(pa.struct({"a": pa.string()}), pa.int8()),
+        [({"a": None}, 1), ({"a": "null"}, 2)],
+        r'{"{\"a\":null}":1,"{\"a\":\"null\"}":2}',
+    ),
 }
 FOREIGN_TYPES = {
     "nanos": (pa.timestamp("ns"), -211, '"1969-12-31T23:59:59.999999789"'),
@@ -62,22 +74,27 @@ def write_typed_file(path, columns):
     return ["{" + values + "}", "{" + ",".join(f'"{name}":null' for name in columns) + "}"]
 
 
+def lines_by_every_route(log, file):
+    """What a file becomes alone, as one of many for Spark's reader, and under a name that only PyArrow takes."""
+    folder = file.parent
+    write_file(folder / "_hidden", file.read_bytes())
+    convert_dataset("direct", file, folder, log)
+    convert_folder(log.spark, "by-spark", file, folder)
+    convert_folder(log.spark, "by-arrow", folder / "_hidden", folder)
+    return [part_lines(folder / f"output/{job}/output.json") for job in ("direct", "by-spark", "by-arrow")]
+
+
 @pytest.mark.parametrize("columns", [COMMON_TYPES, FOREIGN_TYPES], ids=["common", "foreign"])
-def test_both_routes_write_the_same_text_for_every_type(spark, log, tmp_path, columns):
+def test_all_routes_write_the_same_text_for_every_type(log, tmp_path, columns):
     expected = write_typed_file(tmp_path / "in.parquet", columns)
-    convert_dataset("direct", tmp_path / "in.parquet", tmp_path, log)
-    convert_folder(spark, "by-file", tmp_path / "in.parquet", tmp_path)
-    assert sorted(part_lines(tmp_path / "output/direct/output.json")) == sorted(expected)
-    assert part_lines(tmp_path / "output/by-file/output.json") == expected
+    assert lines_by_every_route(log, tmp_path / "in.parquet") == [expected] * 3
 
 
-def test_both_routes_agree_on_nested_records_across_batches_and_row_groups(spark, log, awkward_tables, tmp_path):
+def test_all_routes_agree_on_nested_records_across_batches_and_row_groups(log, awkward_tables, tmp_path):
     messages = pa.concat_tables([pq.read_table(f"{awkward_tables}/meter_messages.parquet")] * 250)
     write_parquet(tmp_path / "in.parquet", messages, row_group_size=4999)
-    convert_dataset("direct", tmp_path / "in.parquet", tmp_path, log)
-    convert_folder(spark, "by-file", tmp_path / "in.parquet", tmp_path)
-    direct, by_file = (part_lines(tmp_path / f"output/{job}/output.json") for job in ("direct", "by-file"))
-    assert len(by_file) == len(messages) and sorted(by_file) == sorted(direct)
+    direct, by_spark, by_arrow = lines_by_every_route(log, tmp_path / "in.parquet")
+    assert len(direct) == len(messages) and direct == by_spark == by_arrow
 
 
 def test_legacy_timestamps_are_instants_in_any_year(spark, tmp_path):
@@ -87,6 +104,41 @@ def test_legacy_timestamps_are_instants_in_any_year(spark, tmp_path):
     assert part_lines(tmp_path / "output/job/output.json") == ['{"id":1,"at":[{"when":"9999-01-01T00:00:00.000000Z"}]}']
 
 
+def test_legacy_timestamps_keep_their_nanoseconds(log, tmp_path):
+    times = {"at": pa.array([20_123_456_789, -999, None], pa.timestamp("ns"))}
+    write_parquet(tmp_path / "in.parquet", times, use_deprecated_int96_timestamps=True)
+    convert_dataset("job", tmp_path / "in.parquet", tmp_path, log)
+    assert [json.loads(line)["at"] for line in part_lines(tmp_path / "output/job/output.json")] == [
+        "1970-01-01T00:00:20.123456789Z",
+        "1969-12-31T23:59:59.999999001Z",
+        None,
+    ]
+
+
+def test_variants_and_intervals_are_written_as_values_or_fail_their_job(spark, log, tmp_path):
+    values = """parse_json('{"a":1}') AS v, array(INTERVAL 3 DAYS) AS d, INTERVAL 2 YEARS AS y"""
+    spark.sql(f"SELECT {values}").write.parquet(f"{tmp_path}/in")
+    (file,) = tmp_path.glob("in/part-*")
+    write_file(tmp_path / "in/[copy].parquet", file.read_bytes())
+    line = """{"v":{"a":1},"d":["INTERVAL '3' DAY"],"y":"INTERVAL '2' YEAR"}"""
+    for job, source, copies in [("file", file, 1), ("folder", tmp_path / "in", 2)]:
+        convert_dataset(job, source, tmp_path, log)
+        assert part_lines(tmp_path / f"output/{job}/output.json") == [line] * copies
+
+    write_file(tmp_path / "_hidden.parquet", file.read_bytes())
+    with pytest.raises(ConversionError, match="Only Spark reads the VARIANT or interval columns"):
+        convert_dataset("hidden", tmp_path / "_hidden.parquet", tmp_path, log)
+
+
+def test_parquets_own_intervals_keep_their_three_parts(log, tmp_path):
+    duckdb.sql("SELECT unnest([INTERVAL '14 months 3 days 5 seconds', NULL]) AS i").write_parquet(f"{tmp_path}/in")
+    convert_dataset("job", tmp_path / "in", tmp_path, log)
+    assert part_lines(tmp_path / "output/job/output.json") == [
+        '{"i":{"months":14,"days":3,"milliseconds":5000}}',
+        '{"i":null}',
+    ]
+
+
 def means(parsed, value, kind):
     """Whether a value parsed from JSON, with exact decimals, stands for the Arrow value."""
     if value is None:
@@ -135,9 +187,13 @@ def test_job_bodies_are_spelt_as_web_clients_spell_them(spark, tables):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_maps_keep_their_key_types_at_any_depth(spark, tmp_path, ansi):
     with session_setting(spark, "spark.sql.ansi.enabled", ansi):
-        records = spark.sql("SELECT array(named_struct('by id', map(1L, map(DATE'2025-01-02', 'a'))), NULL) AS nested")
+        records = spark.sql(
+            """SELECT array(named_struct('by id', map(1L, map(DATE'2025-01-02', 'a'))), NULL) AS nested,
+            map(X'ff', map(TIMESTAMP'2025-11-02 04:00:00Z', 1), X'fe', NULL) AS by_bytes,
+            map(named_struct('a', 'x"'), map(0.1D, 1, double('inf'), 2)) AS by_struct"""
+        )
         assert write_json_lines(records, tmp_path / "out") == 1
-        assert read_json_lines(spark, tmp_path / "out", records.schema).collect() == records.collect()
+        assert dicts(read_json_lines(spark, tmp_path / "out", records.schema)) == dicts(records)
 
 
 def test_reading_back_fails_on_a_line_that_does_not_parse(spark, tmp_path):

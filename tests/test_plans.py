@@ -4,10 +4,15 @@ import re
 
 import pytest
 
+from parqline.operators.job_views import named_jobs
+from parqline.plans.upload_parts import read_parts
 from parqline.queries import conversion, history, jobs, output_text, outputs, uploads
 from parqline.session import session_setting
+from parqline.sources import line_files
+from parqline.sources.batch_table import BatchTable
+from parqline.sources.job_log import JobLog
 from parqline.sources.tasks import use_all_cores
-from tests.support import data_dir
+from tests.support import by_key, data_dir, frame, write_file
 
 # The most shuffles that each query may need when nothing is small enough to broadcast.
 SHUFFLES = {
@@ -68,3 +73,36 @@ def test_a_line_is_parsed_once(spark, plan_of, query):
 def test_a_scan_that_fills_the_cores_is_not_shuffled(spark):
     scan = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
     assert use_all_cores(scan) is scan
+
+
+def assert_filters_before_it_folds(plan):
+    """Operators are numbered in the order in which rows reach them."""
+    assert plan.index("Join type: LeftSemi") < plan.index("max_by(")
+
+
+def test_the_log_is_narrowed_to_the_wanted_jobs_before_it_is_folded(spark, plan_of):
+    log, wanted = JobLog(spark, f"{data_dir('sf0.001')}/job_events.parquet"), named_jobs(spark, "a")
+    for plan in map(plan_of, [log.jobs(among=wanted), log.with_next_seq(wanted, "status")]):
+        assert_filters_before_it_folds(plan)
+        assert plan.count("ReadSchema") == 1
+
+
+def test_a_stored_table_opens_only_the_bucket_of_a_wanted_job(spark, plan_of, tmp_path):
+    table = BatchTable(spark, tmp_path, "job_id string, value int", keys=["job_id"], bucket_by="job_id")
+    for batch in range(2):
+        table.commit(batch, spark.range(1000).selectExpr("string(id) AS job_id", f"{batch} AS value"))
+    one = table.read(among=named_jobs(spark, "7"))
+    assert len(one.inputFiles()) == 2 < len(table.read().inputFiles())
+    assert_filters_before_it_folds(plan_of(one))
+    assert "EqualTo(job_id,7)" in plan_of(one) and by_key(one, "job_id", "value") == {"7": 1}
+    many = table.read(among=spark.range(300, 2000).selectExpr("string(id) AS job_id"))
+    assert by_key(many, "job_id", "value") == dict.fromkeys(map(str, range(300, 1000)), 1)
+
+
+def test_lines_are_read_back_and_counted_without_python(spark, plan_of, tmp_path, monkeypatch):
+    write_file(tmp_path / "a b/part", b"1\r2\n\n3")
+    lines = read_parts(frame(spark, "input_key string", [("a b",)]), tmp_path)
+    assert not re.search("Python|Arrow", plan_of(lines)) and lines.count() == 3
+    monkeypatch.delattr(line_files, "summarize_blocks")
+    files = frame(spark, "path string, size_bytes bigint", [(f"{tmp_path}/a b/part", 6)])
+    assert line_files.count_lines(files).first().line_count == 3

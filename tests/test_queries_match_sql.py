@@ -27,6 +27,7 @@ DEFINITIONS = {
     job_updates.job_log_compact: job_updates.JOB_LOG_COMPACT_SQL,
     job_updates.job_timeout_sweep: job_updates.JOB_TIMEOUT_SWEEP_SQL,
     job_updates.job_status_repair: job_updates.JOB_STATUS_REPAIR_SQL,
+    job_updates.retention_purge: job_updates.RETENTION_PURGE_SQL,
     outputs.output_parts: outputs.OUTPUT_PARTS_SQL,
     outputs.output_first_part: outputs.OUTPUT_FIRST_PART_SQL,
     outputs.output_resolve: outputs.OUTPUT_RESOLVE_SQL,

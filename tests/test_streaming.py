@@ -122,10 +122,10 @@ def test_a_start_call_runs_its_job_once_however_often_it_arrives(spark, tmp_path
     write_parquet(tmp_path / "uploads/file", {"id": [1]})
     log.append(frame(spark, "job_events", [event("a", 1, "PENDING", input_key="file")]))
     job = ConversionService(spark, tmp_path / "job", tmp_path / "uploads", tmp_path / "store", log)
-    deliver(job, start_requests=[(1, at(), "a")])
-    outcomes = deliver(job, start_requests=[(1, at(), "a"), (2, at(), "nobody"), (3, at(), None)])
+    deliver(job, start_requests=[(1, at(), "a", "run-1")])
+    outcomes = deliver(job, start_requests=[(1, at(), "a", "run-1"), (2, at(), "nobody"), (3, at(), None)])
     assert by_key(outcomes, "job_id", "failure", "record_count") == {"a": (None, 1), "nobody": ("unknown_job", None)}
-    assert log.events().where("job_id = 'a' AND status = 'RUNNING'").count() == 1
+    assert by_key(log.events().where("job_id = 'a' AND status = 'RUNNING'"), "seq", "run_id") == {2: "run-1"}
     assert part_lines(tmp_path / "store/output/a/output.json") == ['{"id":1}']
 
 
