@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,6 +62,15 @@ def with_computed(
     return map_batches(rows, StructType([rows.schema[place] for place in kept] + added.fields), run)
 
 
+def per_worker[Value](spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """For tasks, a way to get one copy of `value` that lasts across the tasks which a Python worker runs in a row.
+
+    This is for caches: a worker keeps the value of a broadcast, but nothing may depend on that.
+    """
+    slot = spark.sparkContext.broadcast({})
+    return lambda: slot.value.setdefault("value", value)
+
+
 def by_size(batches: Iterable[pa.RecordBatch], column: str | int, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into portions with about `limit` bytes in `column`."""
     for batch in batches:

@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding with a vocabulary of ranks, as in tiktoken's files.
 
-Neither needs a shuffle. The vocabulary travels with the tasks, and a task merges each distinct piece
+Neither needs a shuffle. The vocabulary travels with the tasks, and a worker merges each distinct piece
 of text once (see `merge_tree`).
 """
 
 import base64
 from collections.abc import Mapping
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,16 @@ import regex
 from pyspark.sql import DataFrame
 
 from parqline.llm.arrays import offsets_of, ranges
-from parqline.llm.batches import as_strings, list_array, with_computed
+from parqline.llm.batches import as_strings, list_array, per_worker, with_computed
 from parqline.llm.merge_tree import Merges
-from parqline.llm.piece_cache import ID_TYPE, PieceCache
+from parqline.llm.piece_cache import CACHE_PORTION_BYTES, PieceCache
 from parqline.sources.storage import open_file
 
 # The GPT-2 pattern: contractions, letters, digits, other signs and white space are pieces of their own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_TEXTS_PER_SPLIT = 16
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The ranks in a file that has a token in base64 and its rank on each line. A token's rank is its id."""
@@ -42,16 +45,15 @@ def encode(
     splitter, merges, tokens = regex.compile(pattern), Merges(ranks), _tokens_by_id(ranks)
     if splitter.groups:
         raise ValueError("The split pattern must have no capturing groups")
-    cache = PieceCache(lambda pieces: _encode_pieces(list(map(str.encode, pieces)), ranks, merges))
+    cache = per_worker(docs.sparkSession, PieceCache(lambda pieces: _encode_pieces(pieces, ranks, merges)))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encoded = cache.encode(list(map(splitter.findall, as_strings(texts))))
-        lengths = [len(ids) // ID_TYPE.itemsize for ids in encoded]
-        ids = list_array(np.frombuffer(b"".join(encoded), ID_TYPE).astype(np.int32), lengths)
+        split = (map(splitter.findall, some) for some in batched(as_strings(texts), _TEXTS_PER_SPLIT))
+        ids = cache().encode(pa.concat_arrays([pa.array(pieces, pa.list_(pa.string())) for pieces in split]))
         return [ids, _decode(ids, tokens)] if round_trip else [ids]
 
     fields = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
-    return with_computed(docs, ["text"], fields, compute)
+    return with_computed(docs, ["text"], fields, compute, CACHE_PORTION_BYTES)
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:

@@ -1,33 +1,39 @@
-"""Tokenizing each distinct piece of text once per task."""
+"""Tokenizing each distinct piece of text once."""
 
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
-from parqline.llm.arrays import offsets_of
+from parqline.llm.batches import list_array
 
-# Token ids are kept as bytes in this form, which can be joined without a loop over the ids.
-ID_TYPE = np.dtype("<u4")
+# Texts are best given in portions of about this size, as every call hashes the known pieces again.
+CACHE_PORTION_BYTES = 6 << 20
 
-_CAPACITY = 700_000
+_CAPACITY = 1_000_000
+_PIECES_PER_CALL = 50_000
 
 
 class PieceCache:
-    """Remembers a bounded number of results of `tokenize`.
+    """Remembers a bounded number of results of `tokenize`. Only new pieces become Python objects.
 
     `tokenize` takes a list of pieces, and returns their ids end to end and the number of ids of each.
     """
 
-    def __init__(self, tokenize: Callable[[list], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, tokenize: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
         self._tokenize = tokenize
-        self._known: dict[Hashable, bytes] = {}
-
-    def encode(self, texts: Sequence[Sequence[Hashable]]) -> list[bytes]:
-        """The token ids of each text, given as its pieces."""
-        if len(self._known) > _CAPACITY:
-            self._known.clear()
-        if new := list(set().union(*texts).difference(self._known)):
-            ids, counts = self._tokenize(new)
-            content, bounds = ids.astype(ID_TYPE).tobytes(), (offsets_of(counts) * ID_TYPE.itemsize).tolist()
-            self._known.update(zip(new, [content[start:end] for start, end in zip(bounds, bounds[1:])]))
-        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in texts]
+        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.ListArray) -> pa.ListArray:
+        """The token ids of each text, given as the list of its pieces."""
+        # A full cache keeps the pieces that it met first, among which are the frequent ones.
+        known = len(self._pieces) if len(self._pieces) <= _CAPACITY else _CAPACITY * 3 // 4
+        # A dictionary is in order of first appearance, so the known pieces keep their numbers.
+        numbered = pa.concat_arrays([self._pieces[:known], texts.values.cast(pa.binary())]).dictionary_encode()
+        self._pieces, id_lists = numbered.dictionary, [self._ids[:known]]
+        for start in range(known, len(self._pieces), _PIECES_PER_CALL):
+            ids, counts = self._tokenize(self._pieces.slice(start, _PIECES_PER_CALL).to_pylist())
+            id_lists.append(list_array(ids.astype(np.int32), counts))
+        self._ids = pa.concat_arrays(id_lists)
+        by_piece = self._ids.take(numbered.indices[known:])
+        return pa.ListArray.from_arrays(by_piece.offsets.take(texts.offsets), by_piece.values)

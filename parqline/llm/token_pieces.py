@@ -6,13 +6,16 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from parqline.llm.batches import as_bytes, as_strings, with_computed
-from parqline.llm.piece_cache import ID_TYPE, PieceCache
+from parqline.llm.batches import as_strings, per_worker, with_computed
+from parqline.llm.piece_cache import CACHE_PORTION_BYTES, PieceCache
 from parqline.sources.storage import open_file
 
+ID_TYPE = np.dtype("<u4")
+
 # A rare word that is put between others to tell where each one's tokens end.
 _DIVIDER = "\x01"
 _WORDS_PER_CALL = 256
@@ -28,27 +31,29 @@ def tokenize_pieces(
     `token_ids` holds little-endian unsigned 32-bit numbers. A null or empty text is the end token
     alone, and a repeated row is tokenized each time. Other columns are not kept.
 
-    `word_by_word` is several times faster, as a task then tokenizes each distinct word once. It is
+    `word_by_word` is several times faster, as a worker then tokenizes each distinct word once. It is
     right only for tokenizers that split at white space and drop it.
     """
     with open_file(tokenizer_path) as file:
         encoder = _Encoder(file.read().decode())
-    cache, end = PieceCache(encoder.words), np.array(end_id, ID_TYPE).tobytes()
+    cache = per_worker(docs.sparkSession, PieceCache(encoder.words))
 
-    def cut(ids: bytes) -> list[tuple]:
-        tokens = np.frombuffer(ids + end, ID_TYPE)
+    def cut(ids: np.ndarray | list[int]) -> list[tuple]:
+        tokens = np.append(ids, end_id).astype(ID_TYPE)
         pieces = (tokens[start : start + max_tokens] for start in range(0, len(tokens), max_tokens))
         return [(number, number * max_tokens, len(piece), piece.tobytes()) for number, piece in enumerate(pieces)]
 
     def compute(texts: pa.Array) -> list[list]:
         if word_by_word:
-            encoded = cache.encode([text.split() for text in as_bytes(texts)])
+            words = pc.ascii_split_whitespace(texts.fill_null(""))
+            encoded = (ids.values.to_numpy() for ids in cache().encode(words))
         else:
-            encoded = [np.array(encoder.ids(text), ID_TYPE).tobytes() for text in as_strings(texts)]
+            encoded = map(encoder.ids, as_strings(texts))
         return [list(map(cut, encoded))]
 
     fields = "text array<struct<piece:int,start:bigint,length:bigint,token_ids:binary>>"
-    return with_computed(docs.select("doc_id", "text"), ["text"], fields, compute).selectExpr("doc_id", "inline(text)")
+    tokenized = with_computed(docs.select("doc_id", "text"), ["text"], fields, compute, CACHE_PORTION_BYTES)
+    return tokenized.selectExpr("doc_id", "inline(text)")
 
 
 class _Encoder:

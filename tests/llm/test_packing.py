@@ -5,9 +5,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from parqline.llm import piece_cache
 from parqline.llm.packing import Capacity, FitRule, assemble_sequences, best_fit, pack_pieces
 from parqline.llm.token_pieces import tokenize_pieces
 from tests.llm.corpus import corpus, in_order, odd_rows, prose, tokenizer_file, tuples, with_clashing_columns
@@ -90,3 +92,17 @@ def test_assembled_sequences_hold_each_piece_at_its_offset(spark):
 
 def test_an_empty_table(spark):
     assert assemble_sequences(pack_pieces(tokenize_pieces(corpus(spark, []), tokenizer_file(WORD_BPE), 1))).isEmpty()
+
+
+def test_a_full_cache_forgets_pieces_but_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr(piece_cache, "_CAPACITY", 4)
+    asked = []
+
+    def bytes_as_ids(pieces):
+        asked.extend(pieces)
+        return np.frombuffer(b"".join(pieces), np.uint8), np.array(list(map(len, pieces)))
+
+    cache = piece_cache.PieceCache(bytes_as_ids)
+    for texts in ([["a", "bb", "a"], []], [["c", "", "d", "bb"]], [["d", "a"], ["e"]]):
+        assert cache.encode(pa.array(texts)).to_pylist() == [list("".join(text).encode()) for text in texts]
+    assert asked == [b"a", b"bb", b"c", b"", b"d", b"d", b"e"]
