@@ -3,15 +3,18 @@
 Each piece has a tree over its byte positions. A leaf holds the rank of the pair that starts there
 together with the position, so the root is the leftmost pair of least rank. A merge changes three
 leaves and the paths above them, which makes a piece of n bytes cost n log n however long it is.
+Pieces of a rare length have too few others to keep in step with, and are merged one at a time.
 """
 
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 
 from parqline.llm.arrays import offsets_of, portions, ranges
 
 _POSITIONS_PER_FOREST = 1 << 16
+_MIN_TREES_PER_FOREST = 16
 
 
 class Merges:
@@ -43,7 +46,11 @@ class Merges:
                 places, slots = ranges(starts[alike[some]], sizes), ranges(np.arange(len(sizes)) << depth, sizes)
                 padded = np.full(len(sizes) << depth, self._none)
                 padded[slots] = tokens[places]
-                self._merge(padded, depth)
+                if len(sizes) >= _MIN_TREES_PER_FOREST:
+                    self._merge_in_step(padded, depth)
+                else:
+                    for piece in padded.reshape(len(sizes), -1):
+                        piece[:] = self._merge_alone(piece, depth)
                 tokens[places] = padded[slots]
         return np.where(tokens == self._none, -1, tokens)
 
@@ -52,7 +59,27 @@ class Merges:
         places = self._pairs.searchsorted(wanted)
         return np.where(self._pairs[places] == wanted, self._pair_ranks[places], self._none)
 
-    def _merge(self, tokens: np.ndarray, depth: int) -> None:
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._pair_ranks.tolist()))
+
+    def _merge_alone(self, piece: np.ndarray, depth: int) -> list[int]:
+        """`_merge_in_step` for one piece, on plain numbers."""
+        tree, rank_of, none = _Tree(self._rank(piece, np.roll(piece, -1)), depth), self._rank_by_pair.get, self._none
+        tokens, following = piece.tolist(), list(range(1, len(piece) + 1))
+        preceding = [len(piece) - 1, *range(len(piece) - 1)]
+        while (least := tree.minimum())[0] < none:
+            rank, merged = least
+            absorbed = following[merged]
+            before, after = preceding[merged], following[absorbed]
+            tokens[merged], tokens[absorbed] = rank, none
+            following[merged], preceding[after] = after, merged
+            tree.update(absorbed, none)
+            tree.update(merged, rank_of(rank << 32 | tokens[after], none))
+            tree.update(before, rank_of(tokens[before] << 32 | rank, none))
+        return tokens
+
+    def _merge_in_step(self, tokens: np.ndarray, depth: int) -> None:
         """Merge in place pieces that have `2 ** depth` positions each, of which at least the last is empty."""
         width = 1 << depth
         forest = _Forest(self._rank(tokens, np.roll(tokens, -1)), depth)
@@ -74,17 +101,42 @@ class Merges:
             forest.update(origins, before, self._rank(tokens[before], rank))
 
 
+def _build_trees(ranks: np.ndarray, depth: int) -> np.ndarray:
+    """One tree per `2 ** depth` ranks, end to end. Node 1 is its root, and node n has the children 2n and 2n + 1."""
+    width = 1 << depth
+    nodes = np.zeros((len(ranks) >> depth, 2 * width), np.int64)
+    nodes[:, width:] = ranks.reshape(-1, width) << depth | np.arange(width)
+    for level in reversed(range(depth)):
+        children = nodes[:, 2 << level : 4 << level]
+        nodes[:, 1 << level : 2 << level] = np.minimum(children[:, ::2], children[:, 1::2])
+    return nodes.ravel()
+
+
+class _Tree:
+    """A single segment tree."""
+
+    def __init__(self, ranks: np.ndarray, depth: int):
+        self._depth, self._width, self._nodes = depth, 1 << depth, _build_trees(ranks, depth).tolist()
+
+    def minimum(self) -> tuple[int, int]:
+        """The least rank, and the leftmost position that has it."""
+        return divmod(self._nodes[1], self._width)
+
+    def update(self, position: int, rank: int) -> None:
+        nodes, node, value = self._nodes, position + self._width, rank << self._depth | position
+        while node and nodes[node] != value:
+            nodes[node] = value
+            if nodes[node ^ 1] < value:
+                value = nodes[node ^ 1]
+            node >>= 1
+
+
 class _Forest:
     """Segment trees of equal depth in one array. A tree is named by the position of its first leaf."""
 
     def __init__(self, ranks: np.ndarray, depth: int):
         self._depth, self._width, self._levels = depth, 1 << depth, np.arange(depth + 1)[:, None]
-        nodes = np.zeros((len(ranks) >> depth, 2 * self._width), np.int64)
-        nodes[:, self._width :] = ranks.reshape(-1, self._width) << depth | np.arange(self._width)
-        for level in reversed(range(depth)):
-            children = nodes[:, 2 << level : 4 << level]
-            nodes[:, 1 << level : 2 << level] = np.minimum(children[:, ::2], children[:, 1::2])
-        self._nodes = nodes.ravel()
+        self._nodes = _build_trees(ranks, depth)
 
     def minimum(self, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least rank in each tree, and the leftmost position that has it."""

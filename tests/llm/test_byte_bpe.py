@@ -23,6 +23,7 @@ def test_matches_tiktoken_and_decodes_to_the_text(spark, name):
     characters = [*map(chr, range(0x250)), *"   \n\n''stdlm中文😀\u0301\u2003\u200b\u2028\ufeff²٣"]
     rows = [(n, "".join(draw.choices(characters, k=300))) for n in range(100)] + odd_rows()
     rows += [(100 + n, "".join(draw.choices("etaoinsh", k=2**n + extra))) for n in range(12) for extra in (-1, 0, 1)]
+    rows.append((200, "an" * 40_000))
     docs = with_clashing_columns(corpus(spark, rows), "token_ids", "decoded")
     expected = by_tiktoken(rows, ranks)
     assert tuples(decode(encode(docs, ranks), ranks), "doc_id", "token_ids", "decoded") == expected
