@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from parqline.functions.sql import named
@@ -124,13 +125,12 @@ def _search(chunks: DataFrame, cuts: DataFrame, window: int, anchor_bytes: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for portion in by_size(batches, "content", 16 * CUT_BYTES):
-            pieces = (piece for batch in by_size([portion], "content", CUT_BYTES) for piece in _segments(batch, window))
-            earliest, copies = fold_copies(pa.concat_batches(list(pieces)))
-            yield [*earliest.columns, pa.nulls(len(earliest), pa.int64())]
-            # A later copy is settled. Only its span travels on, under a key that spreads it evenly.
-            doc, version, start = (column.to_numpy() for column in copies.columns[:3])
-            ends = start + byte_lengths(copies["content"])
-            yield [doc, version, start, doc ^ version, pa.nulls(len(copies), pa.binary()), ends]
+            segments = pa.concat_batches(list(map(_segments, by_size([portion], "content", CUT_BYTES))))
+            earliest, copies = fold_copies(segments)
+            is_hot, earliest = earliest["hot"], earliest.drop_columns("hot")
+            yield from _for_shuffle(earliest.filter(pc.invert(is_hot)), copies)
+            for single_windows in recut(earliest.filter(is_hot), window, anchor_bytes=window):
+                yield from _for_shuffle(*fold_copies(single_windows))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in whole_groups(batches, "anchor", _SEGMENTS_PER_SEARCH):
@@ -143,13 +143,19 @@ def _search(chunks: DataFrame, cuts: DataFrame, window: int, anchor_bytes: int)
     return spans.groupBy(*IDENTITY).agg(*named(spans="collect_list(struct(start, end))"))
 
 
-def _segments(chunks: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """The segments that the chunks' `cuts` describe, with those of hot anchors cut into single windows."""
-    offset, size, anchor, hot = (field.to_numpy(zero_copy_only=False) for field in chunks["cuts"].flatten().flatten())
+def _segments(chunks: pa.RecordBatch) -> pa.RecordBatch:
+    """The segments that the chunks' `cuts` describe, each with whether its anchor is `hot`."""
+    *places, hot = chunks["cuts"].flatten().flatten()
     row = np.arange(len(chunks)).repeat(chunks["cuts"].value_lengths().to_numpy())
-    segments = cut_out(chunks, Cuts(row, offset, size, anchor))
-    yield segments.filter(~hot)
-    yield from recut(segments.filter(hot), window, anchor_bytes=window)
+    return cut_out(chunks, Cuts(row, *(field.to_numpy() for field in places))).append_column("hot", hot)
+
+
+def _for_shuffle(earliest: pa.RecordBatch, copies: pa.RecordBatch) -> Iterator[list]:
+    """A later copy is settled. Only its span travels on, with an `end`, under a key that spreads it evenly."""
+    yield [*earliest.columns, pa.nulls(len(earliest), pa.int64())]
+    doc, version, start = (column.to_numpy() for column in copies.columns[:3])
+    ends = start + byte_lengths(copies["content"])
+    yield [doc, version, start, doc ^ version ^ start, pa.nulls(len(copies), pa.binary()), ends]
 
 
 def _merge_spans(spans: pa.ListArray) -> list[list[tuple[int, int]]]:

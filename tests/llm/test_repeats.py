@@ -90,6 +90,10 @@ def test_matches_brute_force(spark, window, hot_anchor_segments):
     assert tuples(found, "doc_id", "removed", "kept") == brute_force(rows, window)
 
 
+def test_a_very_long_run_of_one_letter_keeps_its_first_byte(spark):
+    assert tuples(remove_repeats(corpus(spark, [(1, "a" * 3_000_000)]))) == [(1, "a", 2_999_999)]
+
+
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     rows = [(1, "0123456789"), (2, "x012345678y"), (3, "z0123456789"), (4, "01234"), (5, "56789")]
     assert by_key(remove_repeats(corpus(spark, rows), 10), "doc_id", "text", "n_removed") == {
