@@ -45,7 +45,7 @@ class FitRule:
     """
 
     measure: Literal["residual_norm", "dot_product"] = "residual_norm"
-    weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
+    weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
 
     def costs(self, room: np.ndarray, need: np.ndarray, capacity: np.ndarray) -> np.ndarray:
         scale = np.array(self.weights) / capacity**2

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parqline.llm.byte_bpe import encode, read_ranks
 from parqline.llm.kneser_ney import score_documents, train_model
 from parqline.llm.multi_index import build_index, search
+from parqline.llm.multiset_hash import with_fingerprint
 from parqline.llm.packing import Capacity, pack_pieces
 from parqline.llm.repeats import find_repeats
 from parqline.llm.secret_scan import RULES, find_secrets
@@ -97,6 +98,11 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(vectors), vectors.where("vec_id % 100 = 0"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which does not depend on the order of its paragraphs."""
+    return with_fingerprint(_texts(spark, data_dir)).drop("text")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's byte-level BPE tokens, and of the bytes that they decode to."""
     ranks = read_ranks(_tokenizer_file(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))

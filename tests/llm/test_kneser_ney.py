@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from parqline.llm.hash_arrays import HashArrays
 from parqline.llm.kneser_ney import FALLBACK_DISCOUNTS, load_model, score_documents, train_model
@@ -88,6 +89,24 @@ def test_a_stored_model_prefers_familiar_word_order(spark, tmp_path):
         train_model(training, tmp_path / "model")
 
 
+def test_training_survives_losing_every_task_once_after_it_wrote_its_shards(spark, monkeypatch):
+    docs = corpus(spark, [(n, prose(n, 50)) for n in range(20)])
+    map_in_arrow = type(docs).mapInArrow
+
+    def lose_first_attempts(rows, function, schema):
+        def run(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", lose_first_attempts)
+    scores = dict(tuples(score_documents(docs, train_model(docs, order=2)), "text", "score"))
+    expected = TextbookModel(scores, 2)
+    assert scores == pytest.approx({text: expected.results(text)[3] for text in scores})
+
+
 def test_a_model_of_no_rows(spark):
     model = train_model(corpus(spark, []))
     assert score_documents(corpus(spark, []), model).isEmpty()

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from parqline.llm import queries
+from parqline.llm.__main__ import main
 from parqline.llm.byte_bpe import read_ranks
 from tests.llm import test_byte_bpe, test_kneser_ney, test_multi_index, test_packing, test_repeats, test_simhash
 from tests.llm.corpus import in_order, tokenizer_file, tuples
@@ -111,3 +112,10 @@ def test_toxicity_scores(spark, folder, documents):
     rows = tuples(queries.toxicity_scores(spark, folder))
     assert sorted(row[0] for row in rows) == sorted(doc_id for doc_id, _ in documents)
     assert all(toxic == (probability > 0.5) for _, toxic, probability in rows)
+
+
+def test_the_command_line_stores_a_result(spark, folder, documents, tmp_path):
+    main(["document_fingerprints", folder, f"{tmp_path}/result.parquet"])
+    stored = stored_rows(tmp_path, "result")
+    assert len(stored) == len(documents)
+    assert len({row["fingerprint"] for row in stored}) == len({text for _, text in documents})
