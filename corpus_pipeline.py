@@ -2,19 +2,23 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds ``documents`` and ``labels``. All but
 the last return the columns of ``documents``. This module belongs to ``parqline.llm``.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT`` to store the sequences as Parquet.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parqline.llm.packing import Capacity, pack_pieces
+from parqline.llm.packing import Capacity, assemble_sequences, pack_pieces
 from parqline.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces, with_toxicity
 from parqline.llm.repeats import remove_repeats
 from parqline.llm.secret_scan import redact_secrets
 from parqline.llm.simhash import drop_near_duplicates
 from parqline.scratch import materialize_step
+from parqline.session import build_session
 
 # Stages keep these columns, nulls included, and drop any others. An empty table stays empty.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -53,7 +57,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and place its pieces in sequences. A null or empty text is the end token alone.
 
-    The result has one row per piece, with its `token_ids`, and suits `packing.assemble_sequences`.
+    The result has one row per piece, with its `token_ids`, and suits `assemble_sequences`.
     """
     return pack_pieces(training_pieces(docs), Capacity(SEQUENCE_TOKENS))
 
@@ -75,5 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with the documents and their labels")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data_dir)).write.parquet(args.output)
+
+
 def _remeasured(docs: DataFrame, changed: str) -> DataFrame:
     return docs.withColumn("n_chars", F.expr(f"if({changed}, length(text), n_chars)")).select(DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
