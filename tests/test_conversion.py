@@ -267,7 +267,7 @@ def test_a_dataset_is_replaced_by_a_good_run_and_kept_by_a_bad_one(log, uploads,
     for ids in ([1, 2, 3], [4]):
         write_parquet(source, {"id": ids})
         result = conversion.convert_dataset("job", source, store, log)
-        assert tuple(result.first()) == ("job", "COMPLETED", "output/job/output.json", len(ids))
+        assert tuple(result.first()) == ("job", "COMPLETED", "output/job/output.json", len(ids), 0)
 
     write_with_damaged_page(source)
     with pytest.raises(ConversionError):
