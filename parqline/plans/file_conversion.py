@@ -4,8 +4,8 @@
 2. Spark's Parquet source reads the files, one scan per schema and several scans at once, and the JVM
    encodes their records into staged parts. A file counts as done if it gave as many lines as its
    footer promises.
-3. PyArrow reads what is left: files with names or types that Spark refuses, and damaged ones, of which
-   it says what is wrong. The JVM encodes these records too, so the text does not depend on the reader.
+3. Meanwhile PyArrow reads the files with names or types that Spark refuses, and afterwards any that came
+   out short, of which it says what is wrong. The JVM encodes these records too, so the text is the same.
 4. The uploads whose parts all succeeded have them moved into place. The others keep what they had.
 
 No record is shuffled. `uploads` has a `job_id` and, in `root`, the path of that job's file or folder.
@@ -15,9 +15,9 @@ import json
 import logging
 import math
 import uuid
-from collections.abc import Sequence
-from functools import reduce
-from itertools import batched
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import batched, chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -41,7 +41,13 @@ from parqline.sources.scans import decoded, is_ordinary_path, path_batches, path
 SCHEMAS_PER_JOB = 8
 
 # A part lies at `path`, and holds the records of the file `source` from `position` on.
-_PART_FIELDS = "job_id string, source string, position bigint, path string, line_count bigint, read_error string"
+_PART_COLUMNS = ("job_id", "source", "position", "path", "line_count", "read_error")
+
+# What tasks report of a part. One that Spark's source read has `scan` and `url` in place of its job and source.
+_REPORT_FIELDS = (
+    "file string, scan string, url string, job_id string, source string, position bigint, path string, "
+    "line_count bigint, read_error string"
+)
 
 _log = logging.getLogger(__name__)
 
@@ -79,43 +85,35 @@ def convert_slices(uploads: DataFrame, slices: DataFrame, output_root: str, run_
 
 
 def _stage_parts(slices: DataFrame, staging: str) -> DataFrame:
-    """Write the files of the uploads whose footers are all sound, and return a row of `_PART_FIELDS` per part."""
+    """Write the files of the uploads whose footers are all sound, and return a row of `_PART_COLUMNS` per part."""
     readable = slices.where("file_records > 0").join(slices.where("read_error IS NOT NULL"), "job_id", "left_anti")
     shares_a_scan = f"reader != '{ONLY_ARROW}' AND NOT repeated AND {is_ordinary_path('path')}"
-    parts, left = _read_with_spark(readable, f"if({shares_a_scan}, schema_id, NULL)", staging)
+    parts, left = _attempt(readable, f"if({shares_a_scan}, schema_id, NULL)", SCHEMAS_PER_JOB, staging)
     if left.isEmpty():
         return parts
 
-    parts = parts.unionByName(_read_with_arrow(left.where(f"reader != '{ONLY_SPARK}' AND records > 0"), staging))
-    if not (unread := left.where(f"reader = '{ONLY_SPARK}'")).isEmpty():
-        # These have no other reader, so each gets a scan that no other file can fail.
-        alone, failed = _read_with_spark(unread, "concat(job_id, ' ', path)", staging, scans_per_job=1)
-        error = "concat('Only Spark reads the VARIANT or interval columns of ', path, ', and it refuses the file')"
-        errors = failed.selectExpr("job_id", f"{error} AS read_error")
-        parts = parts.unionByName(alone).unionByName(errors, allowMissingColumns=True)
-    return parts
+    # PyArrow takes over. A file that has no other reader gets a scan that no other file can fail.
+    more, refused = _attempt(left, f"if(reader = '{ONLY_SPARK}', concat(job_id, ' ', path), NULL)", 1, staging)
+    error = "concat('Only Spark reads the VARIANT or interval columns of ', path, ', and it refuses the file')"
+    errors = refused.selectExpr("job_id", f"{error} AS read_error")
+    return parts.union(more).unionByName(errors, allowMissingColumns=True)
 
 
-def _read_with_spark(
-    slices: DataFrame, scan: str, staging: str, scans_per_job: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Convert together the files for which the expression `scan` is equal, unless it is null.
+def _attempt(slices: DataFrame, scan: str, scans_per_job: int, staging: str) -> tuple[DataFrame, DataFrame]:
+    """Scan together the files for which the expression `scan` is equal. Where it is null, use PyArrow if it can.
 
-    Returns the parts of the files that came out whole, and the slices of all others.
+    Returns the parts, and the slices of the files that were not read or did not come whole out of their scan.
     """
-    spark, slices = slices.sparkSession, slices.selectExpr("*", f"{scan} AS scan", f"{path_in_store('path')} AS place")
-
-    def convert(scans: Sequence[tuple], reports: str) -> None:
-        try:
-            lines = reduce(DataFrame.union, (_scan_lines(spark, *labels, paths) for labels, paths in scans))
-            line_file_writes(lines, staging).write.parquet(reports)
-        except (PySparkException, Py4JJavaError) as error:
-            _log.warning("A scan failed, and its files will be read one by one: %.300s", error)
+    planned = slices.selectExpr("*", f"{scan} AS scan", f"{path_in_store('path')} AS place")
+    for_arrow = f"(scan IS NULL AND reader != '{ONLY_SPARK}')"
+    writers = chain(
+        _spark_writers(planned.where("scan IS NOT NULL"), scans_per_job, staging),
+        _arrow_writers(planned.where(f"{for_arrow} AND records > 0"), staging),
+    )
+    reports = store_side_by_side(slices.sparkSession, _REPORT_FIELDS, writers)
 
-    scans = path_batches(slices.where("scan IS NOT NULL AND first_group = 0"), "scan", "schema")
-    fields = "file string, scan string, url string, path string, line_count bigint"
-    written = store_side_by_side(spark, fields, batched(scans, scans_per_job or SCHEMAS_PER_JOB), convert)
-    files = written.groupBy(*named(origin="substring_index(file, '@', 1)")).agg(
+    by_file = reports.where("job_id IS NULL").groupBy(*named(origin="substring_index(file, '@', 1)"))
+    files = by_file.agg(
         *named(
             scan="max(scan)",
             place=path_in_store(decoded("max(url)")),
@@ -123,10 +121,25 @@ def _read_with_spark(
             parts="collect_list(struct(bigint(substring_index(file, '@', -1)) AS position, path, line_count))",
         )
     )
-    checked = materialize(slices.join(files.drop("origin"), ["scan", "place", "file_records"], "left"), "checked")
-    parts = checked.where("first_group = 0").selectExpr("job_id", "path AS source", "inline(parts)")
-    others = checked.where("parts IS NULL").drop("scan", "place", "parts")
-    return parts.selectExpr("*", "string(NULL) AS read_error"), others
+    matched = planned.where(f"NOT {for_arrow}").join(files, ["scan", "place", "file_records"], "left")
+    checked = materialize(matched, "checked")
+    scanned = checked.where("first_group = 0").selectExpr("job_id", "path AS source", "inline(parts)")
+    parts = reports.where("job_id IS NOT NULL").select(*_PART_COLUMNS).unionByName(scanned, allowMissingColumns=True)
+    return parts, checked.where("parts IS NULL").select(*slices.columns)
+
+
+def _spark_writers(slices: DataFrame, scans_per_job: int, staging: str) -> Iterator[Callable[[str], None]]:
+    """Spark jobs that each convert a few scans and store their reports. One that fails reports nothing."""
+
+    def convert(scans: Sequence[tuple], reports: str) -> None:
+        try:
+            lines = (_scan_lines(slices.sparkSession, *labels, paths) for labels, paths in scans)
+            line_file_writes(reduce(DataFrame.union, lines), staging).write.parquet(reports)
+        except (PySparkException, Py4JJavaError) as error:
+            _log.warning("A scan failed, and its files will be read one by one: %.300s", error)
+
+    for scans in batched(path_batches(slices.where("first_group = 0"), "scan", "schema"), scans_per_job):
+        yield partial(convert, scans)
 
 
 def _scan_lines(spark: SparkSession, scan: str, schema: str, paths: Sequence[str]) -> DataFrame:
@@ -141,8 +154,8 @@ def _scan_lines(spark: SparkSession, scan: str, schema: str, paths: Sequence[str
     )
 
 
-def _read_with_arrow(slices: DataFrame, staging: str) -> DataFrame:
-    """Convert each slice to a part. One that cannot be read to its end has a `read_error`."""
+def _arrow_writers(slices: DataFrame, staging: str) -> Iterator[Callable[[str], None]]:
+    """Spark jobs that each convert the slices of a few schemas. A slice that cannot be read has a `read_error`."""
     spark, by_schema = slices.sparkSession, scratch_path(slices.sparkSession, "slices")
     slices.write.parquet(by_schema, partitionBy="schema_id")
 
@@ -154,7 +167,8 @@ def _read_with_arrow(slices: DataFrame, staging: str) -> DataFrame:
         line_file_writes(reduce(DataFrame.union, map(lines_of, layouts)), staging).write.parquet(reports)
 
     layouts = slices.groupBy("schema_id").agg(*named(schema="first(schema)", slices="count(1)", load="sum(load)"))
-    return store_side_by_side(spark, _PART_FIELDS, batched(layouts.toLocalIterator(), SCHEMAS_PER_JOB), convert)
+    for some in batched(layouts.toLocalIterator(), SCHEMAS_PER_JOB):
+        yield partial(convert, some)
 
 
 def _slice_lines(slices: DataFrame, layout: Row) -> DataFrame:

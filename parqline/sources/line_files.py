@@ -73,12 +73,13 @@ def count_lines(files: DataFrame) -> DataFrame:
     """
     spark = files.sparkSession
 
-    def count(batch: tuple[tuple, Sequence[str]], counts: str) -> None:
-        lines = spark.read.text(list(batch[1]), lineSep="\n")
+    def count(paths: Sequence[str], counts: str) -> None:
+        lines = spark.read.text(list(paths), lineSep="\n")
         lines.groupBy(*named(url="_metadata.file_path")).count().write.parquet(counts)
 
     ordinary, odd = files.where(is_ordinary_path("path")), files.where(f"NOT {is_ordinary_path('path')}")
-    counts = store_side_by_side(spark, "url string, count bigint", path_batches(ordinary), count)
+    counters = (partial(count, paths) for _, paths in path_batches(ordinary))
+    counts = store_side_by_side(spark, "url string, count bigint", counters)
     counts = counts.selectExpr(f"{path_in_store(decoded('url'))} AS _place", "count AS line_count")
     counted = ordinary.selectExpr("*", f"{path_in_store('path')} AS _place").join(counts, "_place").drop("_place")
     if odd.isEmpty():

@@ -5,6 +5,7 @@ a bounded number at a time, and the scans that they give run side by side into o
 """
 
 import re
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
@@ -56,16 +57,17 @@ def path_batches(files: DataFrame, *keys: str) -> Iterator[tuple[tuple, tuple[st
             yield values, paths
 
 
-def store_side_by_side[Work](
-    spark: SparkSession, schema: str, work: Iterable[Work], store: Callable[[Work, str], None]
-) -> DataFrame:
-    """Let `store` write each piece of `work` as Parquet to a new folder, and return them all as one table."""
+def store_side_by_side(spark: SparkSession, schema: str, writers: Iterable[Callable[[str], None]]) -> DataFrame:
+    """Let each of `writers` write Parquet to a new folder, and return all that they wrote as one table."""
     table = make_folder(spark, scratch_path(spark, "reports"))
-    store = inheritable_thread_target(spark)(store)
+    jobs = deque()
     with few_listing_tasks(spark), ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        for wave in batched(enumerate(work), 4 * _JOBS_AT_ONCE):
-            for job in [pool.submit(store, piece, f"{table}/{number}") for number, piece in wave]:
-                job.result()
+        for number, write in enumerate(writers):
+            jobs.append(pool.submit(inheritable_thread_target(spark)(write), f"{table}/{number}"))
+            if len(jobs) > 4 * _JOBS_AT_ONCE:
+                jobs.popleft().result()
+        for job in jobs:
+            job.result()
         return spark.read.schema(schema).parquet(table, recursiveFileLookup=True)
 
 
