@@ -92,13 +92,14 @@ def _read_sample(docs: DataFrame, drawn: DataFrame, max_features: int) -> pa.Tab
         sizes = np.bincount(words.rows, minlength=len(texts))
         return [list_array(words.features.view(np.int32), sizes), list_array(words.counts, sizes), words.lengths]
 
-    # Both broadcasts, and the window over all rows, are of the sample's ids, whose number is bounded.
+    # Both broadcasts have one row per drawn id, and so are bounded.
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("version", F.xxhash64("text"))
     fields = "features array<int>, counts array<int>, words int"
     counted = materialize(with_computed(texts, ["text"], fields, count, _FEATURE_BYTES).drop("text"), "sample")
     counted = counted.selectExpr("*", "struct(_metadata.file_name, _metadata.row_index) AS place")
 
     one_per_id = counted.groupBy("doc_id").agg(*named(first="min(struct(version, size(features) AS size, place))"))
-    total = "sum(first.size) OVER (ORDER BY hash(doc_id), doc_id) AS total"
-    fitting = one_per_id.selectExpr("first.place", total).where(f"total <= {max_features}")
+    sizes = one_per_id.selectExpr("hash(doc_id) AS draw", "first.size").toArrow().sort_by("draw")
+    over_budget = sizes["draw"].to_numpy()[sizes["size"].to_numpy().cumsum() > max_features]
+    fitting = one_per_id.where(f"hash(doc_id) < {min(over_budget, default=2**31)}").select("first.place")
     return counted.join(F.broadcast(fitting), "place", "semi").drop("place").toArrow().sort_by("doc_id")
