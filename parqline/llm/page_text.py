@@ -68,18 +68,18 @@ def main_text(nodes: Nodes, template: Container[int] = ()) -> str:
         is_large = element.tag == "article" or element.size > root.size / 3
         return not (_holds(element, mains) or is_large and _holds(element, titles))
 
-    if articles := list(_outermost(nodes, lambda element: element.tag == "article", is_dropped)):
-        titled = [article for article in articles if _holds(article, titles)]
-        blocks = [block for article in titled or articles for block in _blocks(nodes, article, is_dropped)]
-    elif main := next(_outermost(nodes, _is_main, is_dropped), None):
-        blocks = _around_title(elements, _blocks(nodes, main, is_dropped))
-    else:
-        body = _blocks(nodes, root, lambda element: is_dropped(element) or _is_site_header(element))
-        blocks = _around_title(elements, body)
-    return "\n\n".join(block.text for block in blocks)
-
-
-def _around_title(elements: list[Element], blocks: Iterator[_Block]) -> list[_Block]:
+    articles = list(_outermost(nodes, lambda element: element.tag == "article", is_dropped))
+    titled = [article for article in articles if _holds(article, titles)]
+    if not titled:
+        # Where the title stands outside them, `article` elements may well be teasers or comments.
+        main = next(_outermost(nodes, _is_main, is_dropped), None)
+        body = list(_blocks(nodes, main or root, lambda part: is_dropped(part) or not main and _is_site_header(part)))
+        if not articles or any(block.element.tag == "h1" for block in body):
+            return "\n\n".join(block.text for block in _around_title(elements, body))
+    return "\n\n".join(block.text for article in titled or articles for block in _blocks(nodes, article, is_dropped))
+
+
+def _around_title(elements: list[Element], blocks: list[_Block]) -> list[_Block]:
     """Find an article that is not marked: the least element with the title and the largest run of paragraphs.
 
     Elements beside it that have the same tag and attributes continue it. Without a title, all prose stays.

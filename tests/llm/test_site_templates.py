@@ -34,6 +34,8 @@ def unmarked_page(body):
         ("<div><a>Home</a> | <a>Shop</a></div><h2><a>T</a></h2><p>See <a>this</a> one</p>", ["T", "See this one"]),
         ("<p>teaser</p><article><p>x</p><p><a>link</a></p></article>", ["x", "link"]),
         ("<p>teaser</p><main><p>x</p><p><a>Next page</a></p></main>", ["x"]),
+        ("<div><h1>T</h1><p>the story</div><article>Nice!</article>", ["T", "the story"]),
+        ("<header><h1>Site</h1></header><article><h2>T</h2></article>Buy", ["T"]),
         ("<td>a<br>b<br>\n<br>c", ["a b", "c"]),
         ("<div id=q>Buy</div><div id=r><h1>T</h1><p>one<p>two</div><div id=s><p>Nice!</div>", ["T", "one", "two"]),
         ("<div id=r><div id=t><h1>T</h1><p>by</div><div id=u><p>the story</div></div>Buy", ["T", "by", "the story"]),
