@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from parqline.operators import json_checks
 from parqline.operators.schema_inference import infer_folder_schemas
 from parqline.plans.loading import load_json_lines
-from parqline.scratch import scratch_path
+from parqline.scratch import chosen_or_scratch
 from parqline.sources.tables import TRIP_PAYLOAD, load_table
 from parqline.sources.tasks import use_all_cores
 
@@ -30,8 +30,7 @@ def output_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_folder_schemas(_lines(spark, data_dir))
 
 
-def output_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
+def output_read_back(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Load the lines that are trip records into a typed table, quarantine the others, and show the table."""
-    return load_json_lines(
-        _lines(spark, data_dir), StructType.fromDDL(TRIP_PAYLOAD), scratch_path(spark, "trips")
-    ).table
+    folder = chosen_or_scratch(spark, destination, "trips")
+    return load_json_lines(_lines(spark, data_dir), StructType.fromDDL(TRIP_PAYLOAD), folder).table

@@ -6,7 +6,7 @@ from parqline.functions.sql import named
 from parqline.plans.upload_parts import read_parts
 from parqline.queries.history import DISTINCT_WRITES_SQL
 from parqline.queries.jobs import JOB_STATE_SQL
-from parqline.scratch import scratch_path
+from parqline.scratch import chosen_or_scratch
 from parqline.sources.tables import load_table
 from parqline.streaming.alerts import Notifications, TimeoutAlerts
 from parqline.streaming.backfill import backfill
@@ -15,18 +15,21 @@ from parqline.streaming.dashboard import HourlyActivity, LiveJobs, StatusTotals
 from parqline.streaming.intake import ContinuousConversion, Registrations, StartQueue
 
 
-def _backfilled(job: type[StreamJob], spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    return backfill(job(spark, scratch_path(spark, "stream")), *(load_table(spark, data_dir, name) for name in tables))
+def _backfilled(
+    kind: type[StreamJob], spark: SparkSession, data_dir: str, destination: str | None, *tables: str
+) -> DataFrame:
+    job = kind(spark, chosen_or_scratch(spark, destination, "stream"))
+    return backfill(job, *(load_table(spark, data_dir, name) for name in tables))
 
 
-def job_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_state_stream(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Every job's current record, kept fresh while the log is written."""
-    return _backfilled(LiveJobs, spark, data_dir, "job_events")
+    return _backfilled(LiveJobs, spark, data_dir, destination, "job_events")
 
 
-def job_status_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_status_counts_stream(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Live totals of the jobs in each status."""
-    return _backfilled(StatusTotals, spark, data_dir, "job_events")
+    return _backfilled(StatusTotals, spark, data_dir, destination, "job_events")
 
 
 STATUS_TOTALS_SQL = f"""
@@ -36,9 +39,9 @@ FROM ({JOB_STATE_SQL}) GROUP BY status
 """
 
 
-def job_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_activity_stream(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Hourly counts of registrations, starts, successes, failures and converted records."""
-    return _backfilled(HourlyActivity, spark, data_dir, "job_events")
+    return _backfilled(HourlyActivity, spark, data_dir, destination, "job_events")
 
 
 HOURLY_ACTIVITY_SQL = f"""
@@ -48,14 +51,14 @@ FROM ({DISTINCT_WRITES_SQL}) GROUP BY hour_start, status
 """
 
 
-def job_register_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_register_stream(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Uploads registered as their calls arrive, one job per accepted call despite redelivery and restarts."""
-    return _backfilled(Registrations, spark, data_dir, "upload_requests")
+    return _backfilled(Registrations, spark, data_dir, destination, "upload_requests")
 
 
-def jobs_ready_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def jobs_ready_stream(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Registrations matched with arriving files, so that a job can start as soon as its bytes are there."""
-    return _backfilled(StartQueue, spark, data_dir, "job_events", "input_objects")
+    return _backfilled(StartQueue, spark, data_dir, destination, "job_events", "input_objects")
 
 
 READY_JOBS_SQL = """
@@ -66,10 +69,10 @@ WHERE status = 'PENDING' AND magic = 'PAR1'
 """
 
 
-def convert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_stream(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Records converted as they arrive. Shows each upload's running count beside what its output holds."""
     records = load_table(spark, data_dir, "trip_records")
-    job = ContinuousConversion(spark, scratch_path(spark, "stream"))
+    job = ContinuousConversion(spark, chosen_or_scratch(spark, destination, "stream"))
     counts = backfill(job, records)
     members = "json_tuple(line, 'row_no', 'pickup_at') AS (row_no, pickup_at)"
     written = read_parts(counts, job.output_root).selectExpr("input_key", members)
@@ -90,9 +93,9 @@ FROM trip_records GROUP BY input_key
 """
 
 
-def job_notifications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_notifications_stream(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Exactly one notification for each completion and each failure."""
-    return _backfilled(Notifications, spark, data_dir, "job_events")
+    return _backfilled(Notifications, spark, data_dir, destination, "job_events")
 
 
 NOTIFICATIONS_SQL = f"""
@@ -104,9 +107,9 @@ FROM ({DISTINCT_WRITES_SQL}) outcome WHERE status IN ('COMPLETED', 'FAILED')
 """
 
 
-def job_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_timeouts_stream(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """An alert for each run that reported no outcome within the timeout."""
-    return _backfilled(TimeoutAlerts, spark, data_dir, "job_events")
+    return _backfilled(TimeoutAlerts, spark, data_dir, destination, "job_events")
 
 
 TIMEOUT_ALERTS_SQL = f"""

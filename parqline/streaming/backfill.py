@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from parqline.scratch import scratch_path
-from parqline.sources.folders import make_folder, rename
+from parqline.sources.folders import exists, make_folder, rename
 from parqline.streaming.base import UNTIL_DRAINED, StreamJob, follow_folder
 
 
@@ -23,6 +23,8 @@ def backfill(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
     when run on a schedule. Rows come in no particular order, which none of the jobs depends on.
     """
     spark = job.spark
+    if exists(spark, job.root):
+        raise FileExistsError(f"A backfill needs a new folder, but {job.root} exists")
     feeds = [make_folder(spark, scratch_path(spark, "feed")) for _ in tables]
     instalments = [write_instalments(table, batches) for table in tables]
     for batch in range(batches):

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from parqline.operators import components
 from parqline.operators.job_views import named_jobs
 from parqline.plans.upload_parts import read_parts
 from parqline.queries import conversion, history, jobs, output_text, outputs, uploads
+from parqline.scratch import materialize
 from parqline.session import session_setting
 from parqline.sources import line_files
 from parqline.sources.batch_table import BatchTable
@@ -106,3 +108,13 @@ def test_lines_are_read_back_and_counted_without_python(spark, plan_of, tmp_path
     monkeypatch.delattr(line_files, "summarize_blocks")
     files = frame(spark, "path string, size_bytes bigint", [(f"{tmp_path}/a b/part", 6)])
     assert line_files.count_lines(files).first().line_count == 3
+
+
+def test_components_are_found_without_python(spark, plan_of, monkeypatch):
+    def store_checked(rows, purpose):
+        assert not re.search("Python|Arrow", plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(components, "materialize", store_checked)
+    chain = spark.range(1, 5).selectExpr("id AS node", "id - 1 AS root")
+    assert by_key(components.connected_components(chain), "node", "root") == dict.fromkeys(range(1, 5), 0)
