@@ -88,7 +88,7 @@ class _Trainer:
         inputs = _SparseMatrix(
             rows=np.concatenate([np.tile(np.arange(len(truth)), len(context)), self._rows[entries]]),
             columns=np.arange(len(context) + len(chosen)).repeat([len(truth)] * len(context) + sizes.tolist()),
-            values=np.concatenate([*context, np.log1p(self._counts[entries])]),
+            values=np.concatenate([*context, np.log1p(self._counts[entries], dtype=float)]),
             shape=(len(truth), len(context) + len(chosen)),
         )
         # The less a word's frequency differs between the classes, the harder its weight is held at zero.

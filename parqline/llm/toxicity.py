@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +43,10 @@ def train_classifier(
     if not 0 < len(categories) <= _MAX_CATEGORIES:
         raise ValueError(f"A chain has from 1 to {_MAX_CATEGORIES} categories")
     with scratch_scope(docs.sparkSession):
-        sample = _read_sample(docs, _draw_labels(labels, categories, sample_rows), sample_features)
-
-    features, counts = (sample[name].combine_chunks() for name in ("features", "counts"))
-    rows = np.arange(len(sample), dtype=np.int32).repeat(features.value_lengths().to_numpy())
-    lengths, combination, weights, version = (
-        sample[name].to_numpy() for name in ("words", "combination", "weight", "version")
-    )
-    words = WordCounts(rows, features.flatten().to_numpy().view(np.uint32), counts.flatten().to_numpy(), lengths)
+        words, sample = _read_sample(docs, _draw_labels(labels, categories, sample_rows), sample_features)
+    pa.default_memory_pool().release_unused()
+
+    combination, weights, version = (sample[name].to_numpy() for name in ("combination", "weight", "version"))
     truths = {category: combination >> place & 1 == 1 for place, category in enumerate(categories)}
     return fit_chain(words, truths, weights * len(weights) / max(weights.sum(), 1), version % folds)
 
@@ -86,7 +83,9 @@ def _draw_labels(labels: DataFrame, categories: Sequence[str], size: int) -> Dat
     return materialize(drawn.orderBy(F.hash("doc_id"), "doc_id").limit(size), "labels")
 
 
-def _read_sample(docs: DataFrame, drawn: DataFrame, max_features: int) -> pa.Table:
+def _read_sample(docs: DataFrame, drawn: DataFrame, max_features: int) -> tuple[WordCounts, pa.Table]:
+    """The word counts of the drawn documents in the order of their ids, and their other columns."""
+
     def count(texts: pa.Array) -> list:
         words = count_features(texts)
         sizes = np.bincount(words.rows, minlength=len(texts))
@@ -102,4 +101,21 @@ def _read_sample(docs: DataFrame, drawn: DataFrame, max_features: int) -> pa.Tab
     sizes = one_per_id.selectExpr("hash(doc_id) AS draw", "first.size").toArrow().sort_by("draw")
     over_budget = sizes["draw"].to_numpy()[sizes["size"].to_numpy().cumsum() > max_features]
     fitting = one_per_id.where(f"hash(doc_id) < {min(over_budget, default=2**31)}").select("first.place")
-    return counted.join(F.broadcast(fitting), "place", "semi").drop("place").toArrow().sort_by("doc_id")
+    sample = counted.join(F.broadcast(fitting), "place", "semi").toArrow()
+    order = sample["doc_id"].to_numpy().argsort()
+    return _word_counts(sample, order), sample.drop_columns(["features", "counts"]).take(order)
+
+
+def _word_counts(sample: pa.Table, order: np.ndarray) -> WordCounts:
+    """These rows of `sample`, copied once and into the narrowest types."""
+
+    def joined(name: str, kind: np.dtype) -> np.ndarray:
+        lists = [sample[name][row].values.to_numpy() for row in order.tolist()]
+        return np.concatenate(lists or [[]], dtype=kind, casting="unsafe")
+
+    sizes = pc.list_value_length(sample["features"]).to_numpy()[order]
+    rows = np.arange(len(order), dtype=np.min_scalar_type(len(order))).repeat(sizes)
+    lengths = sample["words"].to_numpy()[order]
+    # A word and its stem may share a hash, so no count exceeds twice the length.
+    counts = joined("counts", np.min_scalar_type(2 * int(lengths.max(initial=0))))
+    return WordCounts(rows, joined("features", np.dtype(np.uint32)), counts, lengths)
