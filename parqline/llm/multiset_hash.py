@@ -4,8 +4,11 @@ Each paragraph is hashed to a vector of 512 lanes, and a fingerprint is the sum
 2 ** 32. So it does not depend on the order of the paragraphs, it can be brought up to date from the
 paragraphs that were inserted and deleted alone, and the fingerprints of parts add up to that of the whole.
 
-The upper half of a paragraph's lane is random, which makes equality reliable. The lower half is +1 or
--1, so there the sum is a random projection of the paragraph counts, from which likeness is estimated.
+The upper half of a paragraph's lane is random, which makes equality reliable. The lower half is a small
+signed number, so there the sum is a random projection from which likeness is estimated. The `grain` says
+of what. With "paragraphs" it is +1 or -1, and a paragraph that is changed at all is a different one. With
+"passages" it is a count sketch of the paragraph's 16-byte windows, and a changed paragraph stays partly
+alike. Only fingerprints of one grain can be compared or added.
 
 A paragraph is a line that is not empty, taken byte for byte.
 """
@@ -13,31 +16,41 @@ A paragraph is a line that is not empty, taken byte for byte.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from hashlib import shake_128
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from parqline.functions.sql import named, quoted
-from parqline.llm.arrays import run_starts
+from parqline.llm.arrays import GOLDEN, mix, run_starts
 from parqline.llm.batches import PORTION_BYTES, as_bytes, by_size, list_array, map_batches, with_computed
 
 LANES = 512
 _LANE_TYPE = np.dtype("<u4")
 _EMPTY = bytes(LANES * _LANE_TYPE.itemsize)
 _PARAGRAPHS_PER_SUM = 1024
+_WINDOWS_PER_SUM = 1 << 14
 
+# A window is two 64-bit words, so none of them reaches across this gap from one paragraph into the next.
+_WORD_BYTES = 8
+_GAP = b"\n" * (2 * _WORD_BYTES - 1)
 
-def with_fingerprint(docs: DataFrame) -> DataFrame:
+Grain = Literal["paragraphs", "passages"]
+
+
+def with_fingerprint(docs: DataFrame, grain: Grain = "paragraphs") -> DataFrame:
     """Add the binary `fingerprint` of each whole text. A text that is null or has no paragraph gives all zeros."""
 
     def compute(texts: pa.Array) -> list[list[bytes]]:
-        return [[_sum_of(_paragraphs(text)).tobytes() for text in as_bytes(texts)]]
+        return [[_sum_of(_paragraphs(text), grain).tobytes() for text in as_bytes(texts)]]
 
     return with_computed(docs, ["text"], "fingerprint binary", compute)
 
 
-def apply_edits(rows: DataFrame, deleted: str = "deleted", inserted: str = "inserted") -> DataFrame:
+def apply_edits(
+    rows: DataFrame, deleted: str = "deleted", inserted: str = "inserted", grain: Grain = "paragraphs"
+) -> DataFrame:
     """Bring `fingerprint` up to date from the paragraphs in the text columns `deleted` and `inserted`.
 
     The rest of the document is not needed. A null fingerprint or text is an empty one. A paragraph that
@@ -45,27 +58,30 @@ def apply_edits(rows: DataFrame, deleted: str = "deleted", inserted: str = "inse
     """
 
     def compute(removals: pa.Array, additions: pa.Array, fingerprints: pa.Array) -> list[list[bytes]]:
-        edits = zip(as_bytes(fingerprints), as_bytes(removals), as_bytes(additions))
-        return [[_edited(_lanes(old), _paragraphs(gone), _paragraphs(new)).tobytes() for old, gone, new in edits]]
+        changes = (map(_paragraphs, as_bytes(texts)) for texts in (removals, additions))
+        edits = zip(as_bytes(fingerprints), *changes)
+        return [[_edited(_lanes(old), gone, new, grain).tobytes() for old, gone, new in edits]]
 
     return with_computed(rows, [deleted, inserted, "fingerprint"], "fingerprint binary", compute)
 
 
-def compare_versions(docs: DataFrame, others: Sequence[str]) -> DataFrame:
+def compare_versions(docs: DataFrame, others: Sequence[str], grain: Grain = "paragraphs") -> DataFrame:
     """Add the `fingerprint` of `text`, and for each text column NAME of `others`, `NAME_fingerprint` and `near_NAME`.
 
     The other fingerprints are derived from the first, by the paragraphs that differ. Likeness is
-    computed from two fingerprints alone. It estimates the share of paragraphs that the texts have in
-    common (the Dice coefficient) to about 0.04, from 0 to 1, and is 1 for equal fingerprints. A null
-    text is empty, and is like nothing but another empty one.
+    computed from two fingerprints alone. It estimates the share of paragraphs or passages that the texts
+    have in common (the Dice coefficient of their counts) to about 0.04, from 0 to 1, and is 1 for equal
+    fingerprints. The estimate fails for a text that has one of them over 32,767 times, though equality
+    holds. A null text is empty, and is like nothing but another empty one.
     """
 
     def compare(text: bytes, *versions: bytes) -> Iterator[bytes | float]:
         paragraphs = _paragraphs(text)
-        fingerprint = _sum_of(paragraphs)
+        fingerprint = _sum_of(paragraphs, grain)
         yield fingerprint.tobytes()
-        for version in versions:
-            other = _edited(fingerprint, paragraphs, _paragraphs(version))
+        for version in map(_paragraphs, versions):
+            unrelated = paragraphs.keys().isdisjoint(version)
+            other = _sum_of(version, grain) if unrelated else _edited(fingerprint, paragraphs, version, grain)
             yield from (other.tobytes(), _likeness(fingerprint, other))
 
     def compute(*texts: pa.Array) -> list[tuple]:
@@ -108,19 +124,32 @@ def _lanes(fingerprint: bytes) -> np.ndarray:
     return np.frombuffer(fingerprint or _EMPTY, _LANE_TYPE)
 
 
-def _sum_of(paragraphs: Counter[bytes]) -> np.ndarray:
-    total = np.zeros(LANES, _LANE_TYPE)
+def _sum_of(paragraphs: Counter[bytes], grain: Grain) -> np.ndarray:
+    total = _sketch_windows(paragraphs) if grain == "passages" else np.zeros(LANES, _LANE_TYPE)
     texts, counts = list(paragraphs), np.array(list(paragraphs.values()), np.uint32)
     for start in range(0, len(texts), _PARAGRAPHS_PER_SUM):
         some = slice(start, start + _PARAGRAPHS_PER_SUM)
         drawn = _lanes(b"".join([shake_128(text).digest(len(_EMPTY)) for text in texts[some]])).reshape(-1, LANES)
-        # Of the lower half only the bit of value 2 is kept, so that less 1 it is +1 or -1.
-        total += (((drawn & 0xFFFF0002) - 1) * counts[some, None]).sum(axis=0, dtype=np.uint32)
+        # Of the lower half at most the bit of value 2 is kept, which less 1 is +1 or -1.
+        vectors = drawn & 0xFFFF0000 if grain == "passages" else (drawn & 0xFFFF0002) - 1
+        total += (vectors * counts[some, None]).sum(axis=0, dtype=np.uint32)
     return total
 
 
-def _edited(fingerprint: np.ndarray, deleted: Counter[bytes], inserted: Counter[bytes]) -> np.ndarray:
-    return fingerprint - _sum_of(deleted - inserted) + _sum_of(inserted - deleted)
+def _sketch_windows(paragraphs: Counter[bytes]) -> np.ndarray:
+    """Every window that overlaps a paragraph adds +1 or -1 to one lane, both chosen by its hash."""
+    data = _GAP.join([b"", *paragraphs.elements(), b""])
+    words = np.ndarray(len(data) - _WORD_BYTES + 1, "<u8", data, strides=1)
+    tallies = np.zeros(2 * LANES, np.int64)
+    for start in range(0, len(words) - _WORD_BYTES, _WINDOWS_PER_SUM):
+        some = words[start : start + _WINDOWS_PER_SUM + _WORD_BYTES]
+        hashes = mix(some[:-_WORD_BYTES] * GOLDEN + some[_WORD_BYTES:])
+        tallies += np.bincount(hashes.view(np.int64) & (len(tallies) - 1), minlength=len(tallies))
+    return (tallies[:LANES] - tallies[LANES:]).astype(_LANE_TYPE)
+
+
+def _edited(fingerprint: np.ndarray, deleted: Counter[bytes], inserted: Counter[bytes], grain: Grain) -> np.ndarray:
+    return fingerprint - _sum_of(deleted - inserted, grain) + _sum_of(inserted - deleted, grain)
 
 
 def _likeness(one: np.ndarray, other: np.ndarray) -> float:

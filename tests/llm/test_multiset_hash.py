@@ -5,12 +5,17 @@ from collections import Counter
 import pytest
 
 from parqline.llm.multiset_hash import apply_edits, combine_fingerprints, compare_versions, with_fingerprint
-from tests.llm.corpus import corpus, odd_rows, tuples, with_clashing_columns
+from tests.llm.corpus import corpus, odd_rows, prose, tuples, with_clashing_columns
 from tests.support import by_key, dicts, frame
 
 
-def fingerprints(spark, *texts):
-    found = by_key(with_fingerprint(corpus(spark, list(enumerate(texts)))), "doc_id", "fingerprint")
+@pytest.fixture(params=["paragraphs", "passages"])
+def grain(request):
+    return request.param
+
+
+def fingerprints(spark, *texts, grain="paragraphs"):
+    found = by_key(with_fingerprint(corpus(spark, list(enumerate(texts))), grain), "doc_id", "fingerprint")
     return [found[place] for place in range(len(texts))]
 
 
@@ -18,32 +23,32 @@ def lines(numbers):
     return "\n".join(f"paragraph {number}" for number in numbers)
 
 
-def test_order_does_not_count_but_every_byte_and_every_copy_does(spark):
-    assert len(set(fingerprints(spark, "a\nb\nb", "b\na\nb", "b\r\n\nb\na\n"))) == 1
+def test_order_does_not_count_but_every_byte_and_every_copy_does(spark, grain):
+    assert len(set(fingerprints(spark, "a\nb\nb", "b\na\nb", "b\r\n\nb\na\n", grain=grain))) == 1
     different = ["a\nb", "a\nb\nb", "a\na\nb", "ab", "a b", "a\nB", "a\nb ", "", "a\n" * 65_536]
-    assert len(set(fingerprints(spark, *different))) == len(different)
-    assert set(fingerprints(spark, None, "", "\n")) == {bytes(2048)}
+    assert len(set(fingerprints(spark, *different, grain=grain))) == len(different)
+    assert set(fingerprints(spark, None, "", "\n", grain=grain)) == {bytes(2048)}
 
 
-def test_odd_rows_are_equal_just_when_their_texts_are(spark):
+def test_odd_rows_are_equal_just_when_their_texts_are(spark, grain):
     docs = with_clashing_columns(corpus(spark, odd_rows()), "fingerprint")
-    rows = tuples(with_fingerprint(docs), "text", "fingerprint")
+    rows = tuples(with_fingerprint(docs, grain), "text", "fingerprint")
     assert len(rows) == len(odd_rows())
     assert all(((one or "") == (other or "")) == (first == second) for one, first in rows for other, second in rows)
 
 
-def test_an_edit_needs_only_the_paragraphs_that_changed(spark):
+def test_an_edit_needs_only_the_paragraphs_that_changed(spark, grain):
     edits = [("a\nb\nb\nc", "b\nc", "d"), ("a", None, None), (None, None, "a"), ("a", "a", ""), ("a", "x", "x")]
     numbered = [(place, *edit) for place, edit in enumerate(edits)]
     rows = frame(spark, "place int, text string, deleted string, inserted string", numbered)
-    edited = by_key(apply_edits(with_fingerprint(rows).drop("text")), "place", "fingerprint")
-    assert edited == dict(enumerate(fingerprints(spark, "a\nb\nd", "a", "a", "", "a")))
+    edited = by_key(apply_edits(with_fingerprint(rows, grain).drop("text"), grain=grain), "place", "fingerprint")
+    assert edited == dict(enumerate(fingerprints(spark, "a\nb\nd", "a", "a", "", "a", grain=grain)))
 
 
-def test_the_fingerprints_of_parts_add_up_to_that_of_the_whole(spark):
+def test_the_fingerprints_of_parts_add_up_to_that_of_the_whole(spark, grain):
     docs = corpus(spark, [(1, lines([number])) for number in range(3000)] + [(None, "a"), (None, "b"), (2, None)])
-    combined = by_key(combine_fingerprints(with_fingerprint(docs), "doc_id"), "doc_id", "fingerprint")
-    assert combined == dict(zip([1, None, 2], fingerprints(spark, lines(range(3000)), "a\nb", "")))
+    combined = by_key(combine_fingerprints(with_fingerprint(docs, grain), "doc_id"), "doc_id", "fingerprint")
+    assert combined == dict(zip([1, None, 2], fingerprints(spark, lines(range(3000)), "a\nb", "", grain=grain)))
 
 
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
@@ -58,5 +63,26 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
         assert row["near_other"] == shared and 0 <= row["near_other"] <= 1
 
 
+def test_likeness_of_passages_sees_what_an_edit_leaves_of_a_paragraph(spark):
+    def windows(text):
+        padded = [b"\n" * 15 + line + b"\n" * 15 for line in (text or "").encode().splitlines() if line]
+        return Counter(line[start : start + 16] for line in padded for start in range(len(line) - 15))
+
+    def product(one, other):
+        return sum(count * other[window] for window, count in one.items())
+
+    line, filler = (prose(seed, 8000).replace("\n", " ") for seed in ("line", "filler"))
+    unspaced = "".join(map(chr, range(0x4E00, 0x4F00)))
+    pairs = [(line, line[:kept] + filler[kept:]) for kept in (0, len(line) // 4, len(line) * 3 // 4, len(line) - 1)]
+    pairs += [(unspaced, unspaced[:128]), (prose("a", 300), prose("a", 300)[400:]), ("a", None)]
+    compared = dicts(compare_versions(frame(spark, "text string, other string", pairs), ["other"], "passages"))
+    afresh = fingerprints(spark, *(row["other"] for row in compared), grain="passages")
+    assert [row["other_fingerprint"] for row in compared] == afresh
+    for row in compared:
+        one, other = windows(row["text"]), windows(row["other"])
+        shared = 2 * product(one, other) / (product(one, one) + product(other, other))
+        assert row["near_other"] == pytest.approx(shared, abs=0.12)
+
+
 def test_an_empty_table(spark):
     assert combine_fingerprints(with_fingerprint(corpus(spark, [])), "doc_id").isEmpty()
