@@ -12,6 +12,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import zstandard
@@ -20,6 +21,8 @@ from xxhash import xxh3_128_intdigest
 Span = tuple[int, int]
 
 _PERCENT_ESCAPE = re.compile(rb"%[0-9A-Fa-f]{2}")
+# Forms and query strings write a space as a plus. Away from any escape, a plus is more likely itself.
+_FORM_ESCAPE = re.compile(rb"(?:(?<!\+)\+++)?%[0-9A-Fa-f]{2}|(?<=%[0-9A-Fa-f]{2})\++")
 _UNICODE_ESCAPE = re.compile(
     rb"""\\(?:u[0-9A-Fa-f]{4} | U00[0-9A-Fa-f]{6} | u\{[0-9A-Fa-f]{1,6}\} | x[0-9A-Fa-f]{2} | ["'/\\nrt])
     | %u[0-9A-Fa-f]{4}
@@ -99,10 +102,14 @@ def unwrap(text: bytes, budget: int) -> Iterator[tuple[Layer, Span]]:
 
 def _inner_layers(layer: Layer, room: int) -> Iterator[Layer]:
     yield from _substituted(layer, "url", _PERCENT_ESCAPE, lambda escape: binascii.unhexlify(escape[1:]))
+    if b"%" in layer.data and b"+" in layer.data:
+        yield from _substituted(layer, "form", _FORM_ESCAPE, lambda part: unquote_to_bytes(part.replace(b"+", b" ")))
     yield from _substituted(layer, "unicode", _UNICODE_ESCAPE, _unescape)
     yield from _utf16(layer)
     yield from _base64(layer)
     yield from _compressed(layer, room)
+    if layer.encoding == "base64":
+        yield from _bare_deflate(layer, room)
 
 
 def _unescape(escape: bytes) -> bytes:
@@ -184,6 +191,18 @@ def _compressed(layer: Layer, room: int) -> Iterator[Layer]:
             yield Layer(data, encoding, layer, lambda start, end, span=span: span)
 
 
+def _bare_deflate(layer: Layer, room: int) -> Iterator[Layer]:
+    """DEFLATE without a header, as in sign-on links and cookies. Lacking a signature, it is known by a proper end."""
+    reader = zlib.decompressobj(-zlib.MAX_WBITS)
+    try:
+        data = reader.decompress(layer.data, room + 1)
+    except zlib.error:
+        return
+    if data and (reader.eof or len(data) > room):
+        span = 0, len(layer.data) - len(reader.unused_data)
+        yield Layer(data, "deflate", layer, lambda start, end: span)
+
+
 def _decompress(encoding: str, stream: memoryview, limit: int) -> tuple[bytes, int]:
     """Up to `limit` bytes of a stream, even one that is cut short, and how many bytes are known to follow it."""
     if encoding == "zstd":

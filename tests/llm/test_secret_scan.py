@@ -7,7 +7,7 @@ import lzma
 import random
 import zlib
 from itertools import product
-from urllib.parse import quote_from_bytes
+from urllib.parse import quote_from_bytes, quote_plus
 
 import pytest
 import zstandard
@@ -28,6 +28,7 @@ WRAPPERS = {
     "base64": base64.b64encode,
     "base64/gzip": lambda data: base64.encodebytes(gzip.compress(data * 2)),
     "base64/zlib": lambda data: base64.urlsafe_b64encode(zlib.compress(data * 2)).rstrip(b"="),
+    "base64/deflate": lambda data: base64.b64encode(zlib.compress(data * 2, wbits=-zlib.MAX_WBITS)),
     "base64/bzip2": lambda data: base64.b64encode(bz2.compress(data)),
     "base64/zstd": lambda data: base64.b64encode(zstandard.compress(prose(1, 80).encode() + b" " + data)),
     "url/xz": lambda data: quote_from_bytes(lzma.compress(data * 3)).encode(),
@@ -82,6 +83,14 @@ def test_spans_cover_just_the_characters_that_encode_the_secret():
     assert shown(f"https://example.com/x/{before}{secret}{after}") == [("assign", secret, "base64")]
 
 
+def test_a_plus_beside_an_escape_may_be_a_space():
+    once = quote_plus('api_key"  : "abcdef')
+    assert shown(f"?body={once}&x") == [("assign", once, "form")]
+    assert shown(f"?body={quote_plus(once)}&x") == [("assign", quote_plus(once), "url", "form")]
+    assert shown("a%20b token=abcdef+gh") == [("assign", "token=abcdef+gh")]
+    assert not scan("%" + "+" * 200_000)
+
+
 def test_depth_is_not_limited():
     findings = scan("token%" + "25" * 200 + "3Dabcdef")
     assert [found.encodings for found in findings if found.kind == "assign"] == [["url"] * 201]
@@ -102,7 +111,7 @@ def test_prose_and_encoded_noise_are_clean():
     assert not scan(f"{prose(1, 5000)} 100%de &amp; {noise}")
 
 
-FRAGMENTS = ["%", "%25", "%c3", "\\", "\\u200b", "\\u{110000}", "&#0;", "&#1;", "\u200b", "ｔ"]
+FRAGMENTS = ["+", "%", "%25", "%c3", "\\", "\\u200b", "\\u{110000}", "&#0;", "&#1;", "\u200b", "ｔ"]
 FRAGMENTS += ["é", "token", "=", "abcdef", "\n", "\0", "dG9rZW49YWJjZGVm", "eJz", "H4sI", "KLUv/Q"]
 
 
