@@ -20,6 +20,7 @@ from parqline.llm.arrays import mix, offsets_of, ranges, run_lengths, run_starts
 from parqline.llm.batches import list_array, map_batches, with_computed
 from parqline.llm.codebooks import Codebooks
 from parqline.scratch import materialize_step
+from parqline.session import task_slots
 from parqline.sources.tasks import with_fields
 
 _VECTORS_PER_CELL = 8
@@ -91,7 +92,8 @@ def search(index: MultiIndex, queries: DataFrame, neighbours: int = 10, shard_ro
                 shards, cell_lists = _by_shard(np.sort(cells), first_slots, shard_rows)
                 yield [*batch.take(np.full(len(shards), row)).columns, shards, cell_lists]
 
-    asked = _one_per_id(queries, index.dimension)
+    # A query is small but costly to route. Adaptive execution, which goes by bytes, would give them all to one task.
+    asked = _one_per_id(queries, index.dimension).repartition(task_slots(queries.sparkSession))
     visits = map_batches(asked, with_fields(asked.schema, "shard int, cells array<int>"), route)
     entries = with_computed(index.entries, ["embedding", "vec_id", "cell"], "shard int", place)
     shards = entries.unionByName(visits, allowMissingColumns=True).repartitionById(total // shard_rows + 1, "shard")
