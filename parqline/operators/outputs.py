@@ -49,7 +49,7 @@ def locate_outputs(jobs: DataFrame, objects: DataFrame) -> DataFrame:
         .agg(*named(part_count="count(1)", first_part=f"min(struct({', '.join(listed)}))"))
     )
     outputs = jobs.where(HAS_OUTPUT_KEY).select("job_id", "file_name", "output_key", "record_count")
-    return outputs.join(folders, "output_key", "left").fillna(0, ["part_count"])
+    return _with_folder_totals(outputs, folders).fillna(0, ["part_count"])
 
 
 def resolve_outputs(calls: DataFrame, jobs: DataFrame, objects: DataFrame) -> DataFrame:
@@ -94,7 +94,8 @@ def reconcile_counts(jobs: DataFrame, lines: DataFrame) -> DataFrame:
         WHEN line_count = 0 THEN 'no_files'
         WHEN line_count > record_count THEN 'surplus'
         ELSE 'short' END"""
-    counted = jobs.where(HAS_OUTPUT_KEY).join(folders, "output_key", "left").fillna(0, ["line_count", "part_count"])
+    outputs = jobs.where(HAS_OUTPUT_KEY).select("job_id", "status", "output_key", "record_count")
+    counted = _with_folder_totals(outputs, folders).fillna(0, ["line_count", "part_count"])
     return counted.selectExpr("job_id", "status", "record_count", "line_count", "part_count", f"{verdict} AS verdict")
 
 
@@ -119,3 +120,8 @@ def stale_objects(events: DataFrame, objects: DataFrame) -> DataFrame:
     left_by = "CASE WHEN modified_at > done_at THEN 'later_run' WHEN modified_at <= prior_at THEN 'earlier_run' END"
     judged = objects_of_jobs(windows, objects).selectExpr("job_id", "object_key", "size_bytes", f"{left_by} AS left_by")
     return judged.where("left_by IS NOT NULL")
+
+
+def _with_folder_totals(outputs: DataFrame, folders: DataFrame) -> DataFrame:
+    """Add to each job the row of `folders` for its `output_key`, which any number of jobs may share."""
+    return lookup_join(stored_if_large(outputs, "outputs"), folders, ["output_key"], "left", spread_by="job_id")

@@ -10,7 +10,7 @@ from parqline.functions.sql import exact_total, instant, named
 from parqline.functions.times import plus_seconds
 from parqline.model import IS_COMPLETED, UPLOAD_LINK_SECONDS
 from parqline.operators.outputs import objects_of_jobs
-from parqline.operators.skew import lookup_join
+from parqline.operators.skew import lookup_join, stored_if_large
 
 # A Parquet file ends in these four bytes.
 IS_READABLE = "(magic <=> 'PAR1')"
@@ -48,7 +48,9 @@ def audit_uploads(jobs: DataFrame, input_objects: DataFrame, now: datetime | Non
         WHEN size_bytes != file_size THEN 'size_mismatch'
         WHEN NOT {IS_READABLE} THEN 'not_parquet'
         ELSE 'ok' END"""
-    uploads = jobs.where(f"NOT {IS_COMPLETED}").join(input_objects, "input_key", "left")
+    unfinished = jobs.where(f"NOT {IS_COMPLETED}").select("job_id", "status", "input_key", "file_size", "created_at")
+    stored = stored_if_large(unfinished, "unfinished")
+    uploads = lookup_join(stored, input_objects, ["input_key"], "left", spread_by="job_id")
     return uploads.selectExpr("job_id", "status", "input_key", "file_size", "size_bytes", f"{finding} AS finding")
 
 

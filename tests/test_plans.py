@@ -5,7 +5,11 @@ import re
 import pytest
 
 from parqline.operators import components
+from parqline.operators.job_state import fold_writes
 from parqline.operators.job_views import named_jobs
+from parqline.operators.job_writes import as_events
+from parqline.operators.outputs import locate_outputs, reconcile_counts
+from parqline.operators.stores import audit_uploads
 from parqline.plans.upload_parts import read_parts
 from parqline.queries import conversion, history, jobs, output_text, outputs, uploads
 from parqline.scratch import materialize
@@ -13,6 +17,7 @@ from parqline.session import session_setting
 from parqline.sources import line_files
 from parqline.sources.batch_table import BatchTable
 from parqline.sources.job_log import JobLog
+from parqline.sources.tables import load_table
 from parqline.sources.tasks import use_all_cores
 from tests.support import by_key, data_dir, frame, write_file
 
@@ -54,6 +59,20 @@ def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, plan_
     assert not [name for name in operators if re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast", name)]
 
 
+def test_jobs_that_share_a_folder_or_have_no_input_are_spread(spark, plan_of, split_small_groups):
+    alike = spark.range(200).selectExpr(
+        "string(id) AS job_id", "1L AS seq", "now() AS event_at", "'FAILED' AS status", "'shared' AS output_key"
+    )
+    crowd, folder = fold_writes(as_events(alike)), data_dir("sf0.001")
+    for join, table in [
+        (locate_outputs, "output_objects"),
+        (reconcile_counts, "output_text"),
+        (audit_uploads, "input_objects"),
+    ]:
+        joined = join(crowd, load_table(spark, folder, table))
+        assert re.search(r"hashpartitioning\(\w+_key#\d+, _salt", plan_of(joined)) and joined.count() == 200
+
+
 def test_a_lookup_reads_one_job_and_only_the_columns_asked_for(spark, plan_of):
     plan = plan_of(jobs.job_state(spark, data_dir("sf0.001")).where("job_id = 'a'").select("status"))
     assert "EqualTo(job_id,a)" in plan
