@@ -8,7 +8,6 @@ import numpy as np
 
 _LLOYD_PASSES = 12
 _VECTORS_PER_PRODUCT = 2048
-_CALIBRATION_QUERIES = 200
 
 
 @dataclass(frozen=True)
@@ -52,17 +51,10 @@ class Codebooks:
         halves = zip(np.array_split(vector, 2), (self.first, self.second))
         return [np.square(centroids - half).sum(axis=1) for half, centroids in halves]
 
-    def share_for_recall(self, sample: np.ndarray, neighbours: int, recall: float) -> float:
-        """The share of `sample` that a search must visit to find `recall` of the neighbours that brute force finds.
-
-        Neighbours are nearer in the whole table than in a sample of it, so there this share is ample.
-        """
-        cells, visited = self.cell_of(sample), [0]
-        for query in range(0, len(sample), -(-len(sample) // _CALIBRATION_QUERIES)):
-            nearest = np.square(sample - sample[query]).sum(axis=1).argsort()[1 : neighbours + 1]
-            cell_distances = np.add.outer(*self.half_distances(sample[query])).ravel()[cells]
-            visited.extend((cell_distances < cell_distances[nearest, None]).sum(axis=1) + 1)
-        return float(np.quantile(visited, recall)) / len(sample)
+    def entries_before(self, vector: np.ndarray, cells: np.ndarray, cell_sizes: np.ndarray) -> np.ndarray:
+        """For each of `cells`, how many entries a search from `vector` passes at most before it gets there."""
+        distances = np.add.outer(*self.half_distances(vector)).ravel()
+        return (distances <= distances[cells, None]) @ cell_sizes - cell_sizes[cells]
 
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 Every vector is filed in a cell (see `codebooks`), and the cells are laid end to end and cut into shards
 of equal size, so a crowded cell spans several. A query walks the cells from the nearest outwards and is
 sent only to the shards that hold them. There its candidates are reranked by their exact distances.
-Neither the vectors nor the queries are broadcast or collected, only the centroids and the cell sizes.
+Only a bounded sample, the centroids and the cell sizes are ever collected or sent to every task.
 """
 
 import math
@@ -12,12 +12,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from parqline.functions.sql import named
 from parqline.llm.arrays import mix, offsets_of, ranges, run_lengths, run_starts
-from parqline.llm.batches import list_array, map_batches, with_computed
+from parqline.llm.batches import PORTION_BYTES, by_size, list_array, map_batches, with_computed
 from parqline.llm.codebooks import Codebooks
 from parqline.scratch import materialize_step
 from parqline.session import task_slots
@@ -25,6 +25,7 @@ from parqline.sources.tasks import with_fields
 
 _VECTORS_PER_CELL = 8
 _MAX_CENTROIDS = 512
+_PROBES = 256
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,9 @@ def build_index(
 ) -> MultiIndex:
     """Index every row of `vectors`, which has an integer `vec_id` and an array `embedding`.
 
-    The centroids are fitted to at most `sample_rows` vectors. On the same sample the index is measured
-    against brute force, and searches are set to go as far as finding `recall` of the `neighbours` takes.
+    The centroids are fitted to at most `sample_rows` vectors. For 256 of these, brute force finds the true
+    `neighbours` among all entries, and searches are set to go as far as finding `recall` of them takes.
+    Neighbours are nearer in a larger table, so the share of it that a query visits falls as it grows.
 
     A row takes no part if its id is null, or if its vector is null, is zero, has a null or non-finite
     component, or has not the most common length. An id that is repeated is indexed once, with its
@@ -64,7 +66,11 @@ def build_index(
     cell_sizes = np.zeros(codebooks.cells, np.int64)
     cells, counts = entries.groupBy("cell").count().toArrow().columns
     cell_sizes[cells.to_numpy()] = counts.to_numpy()
-    candidates = math.ceil(codebooks.share_for_recall(sample, neighbours, recall) * cell_sizes.sum())
+
+    depths = [0]
+    for probe, cells in _neighbour_cells(entries, rows["vec_id"].to_numpy()[:_PROBES], sample[:_PROBES], neighbours):
+        depths.extend(codebooks.entries_before(sample[probe], np.array(cells), cell_sizes) + 1)
+    candidates = math.ceil(np.quantile(depths, recall))
     return MultiIndex(entries, dimension, codebooks, cell_sizes, max(candidates, min_candidates))
 
 
@@ -131,6 +137,32 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def _neighbour_cells(entries: DataFrame, ids: np.ndarray, probes: np.ndarray, neighbours: int) -> list[Row]:
+    """The number of each of `probes`, which have these `ids`, with the cells of its nearest entries.
+
+    This is one pass, in which a task holds only each probe's nearest so far.
+    """
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        scores, cells = np.empty((len(probes), 0)), np.empty((len(probes), 0), np.int32)
+        for batch in by_size(batches, "embedding", PORTION_BYTES):
+            vectors = _matrix(batch["embedding"])
+            # Half the squared distance, less a part that is the same for all of a probe's entries.
+            more = np.square(vectors).sum(axis=1) / 2 - probes @ vectors.T
+            more[ids[:, None] == batch["vec_id"].to_numpy()] = np.inf
+            scores = np.hstack([scores, more])
+            cells = np.hstack([cells, np.broadcast_to(batch["cell"].to_numpy(), more.shape)])
+            if scores.shape[1] > neighbours:
+                best = scores.argpartition(neighbours, axis=1)[:, :neighbours]
+                scores, cells = (np.take_along_axis(table, best, axis=1) for table in (scores, cells))
+        found = scores < np.inf
+        yield [found.nonzero()[0], scores[found], cells[found]]
+
+    near = map_batches(entries, "probe bigint, score double, cell int", nearest)
+    ranked = near.selectExpr("*", "row_number() OVER (PARTITION BY probe ORDER BY score, cell) AS rank")
+    return ranked.where(f"rank <= {neighbours}").groupBy("probe").agg(*named(cells="collect_list(cell)")).collect()
+
+
 def _cells_holding(cells: Iterator[int], sizes: list[int], entries: int) -> Iterator[int]:
     """The first of `cells` that hold this many entries between them, without the empty ones."""
     for cell in cells:

@@ -30,6 +30,9 @@ def test_the_heap_visits_every_cell_once_in_order_of_summed_distance():
     assert list(codebooks.cells_by_distance(query)) == summed.argsort().tolist()
     assert codebooks.cell_of(query[None]) == [summed.argmin()]
 
+    sizes, order = draw.integers(5, size=codebooks.cells), summed.argsort()
+    assert codebooks.entries_before(query, order, sizes).tolist() == [0, *sizes[order].cumsum()[:-1]]
+
 
 @pytest.mark.parametrize(("spread", "most_visited"), [(0, 0.8), (3, 0.1)], ids=["shapeless", "clustered"])
 def test_recall_against_brute_force(spark, spread, most_visited):
@@ -45,6 +48,15 @@ def test_recall_against_brute_force(spark, spread, most_visited):
     assert recall >= 0.9 and measure_recall(index, queries) == pytest.approx(recall)
 
 
+def test_the_search_depth_fits_the_whole_table_however_small_the_sample(spark):
+    vectors = np.random.default_rng(4).normal(size=(8000, 12)).astype("f4")
+    table = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+    index = build_index(table, recall=0.95, min_candidates=1, sample_rows=300)
+    found = tuples(search(index, table.where("vec_id % 50 = 0")), "query_id", "vec_id")
+    true = {(query, other) for query, _, other, _ in brute_force(vectors, range(0, 8000, 50))}
+    assert 0.9 <= len(true & set(found)) / len(true) <= 0.98
+
+
 def test_visiting_every_cell_is_exact_even_if_one_vector_fills_many_shards(spark):
     vectors = np.random.default_rng(3).normal(size=(900, 5)).astype("f4")
     vectors[::3] = vectors[0]
