@@ -5,6 +5,7 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from bisect import bisect_right
@@ -12,6 +13,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 from urllib.parse import unquote_to_bytes
 
 import numpy as np
@@ -27,28 +29,45 @@ _UNICODE_ESCAPE = re.compile(
     rb"""\\(?:u[0-9A-Fa-f]{4} | U00[0-9A-Fa-f]{6} | u\{[0-9A-Fa-f]{1,6}\} | x[0-9A-Fa-f]{2} | ["'/\\nrt])
     | %u[0-9A-Fa-f]{4}
     | &(?:\#[0-9]{1,7} | \#[xX][0-9A-Fa-f]{1,6} | [A-Za-z]{2,8});
-    | \xc2[\xa0\xad] | \xe2\x80[\x8b-\x8d] | \xe2\x81\xa0 | \xef\xbb\xbf  # no-break space and invisible characters
-    | \xef[\xbc\xbd][\x80-\xbf]                                           # full-width forms
+    | \xc2[\xa0\xad] | \xef\xbb\xbf                      # no-break space, soft hyphen and byte order mark
+    | \xe2\x80[\x80-\x8f\xaa-\xaf] | \xe2\x81[\x9f-\xa9]  # other spaces, invisible characters and direction marks
+    | \xef[\xbc\xbd][\x80-\xbf]                          # full-width forms
+    | \xf0\x9d[\x90-\x9f][\x80-\xbf]                     # mathematical letters and digits
     """,
     re.VERBOSE,
 )
 _CONTROL_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t"}
 _UTF16_RUN = re.compile(rb"(?:[\t\n\r -~]\0){8,}[ -~]?")
 
-# Twelve bytes or more, in either alphabet. A run goes on after a line break if the line was a full one.
-_BASE64_RUN = re.compile(rb"(?<![\w+/-])[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}")
+# Twelve bytes or more, in either alphabet. After a full line, a run goes on in the next, however indented.
+_BASE64_RUN = re.compile(rb"(?<![\w+/-])[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[ \t]*+[\w+/-]++)*+={0,2}")
+_BASE64_LINE = re.compile(rb"\S+")
 _FROM_URL_SAFE = bytes.maketrans(b"-_", b"+/")
 
-# The signatures with which compressed streams begin.
+# The signatures with which compressed streams begin. That of ZIP opens each deflated file of an archive.
 _SIGNATURES = {
     "gzip": rb"\x1f\x8b\x08",
     "zlib": rb"\x78[\x01\x5e\x9c\xda]",
     "bzip2": rb"BZh[1-9]1AY&SY",
     "xz": rb"\xfd7zXZ\0",
     "zstd": rb"\x28\xb5\x2f\xfd",
+    "zip": rb"PK\x03\x04[\0-\xff]{4}\x08\0",
 }
 _ANY_SIGNATURE = re.compile(b"|".join(_SIGNATURES.values()))
 _MAX_WINDOW_BYTES = 1 << 27
+_READERS = {
+    "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS | 16),
+    "zlib": lambda: zlib.decompressobj(zlib.MAX_WBITS),
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lambda: lzma.LZMADecompressor(memlimit=_MAX_WINDOW_BYTES),
+    "zip": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
+}
+
+# The header of a file in a ZIP archive ends in the sizes of the two fields that lie between it and the data.
+_ZIP_HEADER = "<26x2H"
+
+# A reader copies all that it is given beyond the end of its stream, so it is fed a little at a time.
+_FEED_BYTES = 4096
 
 # What a layer costs at least, so that a text cannot make work without end out of tiny layers.
 _LAYER_BYTES = 64
@@ -160,21 +179,30 @@ def _utf16(layer: Layer) -> Iterator[Layer]:
 def _base64(layer: Layer) -> Iterator[Layer]:
     """Each run decoded from each of its first four characters, since other text may run into its start."""
 
-    def source_of(run: re.Match, skip: int, size: int, start: int, end: int) -> Span:
-        first, last = skip + 4 * start // 3, skip + (4 * end - 1) // 3
-        if b"\n" in run[0]:
-            first, last = (np.frombuffer(run[0], np.uint8) > ord(" ")).nonzero()[0][[first, last]].tolist()
-        return run.start() + first, run.end() if end == size else run.start() + last + 1
+    def source_of(place_of: Callable[[int], int], skip: int, size: int, run_end: int, start: int, end: int) -> Span:
+        return place_of(skip + 4 * start // 3), run_end if end == size else place_of(skip + (4 * end - 1) // 3) + 1
 
     for run in _BASE64_RUN.finditer(layer.data):
         # A long word of prose is no encoding: the base64 of any real content has capitals or digits.
         if run[0][1:].isalpha() and run[0][1:].islower():
             continue
-        digits = run[0].translate(_FROM_URL_SAFE, b"\r\n=")
+        digits, place_of = run[0].translate(_FROM_URL_SAFE, b" \t\r\n="), _digit_places(run)
         for skip in range(4):
             stray = (len(digits) - skip) % 4 == 1
             data = binascii.a2b_base64(digits[skip : len(digits) - stray] + b"==")
-            yield Layer(data, "base64", layer, partial(source_of, run, skip, len(data)))
+            yield Layer(data, "base64", layer, partial(source_of, place_of, skip, len(data), run.end()))
+
+
+def _digit_places(run: re.Match) -> Callable[[int], int]:
+    """A map from the number of a digit in a base64 run to its place in the layer."""
+    lines = [line.span() for line in _BASE64_LINE.finditer(run.string, *run.span())]
+    digits_before = list(accumulate((end - start for start, end in lines[:-1]), initial=0))
+
+    def place_of(digit: int) -> int:
+        line = bisect_right(digits_before, digit) - 1
+        return lines[line][0] + digit - digits_before[line]
+
+    return place_of
 
 
 def _compressed(layer: Layer, room: int) -> Iterator[Layer]:
@@ -183,7 +211,7 @@ def _compressed(layer: Layer, room: int) -> Iterator[Layer]:
         encoding = next(name for name, pattern in _SIGNATURES.items() if re.match(pattern, signature[0]))
         try:
             data, unused = _decompress(encoding, memoryview(layer.data)[signature.start() :], room + 1)
-        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, struct.error, OSError):
             continue
         if data:
             room = max(0, room - len(data))
@@ -207,8 +235,10 @@ def _decompress(encoding: str, stream: memoryview, limit: int) -> tuple[bytes, i
     """Up to `limit` bytes of a stream, even one that is cut short, and how many bytes are known to follow it."""
     if encoding == "zstd":
         return zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW_BYTES).stream_reader(stream).read(limit), 0
-    if encoding == "xz":
-        reader = lzma.LZMADecompressor(memlimit=_MAX_WINDOW_BYTES)
-    else:
-        reader = bz2.BZ2Decompressor() if encoding == "bzip2" else zlib.decompressobj(zlib.MAX_WBITS | 32)
-    return reader.decompress(stream, limit), len(reader.unused_data)
+    if encoding == "zip":
+        stream = stream[struct.calcsize(_ZIP_HEADER) + sum(struct.unpack_from(_ZIP_HEADER, stream)) :]
+    reader, data = _READERS[encoding](), bytearray()
+    while stream and len(data) < limit and not reader.eof:
+        data += reader.decompress(stream[:_FEED_BYTES], limit - len(data))
+        stream = stream[_FEED_BYTES:]
+    return bytes(data), len(reader.unused_data) + len(stream) if reader.eof else 0

@@ -3,8 +3,11 @@
 import base64
 import bz2
 import gzip
+import io
 import lzma
 import random
+import time
+import zipfile
 import zlib
 from itertools import product
 from urllib.parse import quote_from_bytes, quote_plus
@@ -22,6 +25,15 @@ from tests.support import by_key
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 HEX_KEY = "0123456789abcdef" * 2
 
+
+def zipped(*files):
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as writer:
+        for number, content in enumerate(files):
+            writer.writestr(zipfile.ZipInfo(f"{number}.txt"), content, zipfile.ZIP_DEFLATED)
+    return archive.getvalue()
+
+
 WRAPPERS = {
     "url": lambda data: b"".join(b"%%%02X" % byte for byte in data),
     "unicode": lambda data: b"".join(b"\\u%04x" % byte for byte in data),
@@ -31,6 +43,7 @@ WRAPPERS = {
     "base64/deflate": lambda data: base64.b64encode(zlib.compress(data * 2, wbits=-zlib.MAX_WBITS)),
     "base64/bzip2": lambda data: base64.b64encode(bz2.compress(data)),
     "base64/zstd": lambda data: base64.b64encode(zstandard.compress(prose(1, 80).encode() + b" " + data)),
+    "base64/zip": lambda data: base64.b64encode(zipped(prose(2, 3000), data * 2, "the end")),
     "url/xz": lambda data: quote_from_bytes(lzma.compress(data * 3)).encode(),
     "base64/utf16": lambda data: base64.b64encode(data.decode().encode("utf-16-le")),
 }
@@ -91,6 +104,32 @@ def test_a_plus_beside_an_escape_may_be_a_space():
     assert not scan("%" + "+" * 200_000)
 
 
+def test_indented_base64_is_one_run():
+    block = "\n    ".join(base64.encodebytes(b"." * 54 + b"token=abcdef" + b" " * 60).decode().split())
+    assert shown(f"data: |\n    {block}\n") == [("assign", "dG9r\n    ZW49YWJjZGVm", "base64")]
+
+
+@pytest.mark.parametrize("disguised", ["to\u200eke\u2066n\u2009=\u202fabcdef", "\U0001d42doken=abcde\U0001d7cf"])
+def test_invisible_marks_and_lookalike_letters_hide_nothing(disguised):
+    (found,) = scan(f"a {disguised} b")
+    assert (found.start, found.end, found.encodings) == (2, 2 + len(disguised.encode()), ["unicode"])
+
+
+@pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, lzma.compress, zipped], ids=["gz", "bz2", "xz", "zip"])
+def test_a_long_stream_is_read_to_its_end_and_no_further(pack):
+    stream = pack(f"{prose(3, 20_000)} token=abcdef".encode())
+    (found,) = [found for found in scan(stream + b" " * 10_000) if found.encodings]
+    assert found.start == 0 and len(stream) - 100 < found.end <= len(stream)
+    assert not any(scan(stream[:size]) for size in range(60))
+
+
+@pytest.mark.parametrize("wrap", [base64.b64encode, base64.encodebytes])
+def test_many_secrets_in_one_blob_take_linear_time(wrap):
+    started = time.process_time()
+    assert len(scan(wrap(b"token=abcdef, and more text\n" * 40_000))) == 40_000
+    assert time.process_time() - started < 20
+
+
 def test_depth_is_not_limited():
     findings = scan("token%" + "25" * 200 + "3Dabcdef")
     assert [found.encodings for found in findings if found.kind == "assign"] == [["url"] * 201]
