@@ -15,7 +15,9 @@ from parqline.llm.html_tree import BLOCKS, HEADINGS, Element
 Nodes = list[Element | str]
 
 # Elements that surround an article, and the words in a class, id or role that announce such an element.
-_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav noscript select svg template".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer menu nav noscript object select svg template video".split()
+)
 _FURNITURE_WORDS = frozenset(
     """ad adbox ads adsbygoogle adslot advert advertisement advertising adverts alert alertdialog aside banner
     breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog disqus
@@ -23,7 +25,20 @@ _FURNITURE_WORDS = frozenset(
     recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe
     toolbar topbar trending widget""".split()
 )
-_NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names such as `has-sidebar` or `category-social` say what an element has or is about, and not what it is.
+_QUALIFYING_NAME = re.compile(
+    r"(?<![\w-])(?:(?:has|with|without|no|category|tag|topic)[-_][\w-]+|[\w-]+[-_](?:enabled|disabled|free)(?![\w-]))",
+    re.IGNORECASE,
+)
+# The captions of comment threads, adverts and lists of other articles, in English, German, French and Spanish.
+_FURNITURE_CAPTION = re.compile(
+    r"""[\W\d]*(?:(?:reader\ )?comments | leave\ a\ (?:comment|reply) | kommentare | commentaires | comentarios
+    | advertisement | anzeige | publicité | publicidad | related\ (?:articles|posts|stories))[\W\d]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_MAX_CAPTION_NODES = 12
+_LABEL = re.compile(r"""\saria-label\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN_FLAG = re.compile(r"\shidden(?![\w-])", re.IGNORECASE)
@@ -58,14 +73,15 @@ def main_text(nodes: Nodes, template: Container[int] = ()) -> str:
     root, elements = nodes[0], [node for node in nodes if isinstance(node, Element)]
     titles = [element.place for element in elements if element.tag == "h1"]
     mains = [element.place for element in elements if _is_main(element)]
+    captioned = set(_captioned_furniture(nodes))
 
     def is_dropped(element: Element) -> bool:
         if element.digest in template or element.tag in _FURNITURE_TAGS or _is_hidden(element):
             return True
-        if not _is_named_furniture(element):
-            return False
         # Some sites wrap the whole page in a form, or name a wrapper after the sidebar beside it.
         is_large = element.tag == "article" or element.size > root.size / 3
+        if element not in captioned and not _is_named_furniture(element, may_be_wrapper=is_large):
+            return False
         return not (_holds(element, mains) or is_large and _holds(element, titles))
 
     articles = list(_outermost(nodes, lambda element: element.tag == "article", is_dropped))
@@ -102,6 +118,18 @@ def _around_title(elements: list[Element], blocks: list[_Block]) -> list[_Block]
     return [block for block in prose if block.element.place in inside]
 
 
+def _captioned_furniture(nodes: Nodes) -> Iterator[Element]:
+    """The elements that open with a heading such as "3 Comments"."""
+    last_text = 0
+    for place, node in enumerate(nodes):
+        if isinstance(node, str):
+            last_text = place if node.strip() else last_text
+        elif node.tag in HEADINGS and last_text < node.block.place and node.end - place <= _MAX_CAPTION_NODES:
+            caption = "".join(part for part in nodes[place : node.end] if isinstance(part, str))
+            if node.tag != "h1" and _FURNITURE_CAPTION.fullmatch(" ".join(caption.split())):
+                yield node.block
+
+
 def _holds(element: Element, places: list[int]) -> bool:
     return bisect_left(places, element.place) < bisect_left(places, element.end)
 
@@ -159,12 +187,19 @@ def _is_hidden(element: Element) -> bool:
     return bool(attributes and (_HIDDEN_STYLE.search(attributes) or _HIDDEN_FLAG.search(_QUOTED.sub("", attributes))))
 
 
-def _names(element: Element) -> set[str]:
-    return set(map(str.lower, _WORD.findall(" ".join(_NAMING.findall(element.attributes)))))
+def _names(element: Element, without_qualifiers: bool = False) -> set[str]:
+    names = " ".join(_NAMING.findall(element.attributes))
+    return set(map(str.lower, _WORD.findall(_QUALIFYING_NAME.sub("", names) if without_qualifiers else names)))
 
 
-def _is_named_furniture(element: Element) -> bool:
-    return element.tag == "form" or bool(element.attributes and _names(element) & _FURNITURE_WORDS)
+def _is_named_furniture(element: Element, may_be_wrapper: bool) -> bool:
+    if element.tag == "form":
+        return True
+    # In a listing, classes colour the code, so a `comment` is part of it.
+    if not element.attributes or element.block.tag == "pre":
+        return False
+    labelled = any(map(_FURNITURE_CAPTION.fullmatch, _LABEL.findall(element.attributes)))
+    return labelled or bool(_names(element, without_qualifiers=may_be_wrapper) & _FURNITURE_WORDS)
 
 
 def _is_site_header(element: Element) -> bool:

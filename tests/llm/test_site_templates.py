@@ -43,6 +43,15 @@ def unmarked_page(body):
         ("<article><header><h1>T</h1></header>x<div class=comments><article>c</article></div></article>", ["T", "x"]),
         ("<article>teaser</article><article><h1>T</h1></article>", ["T"]),
         ("<form><div class='has-sidebar'><h1>Title</h1>text<div class=sidebar>s</div></div></form>", ["Title", "text"]),
+        ("<h1>T</h1><article class='post category-social tag-search'><p>the story</article>", ["T", "the story"]),
+        ("<article><h1>T</h1><div class='has-sidebar ad-free'>story</div><p class=no-comments>0", ["T", "story"]),
+        ("<div class=with-sidebar><h2>T</h2>story<div class='sidebar has-links'>long list</div>", ["T", "story"]),
+        ("<article><pre>x = 1 <span class=hljs-comment># one</span></pre></article>", ["x = 1 # one"]),
+        ("<article><h1>T</h1>x<section> <h2><b>2</b> Comments</h2><p>Nice!<p>No!</section>y", ["T", "x", "y"]),
+        ("<article><h1>Comments</h1><div><h2>Comments in C</h2>x</div>", ["Comments", "Comments in C", "x"]),
+        ("<article><h1>T</h1><div>x<h2>Comments</h2>y</div>", ["T", "x", "Comments", "y"]),
+        ("<article>x<p itemprop=comment>c<p aria-label='Advertisement'>a<p aria-label='Social life'>y", ["x", "y"]),
+        ("<article>x<video>Your browser is too old.</video></article>", ["x"]),
     ],
 )
 def test_the_text_of_a_single_page(html, blocks):
@@ -50,7 +59,8 @@ def test_the_text_of_a_single_page(html, blocks):
 
 
 @pytest.mark.parametrize(
-    "fragment", ["<div>", "<b>", "</p>", "<a href='", "<!--", "<script ", "<", "<li><b>x", '<a ="', "<div><h1>t</h1>x"]
+    "fragment",
+    ["<div>", "<h2>", "<b>", "</p>", "<a href='", "<!--", "<script ", "<", "<li><b>x", '<a ="', "<div><h1>t</h1>x"],
 )
 def test_hostile_markup_takes_linear_time(fragment):
     started = time.process_time()
