@@ -16,6 +16,9 @@ _HEADER_WORDS = 2
 # Far fewer than the mappings that an operating system allows one process.
 _MAX_MAPPED_SHARDS = 4096
 
+# How much a task keeps of a table that it cannot map.
+_MAX_FETCHED_BYTES = 128 << 20
+
 
 class Shard(NamedTuple):
     """Sorted hashes and their rows of values.
@@ -48,12 +51,14 @@ class HashArrays:
     absent hash is thus mistaken for another less than once in 200 million times, at any table size.
 
     Files on a mounted file system are memory-mapped, so the workers of a machine share their pages.
-    Files in an object store cannot be mapped, and are fetched one at a time.
+    Files in an object store cannot be mapped. A task keeps up to 128 MB of them, and fetches the others
+    whenever it needs them.
     """
 
     def __init__(self, folder: str, shards: int, width: int):
         self.folder, self.shards, self.width = folder, shards, width
-        self._mapped: dict[int, Shard] = {}
+        self._kept: dict[int, Shard] = {}
+        self._kept_bytes = 0
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         """The same as `pmod(key, shards)` in Spark, which has no unsigned numbers."""
@@ -80,8 +85,8 @@ class HashArrays:
                 file.write(np.ascontiguousarray(part).data)
 
     def read(self, shard: int) -> Shard:
-        if shard in self._mapped:
-            return self._mapped[shard]
+        if shard in self._kept:
+            return self._kept[shard]
         system, name = locate(self._path(shard))
         mounted = isinstance(system, fs.LocalFileSystem)
         with pa.memory_map(name) if mounted else system.open_input_file(name) as file:
@@ -89,8 +94,9 @@ class HashArrays:
         size, code_bits = words[:_HEADER_WORDS].tolist()
         entries, rows = np.split(words[_HEADER_WORDS:], [size])
         content = Shard(entries.view(np.uint64), rows.reshape(-1, self.width), code_bits)
-        if mounted and len(self._mapped) < _MAX_MAPPED_SHARDS:
-            self._mapped[shard] = content
+        if len(self._kept) < _MAX_MAPPED_SHARDS and (mounted or self._kept_bytes + words.nbytes <= _MAX_FETCHED_BYTES):
+            self._kept[shard] = content
+            self._kept_bytes += words.nbytes
         return content
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyarrow import fs
 from pyspark import TaskContext
 
+from parqline.llm import hash_arrays
 from parqline.llm.hash_arrays import HashArrays
 from parqline.llm.kneser_ney import FALLBACK_DISCOUNTS, load_model, score_documents, train_model
 from tests.llm.corpus import corpus, odd_rows, prose, tuples, with_clashing_columns
@@ -123,3 +125,18 @@ def test_hash_arrays_return_what_was_stored_and_zeros_otherwise(tmp_path, distin
         table.write(shard, keys[table.shard_of(keys) == shard], [values[table.shard_of(keys) == shard]])
     assert (table.look_up(keys[::-1])[:, 0] == values[::-1]).all()
     assert not table.look_up(absent).any()
+
+
+def test_shards_that_cannot_be_mapped_are_kept_within_a_bound(tmp_path, monkeypatch):
+    keys, table, fetched = np.arange(3000, dtype=np.uint64), HashArrays(str(tmp_path), shards=3, width=1), []
+    for shard in range(3):
+        table.write(shard, keys[shard::3], [keys[shard::3]])
+
+    def locate_unmounted(path):
+        fetched.append(path)
+        return fs.SubTreeFileSystem("/", fs.LocalFileSystem()), path.lstrip("/")
+
+    monkeypatch.setattr(hash_arrays, "locate", locate_unmounted)
+    monkeypatch.setattr(hash_arrays, "_MAX_FETCHED_BYTES", 40_000)
+    assert all((table.look_up(keys)[:, 0] == keys).all() for _ in range(4))
+    assert sorted(Counter(fetched).values()) == [1, 1, 4]
