@@ -41,6 +41,9 @@ def encode(
     Each match of `pattern`, which must have no capturing groups, is encoded by itself: it is a token,
     or its pair of least rank is merged, the leftmost first, for as long as there is one. There are no
     special tokens. `round_trip` also adds what `decode` would, without a second pass through Python.
+
+    Letters and digits are those of the installed `regex` package. A tiktoken with older Unicode tables
+    takes the newest of them for signs, and may split a text differently beside one.
     """
     splitter, merges, tokens = regex.compile(pattern), Merges(ranks), _tokens_by_id(ranks)
     if splitter.groups:
