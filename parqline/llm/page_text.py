@@ -45,6 +45,9 @@ _HIDDEN_FLAG = re.compile(r"\shidden(?![\w-])", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
 
+# Blocks that group others, as opposed to paragraphs, headings, list items and cells.
+_BOX_TAGS = frozenset("address aside center dialog div dl footer form header menu nav ol section table ul".split())
+
 # Outside an `article`, a block with more of its text than this in links is a menu entry.
 _MAX_LINK_SHARE = 0.8
 
@@ -57,21 +60,64 @@ class _Block(NamedTuple):
     link_share: float
 
 
-def subtrees(nodes: Nodes) -> list[tuple[int, bool]]:
-    """The distinct digests of the blocks that have text, each with whether it lies in an `article` or `main`."""
-    found, marked_until = {}, 0
-    for node in nodes:
-        if isinstance(node, Element) and node.size and node.tag in BLOCKS:
-            if node.tag == "article" or _is_main(node):
-                marked_until = max(marked_until, node.end)
-            found[node.digest] = node.place < marked_until
-    return list(found.items())
+class Subtree(NamedTuple):
+    """A block with text. `in_article` says that it lies in an `article` or `main`.
+
+    A frame is a box that stands apart from the page's running text, as a menu does. A headline is an
+    `h1` within that text. Furniture is what the markup alone gives away, with all that is in it.
+    """
+
+    digest: int
+    in_article: bool
+    is_frame: bool
+    is_headline: bool
+    is_furniture: bool
+
+
+def subtrees(nodes: Nodes) -> list[Subtree]:
+    """The distinct blocks that have text."""
+    elements = [node for node in nodes if isinstance(node, Element)]
+    blocks = [element for element in elements if element.size and element.tag in BLOCKS]
+    bodies, is_dropped = _bodies(blocks), _drop_rule(nodes, elements)
+    found, shown, marked_until, text_until, dropped_until = {}, set(), 0, 0, 0
+    for block in blocks:
+        if block.place >= dropped_until:
+            if is_dropped(block):
+                dropped_until = block.end
+            else:
+                shown.add(block.digest)
+        if block.tag == "article" or _is_main(block):
+            marked_until = max(marked_until, block.end)
+        holds_body = _holds(block, bodies)
+        if block.tag == "article" or holds_body and bodies[bisect_left(bodies, block.place)] == block.place:
+            text_until = max(text_until, block.end)
+        in_text = block.place < text_until
+        is_frame = block.tag in _BOX_TAGS and not in_text and not holds_body
+        found[block.digest] = block.place < marked_until, is_frame, in_text and block.tag == "h1"
+    return [Subtree(digest, *flags, digest not in shown) for digest, flags in found.items()]
 
 
 def main_text(nodes: Nodes, template: Container[int] = ()) -> str:
     """The blocks of the page's article that are neither furniture nor in `template`, joined by blank lines."""
     root, elements = nodes[0], [node for node in nodes if isinstance(node, Element)]
     titles = [element.place for element in elements if element.tag == "h1"]
+    is_dropped = _drop_rule(nodes, elements, template)
+
+    articles = list(_outermost(nodes, lambda element: element.tag == "article", is_dropped))
+    titled = [article for article in articles if _holds(article, titles)]
+    if not titled:
+        # Where the title stands outside them, `article` elements may well be teasers or comments.
+        main = next(_outermost(nodes, _is_main, is_dropped), None)
+        body = list(_blocks(nodes, main or root, lambda part: is_dropped(part) or not main and _is_site_header(part)))
+        if not articles or any(block.element.tag == "h1" for block in body):
+            return "\n\n".join(block.text for block in _around_title(elements, body))
+    return "\n\n".join(block.text for article in titled or articles for block in _blocks(nodes, article, is_dropped))
+
+
+def _drop_rule(nodes: Nodes, elements: list[Element], template: Container[int] = ()) -> Callable[[Element], bool]:
+    """A test of whether an element goes with all that is in it, as furniture or as part of `template`."""
+    root = nodes[0]
+    titles = [element.place for element in elements if element.tag == "h1"]
     mains = [element.place for element in elements if _is_main(element)]
     captioned = set(_captioned_furniture(nodes))
 
@@ -84,15 +130,23 @@ def main_text(nodes: Nodes, template: Container[int] = ()) -> str:
             return False
         return not (_holds(element, mains) or is_large and _holds(element, titles))
 
-    articles = list(_outermost(nodes, lambda element: element.tag == "article", is_dropped))
-    titled = [article for article in articles if _holds(article, titles)]
-    if not titled:
-        # Where the title stands outside them, `article` elements may well be teasers or comments.
-        main = next(_outermost(nodes, _is_main, is_dropped), None)
-        body = list(_blocks(nodes, main or root, lambda part: is_dropped(part) or not main and _is_site_header(part)))
-        if not articles or any(block.element.tag == "h1" for block in body):
-            return "\n\n".join(block.text for block in _around_title(elements, body))
-    return "\n\n".join(block.text for article in titled or articles for block in _blocks(nodes, article, is_dropped))
+    return is_dropped
+
+
+def _bodies(blocks: list[Element]) -> list[int]:
+    """The places of the block with the most text in itself and its leaves, and of like blocks that continue it."""
+    parents = {block.block for block in blocks}
+    runs = Counter({block: block.size for block in blocks if block in parents or not block.block.tag})
+    for block in blocks:
+        if block in parents and block.block.tag:
+            runs[block.block] -= block.size
+    if not runs:
+        return []
+    ((body, _),) = runs.most_common(1)
+    if body.tag == "div" and not body.attributes:
+        return [body.place]
+    shape = (body.block, body.tag, body.attributes)
+    return [block.place for block in blocks if (block.block, block.tag, block.attributes) == shape]
 
 
 def _around_title(elements: list[Element], blocks: list[_Block]) -> list[_Block]:

@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by removing each site's template.
 
-One pass hashes every page's subtrees, and Spark counts them per host. Those that most of a host's pages
-share are its template, and a second pass deletes them. Only hashes are shuffled to be counted. A host's
-template is no larger than a couple of its pages, and a host with very many pages is spread over tasks.
+One pass hashes every page's subtrees, and Spark counts them per host and per layout. Those that recur are
+the host's template, and a second pass deletes them. Only hashes are shuffled to be counted. A page is given
+just the template subtrees that it has itself, so a host may have any number of pages and layouts.
 """
 
 from dataclasses import dataclass
@@ -21,46 +21,46 @@ from parqline.scratch import materialize, materialize_step
 
 _AUTHORITY = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _HOST = f"lower(coalesce(regexp_extract(url, {text(_AUTHORITY)}, 1), '')) AS host"
+# Two pages of a host that collide only get each other's template subtrees as well, which changes neither.
+_PAGE = "xxhash64(html) AS page"
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if it is on at least this many of a host's pages, and on this share of them."""
+    """A subtree recurs in a group of pages if it is on at least this many `pages`, and on this `share` of the group.
+
+    On `always` pages of a host, if that is given, it is template whatever its share.
+    """
 
     pages: int
     share: float
+    always: int | None = None
 
     def is_met(self) -> str:
         return f"(found_on >= {self.pages} AND found_on >= {self.share} * pages)"
 
+    def is_met_by_count(self) -> str:
+        return f"(frame_on >= {self.pages} OR {f'found_on >= {self.always}' if self.always else 'false'})"
+
+
+_OUTSIDE = Recurrence(3, 0.5, always=50)
+_IN_ARTICLE = Recurrence(5, 0.8)
+
 
 def learn_templates(
-    pages: DataFrame, outside: Recurrence = Recurrence(3, 0.5), in_article: Recurrence = Recurrence(5, 0.8)
+    pages: DataFrame, outside: Recurrence = _OUTSIDE, in_article: Recurrence = _IN_ARTICLE
 ) -> DataFrame:
-    """For each `host` that has one, its `template`: the digests of its recurring subtrees.
+    """One row for each `host` and the `digest` of each subtree of its template.
+
+    A frame, which is a box apart from the running text, is template once it is on a few pages, however many
+    the host has. Any other subtree may be a quotation, so it must also be on a share of the host's pages, or
+    of those in its layout, or else on very many. Pages have one layout if the same frames recur on them.
 
     `pages` needs `url` and `html`. Within what a page marks as its article the bar is higher, because
     articles do quote one another. Pages with the same main text count once, so an article that is served
     under many addresses is not taken for template. Pages whose `url` is null or has no host are left out.
     """
-
-    def describe(sources: pa.Array) -> list[tuple]:
-        trees = map(parse, as_strings(sources))
-        return list(zip(*((xxh64_intdigest(main_text(tree).encode()) >> 1, subtrees(tree)) for tree in trees)))
-
-    def count() -> DataFrame:
-        fields = "article bigint, html array<struct<digest:bigint,in_article:boolean>>"
-        described = with_computed(pages.selectExpr(_HOST, "html").where("host != ''"), ["html"], fields, describe)
-        distinct = materialize(described.groupBy("host", "article").agg(*named(subtrees="min(html)")), "subtrees")
-        counts = distinct.selectExpr("host", "inline(subtrees)").groupBy("host", "digest")
-        recurring = counts.agg(*named(found_on="count(1)", in_article="bool_or(in_article)"))
-        recurring = recurring.where(f"found_on >= {min(outside.pages, in_article.pages)}")
-        hosts = distinct.groupBy("host").agg(*named(pages="count(1)"))
-        shares = lookup_join(recurring, hosts, ["host"], probe=distinct)
-        common = shares.where(f"if(in_article, {in_article.is_met()}, {outside.is_met()})")
-        return common.groupBy("host").agg(*named(template="collect_list(digest)"))
-
-    return materialize_step(pages.sparkSession, "templates", count)
+    return materialize_step(pages.sparkSession, "templates", lambda: _count(_describe(pages), outside, in_article))
 
 
 def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -71,12 +71,76 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     host has no template, and is judged by its markup alone. Every row gets its text, repeated or not.
     """
 
+    def match() -> DataFrame:
+        described = _describe(pages)
+        known = materialize(_count(described, _OUTSIDE, _IN_ARTICLE), "templates") if templates is None else templates
+        # Furniture goes whether it recurs or not, so no page needs to be told of it.
+        digests = described.selectExpr("host", "page", "inline(subtrees)").where("NOT is_furniture")
+        found = lookup_join(digests.select("host", "page", "digest"), known, ["host", "digest"], "left_semi")
+        return found.groupBy("host", "page").agg(*named(template="collect_set(digest)"))
+
     def extract(sources: pa.Array, digests: pa.Array) -> list[list[str]]:
         known = (set(template.values.to_numpy().tolist()) if template.is_valid else () for template in digests)
         return [list(map(main_text, map(parse, as_strings(sources)), known))]
 
-    templates = learn_templates(pages) if templates is None else templates
-    hosted = pages.selectExpr("struct(*) AS row", _HOST)
-    joined = lookup_join(hosted, templates, ["host"], "left", spread_by="row.url, row.html")
+    matches = materialize_step(pages.sparkSession, "matches", match)
+    hosted = pages.selectExpr("struct(*) AS row", _HOST, _PAGE)
+    joined = lookup_join(hosted, matches, ["host", "page"], "left", spread_by="row.url")
     # The template goes in under the name of the result, which is the one name that is free to take.
     return with_computed(unwrapped(joined, text="template"), ["html", "text"], "text string", extract)
+
+
+def _describe(pages: DataFrame) -> DataFrame:
+    """Each distinct `page` of each `host`, with its `subtrees` and the hash of its main text as `article`."""
+
+    def describe(sources: pa.Array) -> list[tuple]:
+        trees = map(parse, as_strings(sources))
+        return list(zip(*((xxh64_intdigest(main_text(tree).encode()) >> 1, subtrees(tree)) for tree in trees)))
+
+    flags = "in_article:boolean,is_frame:boolean,is_headline:boolean,is_furniture:boolean"
+    fields = f"article bigint, html array<struct<digest:bigint,{flags}>>"
+    described = with_computed(pages.selectExpr(_HOST, _PAGE, "html").where("host != ''"), ["html"], fields, describe)
+    return materialize(described.withColumnRenamed("html", "subtrees").distinct(), "pages")
+
+
+def _count(described: DataFrame, outside: Recurrence, in_article: Recurrence) -> DataFrame:
+    """The `host` and `digest` of the subtrees that recur by their number, in their host or in their layouts."""
+    is_met = f"if(in_article, {in_article.is_met()}, {outside.is_met()})"
+    is_met_by_count = f"if(in_article, {in_article.is_met_by_count()}, {outside.is_met_by_count()})"
+
+    articles = materialize(described.groupBy("host", "article").agg(*named(subtrees="min(subtrees)")), "subtrees")
+    counts = articles.selectExpr("host", "inline(subtrees)").groupBy("host", "digest")
+    counts = counts.agg(*named(found_on="count(1)", frame_on="count_if(is_frame)", in_article="bool_or(in_article)"))
+    counts = counts.where(f"found_on >= {min(outside.pages, in_article.pages)}")
+    hosts = articles.groupBy("host").agg(*named(pages="count(1)"))
+    recurring = materialize(lookup_join(counts, hosts, ["host"], probe=articles), "recurring")
+
+    shares = _layout_shares(articles, recurring.where(f"frame_on > 0 AND {is_met_by_count}"), recurring)
+    shares = shares.where(f"pages >= if(in_article, {in_article.pages}, {outside.pages})")
+    # Among many small layouts a popular quotation fills some by chance, so most of its pages must agree.
+    votes = shares.groupBy("host", "digest").agg(*named(lead=f"sum(if({is_met}, found_on, -found_on))"))
+    in_host = recurring.where(f"{is_met_by_count} OR {is_met}")
+    return in_host.select("host", "digest").union(votes.where("lead >= 0").drop("lead")).distinct()
+
+
+def _layout_shares(articles: DataFrame, frames: DataFrame, recurring: DataFrame) -> DataFrame:
+    """For each recurring subtree and each layout that has it, how many of the layout's `pages` it is `found_on`.
+
+    The revisions of a story may be a layout by themselves, so pages under one headline count once.
+    """
+    digests = articles.selectExpr("host", "article", "explode(subtrees.digest) AS digest")
+    framed = lookup_join(digests, frames.select("host", "digest"), ["host", "digest"], "left_semi")
+    layouts = framed.groupBy("host", "article").agg(*named(layout="bit_xor(digest)"))
+    placed = articles.join(layouts, ["host", "article"], "left").selectExpr(
+        "host",
+        "coalesce(layout, 0) AS layout",
+        "coalesce(get(filter(subtrees, subtree -> subtree.is_headline), 0).digest, article) AS story",
+        "subtrees.digest AS digests",
+    )
+    stories = materialize(placed.groupBy("host", "layout", "story").agg(*named(digests="min(digests)")), "stories")
+
+    digests = stories.selectExpr("host", "layout", "story", "explode(digests) AS digest")
+    found = lookup_join(digests, recurring.select("host", "digest", "in_article"), ["host", "digest"])
+    counts = found.groupBy("host", "layout", "digest", "in_article").agg(*named(found_on="count(1)"))
+    sizes = stories.groupBy("host", "layout").agg(*named(pages="count(1)"))
+    return lookup_join(counts, sizes, ["host", "layout"], probe=stories)

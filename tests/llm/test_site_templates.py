@@ -85,6 +85,11 @@ def test_a_subtree_is_known_by_its_text_and_its_place():
     assert menu not in subtrees(parse("<section><div><a>Home</a> <a>Shop</a></div></section>"))
 
 
+def test_a_subtree_is_furniture_only_if_the_markup_drops_all_its_copies():
+    found = subtrees(parse("<nav><p>Home</p></nav><div>Buy</div><div class=ad>Buy</div>"))
+    assert [subtree.is_furniture for subtree in found] == [True, True, False]
+
+
 def test_recurring_subtrees_go_only_on_their_own_host(spark, split_small_groups):
     stories = {n: f"Story {n}" + "\n\nA popular quote." * (n % 3 == 0) for n in range(60)}
     bodies = {n: "".join(f"<p>{block}</p>" for block in story.split("\n\n")) for n, story in stories.items()}
@@ -113,6 +118,37 @@ def test_articles_keep_what_they_merely_share_and_copies_count_once(spark):
     assert texts == expected | dict.fromkeys(range(10, 20), "The only story")
 
 
+def texts_on_one_host(spark, sources):
+    rows = [(n, f"https://news.example/{n}", html) for n, html in enumerate(sources)]
+    return [text for _, text in sorted(by_key(extract_text(frame(spark, PAGES, rows)), "page_id", "text").items())]
+
+
+def test_every_layout_of_a_large_host_is_removed(spark, split_small_groups):
+    sources, stories = [], []
+    for section, size in enumerate([300, 300, 300, 12, 3]):
+        for n in range(size):
+            blocks = [f"Story {section}.{n}"] + ["A popular quote."] * (n % 50 == 0)
+            page = unmarked_page("".join(f"<p>{block}</p>" for block in blocks))
+            sources.append(page.replace("World", f"Desk {section}").replace("Sundays", f"weekday {section}"))
+            stories.append("\n\n".join(blocks))
+    sources += [f"<p>Archive</p><p>Old story {n}</p><p>No longer updated.</p>" for n in range(60)]
+    sources += [f"<p>Brief {n}</p>" for n in range(100)]
+    stories += [f"Old story {n}" for n in range(60)] + [f"Brief {n}" for n in range(100)]
+    assert texts_on_one_host(spark, sources) == stories
+
+
+def test_an_article_loses_the_notice_of_its_layout_but_not_what_its_revisions_share(spark):
+    stories = [[f"Title {n}", f"Story {n}"] + ["A popular quote."] * (n % 2) for n in range(120)]
+    endings = [(n % 3, f"<p>Follow desk {n % 3}!") for n in range(120)]
+    stories += [["Live", "What is known so far.", f"Update {n}"] for n in range(60)]
+    endings += [("live", "")] * 60
+    sources = [
+        f"<div>Desk {desk}</div><article><h1>{title}</h1><p>{'<p>'.join(blocks)}{notice}</article>"
+        for (title, *blocks), (desk, notice) in zip(stories, endings)
+    ]
+    assert texts_on_one_host(spark, sources) == list(map("\n\n".join, stories))
+
+
 def test_odd_rows(spark):
     long = prose("long", 60_000).split("\n")
     rows = [(None, None, None), (1, "https://a.example", ""), (2, None, "<p>x"), (2, None, "<p>x")]
