@@ -69,6 +69,22 @@ _ZIP_HEADER = "<26x2H"
 # A reader copies all that it is given beyond the end of its stream, so it is fed a little at a time.
 _FEED_BYTES = 4096
 
+# No escape, base64 or UTF-16 run reaches across the end of one of these, however the text around is decoded.
+_BREAK = re.compile(
+    rb"""\s[A-Za-z0-9]{1,15}\.?\s+(?=[A-Za-z0-9])                   # a short word before another
+    | [!$()*,<>?@\[\]|~](?=[A-Za-z0-9\s"'])                         # punctuation that no encoding uses
+    | [\xc3-\xdf][\x80-\xbf] | [\xe0\xe1\xe3-\xee][\x80-\xbf]{2}    # a character that stands for no other
+    """,
+    re.VERBOSE,
+)
+_LAST_BREAK = re.compile(rb".*(?:%b)" % _BREAK.pattern, re.VERBOSE | re.DOTALL)
+
+# Escapes are decoded together with at least this much on either side, so that close ones make one layer.
+_MARGIN_BYTES = 256
+
+# A layer up to this size is not cut further, so that different orders of decoding meet in the same bytes.
+_UNCUT_BYTES = 2048
+
 # What a layer costs at least, so that a text cannot make work without end out of tiny layers.
 _LAYER_BYTES = 64
 
@@ -95,19 +111,22 @@ class Layer:
         return (start, end), encodings[::-1]
 
 
-def unwrap(text: bytes, budget: int) -> Iterator[tuple[Layer, Span]]:
+def unwrap(text: bytes, budget: int, by_stretch: bool = False) -> Iterator[tuple[Layer, Span]]:
     """The text and every layer that can be decoded from it, the shallowest first, each with its span in the text.
 
     Decoding goes on until nothing new comes of it. The same bytes from the same span are unwrapped
     once, which ends cycles and merges different orders of decoding. A layer that would take the decoded
     bytes beyond `budget` is given without its data.
+
+    With `by_stretch`, only the text around escapes is decoded and charged, so the depth that is reached does
+    not depend on the length of the rest. That suits a search for things which do not run across words.
     """
     whole = (0, len(text))
     waiting, seen = deque([(Layer(text), whole)]), {(xxh3_128_intdigest(text), whole)}
     while waiting:
         layer, origin = waiting.popleft()
         yield layer, origin
-        for inner in _inner_layers(layer, budget):
+        for inner in _inner_layers(layer, budget, by_stretch):
             span = inner.trace(0, len(inner.data))[0]
             if (key := (xxh3_128_intdigest(inner.data), span)) in seen:
                 continue
@@ -119,11 +138,12 @@ def unwrap(text: bytes, budget: int) -> Iterator[tuple[Layer, Span]]:
             budget = max(0, budget - len(inner.data) - _LAYER_BYTES)
 
 
-def _inner_layers(layer: Layer, room: int) -> Iterator[Layer]:
-    yield from _substituted(layer, "url", _PERCENT_ESCAPE, lambda escape: binascii.unhexlify(escape[1:]))
+def _inner_layers(layer: Layer, room: int, by_stretch: bool) -> Iterator[Layer]:
+    unescaped = partial(_substituted_stretches if by_stretch else _substituted, layer)
+    yield from unescaped("url", _PERCENT_ESCAPE, lambda escape: binascii.unhexlify(escape[1:]))
     if b"%" in layer.data and b"+" in layer.data:
-        yield from _substituted(layer, "form", _FORM_ESCAPE, lambda part: unquote_to_bytes(part.replace(b"+", b" ")))
-    yield from _substituted(layer, "unicode", _UNICODE_ESCAPE, _unescape)
+        yield from unescaped("form", _FORM_ESCAPE, lambda part: unquote_to_bytes(part.replace(b"+", b" ")))
+    yield from unescaped("unicode", _UNICODE_ESCAPE, _unescape)
     yield from _utf16(layer)
     yield from _base64(layer)
     yield from _compressed(layer, room)
@@ -143,12 +163,53 @@ def _unescape(escape: bytes) -> bytes:
     return bytes([code]) if escape.startswith(rb"\x") else chr(min(code, 0x10FFFF)).encode(errors="replace")
 
 
-def _substituted(layer: Layer, encoding: str, escapes: re.Pattern, decode: Callable[[bytes], bytes]) -> Iterator[Layer]:
-    """The whole layer with its escapes replaced, so that a secret which is only partly escaped comes together."""
-    decoded, copied = bytearray(), 0
+def _substituted_stretches(
+    layer: Layer, encoding: str, escapes: re.Pattern, decode: Callable[[bytes], bytes]
+) -> Iterator[Layer]:
+    """`_substituted` for each cluster of escapes. A compressed stream may hold any bytes, so no break ends it."""
+    for start, end in _stretches(layer.data, escapes):
+        for inner in _substituted(layer, encoding, escapes, decode, (start, end)):
+            if end < len(layer.data) and _ends_within_stream(inner):
+                yield from _substituted(layer, encoding, escapes, decode, (start, len(layer.data)))
+                return
+            yield inner
+
+
+def _stretches(data: bytes, escapes: re.Pattern) -> Iterator[Span]:
+    """Spans from one break to another that hold all the escapes, in order and without overlap."""
+    if len(data) <= _UNCUT_BYTES:
+        yield 0, len(data)
+        return
+    start = end = 0
+    for match in escapes.finditer(data):
+        if match.end() + _MARGIN_BYTES <= end:
+            continue
+        if before := _LAST_BREAK.match(data, end, max(end, match.start() - _MARGIN_BYTES)):
+            if end:
+                yield start, end
+            start = before.end()
+        after = _BREAK.search(data, match.end() + _MARGIN_BYTES)
+        end = after.end() if after else len(data)
+        if not after:
+            break
+    if end:
+        yield start, end
+
+
+def _ends_within_stream(layer: Layer) -> bool:
+    size = len(layer.data)
+    return any(stream.to_parent(0, 1)[1] == size for stream in _compressed(layer, size))
+
+
+def _substituted(
+    layer: Layer, encoding: str, escapes: re.Pattern, decode: Callable[[bytes], bytes], span: Span | None = None
+) -> Iterator[Layer]:
+    """The layer, or `span` of it, with its escapes replaced, so that a partly escaped secret comes together."""
+    first, beyond = span or (0, len(layer.data))
+    decoded, copied = bytearray(), first
     # Each escape's span in the result and in the source, after an empty one at the start.
-    starts, ends, source_starts, source_ends = [0], [0], [0], [0]
-    for match in escapes.finditer(layer.data):
+    starts, ends, source_starts, source_ends = [0], [0], [first], [first]
+    for match in escapes.finditer(layer.data, first, beyond):
         decoded += layer.data[copied : match.start()]
         starts.append(len(decoded))
         decoded += decode(match[0])
@@ -163,7 +224,7 @@ def _substituted(layer: Layer, encoding: str, escapes: re.Pattern, decode: Calla
         source = source_ends[last] + place - ends[last]
         return source, source + 1
 
-    if copied and (data := bytes(decoded) + layer.data[copied:]):
+    if copied > first and (data := bytes(decoded) + layer.data[copied:beyond]):
         yield Layer(data, encoding, layer, lambda start, end: (source_of(start)[0], source_of(end - 1)[1]))
 
 

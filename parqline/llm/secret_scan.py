@@ -101,7 +101,9 @@ def redact_secrets(
 def scan_text(text: bytes, rules: Sequence[Rule], max_decoded_bytes: int) -> list[Finding]:
     """The findings in one text, in bytes. One that shows in several layers is given for the shallowest."""
     found: dict[tuple[int, int, int], Finding] = {}
-    for layer, (first, beyond) in unwrap(text, max_decoded_bytes + _EXPANSION * len(text)):
+    # A caller's own rule may match across any number of words, so it gets layers of the whole text.
+    by_stretch = all(rule in RULES for rule in rules)
+    for layer, (first, beyond) in unwrap(text, max_decoded_bytes + _EXPANSION * len(text), by_stretch):
         if layer.data is None:
             found.setdefault((first, len(rules), beyond), Finding(OPAQUE, first, beyond, first, layer.trace(0, 1)[1]))
             continue

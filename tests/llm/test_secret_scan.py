@@ -6,6 +6,7 @@ import gzip
 import io
 import lzma
 import random
+import re
 import time
 import zipfile
 import zlib
@@ -18,7 +19,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parqline.llm import layers
-from parqline.llm.secret_scan import RULES, find_secrets, redact_secrets, scan_text
+from parqline.llm.secret_scan import RULES, Rule, find_secrets, redact_secrets, scan_text
 from tests.llm.corpus import corpus, in_order, odd_rows, prose, tuples, with_clashing_columns
 from tests.support import by_key
 
@@ -135,6 +136,38 @@ def test_depth_is_not_limited():
     assert [found.encodings for found in findings if found.kind == "assign"] == [["url"] * 201]
 
 
+@pytest.mark.parametrize("filler", ["some plain words. ", '{"a":1,"b":[2,3]},', "文字"], ids=["prose", "json", "cjk"])
+def test_depth_does_not_depend_on_the_length_of_the_text(filler):
+    padding, secret = filler.encode() * 10_000, b"token%" + b"25" * 10 + b"3Dabcde&" + b"amp;" * 10 + b"#102;"
+    found = scan(b" ".join([padding, secret, padding]))
+    assert [finding[:3] for finding in found] == [("assign", len(padding) + 1, len(padding) + 1 + len(secret))]
+    assert not scan(b" ".join([padding, secret.replace(b"token", b"clean"), padding]))
+
+
+def test_an_opaque_span_covers_only_the_stretch_that_unpacks_to_too_much():
+    padding, chains = "some plain words. " * 1000, "&" + "amp;" * 200 + " \\x" + "5cx" * 200 + " %" + "25" * 200
+    opaque = [found for found in scan(f"{padding}{chains} {padding}") if found.kind == "opaque"]
+    assert opaque and all(found.end - found.start < len(chains) + 600 for found in opaque)
+
+
+def test_stretches_give_the_findings_of_whole_layers(monkeypatch):
+    parts = [wrap(f"[{ACCESS_KEY}]".encode()) for wrap in WRAPPERS.values()]
+    parts += [b"token" + b" " * 900 + b"%3D" + b" " * 900 + b"x" * 900, b"%41KIA" + b"Z" * 3000]
+    packer = zlib.compressobj(0)
+    stream = packer.compress(b"some plain words " * 200 + b"token=") + packer.flush(zlib.Z_FULL_FLUSH)
+    parts.append(quote_from_bytes(stream + packer.compress(b"abcdef") + packer.flush(), " ").encode())
+    texts = [b" %b " % prose(4, 600).encode() + part + b" %b" % prose(5, 600).encode() for part in parts]
+    found = list(map(scan, texts))
+    monkeypatch.setattr(layers, "_stretches", lambda data, escapes: [(0, len(data))])
+    assert all(found) and found == list(map(scan, texts))
+
+
+def test_a_rule_of_the_caller_may_match_across_many_words():
+    text = b"%42EGIN " + b"some plain words " * 500 + b"END"
+    (found,) = scan_text(text, [Rule("block", re.compile(rb"BEGIN[a-z ]+END"))], 1 << 20)
+    assert (found.start, found.end) == (0, len(text))
+
+
 def test_a_layer_that_unpacks_to_itself_is_unwrapped_once(monkeypatch):
     monkeypatch.setattr(layers, "_decompress", lambda encoding, stream, limit: (bytes(stream), 0))
     assert [layer.encoding for layer, _ in layers.unwrap(b"> \x1f\x8b\x08 again", 1 << 20)] == ["", "gzip"]
