@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parqline.llm.packing import Capacity, assemble_sequences, pack_pieces
-from parqline.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces, with_toxicity
+from parqline.llm.packing import assemble_sequences, pack_pieces
+from parqline.llm.queries import SEQUENCE_CAPACITY, read_table, training_pieces, with_toxicity
 from parqline.llm.repeats import remove_repeats
 from parqline.llm.secret_scan import redact_secrets
 from parqline.llm.simhash import drop_near_duplicates
@@ -59,7 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The result has one row per piece, with its `token_ids`, and suits `assemble_sequences`.
     """
-    return pack_pieces(training_pieces(docs), Capacity(SEQUENCE_TOKENS))
+    return pack_pieces(training_pieces(docs), SEQUENCE_CAPACITY)
 
 
 STAGES = [

@@ -25,6 +25,9 @@ TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 
+# Every piece has at least one token, so only the tokens limit what a sequence holds.
+SEQUENCE_CAPACITY = Capacity(SEQUENCE_TOKENS, documents=SEQUENCE_TOKENS)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -83,7 +86,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """The place of every piece of every document in a training sequence of 4,096 tokens."""
     pieces = training_pieces(_texts(spark, data_dir), tokenizer_dir)
     digests = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(token_ids) AS ids_crc32")
-    return pack_pieces(digests, Capacity(SEQUENCE_TOKENS))
+    return pack_pieces(digests, SEQUENCE_CAPACITY)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from parqline.llm.queries import packed_pieces, read_table
 from parqline.scratch import materialize
 from tests.llm.corpus import in_order, odd_rows, prose, tokenizer_file, tuples, with_clashing_columns
 from tests.support import arrow_table, dicts, frame, write_parquet
@@ -72,5 +73,12 @@ def test_packing_starts_every_odd_row_once(spark, folder):
     assert tuples(first_pieces, "doc_id") == tuples(docs, "doc_id")
 
 
+def test_tiny_documents_fill_their_sequences(spark, tmp_path):
+    folder = write_tables(tmp_path, [(number, "") for number in range(12_000)], [])
+    staged = corpus_pipeline.pack_sequences(spark, read_table(spark, folder, "documents"), folder)
+    for packed in (staged, packed_pieces(spark, folder)):
+        assert sorted(row["count"] for row in dicts(packed.groupBy("sequence_id").count())) == [3808, 4096, 4096]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).isEmpty()
