@@ -33,6 +33,9 @@ from parqline.sources.publish import write_folders
 PREVIEW_LINES = 10
 UNNAMED_EXPORT = "output.json"
 
+# An output with more parts than this is shared between tasks, however few bytes they hold.
+PARTS_PER_READER = 256
+
 
 def list_outputs(jobs: DataFrame, output_root: str) -> DataFrame:
     """The objects in these jobs' output folders, once each even if one folder lies inside another."""
@@ -60,18 +63,22 @@ def preview_outputs(job_ids: DataFrame, jobs: DataFrame, objects: DataFrame, len
 def numbered_lines(jobs: DataFrame, objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every line of every job's output, unparsed, with `record_no` counting from 1 across the job's parts.
 
-    A first pass counts the lines in each block of each part. That tells every block which number it
-    starts at, so the second pass numbers lines as it reads them and the text is never shuffled.
+    An output that fits one block is read once, by a task that numbers its lines as it goes. Of a larger
+    one, a first pass counts the lines in each block. That tells every block which number it starts at,
+    so that any task can read it. Either way the text is never shuffled.
     """
-    parts = objects_of_jobs(jobs, objects.where(IS_PART)).selectExpr(
-        "job_id", "object_key AS part_key", "path", "size_bytes"
-    )
-    counted = summarize_blocks(cut_into_blocks(parts, block_bytes))
-    blocks = materialize(counted.drop("first_line", "last_line"), "blocks")
-    summed = scan(blocks, ["job_id"], ["part_key", "block_start"], {"lines_so_far": running_sum("line_count")})
-    placed = summed.selectExpr("*", "lines_so_far - line_count AS lines_before")
-    lines = read_lines(placed, ["job_id", "part_key", "lines_before"])
-    return lines.selectExpr("job_id", "lines_before + line_in_block AS record_no", "part_key", "line")
+    owned = objects_of_jobs(jobs, objects.where(IS_PART))
+    parts = materialize(owned.selectExpr("job_id", "object_key AS part_key", "path", "size_bytes"), "parts")
+    sizes = parts.groupBy("job_id").agg(*named(bytes="sum(size_bytes)", parts="count(1)"))
+    large = materialize(sizes.where(f"bytes > {block_bytes} OR parts > {PARTS_PER_READER}"), "large-outputs")
+
+    blocks = cut_into_blocks(parts, block_bytes)
+    placed = blocks.selectExpr("*", "0L AS lines_before")
+    if not large.isEmpty():
+        shared = _with_lines_before(lookup_join(blocks, large, ["job_id"], "left_semi"))
+        placed = lookup_join(placed, large, ["job_id"], "left_anti").unionByName(shared)
+    lines = read_lines(placed, ["job_id", "lines_before"], ["part_key"])
+    return lines.selectExpr("job_id", "lines_before + line_in_group AS record_no", "part_key", "line")
 
 
 def whole_files(objects: DataFrame) -> DataFrame:
@@ -151,6 +158,13 @@ def compact_parts(pieces: DataFrame, new_root: str, target_bytes: int = 128 << 2
     )
 
 
+def _with_lines_before(blocks: DataFrame) -> DataFrame:
+    """Add `lines_before`, the lines in the job's earlier blocks. Blocks without lines are left out."""
+    counted = materialize(summarize_blocks(blocks).drop("first_line", "last_line"), "blocks")
+    summed = scan(counted, ["job_id"], ["part_key", "block_start"], {"lines_so_far": running_sum("line_count")})
+    return summed.selectExpr(*blocks.columns, "lines_so_far - line_count AS lines_before")
+
+
 def _export(jobs: DataFrame, pieces: DataFrame, destination: str, first_part_only: bool = False) -> DataFrame:
     destination = qualify(jobs.sparkSession, destination)
     offered = jobs.selectExpr(

@@ -9,7 +9,7 @@ import io
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -29,6 +29,9 @@ BLOCK_BYTES = 16 << 20
 
 _LINES_PER_BATCH = 8192
 
+# Small blocks are gathered up to this size, because a batch costs more than reading a small file does.
+_GATHERED_BYTES = 1 << 20
+
 
 def write_line_files(lines: DataFrame, root: str) -> DataFrame:
     """Write each `line` to the path `file` under `root`, and return one row per file.
@@ -47,8 +50,8 @@ def line_file_writes(lines: DataFrame, root: str) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = groupby(cut_between_files(batches), itemgetter(0))
-        written = (_write_file(f"{root}/{file}", (rows for _, rows in runs)) for file, runs in files)
+        files = groupby(_texts_by_file(batches), itemgetter(0))
+        written = (_write_file(f"{root}/{file}", texts) for file, texts in files)
         return to_batches(written, arrow_schema)
 
     ended = lines.selectExpr(*described.columns, r"concat(line, '\n') AS line")
@@ -107,22 +110,16 @@ def summarize_blocks(blocks: DataFrame) -> DataFrame:
     return map_files(share_out(blocks, "path", "block_start"), _summarize_block, schema)
 
 
-def read_lines(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Every line, unparsed, as `line` and `line_in_block` (from 1), beside its block's `keep` columns."""
-    schema = with_fields(blocks.select(*keep).schema, "line_in_block bigint, line binary")
-    arrow_schema = to_arrow_schema(schema)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, block in enumerate(batch.to_pylist()):
-                lines = pc.split_pattern(pa.array([_read_block(block)]), b"\n").flatten()[:-1]
-                for start in range(0, len(lines), _LINES_PER_BATCH):
-                    some = lines.slice(start, _LINES_PER_BATCH)
-                    kept = [pa.repeat(batch[name][index], len(some)) for name in keep]
-                    yield pa.record_batch([*kept, np.arange(len(some)) + start + 1, some], schema=arrow_schema)
+def read_lines(blocks: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Every line, unparsed, as `line` and `line_in_group` (from 1), beside its block's `keys` and `order` columns.
 
-    raw = share_out(blocks, "path", "block_start").mapInArrow(read, schema)
-    return raw.selectExpr(*keep, "line_in_block", "CAST(line AS STRING) AS line")
+    Blocks with equal `keys` are a group. One task reads it, file by file in `order`, and numbers its lines through.
+    """
+    keep = [*keys, *order]
+    schema = with_fields(blocks.select(*keep).schema, "line_in_group bigint, line binary")
+    ordered = share_out(blocks, *keys).sortWithinPartitions(*keep, "block_start")
+    raw = ordered.mapInArrow(partial(_read_groups, keys=keys, schema=to_arrow_schema(schema)), schema)
+    return raw.selectExpr(*keep, "line_in_group", "CAST(line AS STRING) AS line")
 
 
 def read_heads(files: DataFrame, count: int) -> DataFrame:
@@ -149,29 +146,52 @@ def cut_between_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
             start = end
 
 
-def _write_file(path: str, batches: Iterator[pa.RecordBatch]) -> dict:
+def _texts_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer, int, dict]]:
+    """What each batch holds of each file: its name, its text, the count of its lines, and its other columns."""
+    file = None
+    for batch in filter(len, batches):
+        runs = pc.run_end_encode(batch["file"])
+        cuts = np.concatenate([[0], runs.run_ends[:-1].filter(runs.values[1:].is_valid()), [len(batch)]])
+        lines, bounds = _without_nulls(batch["line"], cuts)
+        others = {name: _last_values(batch[name], cuts) for name in batch.column_names if name != "line"}
+        for data, count, *values in zip(_text_bytes(lines, bounds), np.diff(bounds).tolist(), *others.values()):
+            labels = {name: value for name, value in zip(others, values) if value is not None}
+            file = labels.get("file") or file
+            yield file, data, count, labels
+
+
+def _without_nulls(column: pa.Array, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The values of `column` that are not null, and where `cuts` fall among them."""
+    if not column.null_count:
+        return column, cuts
+    return column.drop_null(), np.searchsorted(np.flatnonzero(column.is_valid()), cuts)
+
+
+def _last_values(column: pa.Array, cuts: np.ndarray) -> list:
+    """The last value that is not null from each cut to the next, or None."""
+    values, bounds = _without_nulls(column, cuts)
+    return values.take(pa.array(bounds[1:] - 1, mask=np.diff(bounds) == 0)).to_pylist()
+
+
+def _text_bytes(texts: pa.Array, cuts: np.ndarray) -> list[pa.Buffer]:
+    """Arrow keeps the texts of an array back to back, so those between two cuts can be written without a copy."""
+    if not len(texts):
+        return [pa.py_buffer(b"")] * (len(cuts) - 1)
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64 if pa.types.is_large_string(texts.type) else np.int32)
+    return [data.slice(start, end - start) for start, end in pairwise(bounds[texts.offset + cuts].tolist())]
+
+
+def _write_file(path: str, texts: Iterator[tuple[str, pa.Buffer, int, dict]]) -> dict:
     written = {"path": path, "line_count": 0, "size_bytes": 0}
     with create_file(path) as stream:
-        for batch in batches:
-            for name, column in zip(batch.column_names, batch.columns):
-                if column.null_count == len(column):
-                    continue
-                values = column.drop_null() if column.null_count else column
-                if name == "line":
-                    written["line_count"] += len(values)
-                    written["size_bytes"] += stream.write(_text_bytes(values))
-                else:
-                    written[name] = values[-1].as_py()
+        for _, data, count, labels in texts:
+            written |= labels
+            written["line_count"] += count
+            written["size_bytes"] += stream.write(data)
     return written
 
 
-def _text_bytes(texts: pa.Array) -> pa.Buffer:
-    """Arrow keeps the texts of an array back to back, so they can be written without a copy."""
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64 if pa.types.is_large_string(texts.type) else np.int32)
-    return data[bounds[texts.offset] : bounds[texts.offset + len(texts)]]
-
-
 def _concatenate(pieces: Iterator[dict], root: str) -> Iterator[dict]:
     for file, its_pieces in groupby(pieces, itemgetter("file")):
         digest, line_count, byte_count = hashlib.sha256(), 0, 0
@@ -210,6 +230,37 @@ def _read_block(block: dict) -> bytes:
     return data
 
 
+def _read_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    group, last_no = None, 0
+    for batch in batches:
+        gathered, size = [], 0
+        for end, block in enumerate(batch.to_pylist(), start=1):
+            if (its_group := [block[key] for key in keys]) != group:
+                group, last_no = its_group, 0
+            data = _read_block(block)
+            count = data.count(b"\n")
+            last_no, size = last_no + count, size + len(data)
+            gathered.append((data, count, last_no))
+            if size >= _GATHERED_BYTES or end == len(batch):
+                yield from _line_batches(batch[end - len(gathered) : end].select(schema.names[:-2]), gathered, schema)
+                gathered, size = [], 0
+
+
+def _line_batches(
+    labels: pa.RecordBatch, blocks: Sequence[tuple[bytes, int, int]], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The lines of blocks that each have a row of `labels`, a text, a count of lines and the number of the last."""
+    texts, counts, last_numbers = zip(*blocks)
+    lines = pc.split_pattern(pa.array([b"".join(texts)]), b"\n").flatten()[:-1]
+    ends = np.cumsum(counts)
+    shifts = np.array(last_numbers) - ends
+    for start in range(0, len(lines), _LINES_PER_BATCH):
+        some = lines.slice(start, _LINES_PER_BATCH)
+        places = np.arange(len(some)) + start + 1
+        owners = np.searchsorted(ends, places)
+        yield pa.record_batch([*labels.take(owners).columns, places + shifts[owners], some], schema=schema)
+
+
 def _summarize_block(block: dict) -> Iterator[dict]:
     if data := _read_block(block):
         first, last = data[: data.index(b"\n")], data[data.rfind(b"\n", 0, -1) + 1 : -1]

@@ -18,6 +18,7 @@ from pyarrow import fs
 
 LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*)|(?=/))")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_LOCAL = fs.LocalFileSystem()
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -26,7 +27,7 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     location = LOCATION.match(path)
     rest = path[location.end() :] if location else path
     if not location or location["scheme"] == "file":
-        return fs.LocalFileSystem(), rest
+        return _LOCAL, rest
     uri = f"{_ARROW_SCHEMES.get(location['scheme'], location['scheme'])}://{location['authority'] or ''}/"
     if uri not in _connections:
         _connections[uri] = fs.FileSystem.from_uri(uri)
@@ -60,11 +61,9 @@ def create_folder(path: str) -> None:
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a task can be lost or run twice."""
     system, name = locate(path)
-    folder = posixpath.dirname(name)
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    system.create_dir(folder)
+    draft = f"{posixpath.dirname(name)}/.{uuid.uuid4().hex}.tmp"
     try:
-        with system.open_output_stream(draft, compression=None) as stream:
+        with _open_new(system, draft) as stream:
             yield stream
         system.move(draft, name)
     except BaseException:
@@ -90,3 +89,12 @@ def move_file(source: str, target: str) -> None:
     except OSError:
         if describe(source).is_file or not describe(target).is_file:
             raise
+
+
+def _open_new(system: fs.FileSystem, name: str) -> pa.NativeFile:
+    """Most files go to a folder that is already there, so it is made only when found missing."""
+    try:
+        return system.open_output_stream(name, compression=None)
+    except OSError:
+        system.create_dir(posixpath.dirname(name))
+        return system.open_output_stream(name, compression=None)

@@ -9,6 +9,8 @@ import pytest
 from parqline.operators.job_views import named_jobs
 from parqline.plans import delivery
 from parqline.plans.upload_parts import add_sized_parts, verify_parts, write_sized_parts
+from parqline.session import session_setting
+from parqline.sources.line_files import write_line_files
 from parqline.sources.listing import list_objects
 from parqline.sources.publish import write_folders
 from parqline.sources.tables import load_table
@@ -70,6 +72,60 @@ def test_lines_are_numbered_the_same_wherever_blocks_are_cut(jobs, store, block_
     assert by_key(lines, "record_no", "line") == dict(enumerate(LONG_OUTPUT.split("\n")[:-1], start=1))
 
 
+def test_only_outputs_too_large_for_one_task_are_read_twice(spark, tmp_path, monkeypatch):
+    outputs = {"small": ["a\n\n", "b"], "heavy": ["c" * 30 + "\nd\n"], "scattered": ["e\n", "f\n", "g\n"]}
+    for job, parts in outputs.items():
+        for number, content in enumerate(parts):
+            write_file(tmp_path / job / f"part-{number}", content.encode())
+    summarize_blocks, counted = delivery.summarize_blocks, set()
+
+    def noting(blocks):
+        counted.update(row["job_id"] for row in dicts(blocks))
+        return summarize_blocks(blocks)
+
+    monkeypatch.setattr(delivery, "summarize_blocks", noting)
+    monkeypatch.setattr(delivery, "PARTS_PER_READER", 2, raising=False)
+    jobs = named_jobs(spark, *outputs).selectExpr("*", "job_id AS output_key")
+    lines = delivery.numbered_lines(jobs, list_objects(spark, tmp_path), block_bytes=20)
+    assert sorted(map(tuple, lines.select("job_id", "record_no", "line").collect())) == sorted(
+        (job, *line) for job, parts in outputs.items() for line in enumerate("".join(parts).splitlines(), start=1)
+    )
+    assert counted == {"heavy", "scattered"}
+
+
+def test_small_parts_reach_spark_in_shared_batches(spark, tmp_path, monkeypatch):
+    for part in range(100):
+        write_file(tmp_path / f"job/part-{part:02}", "".join(f"{part * 100 + n}\n" for n in range(100)).encode())
+    jobs, objects = named_jobs(spark, "job").selectExpr("*", "job_id AS output_key"), list_objects(spark, tmp_path)
+    map_in_arrow, sent = type(jobs).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def counting_batches(rows, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                sent.add(1)
+                yield batch
+
+        return map_in_arrow(rows, counted, schema)
+
+    monkeypatch.setattr(type(jobs), "mapInArrow", counting_batches)
+    lines = by_key(delivery.numbered_lines(jobs, objects), "record_no", "part_key", "line")
+    assert lines == {n + 1: (f"job/part-{n // 100:02}", str(n)) for n in range(10_000)}
+    assert sent.value == 2
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "3", "100"])
+def test_files_are_written_the_same_wherever_batches_are_cut(spark, tmp_path, batch_rows):
+    rows = [("a", "1", 1), (None, None, 2), (None, "é", None), ("b", None, None), ("c", "", 3), ("c", "4", None)]
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        written = write_line_files(frame(spark, "file string, line string, tag int", rows).coalesce(1), str(tmp_path))
+    assert files_under(tmp_path) == {"a": "1\né\n".encode(), "b": b"", "c": b"\n4\n"}
+    assert by_key(written, "file", "line_count", "size_bytes", "tag") == {
+        "a": (2, 5, 2),
+        "b": (0, 0, None),
+        "c": (2, 3, 3),
+    }
+
+
 def test_lines_are_counted_for_every_job_that_owns_them(jobs, store):
     counted = by_key(delivery.count_output_lines(jobs, store), "job_id", "lines_written")
     assert counted == {"long": 17, "short": 2, "rerun": 2, "inner": 1, "empty": 0, "lost": 0, "keyless": None}
