@@ -4,6 +4,7 @@ Such a source must be given its paths, and lists them in the session's process.
 a bounded number at a time, and the scans that they give run side by side into one stored table.
 """
 
+import math
 import re
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
@@ -14,7 +15,7 @@ from itertools import batched, groupby
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from parqline.functions.sql import text
+from parqline.functions.sql import named, text
 from parqline.scratch import scratch_path
 from parqline.session import session_setting, task_slots
 from parqline.sources.folders import make_folder
@@ -50,10 +51,17 @@ def decoded(url: str) -> str:
 
 
 def path_batches(files: DataFrame, *keys: str) -> Iterator[tuple[tuple, tuple[str, ...]]]:
-    """The values of `keys` with the distinct paths that have them, in as many batches as it takes."""
-    rows = files.select("path", *keys).orderBy(*keys, "path").toLocalIterator()
-    for values, alike in groupby(rows, lambda row: row[1:]):
-        for paths in batched((path for path, _ in groupby(row.path for row in alike)), FILES_PER_SCAN):
+    """The values of `keys` with the distinct paths that have them, in as many batches as it takes.
+
+    A value such as a schema is far longer than a path. So tasks pack the paths that share their values,
+    about a batch at most to a packet, and the values are sorted and fetched once for each packet.
+    """
+    if not (packets := math.ceil(files.count() / FILES_PER_SCAN)):
+        return
+    dealt = files.groupBy(*keys, *named(_packet=f"pmod(xxhash64(path), {packets})"))
+    rows = dealt.agg(*named(paths="sort_array(collect_set(path))")).orderBy(*keys, "_packet").toLocalIterator()
+    for values, alike in groupby(rows, lambda row: row[: len(keys)]):
+        for paths in batched((path for row in alike for path in row.paths), FILES_PER_SCAN):
             yield values, paths
 
 
