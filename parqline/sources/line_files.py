@@ -20,7 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from parqline.functions.sql import named
 from parqline.scratch import materialize
-from parqline.sources.scans import decoded, is_ordinary_path, path_batches, path_in_store, store_side_by_side
+from parqline.sources.scans import (
+    FILES_PER_SCAN,
+    decoded,
+    is_ordinary_path,
+    path_batches,
+    path_in_store,
+    store_side_by_side,
+)
 from parqline.sources.storage import create_file, open_file
 from parqline.sources.tasks import map_files, map_task_rows, share_out, to_batches, with_fields
 
@@ -32,6 +39,8 @@ _LINES_PER_BATCH = 8192
 # Small blocks are gathered up to this size, because a batch costs more than reading a small file does.
 _GATHERED_BYTES = 1 << 20
 
+_IS_COMPRESSED = "(path RLIKE '(?i)[.](bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$')"
+
 
 def write_line_files(lines: DataFrame, root: str) -> DataFrame:
     """Write each `line` to the path `file` under `root`, and return one row per file.
@@ -72,7 +81,9 @@ def concatenate_files(pieces: DataFrame, order: Sequence[str], root: str) -> Dat
 def count_lines(files: DataFrame) -> DataFrame:
     """Add the `line_count` of each file that has any lines, given its `path` and `size_bytes`.
 
-    Spark's text source counts them. Only the files whose names it might misread are opened in Python.
+    Spark's text source counts a list that fits one scan, except for names that it might misread. But it
+    gathers every file's path and status in the session's process, so a longer list stays with the tasks,
+    which count line feeds. Of such a list the source gets only the files that it has to decompress.
     """
     spark = files.sparkSession
 
@@ -80,14 +91,19 @@ def count_lines(files: DataFrame) -> DataFrame:
         lines = spark.read.text(list(paths), lineSep="\n")
         lines.groupBy(*named(url="_metadata.file_path")).count().write.parquet(counts)
 
-    ordinary, odd = files.where(is_ordinary_path("path")), files.where(f"NOT {is_ordinary_path('path')}")
-    counters = (partial(count, paths) for _, paths in path_batches(ordinary))
+    for_source = is_ordinary_path("path")
+    if files.count() > FILES_PER_SCAN:
+        for_source = f"({_IS_COMPRESSED} AND {for_source})"
+    scanned, others = files.where(for_source), files.where(f"NOT {for_source}")
+    counters = (partial(count, paths) for _, paths in path_batches(scanned))
     counts = store_side_by_side(spark, "url string, count bigint", counters)
     counts = counts.selectExpr(f"{path_in_store(decoded('url'))} AS _place", "count AS line_count")
-    counted = ordinary.selectExpr("*", f"{path_in_store('path')} AS _place").join(counts, "_place").drop("_place")
-    if odd.isEmpty():
+    counted = scanned.selectExpr("*", f"{path_in_store('path')} AS _place").join(counts, "_place").drop("_place")
+    if others.isEmpty():
         return counted
-    blocks = summarize_blocks(cut_into_blocks(odd))
+    # The source finds no line in a file that is just a byte order mark, and a longer list must not change that.
+    only_a_mark = rf"size_bytes = 3 AND first_line = '\uFEFF' AND {is_ordinary_path('path')}"
+    blocks = summarize_blocks(cut_into_blocks(others)).where(f"NOT ({only_a_mark})")
     return counted.union(blocks.groupBy(*files.columns).agg(*named(line_count="sum(line_count)")))
 
 

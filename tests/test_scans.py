@@ -1,9 +1,12 @@
 """What the session's process has to fetch in order to scan files that are listed in a table."""
 
+import gzip
+
 import pytest
 
-from parqline.sources import scans
-from tests.support import frame
+from parqline.sources import line_files, scans
+from parqline.sources.listing import list_objects
+from tests.support import by_key, frame, write_file
 
 
 @pytest.fixture
@@ -28,3 +31,23 @@ def test_a_schema_is_not_fetched_again_with_every_path(spark, fetched, monkeypat
     assert {(path, schema) for (schema,), paths in batches for path in paths} == set(files)
     assert [len(paths) for _, paths in batches] == [1, 100, 100, 50, 2]
     assert "".join(fetched).count("common") == 3
+
+
+@pytest.mark.parametrize("files_per_scan, plain_paths_fetched", [(5, 4), (4, 0)])
+def test_a_long_list_is_counted_without_fetching_it(
+    spark, tmp_path, fetched, monkeypatch, files_per_scan, plain_paths_fetched
+):
+    monkeypatch.setattr(line_files, "FILES_PER_SCAN", files_per_scan, raising=False)
+    # Made up for the test: mixed line ends, a lone byte order mark, and bytes that are not UTF-8.
+    files = {
+        "ends.txt": (b"1\r2\r\n\n3", 3),
+        "mark.txt": (b"\xef\xbb\xbf", 0),
+        "blank.txt": (b"\n\n", 2),
+        "broken.txt": (b"\xff\n\xc3", 2),
+        "packed.gz": (gzip.compress(b"line\n" * 50), 50),
+    }
+    for name, (content, _) in files.items():
+        write_file(tmp_path / name, content)
+    counted = by_key(line_files.count_lines(list_objects(spark, tmp_path)), "object_key", "line_count")
+    assert counted == {name: count for name, (_, count) in files.items() if count}
+    assert "".join(fetched).count(".txt") == plain_paths_fetched
