@@ -1,12 +1,16 @@
 """What the session's process has to fetch in order to scan files that are listed in a table."""
 
 import gzip
+import json
 
 import pytest
 
+from parqline.operators.job_views import named_jobs
+from parqline.plans.conversion import convert_jobs
+from parqline.plans.delivery import count_output_lines
 from parqline.sources import line_files, scans
 from parqline.sources.listing import list_objects
-from tests.support import by_key, frame, write_file
+from tests.support import by_key, event, frame, part_lines, write_file, write_parquet
 
 
 @pytest.fixture
@@ -51,3 +55,18 @@ def test_a_long_list_is_counted_without_fetching_it(
     counted = by_key(line_files.count_lines(list_objects(spark, tmp_path)), "object_key", "line_count")
     assert counted == {name: count for name, (_, count) in files.items() if count}
     assert "".join(fetched).count(".txt") == plain_paths_fetched
+
+
+def test_a_batch_of_jobs_fetches_each_schema_once_and_no_output_path(spark, log, tmp_path, fetched, monkeypatch):
+    monkeypatch.setattr(line_files, "FILES_PER_SCAN", 5, raising=False)
+    columns = {f"{column}-{number}": column for column in ("fare", "speed") for number in range(4)}
+    for job, column in columns.items():
+        write_parquet(tmp_path / "uploads" / job, {column: [1, 2]})
+    log.append(frame(spark, "job_events", [event(job, 1, "PENDING", input_key=job) for job in columns]))
+    outcomes = convert_jobs(named_jobs(spark, *columns), tmp_path / "uploads", tmp_path / "store", log)
+    counts = by_key(count_output_lines(outcomes, tmp_path / "store"), "job_id", "record_count", "lines_written")
+    assert counts == dict.fromkeys(columns, (2, 2))
+    for job, column in columns.items():
+        lines = part_lines(tmp_path / "store/output" / job / "output.json")
+        assert list(map(json.loads, lines)) == [{column: 1}, {column: 2}]
+    assert ["".join(fetched).count(word) for word in ('"fare"', '"speed"', "output.json")] == [1, 1, 0]
