@@ -8,6 +8,9 @@
    out short, of which it says what is wrong. The JVM encodes these records too, so the text is the same.
 4. The uploads whose parts all succeeded have them moved into place. The others keep what they had.
 
+Spark's source gathers the path and status of every file in the session's process. So where small files
+are too many for one scan, tasks read them with PyArrow first, and step 2 gets only those that this fails on.
+
 No record is shuffled. `uploads` has a `job_id` and, in `root`, the path of that job's file or folder.
 """
 
@@ -31,15 +34,27 @@ from parqline.functions.sql import named
 from parqline.scratch import materialize, scratch_path
 from parqline.session import session_setting, task_slots
 from parqline.sources.line_files import line_file_writes, write_line_files
-from parqline.sources.parquet import literal_path, scan_files
+from parqline.sources.parquet import assumes_legacy_calendar, literal_path, scan_files
 from parqline.sources.parquet_files import list_data_files, read_slices, slice_files
-from parqline.sources.parquet_layout import ONLY_ARROW, ONLY_SPARK
+from parqline.sources.parquet_layout import ANY_READER, ONLY_ARROW, ONLY_SPARK
 from parqline.sources.publish import replace_folders, staging_folder
-from parqline.sources.scans import decoded, is_ordinary_path, path_batches, path_in_store, store_side_by_side
+from parqline.sources.scans import (
+    FILES_PER_SCAN,
+    decoded,
+    is_ordinary_path,
+    path_batches,
+    path_in_store,
+    store_side_by_side,
+)
 
 # Each schema needs an encoder of its own. This many share one Spark job.
 SCHEMAS_PER_JOB = 8
 
+# From this size on, a file's path and status are under a thousandth of its bytes.
+SMALL_FILE_BYTES = 1 << 20
+
+_SHARES_A_SCAN = f"reader != '{ONLY_ARROW}' AND NOT repeated AND {is_ordinary_path('path')}"
+
 # A part lies at `path`, and holds the records of the file `source` from `position` on.
 _PART_COLUMNS = ("job_id", "source", "position", "path", "line_count", "read_error")
 
@@ -87,8 +102,27 @@ def convert_slices(uploads: DataFrame, slices: DataFrame, output_root: str, run_
 def _stage_parts(slices: DataFrame, staging: str) -> DataFrame:
     """Write the files of the uploads whose footers are all sound, and return a row of `_PART_COLUMNS` per part."""
     readable = slices.where("file_records > 0").join(slices.where("read_error IS NOT NULL"), "job_id", "left_anti")
-    shares_a_scan = f"reader != '{ONLY_ARROW}' AND NOT repeated AND {is_ordinary_path('path')}"
-    parts, left = _attempt(readable, f"if({shares_a_scan}, schema_id, NULL)", SCHEMAS_PER_JOB, staging)
+    small = f"records > 0 AND size_bytes < {SMALL_FILE_BYTES} AND reader = '{ANY_READER}' AND {_SHARES_A_SCAN}"
+    if assumes_legacy_calendar(slices.sparkSession) or slices.where(small).count() <= FILES_PER_SCAN:
+        return _stage_by_scans(readable, staging)
+
+    parts = _stage_in_tasks(readable.where(small), staging)
+    # Both sides have about a row per file, so a broadcast would save nothing.
+    done = parts.selectExpr("job_id", "source AS path").hint("merge")
+    rest = materialize(readable.join(done, ["job_id", "path"], "left_anti"), "slices")
+    return parts.unionByName(_stage_by_scans(rest, staging))
+
+
+def _stage_in_tasks(slices: DataFrame, staging: str) -> DataFrame:
+    """The parts of the files that PyArrow reads to their end. No path leaves the tasks."""
+    writers = (partial(_try_writer, write) for write in _arrow_writers(slices, staging))
+    parts = store_side_by_side(slices.sparkSession, _REPORT_FIELDS, writers).select(*_PART_COLUMNS)
+    return parts.join(parts.where("read_error IS NOT NULL"), ["job_id", "source"], "left_anti")
+
+
+def _stage_by_scans(slices: DataFrame, staging: str) -> DataFrame:
+    """The parts or the error of every file, read by Spark's source wherever it can."""
+    parts, left = _attempt(slices, f"if({_SHARES_A_SCAN}, schema_id, NULL)", SCHEMAS_PER_JOB, staging)
     if left.isEmpty():
         return parts
 
@@ -128,18 +162,22 @@ def _attempt(slices: DataFrame, scan: str, scans_per_job: int, staging: str) ->
     return parts, checked.where("parts IS NULL").select(*slices.columns)
 
 
+def _try_writer(write: Callable[[str], None], reports: str) -> None:
+    try:
+        write(reports)
+    except (PySparkException, Py4JJavaError) as error:
+        _log.warning("A scan failed, and its files will be read another way: %.300s", error)
+
+
 def _spark_writers(slices: DataFrame, scans_per_job: int, staging: str) -> Iterator[Callable[[str], None]]:
     """Spark jobs that each convert a few scans and store their reports. One that fails reports nothing."""
 
     def convert(scans: Sequence[tuple], reports: str) -> None:
-        try:
-            lines = (_scan_lines(slices.sparkSession, *labels, paths) for labels, paths in scans)
-            line_file_writes(reduce(DataFrame.union, lines), staging).write.parquet(reports)
-        except (PySparkException, Py4JJavaError) as error:
-            _log.warning("A scan failed, and its files will be read one by one: %.300s", error)
+        lines = (_scan_lines(slices.sparkSession, *labels, paths) for labels, paths in scans)
+        line_file_writes(reduce(DataFrame.union, lines), staging).write.parquet(reports)
 
     for scans in batched(path_batches(slices.where("first_group = 0"), "scan", "schema"), scans_per_job):
-        yield partial(convert, scans)
+        yield partial(_try_writer, partial(convert, scans))
 
 
 def _scan_lines(spark: SparkSession, scan: str, schema: str, paths: Sequence[str]) -> DataFrame:

@@ -38,6 +38,12 @@ def scan_files(spark: SparkSession, paths: Sequence[str], schema: StructType, sk
     return reader.option("ignoreCorruptFiles", skip_damaged).parquet(*map(literal_path, paths))
 
 
+def assumes_legacy_calendar(spark: SparkSession) -> bool:
+    """Whether the session is set to read ancient dates as Julian ones in files that do not name their calendar."""
+    modes = (spark.conf.get(f"spark.sql.parquet.{kind}RebaseModeInRead") for kind in ("datetime", "int96"))
+    return "LEGACY" in map(str.upper, modes)
+
+
 def in_stretches(file: DataFrame, records: int, row_groups: int) -> DataFrame:
     """The scan of one file, with the same rows in the same order, shared between more tasks than it has row groups.
 

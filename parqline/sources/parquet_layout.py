@@ -16,6 +16,11 @@ ANY_READER = "any"
 ONLY_SPARK = "spark"
 ONLY_ARROW = "arrow"
 
+# Both can read the file, but only Spark converts its ancient dates from the Julian calendar.
+SPARK_FIRST = "spark first"
+
+_SPARK_VERSION_KEY = b"org.apache.spark.version"
+_LEGACY_CALENDAR_KEYS = {b"org.apache.spark.legacyDateTime", b"org.apache.spark.legacyINT96"}
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 _ANNOTATIONS_SPARK_KNOWS = {"NONE", "STRING", "ENUM", "JSON", "BSON", "INT", "DATE", "DECIMAL", "TIMESTAMP"}
 _TYPE_ONLY_SPARK_HAS = re.compile(r"variant|interval [a-z]+( to [a-z]+)?")
@@ -31,7 +36,8 @@ class Layout(NamedTuple):
 
 def layout_key(parquet: pq.ParquetFile) -> tuple:
     """A value that is equal only for files of the same layout."""
-    return parquet.schema_arrow.remove_metadata(), _stored_schema(parquet), _declared_by_spark(parquet)
+    schemas = parquet.schema_arrow.remove_metadata(), _stored_schema(parquet), _declared_by_spark(parquet)
+    return *schemas, _has_legacy_calendar(parquet)
 
 
 def layout_of(parquet: pq.ParquetFile) -> Layout:
@@ -43,7 +49,9 @@ def layout_of(parquet: pq.ParquetFile) -> Layout:
         return Layout(as_declared.json(), ONLY_SPARK)
     if as_declared != as_arrow_reads or _VARIANT_GROUP.search(_stored_schema(parquet)):
         raise ValueError("VARIANT and interval columns need a file that Spark wrote and can read in full")
-    return Layout(as_arrow_reads.json(), ANY_READER if spark_reads_all else ONLY_ARROW)
+    if not spark_reads_all:
+        return Layout(as_arrow_reads.json(), ONLY_ARROW)
+    return Layout(as_arrow_reads.json(), SPARK_FIRST if _has_legacy_calendar(parquet) else ANY_READER)
 
 
 def has_legacy_nanoseconds(parquet: pq.ParquetFile) -> bool:
@@ -51,6 +59,12 @@ def has_legacy_nanoseconds(parquet: pq.ParquetFile) -> bool:
     return any(leaf.physical_type == "INT96" for leaf in parquet.schema) and not _declared_by_spark(parquet)
 
 
+def _has_legacy_calendar(parquet: pq.ParquetFile) -> bool:
+    """Spark wrote Julian dates or timestamps before version 3.1, and has marked the files where it does since."""
+    notes = parquet.metadata.metadata or {}
+    return notes.get(_SPARK_VERSION_KEY, b"3.1") < b"3.1" or not _LEGACY_CALENDAR_KEYS.isdisjoint(notes)
+
+
 def _declared_by_spark(parquet: pq.ParquetFile) -> bytes | None:
     """Spark's own schema, if Spark wrote the file. Other tools copy it into the files that they derive."""
     footer = parquet.metadata

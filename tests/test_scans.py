@@ -3,14 +3,20 @@
 import gzip
 import json
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from parqline.operators.job_views import named_jobs
+from parqline.plans import file_conversion
 from parqline.plans.conversion import convert_jobs
 from parqline.plans.delivery import count_output_lines
+from parqline.session import session_setting
 from parqline.sources import line_files, scans
 from parqline.sources.listing import list_objects
 from tests.support import by_key, event, frame, part_lines, write_file, write_parquet
+from tests.test_conversion import register, write_with_damaged_page
+from tests.test_json_encoding import COMMON_TYPES, write_typed_file
 
 
 @pytest.fixture
@@ -70,3 +76,49 @@ def test_a_batch_of_jobs_fetches_each_schema_once_and_no_output_path(spark, log,
         lines = part_lines(tmp_path / "store/output" / job / "output.json")
         assert list(map(json.loads, lines)) == [{column: 1}, {column: 2}]
     assert ["".join(fetched).count(word) for word in ('"fare"', '"speed"', "output.json")] == [1, 1, 0]
+
+
+@pytest.fixture
+def convert_long_list(log, tmp_path, monkeypatch):
+    """Run one job per entry of `uploads`, with room for two files in a scan. Gives each job's failure or lines."""
+    monkeypatch.setattr(file_conversion, "FILES_PER_SCAN", 2, raising=False)
+
+    def convert():
+        jobs = register(log, **{path.name: path.name for path in (tmp_path / "uploads").iterdir()})
+        failures = by_key(convert_jobs(jobs, tmp_path / "uploads", tmp_path, log), "job_id", "failure")
+        return {job: failure or part_lines(tmp_path / f"output/{job}/output.json") for job, failure in failures.items()}
+
+    return convert
+
+
+def test_many_small_uploads_are_converted_without_fetching_their_paths(tmp_path, fetched, convert_long_list):
+    uploads, ids = tmp_path / "uploads", range(200_000)
+    small = {f"small-{number}": write_typed_file(uploads / f"small-{number}", COMMON_TYPES) for number in range(3)}
+    write_parquet(uploads / "large", {"id": ids}, compression="none")
+    write_with_damaged_page(uploads / "damaged")
+    assert convert_long_list() == small | {"large": [f'{{"id":{number}}}' for number in ids], "damaged": "unreadable"}
+    assert ["".join(fetched).count(f"uploads/{name}") for name in ("small", "large", "damaged")] == [0, 1, 1]
+
+
+def test_small_uploads_go_to_sparks_source_if_their_tasks_fail(tmp_path, monkeypatch, convert_long_list):
+    for name in "abc":
+        write_parquet(tmp_path / "uploads" / name, {"id": [1, 2]})
+    read_slices, failure = file_conversion.read_slices, F.raise_error("made up for the test").cast("string")
+    monkeypatch.setattr(
+        file_conversion, "read_slices", lambda *arguments: read_slices(*arguments).withColumn("read_error", failure)
+    )
+    assert convert_long_list() == {name: ['{"id":1}', '{"id":2}'] for name in "abc"}
+
+
+@pytest.mark.parametrize("read_mode, unmarked_day", [("CORRECTED", "1000-01-06"), ("LEGACY", "1000-01-01")])
+def test_ancient_dates_keep_their_calendar_among_many_uploads(
+    spark, tmp_path, convert_long_list, read_mode, unmarked_day
+):
+    for mode in ("LEGACY", "CORRECTED"):
+        with session_setting(spark, "spark.sql.parquet.datetimeRebaseModeInWrite", mode):
+            spark.sql("SELECT DATE'1000-01-01' AS day").write.parquet(f"{tmp_path}/uploads/{mode}")
+    for name in "abc":
+        write_parquet(tmp_path / "uploads" / name, {"day": pa.array([-354_280], pa.date32())})
+    days = dict.fromkeys(("LEGACY", "CORRECTED"), "1000-01-01") | dict.fromkeys("abc", unmarked_day)
+    with session_setting(spark, "spark.sql.parquet.datetimeRebaseModeInRead", read_mode):
+        assert convert_long_list() == {job: [f'{{"day":"{day}"}}'] for job, day in days.items()}
