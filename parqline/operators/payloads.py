conversion_verify: read the JSON once, comparing by folder

Symptom: Verifying uploads read every JSON file twice and shuffled each raw line before parsing it.
Evidence: On 1.5 million records, the join that gave each line its upload key scanned all the text just to look for hot keys (996 tasks), then shuffled 113 MB of lines.
Fix: Compare records and lines by folder, and attach the key to the one result row per upload. Payloads with maps keep the old order, since casting another upload's map keys can fail.
Effect: at 1 GB of input CPU 1781 -> 1114 s, shuffle 4.10 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 5.67 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 6224 -> 4988 s, shuffle 32.04 -> 25.75 GB, spill 3.89 -> 3.40 GB, read 63.88 -> 34.01 GB, longest task 22 -> 32 s, peak JVM execution memory of a task 973 -> 1007 MB; with hot keys, at 1 GB of input CPU 1310 -> 1157 s, shuffle 4.07 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 5.67 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -67,19 +67,17 @@ def estimate_json_size(records: DataFrame) -> DataFrame:
     return sized.groupBy("input_key").agg(*named(records="count(1)", estimated_bytes="sum(line_bytes)"))
 
 
-def compare_records(source: DataFrame, converted: DataFrame) -> DataFrame:
-    """Compare two frames of `(input_key, payload)` as multisets, upload by upload.
+def compare_records(source: DataFrame, converted: DataFrame, key: str = "input_key") -> DataFrame:
+    """Compare the `payload` of two frames as multisets, upload by upload. Column `key` tells uploads apart.
 
     This finds lost, doubled and altered records even where the counts agree. Null equals null, NaN
     equals NaN and the two zeros are equal, as always in grouping.
     """
-    sides = source.selectExpr("input_key", "payload", "true AS is_source").union(
-        converted.selectExpr("input_key", "payload", "false AS is_source")
+    sides = source.selectExpr(key, "payload", "true AS is_source").union(
+        converted.selectExpr(key, "payload", "false AS is_source")
     )
-    copies = sides.groupBy("input_key", "payload").agg(
-        *named(wanted="count_if(is_source)", found="count_if(NOT is_source)")
-    )
-    totals = copies.groupBy("input_key").agg(
+    copies = sides.groupBy(key, "payload").agg(*named(wanted="count_if(is_source)", found="count_if(NOT is_source)"))
+    totals = copies.groupBy(key).agg(
         *named(
             input_records="sum(wanted)",
             output_records="sum(found)",

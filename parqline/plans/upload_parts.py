@@ -1,5 +1,6 @@
 """A table of many uploads' records as one folder of JSON Lines per upload, and checks on those folders."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -75,17 +76,22 @@ def describe_parts(uploads: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_parts(uploads: DataFrame, root: str) -> DataFrame:
-    """Every `line` in the folder of each `input_key`, unparsed. Their names are ones that Spark's source takes."""
+def read_parts(uploads: DataFrame, root: str, summarize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Every `line` in the folder of each `input_key`, unparsed. Their names are ones that Spark's source takes.
+
+    `summarize` reduces all rows of `(folder, line)` under `root` to one row per `folder`, which its upload
+    gets in place of the lines. The files are then read once, and no line is shuffled to meet its key.
+    """
     spark = uploads.sparkSession
     root = qualify(spark, root)
     roots = [literal_path(root)] if exists(spark, root) else []
     with few_listing_tasks(spark):
         files = spark.read.text(roots, lineSep="\n", recursiveFileLookup=True)
     folder = decoded("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
-    lines = files.selectExpr(f"{folder} AS folder", "value AS line")
-    keys = uploads.select("input_key").distinct().selectExpr("*", f"{safe_name('input_key')} AS folder")
-    return lookup_join(lines, materialize(keys, "folders"), ["folder"]).select("input_key", "line")
+    lines = files.selectExpr(_as_folder(folder), "value AS line")
+    keys = materialize(_with_folder(uploads.select("input_key").distinct()), "folders")
+    found, probe = (summarize(lines), keys) if summarize else (lines, lines)
+    return lookup_join(found, keys, ["folder"], probe=probe).select("input_key", *found.drop("folder").columns)
 
 
 def verify_parts(records: DataFrame, root: str) -> DataFrame:
@@ -93,11 +99,27 @@ def verify_parts(records: DataFrame, root: str) -> DataFrame:
 
     A line that does not parse matches no record, not even one whose values are all null.
     """
-    source = packed_payloads(records)
+    source = _with_folder(packed_payloads(records))
     schema = source.schema["payload"].dataType
     record = computed_once(parse_object("line", with_text_keys(schema)), "record")
-    parsed = read_parts(records, root).selectExpr("input_key", record)
-    return compare_records(source, parsed.selectExpr("input_key", f"{cast_map_keys('record', schema)} AS payload"))
+
+    def compare(key: str, lines: DataFrame) -> DataFrame:
+        parsed = lines.selectExpr(key, record)
+        return compare_records(source, parsed.selectExpr(key, f"{cast_map_keys('record', schema)} AS payload"), key)
+
+    if "map<" in schema.simpleString():
+        # Casting map keys can fail, so the lines of other uploads under `root` must be dropped first.
+        return compare("input_key", read_parts(records, root))
+    return read_parts(records, root, partial(compare, "folder"))
+
+
+def _with_folder(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", _as_folder(safe_name("input_key")))
+
+
+def _as_folder(name: str) -> str:
+    """Column `folder`. Null becomes a name that no folder has, so a join neither drops nulls nor checks for them."""
+    return f"coalesce({name}, '/') AS folder"
 
 
 def _blocks(uploads: DataFrame, root: str) -> DataFrame:

@@ -208,6 +208,31 @@ def test_verification_finds_damage_that_leaves_the_count_alone(spark, tmp_path):
     }
 
 
+@pytest.mark.usefixtures("split_small_groups")
+def test_verification_answers_for_odd_keys_repeated_rows_and_no_rows(spark, tmp_path):
+    keys = ["", "/", "a/b", "a%2Fb", "a b+c", "_hidden", "null", "long/" * 60]
+    rows = [(key, 1, value) for key in [*keys, None, "unwritten"] for value in ("twice", "twice", None)]
+    records = frame(spark, "input_key string, row_no bigint, v string", rows)
+    add_sized_parts(records.where("input_key != 'unwritten'"), tmp_path / "parts")
+
+    def verdicts(source, folder):
+        columns = ("input_records", "output_records", "missing_records", "extra_records", "intact")
+        return by_key(verify_parts(source, tmp_path / folder), "input_key", *columns)
+
+    intact, lost = (3, 3, 0, 0, True), (3, 0, 3, 0, False)
+    assert verdicts(records, "parts") == {**dict.fromkeys(keys, intact), None: lost, "unwritten": lost}
+    assert verdicts(records, "nowhere") == dict.fromkeys([*keys, None, "unwritten"], lost)
+    assert verdicts(records.limit(0), "parts") == {}
+
+
+@pytest.mark.parametrize(("kind", "value", "written"), [("int", 1, "1"), ("map<int,int>", [(1, 2)], '{"1":2}')])
+def test_verification_ignores_the_folders_of_other_uploads(spark, tmp_path, kind, value, written):
+    write_file(tmp_path / "mine/part", f'{{"v":{written}}}\n'.encode())
+    write_file(tmp_path / "other/part", b'{"v":{"no number":2}}\n')
+    records = frame(spark, f"input_key string, v {kind}", [("mine", value)])
+    assert by_key(verify_parts(records, tmp_path), "input_key", "intact") == {"mine": True}
+
+
 def test_only_the_lines_of_exported_jobs_are_spooled(spark, jobs):
     keys = ["long/part", "long/sub/part", "long/_SUCCESS", "long.bak/part", "failed/part", "/part"]
     lines = frame(spark, "output_text", [(key, 1, "{}") for key in keys])

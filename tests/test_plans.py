@@ -4,13 +4,13 @@ import re
 
 import pytest
 
-from parqline.operators import components
+from parqline.operators import components, skew
 from parqline.operators.job_state import fold_writes
 from parqline.operators.job_views import named_jobs
 from parqline.operators.job_writes import as_events
 from parqline.operators.outputs import locate_outputs, reconcile_counts
 from parqline.operators.stores import audit_uploads
-from parqline.plans.upload_parts import read_parts
+from parqline.plans.upload_parts import read_parts, verify_parts
 from parqline.queries import conversion, history, jobs, output_text, outputs, uploads
 from parqline.scratch import materialize
 from parqline.session import session_setting
@@ -129,6 +129,33 @@ def test_lines_are_read_back_and_counted_without_python(spark, plan_of, tmp_path
     assert line_files.count_lines(files).first().line_count == 3
 
 
+@pytest.fixture
+def hot_key_searches(plan_of, monkeypatch):
+    """The plans of the frames that are searched for hot keys, each of which costs a pass of its own."""
+    plans, find_hot_keys = [], skew.find_hot_keys
+
+    def note_and_find(rows, keys):
+        plans.append(plan_of(rows))
+        return find_hot_keys(rows, keys)
+
+    monkeypatch.setattr(skew, "find_hot_keys", note_and_find)
+    return plans
+
+
+def assert_reads_lines_once_and_shuffles_none(*plans):
+    steps = "\n".join(plans)
+    assert len(re.findall(r"^\(\d+\) Scan text", steps, re.MULTILINE)) == 1
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", steps, re.MULTILINE)
+    assert shuffled and not re.search(r"\b(line|value)#", " ".join(shuffled))
+
+
+def test_verification_reads_its_lines_once_and_shuffles_none(spark, plan_of, hot_key_searches, tmp_path):
+    write_file(tmp_path / "a/part", b'{"v":1}\n')
+    plan = plan_of(verify_parts(frame(spark, "input_key string, v int", [("a", 1)]), tmp_path))
+    assert_reads_lines_once_and_shuffles_none(plan, *hot_key_searches)
+    assert plan.count("from_json(") == 1 and re.search(r"hashpartitioning\(folder#\d+, payload#", plan)
+
+
 def test_components_are_found_without_python(spark, plan_of, monkeypatch):
     def store_checked(rows, purpose):
         assert not re.search("Python|Arrow", plan_of(rows))
