convert_stream: read the written lines back once

Symptom: Reporting what each upload's output holds read every JSON part twice and shuffled whole lines to get two fields.
Evidence: On 1.5 million records, the search for hot keys scanned all the text (2,967 tasks), and the join to the upload keys then shuffled 126 MB of lines.
Fix: Extract the two fields in the scan, sum them up by folder, and attach the key to the one row per upload.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1673 -> 1306 s, shuffle 1.86 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 12.38 -> 7.20 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7597 -> 5352 s, shuffle 17.70 -> 12.19 GB, spill 0.00 -> 0.00 GB, read 74.17 -> 43.10 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1694 -> 1219 s, shuffle 1.85 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 12.38 -> 7.20 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -74,16 +74,18 @@ def convert_stream(spark: SparkSession, data_dir: str, destination: str | None =
     records = load_table(spark, data_dir, "trip_records")
     job = ContinuousConversion(spark, chosen_or_scratch(spark, destination, "stream"))
     counts = backfill(job, records)
-    members = "json_tuple(line, 'row_no', 'pickup_at') AS (row_no, pickup_at)"
-    written = read_parts(counts, job.output_root).selectExpr("input_key", members)
-    found = written.groupBy("input_key").agg(
+    return counts.join(read_parts(counts, job.output_root, _summarize_lines), "input_key", "left")
+
+
+def _summarize_lines(lines: DataFrame) -> DataFrame:
+    written = lines.selectExpr("folder", "json_tuple(line, 'row_no', 'pickup_at') AS (row_no, pickup_at)")
+    return written.groupBy("folder").agg(
         *named(
             lines_written="count(1)",
             distinct_rows="count(DISTINCT bigint(row_no))",
             last_pickup_at="max(CAST(pickup_at AS TIMESTAMP_NTZ))",
         )
     )
-    return counts.join(found, "input_key", "left")
 
 
 CONVERTED_UPLOADS_SQL = """

@@ -11,7 +11,7 @@ from parqline.operators.job_writes import as_events
 from parqline.operators.outputs import locate_outputs, reconcile_counts
 from parqline.operators.stores import audit_uploads
 from parqline.plans.upload_parts import read_parts, verify_parts
-from parqline.queries import conversion, history, jobs, output_text, outputs, uploads
+from parqline.queries import conversion, history, jobs, output_text, outputs, streams, uploads
 from parqline.scratch import materialize
 from parqline.session import session_setting
 from parqline.sources import line_files
@@ -19,7 +19,7 @@ from parqline.sources.batch_table import BatchTable
 from parqline.sources.job_log import JobLog
 from parqline.sources.tables import load_table
 from parqline.sources.tasks import use_all_cores
-from tests.support import by_key, data_dir, frame, write_file
+from tests.support import arrow_table, by_key, data_dir, frame, write_file, write_parquet
 
 # The most shuffles that each query may need when nothing is small enough to broadcast.
 SHUFFLES = {
@@ -156,6 +156,12 @@ def test_verification_reads_its_lines_once_and_shuffles_none(spark, plan_of, hot
     assert plan.count("from_json(") == 1 and re.search(r"hashpartitioning\(folder#\d+, payload#", plan)
 
 
+def test_streamed_lines_are_read_back_once_and_none_is_shuffled(spark, plan_of, hot_key_searches, tmp_path):
+    write_parquet(tmp_path / "trip_records.parquet", arrow_table("trip_records", [("a", 1), ("a", 2)]))
+    plan = plan_of(streams.convert_stream(spark, tmp_path))
+    assert_reads_lines_once_and_shuffles_none(plan, *hot_key_searches)
+
+
 def test_components_are_found_without_python(spark, plan_of, monkeypatch):
     def store_checked(rows, purpose):
         assert not re.search("Python|Arrow", plan_of(rows))

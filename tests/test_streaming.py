@@ -1,11 +1,12 @@
 """The streaming jobs under late rows, redelivery, and stops in the middle of a batch."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from parqline.queries.streams import job_register_stream
+from parqline.queries.streams import convert_stream, job_register_stream
 from parqline.sources.batch_table import BatchTable
 from parqline.sources.tables import SCHEMAS
 from parqline.streaming.alerts import Notifications, TimeoutAlerts
@@ -138,6 +139,16 @@ def test_records_are_converted_exactly_once(spark, tmp_path, deliver):
     ]
 
 
+def test_converted_lines_are_counted_for_odd_keys_and_repeated_rows(spark, tmp_path):
+    keys, latest = ["", "/", "a/b", "a%2Fb", "a b+c", "_hidden", "long/" * 60], datetime(2025, 3, 1, microsecond=1)
+    rows = [(key, row_no, None, time) for key in keys for row_no, time in [(1, None), (1, None), (2, latest)]]
+    write_parquet(tmp_path / "trip_records.parquet", arrow_table("trip_records", [*rows, ("bare",), (None, 1)]))
+    columns = ("record_count", "lines_written", "distinct_rows", "last_pickup_at")
+    assert by_key(convert_stream(spark, tmp_path), "input_key", *columns) == {
+        **dict.fromkeys(keys, (3, 3, 2, latest)), "bare": (1, 1, 0, None), None: (1, None, None, None)
+    }
+
+
 def test_a_notification_is_written_again_only_to_correct_it(spark, tmp_path, deliver):
     job = Notifications(spark, tmp_path / "job")
     outcomes = [event("a", 2, "FAILED", error_message="why"), event("a", 4, "COMPLETED", file_name="renamed")]
